@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 
 _NEEDS_NO_ESCAPING = re.compile(r"[A-Za-z0-9 _.,:/|<>+&()-]*")
 _SECONDS_PER_DAY = 86_400
+_MAX_NESTED_TERMS = 320
 
 
 def quote(name: str) -> str:
@@ -74,7 +75,9 @@ def finite(value: str) -> str:
 
 
 def total(terms: Sequence[str], zero: str = "0D") -> str:
-    """The sum of any number of terms, nested as a balanced tree so that thousands do not exhaust the stack."""
+    """The sum of any number of terms. Nested additions run fastest, but very many of them take long to plan."""
+    if len(terms) > _MAX_NESTED_TERMS:
+        return f"aggregate(array({', '.join(terms)}), {zero}, (_sum, _term) -> _sum + _term)"
     if len(terms) <= 1:
         return terms[0] if terms else zero
     middle = len(terms) // 2

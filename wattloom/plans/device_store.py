@@ -65,7 +65,7 @@ class DeviceStore:
 
         Devices with an unlisted age go to the quarantine, are reported as an error and count nowhere.
         """
-        if not refresh and self._is_encoded():
+        if not refresh and self.encoding_id():
             return False
         records, inputs = self.records(), {"snapshot": self.snapshot.current().number}
 
@@ -85,9 +85,11 @@ class DeviceStore:
         """The fit behind the encoded table."""
         return DeviceEncoding.restore(self.encoded.attachment)
 
-    def _is_encoded(self) -> bool:
+    def encoding_id(self) -> str | None:
+        """What identifies the stored encoding; None unless its three tables are complete and of one snapshot."""
         receipts = [dataset.receipt() for dataset in (self.encoded, self.chassis, self.quarantine)]
-        return all(receipts) and all(receipt.inputs == receipts[0].inputs for receipt in receipts)
+        whole = all(receipts) and all(receipt.inputs == receipts[0].inputs for receipt in receipts)
+        return receipts[0].build_id if whole else None
 
 
 def quarantine(records: DataFrame, dataset: StoredDataset, inputs: dict | None = None) -> int:

@@ -100,6 +100,13 @@ class RawFolder:
     def extracts(self) -> Extracts:
         return Extracts(lambda dataset, _: self.dataset(dataset).read())
 
+    def build_ids(self) -> dict[str, str]:
+        """What identifies the stored state of each dataset. Fails unless all are complete."""
+        receipts = {name: self.dataset(name).receipt() for name in DATASETS}
+        if missing := [name for name, receipt in receipts.items() if receipt is None]:
+            raise FileNotFoundError(f"{self.location} lacks the extracts {missing}")
+        return {name: receipt.build_id for name, receipt in receipts.items()}
+
     def update(
         self, warehouse: Warehouse, cohort: Cohort, refresh: bool = False, datasets: Sequence[str] = DATASETS
     ) -> dict[str, Change]:

@@ -7,6 +7,8 @@ half-written ones are rebuilt.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import map_together, run_together
@@ -14,7 +16,8 @@ from wattloom.functions import sql
 from wattloom.models.training import TrainedModel, train
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.device_store import DeviceStore
-from wattloom.plans.extracts import DATASETS, RawFolder
+from wattloom.plans.devices import DeviceEncoding
+from wattloom.plans.extracts import RawFolder
 from wattloom.plans.matrix import Features, FittedPanel, PanelFit, fit_panel, fit_panels
 from wattloom.plans.panel import Usage
 from wattloom.sources.datasets import StoredDataset
@@ -31,17 +34,26 @@ class Investigation:
     def __init__(self, spark: SparkSession, folder: PathLike):
         self.location = Location(spark, folder)
         self.raw = RawFolder(self.location / "raw")
-        self.matrix = StoredDataset(self.location / "out", "feat")
+        self.out = self.location / "out"
+        self.matrix = StoredDataset(self.out, "feat")
 
     def panel_fit(self) -> PanelFit:
         """The levels and scaling behind the stored matrix."""
-        return PanelFit.restore(self.matrix.attachment)
+        return PanelFit.restore(self.matrix.attachment / "panel")
+
+    def encoding(self) -> DeviceEncoding:
+        """The device encoding behind the stored matrix, even if the shared one has been refitted since."""
+        return DeviceEncoding.restore(self.matrix.attachment / "devices")
 
     def write_matrix(self, panel: FittedPanel, store: DeviceStore, keep_keys: bool, inputs: dict | None = None) -> None:
-        """Store the matrix of a panel and the shared encoded devices, replacing an earlier one."""
+        """Store the matrix of a panel and the shared encoded devices with its fit, replacing an earlier one."""
         features = Features(panel, store.encoding(), store.encoded.read())
-        inputs = {**(inputs or {}), "keep_keys": keep_keys, "devices": store.encoded.receipt().build_id}
-        self.matrix.write(features.matrix(keep_keys), inputs, attach=panel.fit.store)
+
+        def attach_fit(location: Location) -> None:
+            panel.fit.store(location / "panel")
+            features.encoding.store(location / "devices")
+
+        self.matrix.write(features.matrix(keep_keys), {**(inputs or {}), "devices": store.encoding_id()}, attach=attach_fit)
 
 
 def build_matrix(
@@ -58,9 +70,7 @@ def build_matrix(
     """
     spark = app_categories.sparkSession
     store, investigation = DeviceStore(Location(spark, shared_folder)), Investigation(spark, folder)
-    store.encode(refresh_devices)
-    _update_matrix(investigation, store, app_categories, _fingerprint(app_categories), keep_keys)
-    return investigation.matrix.read()
+    return _update_matrix(investigation, store, app_categories, keep_keys, refresh_devices)
 
 
 def generate_features(
@@ -77,16 +87,16 @@ def generate_features(
     ``keep_keys`` keeps ``guid`` and ``dt`` in the matrix. ``refresh_extracts`` reads the telemetry again, and
     ``refresh_devices`` encodes the stored snapshot again.
     """
-    spark, app_categories = warehouse.spark, warehouse["app_categories"]
-    store, investigation = DeviceStore(Location(spark, shared_folder)), Investigation(spark, folder)
-    *_, categories = run_together(
-        spark,
-        lambda: investigation.raw.update(warehouse, cohort, refresh_extracts),
-        lambda: _prepare_devices(store, warehouse, refresh_devices),
-        lambda: _fingerprint(app_categories),
+    store, investigation = DeviceStore(Location(warehouse.spark, shared_folder)), Investigation(warehouse.spark, folder)
+    return _update_matrix(
+        investigation,
+        store,
+        warehouse["app_categories"],
+        keep_keys,
+        refresh_devices,
+        fetch_extracts=lambda: investigation.raw.update(warehouse, cohort, refresh_extracts),
+        fetch_devices=lambda: store.take_snapshot(warehouse),
     )
-    _update_matrix(investigation, store, app_categories, categories, keep_keys)
-    return investigation.matrix.read()
 
 
 def run_investigation(
@@ -117,28 +127,36 @@ def generate_study_features(
         panels, _ = run_together(
             spark,
             lambda: fit_panels(Usage.of(warehouse, Cohort(listed)), pending, lambda rows: rows.join(members, "guid")),
-            lambda: _prepare_devices(store, warehouse, refresh=False),
+            lambda: (store.take_snapshot(warehouse), store.encode()),
         )
         map_together(spark, lambda name: studies[name].write_matrix(panels[name], store, keep_keys), pending)
     return studies
 
 
-def _prepare_devices(store: DeviceStore, warehouse: Warehouse, refresh: bool) -> None:
-    store.take_snapshot(warehouse)
-    store.encode(refresh)
-
-
 def _update_matrix(
-    investigation: Investigation, store: DeviceStore, app_categories: DataFrame, categories: str, keep_keys: bool
-) -> None:
-    receipts = {name: investigation.raw.dataset(name).receipt() for name in DATASETS}
-    if missing := [name for name, receipt in receipts.items() if receipt is None]:
-        raise FileNotFoundError(f"{investigation.raw.location} lacks the extracts {missing}")
-    inputs = {"categories": categories, **{name: receipt.build_id for name, receipt in receipts.items()}}
-    stored = investigation.matrix.receipt()
-    if not stored or stored.inputs != {**inputs, "keep_keys": keep_keys, "devices": store.encoded.receipt().build_id}:
-        panel = fit_panel(Usage(investigation.raw.extracts(), app_categories))
+    investigation: Investigation,
+    store: DeviceStore,
+    app_categories: DataFrame,
+    keep_keys: bool,
+    refresh_devices: bool,
+    fetch_extracts: Callable[[], object] = lambda: None,
+    fetch_devices: Callable[[], object] = lambda: None,
+) -> DataFrame:
+    """Prepare the telemetry and the devices side by side, and write the matrix unless the stored one is current."""
+    spark, stored = app_categories.sparkSession, investigation.matrix.receipt()
+    lasting_encoding = None if refresh_devices else store.encoding_id()
+
+    def prepare_panel() -> tuple[dict, FittedPanel | None]:
+        _, categories = run_together(spark, fetch_extracts, lambda: _fingerprint(app_categories))
+        inputs = {**investigation.raw.build_ids(), "categories": categories, "keep_keys": keep_keys}
+        if stored and stored.inputs == {**inputs, "devices": lasting_encoding}:
+            return inputs, None
+        return inputs, fit_panel(Usage(investigation.raw.extracts(), app_categories))
+
+    (inputs, panel), _ = run_together(spark, prepare_panel, lambda: (fetch_devices(), store.encode(refresh_devices)))
+    if panel:
         investigation.write_matrix(panel, store, keep_keys, inputs)
+    return investigation.matrix.read()
 
 
 def _fingerprint(app_categories: DataFrame) -> str:

@@ -9,6 +9,12 @@ import re
 from importlib import resources
 
 _NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
+_FOLDER = resources.files(__package__) / "sql"
+
+
+def is_defined(name: str) -> bool:
+    """Whether there is a statement for this name. Fitted models and sketches have none."""
+    return (_FOLDER / f"{name}.sql").is_file()
 
 
 def definition(name: str) -> str:
@@ -17,7 +23,7 @@ def definition(name: str) -> str:
 
     def include(relation: str) -> None:
         if relation not in relations:
-            body = (resources.files(__package__) / "sql" / f"{relation}.sql").read_text(encoding="utf-8")
+            body = (_FOLDER / f"{relation}.sql").read_text(encoding="utf-8")
             for line in _NEEDS.findall(body):
                 for needed in line.split(", "):
                     include(needed)

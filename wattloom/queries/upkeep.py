@@ -31,7 +31,7 @@ CUTOFF = datetime.date(2024, 2, 1)
 
 def _caught_up(job: type, spark: SparkSession, data_dir: str):
     warehouse = ParquetWarehouse(spark, data_dir)
-    return job(warehouse, Cohort.of_studies(warehouse), scratch_folder(spark, "stream")).catch_up()
+    return job(warehouse, Cohort.of_studies(warehouse), scratch_folder(spark, "stream")).run()
 
 
 def daily_power_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD_BOUNDARIES) -> DataFrame:
@@ -104,7 +104,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = ParquetWarehouse(spark, data_dir)
     job = DeviceStateStream(warehouse, devices.DeviceEncoder().fit(warehouse["sysinfo"]), scratch_folder(spark, "stream"))
     numbers = [devices.AGE.column, *devices.NUMBER_ATTRIBUTES]
-    return job.catch_up().result().selectExpr("guid", "update_id", "n_updates", "portable", *numbers, "n_unseen")
+    return job.run().result().selectExpr("guid", "update_id", "n_updates", "portable", *numbers, "n_unseen")
 
 
 def stream_model_error(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
@@ -116,4 +116,4 @@ def stream_model_error(spark: SparkSession, data_dir: str, cutoff: datetime.date
     except NotEnoughData:
         return local_frame(spark, [], "dt date, n_devices bigint, mean_power double, mean_predicted double, mse double")
     predicted = model.transform(matrix.where(f"NOT {is_history}")).selectExpr(*DEVICE_DAY, PREDICTION)
-    return ModelErrorStream(warehouse, StoredDataset(folder, "predictions").write(predicted), folder).catch_up().result()
+    return ModelErrorStream(warehouse, StoredDataset(folder, "predictions").write(predicted), folder).run().result()

@@ -17,6 +17,8 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or get a session. Without ``master``, the one given to ``spark-submit`` is used."""
+    """The active session as it is, or a new one. Without ``master``, the one given to ``spark-submit`` is used."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("wattloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

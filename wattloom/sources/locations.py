@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 PathLike = Union[str, os.PathLike, "Location"]
 
 _PLAIN_FOLDER = re.compile(r"[a-z0-9][a-z0-9_]{0,63}")
+_PARTITION_FOLDER = re.compile(r"/([^/=]+)=")
 
 
 def folder_name(label: str) -> str:
@@ -70,15 +71,16 @@ class Location:
             raise FileExistsError(f"{self} was written by another job")
 
     def parquet_columns(self) -> set[str]:
-        """The column names in the footer of the first Parquet file here. Unlike schema inference, it starts no job."""
+        """The columns of the first Parquet file here, by its footer and its path. Unlike inference, it runs no job."""
         files = self._file_system.listFiles(self._hadoop_path, True)
         while files.hasNext():
             status = files.next()
-            if status.getPath().getName().endswith(".parquet"):
+            if (path := status.getPath().toString()).endswith(".parquet"):
                 file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(status, self._settings)
                 with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
                     schema = reader.getFileMetaData().getSchema()
-                    return {schema.getFieldName(index) for index in range(schema.getFieldCount())}
+                stored = {schema.getFieldName(index) for index in range(schema.getFieldCount())}
+                return stored | set(_PARTITION_FOLDER.findall(path))
         return set()
 
     def _java(self, class_name: str) -> Any:

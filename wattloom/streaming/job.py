@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wattloom.sources.locations import Location, PathLike
 from wattloom.sources.warehouse import ParquetWarehouse
 
+Job = TypeVar("Job", bound="StreamJob")
+
+_POLL_SECONDS = 5
+
 
 class StreamJob(ABC):
     """A job whose tables and stream checkpoints lie in one folder. Starting it there again resumes it."""
@@ -31,12 +36,13 @@ class StreamJob(ABC):
             for name, writer in self.writers().items()
         ]
 
-    def catch_up(self):
-        """Process everything that has arrived, stop, and return the job."""
-        queries = self.start()
+    def run(self: Job, every: str | None = None) -> Job:
+        """Start the streams and wait for them. If one fails, the others are stopped and its error is raised."""
+        queries = self.start(every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
