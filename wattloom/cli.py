@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Sequence
 
-from wattloom.models.deployment import PowerEstimator
+from wattloom.models.deployment import PowerPredictor
 from wattloom.models.training import MODEL_TYPES, TrainedModel, train
 from wattloom.plans import investigation
 from wattloom.plans.cohort import FLEET, Cohort
@@ -99,9 +99,8 @@ def predict(args: argparse.Namespace) -> None:
     """Store a saved model's predictions for the days of any cohort."""
     warehouse = _warehouse(args)
     out = Investigation(warehouse.spark, args.folder).out
-    estimator = PowerEstimator.restore(out / "estimator")
-    panel = estimator.panel(Usage.of(warehouse, _cohort(warehouse, args)))
-    StoredDataset(out, "predictions").write(estimator.predict(panel, warehouse["sysinfo"]))
+    usage, predictor = Usage.of(warehouse, _cohort(warehouse, args)), PowerPredictor.restore(out / "predictor")
+    StoredDataset(out, "predictions").write(predictor.predict(usage, warehouse["sysinfo"]))
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -162,5 +161,5 @@ def _cohort(warehouse: ParquetWarehouse, args: argparse.Namespace) -> Cohort:
 
 
 def _save_and_print(study: Investigation, trained: TrainedModel) -> None:
-    PowerEstimator(study.panel_fit(), study.encoding(), trained.model).store(study.out / "estimator")
+    PowerPredictor(study.feature_fit(), trained.model).store(study.out / "predictor")
     print(json.dumps(dataclasses.asdict(trained), indent=2, ensure_ascii=False))

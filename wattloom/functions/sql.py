@@ -29,6 +29,12 @@ def text(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def array(values: Iterable[str], kind: str) -> str:
+    """An array of expressions, each cast to one type, that is typed even when it is empty."""
+    elements = ", ".join(f"CAST({value} AS {kind})" for value in values)
+    return f"array({elements})" if elements else f"CAST(array() AS ARRAY<{kind}>)"
+
+
 def text_array(values: Iterable[str]) -> str:
     """An array of string literals, typed even when it is empty."""
     return f"CAST(array({', '.join(map(text, values))}) AS ARRAY<STRING>)"

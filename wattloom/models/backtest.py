@@ -16,8 +16,9 @@ from wattloom.operators.levels import collect_levels_by, merge_levels
 from wattloom.operators.moments import grouped_moments, pooled
 from wattloom.operators.scaling import Spread, spreads_by
 from wattloom.plans.cohort import Cohort
-from wattloom.plans.matrix import CALENDAR_FEATURES, encode_fleet
-from wattloom.plans.panel import Usage, panel_features
+from wattloom.plans.devices import EncodedDevices
+from wattloom.plans.matrix import CALENDAR_FEATURES, IN_MATRIX
+from wattloom.plans.panel import Usage, panel_columns, panel_features
 from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
 
@@ -32,23 +33,23 @@ def monthly_backtest(warehouse: Warehouse, cohort: Cohort | None = None) -> Data
     (0 if missing) and of whether it is present, so monthly moments of those two serve every cut-off's scaling.
     """
     spark, usage = warehouse.spark, Usage.of(warehouse, cohort)
-    levels, (encoding, devices), _ = run_together(
+    levels, devices, _ = run_together(
         spark,
-        lambda: collect_levels_by(usage.level_rows(also=[f"{_MONTH_NUMBER} AS month"]), "month"),
-        lambda: encode_fleet(warehouse),
+        lambda: collect_levels_by(usage.level_rows(by={"month": _MONTH_NUMBER}), "month"),
+        lambda: EncodedDevices.fit(warehouse["sysinfo"]),
         usage.check,
     )
     all_levels = merge_levels(*levels.values())
-    raw_features, fixed_features = panel_features(all_levels), [*encoding.features(), *CALENDAR_FEATURES]
-    raw_columns = [column_name(feature) for feature in raw_features]
+    raw_features, fixed_features = panel_features(all_levels), [*devices.encoding.features(), *CALENDAR_FEATURES]
+    raw_columns = panel_columns(all_levels)
     values = [
         *[f"coalesce({column}, 0)" for column in raw_columns],
         *[f"int({column} IS NOT NULL)" for column in raw_columns],
         *map(column_name, fixed_features),
         "coalesce(power_mean, 0)",
     ]
-    panel = stage(usage.panel(all_levels, with_power=True), "panel")
-    rows = panel.where("metered").join(devices, "guid").selectExpr("*", *sql.calendar_features("dt"))
+    panel = stage(usage.metered_panel(all_levels, devices.codes), "panel")
+    rows = devices.encoding.indicators.from_slots(panel.where(IN_MATRIX).selectExpr("*", *sql.calendar_features("dt")))
     spreads, moments = run_together(
         spark,
         lambda: spreads_by(panel, raw_columns, _MONTH_NUMBER),

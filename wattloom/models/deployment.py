@@ -7,48 +7,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wattloom.models.linear import PREDICTION, LinearModel
-from wattloom.plans.devices import DeviceEncoding
-from wattloom.plans.matrix import Features, FittedPanel, PanelFit
+from wattloom.operators.fitted import Fitted
+from wattloom.plans.matrix import FeatureFit
 from wattloom.plans.panel import Usage
-from wattloom.sources.locations import Location
 from wattloom.sources.schemas import DEVICE_DAY
 
 
-@dataclass(frozen=True)
-class PowerEstimator:
-    """The panel's levels and scaling, the device encoding and the model. Using it refits nothing."""
+@dataclass
+class PowerPredictor(Fitted):
+    """Gives each unscaled panel day of an encoded device its ``predicted_power``, next to what was measured."""
 
-    panel_fit: PanelFit
-    encoding: DeviceEncoding
+    features: FeatureFit
     model: LinearModel
 
-    @classmethod
-    def of(cls, features: Features, model: LinearModel) -> PowerEstimator:
-        return cls(features.panel.fit, features.encoding, model)
-
-    def store(self, location: Location) -> None:
-        self.panel_fit.store(location / "panel")
-        self.encoding.store(location / "devices")
-        self.model.store(location / "model")
-
-    @classmethod
-    def restore(cls, location: Location) -> PowerEstimator:
-        return cls(
-            PanelFit.restore(location / "panel"),
-            DeviceEncoding.restore(location / "devices"),
-            LinearModel.restore(location / "model"),
-        )
-
-    def panel(self, usage: Usage) -> DataFrame:
-        """The unscaled panel of any cohort or period, with the columns that this estimator needs."""
-        return usage.panel(self.panel_fit.levels, with_power=True)
-
-    def predict(self, panel: DataFrame, device_records: DataFrame) -> DataFrame:
-        """``predicted_power`` for each day of a panel whose device can be encoded, next to what was measured."""
-        features = Features(FittedPanel(panel, self.panel_fit), self.encoding, self.encoding.encode_devices(device_records))
-        return self.model.transform(features.days()).selectExpr(*DEVICE_DAY, "metered", "power_mean", PREDICTION)
-
-    def predict_unmetered(self, panel: DataFrame, device_records: DataFrame) -> DataFrame:
+    def predict(self, usage: Usage, device_records: DataFrame) -> DataFrame:
+        """Predict the days of any cohort or period from its telemetry. Nothing is refitted."""
+        usage.check()
+        return self.transform(self.features.panel(usage, device_records))
+
+    def predict_unmetered(self, panel: DataFrame) -> DataFrame:
         """Estimates for the days without a power value: with ``no_rows`` at all, or with rows but ``no_mean``."""
-        estimates = self.predict(panel.where("power_mean IS NULL"), device_records)
+        estimates = self.transform(panel.where("power_mean IS NULL"))
         return estimates.selectExpr(*DEVICE_DAY, "IF(metered, 'no_mean', 'no_rows') AS reason", PREDICTION)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = self.model.transform(self.features.transform(dataset))
+        return scored.selectExpr(*DEVICE_DAY, "metered", "power_mean", PREDICTION)

@@ -17,7 +17,7 @@ from wattloom.functions import sql
 from wattloom.functions.names import find_columns
 from wattloom.models import solvers
 from wattloom.models.linear import PREDICTION, LinearModel, fit_with
-from wattloom.models.training import Experiment, NotEnoughData
+from wattloom.models.training import Experiment
 from wattloom.operators.fitted import Fitted
 from wattloom.operators.moments import Moments, grouped_moments, leave_one_out, pooled
 
@@ -78,10 +78,7 @@ class NonlinearModel(Fitted):
 
 def fit_nonlinear(experiment: Experiment, strongest: int = STRONGEST_FEATURES) -> NonlinearModel:
     """Fit on the training rows alone: one pass picks the basis, another fits it and cross-validates the penalty."""
-    plain = grouped_moments(experiment.training_rows, experiment.values).get(())
-    if plain is None:
-        raise NotEnoughData("the matrix has no training rows")
-    basis = Basis(experiment.features, _strong_features(plain, experiment.features, strongest))
+    basis = Basis(experiment.features, _strong_features(experiment.moments()[0], experiment.features, strongest))
     rows, terms = basis.expand(experiment.training_rows)
     *features, target = experiment.values
     by_fold = grouped_moments(rows, [*terms, target], [f"pmod(xxhash64({', '.join(features)}), {_FOLDS})"])

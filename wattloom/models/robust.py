@@ -7,12 +7,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from wattloom.models import solvers
 from wattloom.models.linear import LinearModel, fit_least_squares, regression_metrics
-from wattloom.models.training import Experiment, NotEnoughData
-from wattloom.operators.moments import Moments, pooled, to_vectors, vector_moments
+from wattloom.models.training import Experiment
+from wattloom.operators.moments import Moments, grouped_moments, pooled
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +36,18 @@ class RobustFit:
 
 def fit_huber(experiment: Experiment, threshold: float = THRESHOLD_WATTS) -> RobustFit:
     """Minimise the mean Huber loss: quadratic in a residual up to ``threshold`` watts, and linear beyond."""
-    vectors = to_vectors(experiment.training_rows, experiment.values).persist()
-    try:
-        plain = vector_moments(vectors).get(())
-        if plain is None:
-            raise NotEnoughData("the matrix has no training rows")
-        best = _best_of(vectors, [fit_least_squares(plain, experiment.features)], threshold)
-        for _ in range(_MAX_PASSES):
-            proposals, gains = zip(*(best.step(damping) for damping in _DAMPINGS))
-            if max(gains) <= _TOLERANCE * best.objective:
-                break
-            candidate = _best_of(vectors, proposals, threshold)
-            if candidate.objective >= best.objective:
-                break
-            best = candidate
-        else:
-            log.warning("the robust fit was still improving after %d passes", _MAX_PASSES)
-    finally:
-        vectors.unpersist()
+    plain = experiment.moments()[0]
+    best = _best_of(experiment, [fit_least_squares(plain, experiment.features)], threshold)
+    for _ in range(_MAX_PASSES):
+        proposals, gains = zip(*(best.step(damping) for damping in _DAMPINGS))
+        if max(gains) <= _TOLERANCE * best.objective:
+            break
+        candidate = _best_of(experiment, proposals, threshold)
+        if candidate.objective >= best.objective:
+            break
+        best = candidate
+    else:
+        log.warning("the robust fit was still improving after %d passes", _MAX_PASSES)
     test_mae = regression_metrics(best.model.transform(experiment.test_rows), experiment.target).first().mae
     return RobustFit(best.model, plain.n_rows, best.objective, test_mae)
 
@@ -90,7 +83,7 @@ class _Evaluated:
         return pooled(part for part in (self.near, self.far and self.far.reweighted(far_factor)) if part)
 
 
-def _best_of(vectors: DataFrame, models: Sequence[LinearModel], threshold: float) -> _Evaluated:
+def _best_of(experiment: Experiment, models: Sequence[LinearModel], threshold: float) -> _Evaluated:
     """Evaluate all the models in one pass over the rows, and keep the one with the least loss."""
     lines = [(model.weights, model.intercept) for model in models]
 
@@ -99,7 +92,7 @@ def _best_of(vectors: DataFrame, models: Sequence[LinearModel], threshold: float
             size = np.abs(values[:, -1] - values[:, :-1] @ weights - intercept)
             yield 2 * index + (size > threshold), threshold / np.maximum(size, threshold)
 
-    parts = vector_moments(vectors, weigh)
+    parts = grouped_moments(experiment.training_rows, experiment.values, weigh=weigh)
     evaluated = [
         _Evaluated(model, threshold, parts.get((2 * index,)), parts.get((2 * index + 1,)))
         for index, model in enumerate(models)

@@ -11,12 +11,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.concurrency import run_together
 from wattloom.functions import sql
 from wattloom.functions.names import feature_name
 from wattloom.models.linear import LinearModel, Score, fit_lasso, fit_least_squares, regression_metrics
 from wattloom.operators.frames import numeric_columns
 from wattloom.operators.moments import MAX_COLUMNS, Group, Moments, grouped_moments
-from wattloom.operators.split import SEED, TEST_SHARE, HoldoutSplitter
+from wattloom.operators.split import SEED, TEST_SHARE, Holdout, HoldoutSplitter
+from wattloom.plans.matrix import Features
 from wattloom.sources.schemas import DEVICE_DAY
 
 TARGET = "power_mean"
@@ -46,10 +48,24 @@ class Experiment:
         self.features = [feature_name(column) for column in self.columns]
         self._splitter = HoldoutSplitter(keys if keys == DEVICE_DAY else self.columns, test_share, seed)
 
+    @classmethod
+    def of(cls, features: Features, test_share: float = TEST_SHARE, seed: int = SEED) -> Experiment:
+        """The experiment on freshly built features. The split is found while the scaling is being fitted."""
+        splitter = HoldoutSplitter(DEVICE_DAY, test_share, seed)
+        spark = features.rows.sparkSession
+        matrix, holdout = run_together(spark, features.matrix, lambda: splitter.fit(features.matrix_keys()))
+        experiment = cls(matrix, TARGET, test_share, seed)
+        experiment.holdout = holdout
+        return experiment
+
+    @cached_property
+    def holdout(self) -> Holdout:
+        return self._splitter.fit(self.matrix)
+
     @cached_property
     def rows(self) -> DataFrame:
         """The matrix with ``is_test``."""
-        return self._splitter.fit(self.matrix).transform(self.matrix)
+        return self.holdout.transform(self.matrix)
 
     @property
     def values(self) -> list[str]:

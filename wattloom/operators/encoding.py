@@ -58,21 +58,33 @@ class OneHotModel(Fitted):
         columns = self.level_counts if column is None else [column]
         return [level_feature(name, level) for name in columns for level in self.level_counts[name]]
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def to_slots(self, frame: DataFrame) -> DataFrame:
+        """Replace each column by its level's position, from 1; 0 if unseen. This compact form is the one to join."""
         slots = {
-            column: F.expr(f"array_position({sql.text_array(levels)}, {_level(column)})")
+            column: F.expr(f"int(array_position({sql.text_array(levels)}, {_level(column)}))")
             for column, levels in self.level_counts.items()
         }
+        return frame.withColumns(slots)
+
+    def from_slots(self, frame: DataFrame) -> DataFrame:
+        """Replace each column of slots by its indicators."""
         output = []
-        for column in dataset.columns:
-            if column in slots:
+        for column in frame.columns:
+            if column in self.level_counts:
                 output += [
-                    f"double({sql.quote(column)} = {slot}L) AS {column_name(feature)}"
+                    f"IF({sql.quote(column)} = {slot}, 1D, 0D) AS {column_name(feature)}"
                     for slot, feature in enumerate(self.features(column), start=1)
                 ]
             else:
                 output.append(sql.quote(column))
-        return dataset.withColumns(slots).selectExpr(*output)
+        return frame.selectExpr(*output)
+
+    def slot_from_indicators(self, column: str) -> str:
+        """An expression that reads a column's slot back from its indicators."""
+        return f"int(array_position({sql.array(map(column_name, self.features(column)), 'double')}, 1D))"
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.from_slots(self.to_slots(dataset))
 
 
 @dataclass

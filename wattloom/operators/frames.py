@@ -32,18 +32,30 @@ def numeric_columns(frame: DataFrame, excluding: Iterable[str] = ()) -> list[str
     return [f.name for f in frame.schema if isinstance(f.dataType, NumericType) and f.name not in skipped]
 
 
-def melt(frame: DataFrame, keys: Sequence[str], cells: Mapping[str, str], name: str, value: str, kind: str) -> DataFrame:
+def melt(
+    frame: DataFrame, keys: Sequence[str], cells: Mapping[str, str], name: str, value: str, kind: str
+) -> DataFrame:
     """One row per input row and cell: the keys, the cell's label in ``name`` and its expression in ``value``."""
-    kept = [sql.quote(key) for key in keys]
-    values = f"CAST(array({', '.join(cells.values())}) AS ARRAY<{kind}>)"
-    exploded = frame.selectExpr(*kept, f"posexplode({values}) AS (_position, {value})")
-    return exploded.selectExpr(*kept, f"get({sql.text_array(cells)}, _position) AS {name}", value)
+    return _melt(frame, keys, cells, name, value, kind, keep="true")
+
 
+def to_long(
+    wide: DataFrame, keys: Sequence[str], value: str = "feature_value", kind: str = "double", sparse: Iterable[str] = ()
+) -> DataFrame:
+    """A wide table as one row per key and exactly named ``feature``. Zeros of the ``sparse`` features are left out."""
+    sparse = set(sparse)
+    columns = {feature_name(column): sql.quote(column) for column in wide.columns if column not in keys}
+    dense_first = dict(sorted(columns.items(), key=lambda cell: cell[0] in sparse))
+    keep = f"_position < {len(columns.keys() - sparse)} OR {value} <> 0" if sparse else "true"
+    return _melt(wide, keys, dense_first, "feature", value, kind, keep)
 
-def to_long(wide: DataFrame, keys: Sequence[str], value: str = "feature_value", kind: str = "double") -> DataFrame:
-    """A wide table as one row per key and feature, with the exact feature name in ``feature``."""
-    cells = {feature_name(column): sql.quote(column) for column in wide.columns if column not in keys}
-    return melt(wide, keys, cells, "feature", value, kind)
+
+def _melt(
+    frame: DataFrame, keys: Sequence[str], cells: Mapping[str, str], name: str, value: str, kind: str, keep: str
+) -> DataFrame:
+    kept = [sql.quote(key) for key in keys]
+    exploded = frame.selectExpr(*kept, f"posexplode({sql.array(cells.values(), kind)}) AS (_position, {value})")
+    return exploded.where(keep).selectExpr(*kept, f"get({sql.text_array(cells)}, _position) AS {name}", value)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

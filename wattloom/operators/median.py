@@ -1,8 +1,8 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` holds all of a group's distinct values in one task. Here a large group's median is first bracketed
-with mergeable quantile sketches, until few values are left strictly inside the bracket. Only those are gathered; the
-others are counted.
+Spark's ``median`` holds all of a group's distinct values in one task's memory. Here a large group's median is first
+bracketed with mergeable quantile sketches. Moving the values outside the bracket onto its ends leaves the median as
+it is, and leaves so few distinct values that they can be counted map-side and then ranked.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from wattloom.operators.frames import aggregate
 from wattloom.operators.joins import lookup_join
 from wattloom.sources.scratch import stage
 
-MAX_GATHERED_VALUES = 200_000
+MAX_RANKED_VALUES = 200_000
 
 # A sketch gives 1,001 evenly spaced quantiles, each off by at most a tenth of a step. A new bracket reaches two
 # steps to either side of the middle ranks, so it holds under 1% of the old bracket's values.
@@ -25,58 +25,57 @@ _ACCURACY = 10 * _STEPS
 _MARGIN = 2
 _NARROWING = 100
 
-_INSIDE = "(_low IS NULL OR _value > _low) AND (_high IS NULL OR _value < _high)"
-_COUNTS = {"_n": "count(*)", "_below": "count_if(_value <= _low)", "_low": "max(_low)", "_high": "max(_high)"}
-
 
 def grouped_median(
-    frame: DataFrame, keys: Sequence[str], value: str, name: str = "median", max_values: int = MAX_GATHERED_VALUES
+    frame: DataFrame, keys: Sequence[str], value: str, name: str = "median", max_values: int = MAX_RANKED_VALUES
 ) -> DataFrame:
     """One row per group with a non-null value: its median, the mean of the middle two for an even count.
 
-    No task gathers more than about ``max_values`` values of a group. If no group is larger, this takes one counting
-    pass and one aggregation; each further factor of 100 in the largest group adds a pass.
+    No task ranks more than about ``max_values`` values of a group. If no group is larger, this takes one counting
+    pass and one shuffle; each further factor of 100 in the largest group adds a pass.
     """
-    group = f"struct({', '.join(map(sql.quote, keys))}) AS _group"
-    values = frame.selectExpr(group, f"double({value}) AS _value").where("_value IS NOT NULL")
-    bracketed = _narrow_large_groups(values, max_values)
-    gathered = aggregate(
-        bracketed, ["_group"], **_COUNTS, _inside=f"sort_array(collect_list(IF({_INSIDE}, _value, NULL)))"
-    )
-    lower, upper = _value_at("(_n + 1) DIV 2"), _value_at("_n DIV 2 + 1")
-    return gathered.selectExpr("_group.*", f"({lower}) / 2 + ({upper}) / 2 AS {sql.quote(name)}")
-
-
-def _value_at(rank: str) -> str:
-    return f"IF({rank} <= _below, _low, coalesce(get(_inside, int({rank} - _below - 1)), _high))"
-
-
-def _narrow_large_groups(values: DataFrame, max_values: int) -> DataFrame:
-    """Add ``_low`` and ``_high``, between which the middle values of a row's group lie. Null means unbounded."""
-    unbounded = ["double(NULL) AS _low", "double(NULL) AS _high"]
-    large = aggregate(values, ["_group"], _n="count(*)").where(f"_n > {max_values}")
-    remaining = large.selectExpr("max(_n)").first()[0]
-    if remaining is None:
-        return values.selectExpr("*", *unbounded)
-    brackets = stage(large.selectExpr("_group", *unbounded), "median_brackets")
-    while remaining > max_values:
-        brackets = stage(_narrow(lookup_join(values, brackets, ["_group"], "inner")), "median_brackets")
-        remaining /= _NARROWING
-    return lookup_join(values, brackets, ["_group"], "left")
+    group = ", ".join(map(sql.quote, keys))
+    values = frame.selectExpr(*map(sql.quote, keys), f"struct({group}) AS _group", f"double({value}) AS _value")
+    counted = _with_few_values(values.where("_value IS NOT NULL"), keys, max_values)
+    from_first = f"sum(_count) OVER (PARTITION BY {group} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ranked = counted.selectExpr("*", f"{from_first} CURRENT ROW) AS _rank", f"{from_first} UNBOUNDED FOLLOWING) AS _n")
+    return aggregate(ranked.where("2 * _rank >= _n AND 2 * (_rank - _count) <= _n"), keys, **{name: "avg(_value)"})
+
+
+def _with_few_values(values: DataFrame, keys: Sequence[str], max_values: int) -> DataFrame:
+    """Rows of keys, ``_value`` and ``_count`` that have the same medians, and few rows for every group."""
+    large = aggregate(values, keys, _n="count(*)").where(f"_n > {max_values}").persist()
+    try:
+        remaining = large.selectExpr("max(_n)").first()[0]
+        if remaining is None:
+            return values.selectExpr("*", "1L AS _count")
+        group = f"struct({', '.join(map(sql.quote, keys))}) AS _group"
+        brackets = large.selectExpr(group, "double(NULL) AS _low", "double(NULL) AS _high")
+        while remaining > max_values:
+            brackets = stage(_narrow(lookup_join(values, brackets, ["_group"], "inner")), "median_brackets")
+            remaining /= _NARROWING
+    finally:
+        large.unpersist()
+    bracketed = lookup_join(values, brackets, ["_group"], "left")
+    clamped = bracketed.selectExpr(*map(sql.quote, keys), "least(greatest(_value, _low), _high) AS _value")
+    return aggregate(clamped, [*keys, "_value"], _count="count(*)")
 
 
 def _narrow(bracketed: DataFrame) -> DataFrame:
+    """A tighter ``_low`` and ``_high`` around each group's middle values. Null means unbounded."""
+    inside = "(_low IS NULL OR _value > _low) AND (_high IS NULL OR _value < _high)"
     shares = ", ".join(sql.number(step / _STEPS) for step in range(_STEPS + 1))
     sketched = aggregate(
         bracketed,
-        ["_group"],
-        **_COUNTS,
-        _within=f"count_if({_INSIDE})",
-        _quantiles=f"approx_percentile(IF({_INSIDE}, _value, NULL), array({shares}), {_ACCURACY})",
+        ["_group", "_low", "_high"],
+        _n="count(*)",
+        _below="count_if(_value <= _low)",
+        _inside=f"count_if({inside})",
+        _quantiles=f"approx_percentile(IF({inside}, _value, NULL), array({shares}), {_ACCURACY})",
     )
     # The steps just outside the middle ranks. A step beyond the sketch leaves that end of the bracket as it is.
-    first = f"floor(try_divide((_n + 1) DIV 2 - 1 - _below, _within) * {_STEPS}) - {_MARGIN}"
-    last = f"ceil(try_divide(_n DIV 2 + 2 - _below, _within) * {_STEPS}) + {_MARGIN}"
+    first = f"floor(try_divide((_n + 1) DIV 2 - 1 - _below, _inside) * {_STEPS}) - {_MARGIN}"
+    last = f"ceil(try_divide(_n DIV 2 + 2 - _below, _inside) * {_STEPS}) + {_MARGIN}"
     return sketched.selectExpr(
         "_group",
         f"IF({first} >= 0, _quantiles[int(least({first}, {_STEPS}))], _low) AS _low",

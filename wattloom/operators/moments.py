@@ -118,37 +118,26 @@ def leave_one_out(groups: Mapping[Group, Moments]) -> Iterator[tuple[Group, Mome
             yield group, others, own
 
 
-def grouped_moments(frame: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -> dict[Group, Moments]:
+def grouped_moments(
+    frame: DataFrame, values: Sequence[str], by: Sequence[str] = (), weigh: Weigher | None = None
+) -> dict[Group, Moments]:
     """The moments of the ``values`` expressions for each combination of the ``by`` expressions.
 
     Those are non-null integers or booleans with few values, such as a fold. Each task reduces its own rows first,
     so it does not matter how the rows are spread over the groups.
     """
-    return vector_moments(to_vectors(frame, values, by))
-
-
-def to_vectors(frame: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Rows of a ``group`` array and a ``values`` array: the input of :func:`vector_moments`."""
     if len(values) > MAX_COLUMNS:
         raise ValueError(f"{len(values)} columns are too many for a covariance matrix; the limit is {MAX_COLUMNS}")
-    group = ", ".join(f"bigint({key})" for key in by)
-    return frame.selectExpr(
-        f"CAST(array({group}) AS ARRAY<BIGINT>) AS `group`",
-        f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>) AS `values`",
-    )
-
-
-def vector_moments(vectors: DataFrame, weigh: Weigher | None = None) -> dict[Group, Moments]:
-    """The moments of each group of vectors, optionally divided into classes and weighted."""
-    routed = vectors.selectExpr("*", f"spark_partition_id() % {_MERGERS} AS merger")
-    per_task = routed.mapInArrow(partial(_summarize, weigh=weigh), _PACKED)
+    labels = [f"bigint({label})" for label in [*by, f"spark_partition_id() % {_MERGERS}"]]
+    rows = frame.selectExpr(*[f"{value} AS _{index}" for index, value in enumerate([*labels, *values])])
+    per_task = rows.mapInArrow(partial(_summarize, n_labels=len(labels), weigh=weigh), _PACKED)
     merged = per_task.repartition("group", "merger").mapInArrow(_merge, _PACKED)
-    rows = sorted(merged.collect(), key=lambda row: (row.group, row.merger))
-    return _totals((tuple(row.group), Moments.from_bytes(row.moments)) for row in rows)
+    parts = sorted(merged.collect(), key=lambda part: (part.group, part.merger))
+    return _totals((tuple(part.group), Moments.from_bytes(part.moments)) for part in parts)
 
 
-def _summarize(batches: Iterator[pa.RecordBatch], weigh: Weigher | None) -> Iterator[pa.RecordBatch]:
-    return _pack(_totals(part for batch in batches if batch.num_rows for part in _batch_moments(batch, weigh)))
+def _summarize(batches: Iterator[pa.RecordBatch], n_labels: int, weigh: Weigher | None) -> Iterator[pa.RecordBatch]:
+    return _pack(_totals(part for batch in batches for part in _batch_moments(batch, n_labels, weigh)))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,22 +145,17 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _pack(_totals(((tuple(row["group"]), row["merger"]), Moments.from_bytes(row["moments"])) for row in rows))
 
 
-def _batch_moments(batch: pa.RecordBatch, weigh: Weigher | None) -> Iterator[tuple[tuple[Group, int], Moments]]:
-    groups, values = (_block(batch[name]) for name in ("group", "values"))
+def _batch_moments(batch: pa.RecordBatch, n_labels: int, weigh: Weigher | None) -> Iterator[tuple[tuple, Moments]]:
+    columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+    (*groups, merger), values = columns[:n_labels], np.array(columns[n_labels:], dtype=float).T
     if not np.isfinite(values).all():
         raise ValueError("the rows hold null, NaN or infinite values; fill them first")
-    unweighted = [(groups[:, :0], np.ones(len(values)))]
-    for classes, weights in weigh(values) if weigh else unweighted:
-        labels = np.column_stack([groups, classes, batch["merger"].to_numpy()])
-        keys, membership = np.unique(labels, axis=0, return_inverse=True)
-        for index, (*group, merger) in enumerate(keys.tolist()):
+    weighings = [([classes], weights) for classes, weights in weigh(values)] if weigh else [([], np.ones(len(values)))]
+    for classes, weights in weighings:
+        keys, membership = np.unique(np.column_stack([*groups, *classes, merger]), axis=0, return_inverse=True)
+        for index, key in enumerate(keys.tolist()):
             members = membership.ravel() == index
-            yield (tuple(group), merger), Moments.of(values[members], weights[members])
-
-
-def _block(lists: pa.Array) -> np.ndarray:
-    flat = lists.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(lists), len(flat) // len(lists))
+            yield (tuple(key[:-1]), key[-1]), Moments.of(values[members], weights[members])
 
 
 def _totals(parts: Iterable[tuple[tuple, Moments]]) -> dict[tuple, Moments]:

@@ -8,6 +8,7 @@ null key are left out, and NaN counts as missing.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +22,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from wattloom.functions import sql
 from wattloom.functions.names import column_name, level_feature
 from wattloom.operators.fitted import Fitted
-from wattloom.operators.frames import stack
+from wattloom.operators.frames import melt, stack
 from wattloom.operators.levels import Levels, collect_levels
 from wattloom.operators.median import grouped_median
 
@@ -92,16 +93,18 @@ class Pivot(Estimator):
             columns = [column for column in frame.columns if column != measure and column not in keys]
         return cls(keys, measure, columns, aggregates)
 
-    def level_rows(self, frame: DataFrame) -> DataFrame:
-        """The keys, ``level_column`` and ``level`` of existing cells, with repeats."""
-        cells = ", ".join(
-            f"{sql.text(column)}, IF(_value{index} IS NULL, NULL, _level{index})"
-            for index, column in enumerate(self.columns)
-        )
-        listed = f"stack({len(self.columns)}, {cells}) AS (level_column, level)"
+    def combinations(self, frame: DataFrame) -> DataFrame:
+        """Each row's keys and the levels of the cells it makes exist. The distinct ones show all levels."""
         cheapest = [_SAME_CELLS.get(function, function) for function in self.aggregates]
         inputs = Pivot(self.keys, self.measure, self.columns, cheapest).cell_inputs(frame)
-        return inputs.selectExpr(*map(sql.quote, self.keys), listed).where("level IS NOT NULL")
+        levels = [f"IF(_value{at} IS NULL, NULL, _level{at}) AS _level{at}" for at in range(len(self.columns))]
+        return inputs.selectExpr(*map(sql.quote, self.keys), *levels)
+
+    def level_rows(self, combinations: DataFrame) -> DataFrame:
+        """Combinations as one row per ``level_column`` and non-null ``level``; their other columns stay."""
+        levels = {column: f"_level{index}" for index, column in enumerate(self.columns)}
+        others = [column for column in combinations.columns if column not in levels.values()]
+        return melt(combinations, others, levels, "level_column", "level", "string").where("level IS NOT NULL")
 
     def with_levels(self, levels: Levels) -> PivotModel:
         """The model for levels that are already known, which saves the pass that finds them."""
@@ -120,25 +123,31 @@ class Pivot(Estimator):
         keyed = frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         rows = keyed.selectExpr(*keys, f"{measure} AS _measure", *levels)
 
-        parts, running = [], []
+        running, per_cell = [], defaultdict(list)
         for index, function in enumerate(self.aggregates):
             if function in _RUNNING:
                 running += [f"_level{index}", f"{_RUNNING[function].addend} AS _value{index}"]
             else:
-                parts.append(self._finished_cells(rows, index))
-        if running:
-            parts.append(rows.selectExpr(*keys, *running))
-        return stack(parts)
-
-    def _finished_cells(self, rows: DataFrame, index: int) -> DataFrame:
-        function, cell, value = self.aggregates[index], [*self.keys, f"_level{index}"], f"_value{index}"
-        rows = rows.where(f"_level{index} IS NOT NULL")
+                per_cell[function].append(index)
+        parts = [self._finished_cells(rows, function, indices) for function, indices in per_cell.items()]
+        return stack([*parts, rows.selectExpr(*keys, *running)] if running else parts)
+
+    def _finished_cells(self, rows: DataFrame, function: Aggregate, indices: list[int]) -> DataFrame:
+        """The cells of all columns that share an aggregate, from one aggregation."""
+        keys, cell = [sql.quote(key) for key in self.keys], [*self.keys, "_block", "_level"]
+        levels = f"posexplode(array({', '.join(f'_level{index}' for index in indices)})) AS (_block, _level)"
+        listed = rows.selectExpr(*keys, "_measure", levels).where("_level IS NOT NULL")
         if function == "median":
-            return grouped_median(rows, cell, "_measure", value)
-        return rows.groupBy(*map(sql.quote, cell)).agg(_PER_CELL.get(function, function)(F.col("_measure")).alias(value))
+            cells = grouped_median(listed, cell, "_measure", "_cell")
+        else:
+            value = _PER_CELL.get(function, function)(F.col("_measure"))
+            cells = listed.groupBy(*map(sql.quote, cell)).agg(value.alias("_cell"))
+        own_levels = [f"IF(_block = {block}, _level, NULL) AS _level{index}" for block, index in enumerate(indices)]
+        return cells.selectExpr(*keys, *own_levels, *[f"_cell AS _value{index}" for index in indices])
 
     def _fit(self, dataset: DataFrame) -> PivotModel:
-        return self.with_levels(collect_levels(self.level_rows(dataset)))
+        distinct = self.combinations(dataset).drop(*self.keys).distinct()
+        return self.with_levels(collect_levels(self.level_rows(distinct)))
 
 
 @dataclass

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from wattloom.functions import sql
 from wattloom.functions.names import feature_name, find_columns
@@ -34,7 +35,7 @@ def column_statistics(frame: DataFrame, columns: Sequence[str], by: Sequence[str
     The columns are stacked before they are aggregated, so the generated code does not grow with their number.
     """
     groups = [sql.quote(name) for name in by]
-    cells = f"CAST(array({', '.join(map(sql.quote, columns))}) AS ARRAY<DOUBLE>)"
+    cells = sql.array(map(sql.quote, columns), "double")
     stacked = frame.selectExpr(*groups, f"posexplode({cells}) AS (_position, _cell)")
     values = stacked.selectExpr(*groups, "_position", f"{sql.finite('_cell')} AS value")
     feature = f"get({sql.text_array(map(feature_name, columns))}, _position) AS feature"
@@ -121,6 +122,7 @@ class Scaling(Fitted):
         scaled = {column: sql.quote(column) for column in dataset.columns}
         for column, spread in zip(find_columns(self.spreads, dataset.columns), self.spreads.values()):
             name, fill = sql.quote(column), sql.number(self.fill)
-            score = f"({name} - {sql.number(spread.centre)}) / {sql.number(spread.divisor)}"
-            scaled[column] = f"nanvl(coalesce({score}, {fill}), {fill}) AS {name}"
+            value = name if isinstance(dataset.schema[column].dataType, IntegralType) else sql.finite(name)
+            score = f"({value} - {sql.number(spread.centre)}) / {sql.number(spread.divisor)}"
+            scaled[column] = f"coalesce({score}, {fill}) AS {name}"
         return dataset.selectExpr(*scaled.values())

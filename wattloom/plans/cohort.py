@@ -52,9 +52,13 @@ class Cohort:
         A cohort that can be broadcast filters the scans. A larger one is applied to the fleet's summary instead,
         so raw telemetry is never shuffled and a device that floods the warehouse has already been reduced.
         """
-        if self.is_fleet or self._is_small:
-            return summarize(self)
-        return summarize(FLEET).join(self.devices, "guid", "left_semi")
+        summary = summarize(self.scan_filter)
+        return summary if self.scan_filter is self else summary.join(self.devices, "guid", "left_semi")
+
+    @property
+    def scan_filter(self) -> Cohort:
+        """This cohort if it can filter a scan without a shuffle, and otherwise the whole fleet."""
+        return self if self.is_fleet or self._is_small else FLEET
 
     @cached_property
     def _is_small(self) -> bool:

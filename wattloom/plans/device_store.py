@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wattloom.concurrency import run_together
 from wattloom.operators.frames import aggregate, stack
 from wattloom.plans import devices
-from wattloom.plans.devices import DeviceEncoder, DeviceEncoding
+from wattloom.plans.devices import DeviceEncoder, DeviceEncoding, EncodedDevices
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
 from wattloom.sources.merge_tables import MergeTable
@@ -85,6 +85,10 @@ class DeviceStore:
         """The fit behind the encoded table."""
         return DeviceEncoding.restore(self.encoded.attachment)
 
+    def devices(self) -> EncodedDevices:
+        """The encoded table with its fit."""
+        return EncodedDevices.from_features(self.encoding(), self.encoded.read())
+
     def encoding_id(self) -> str | None:
         """What identifies the stored encoding; None unless its three tables are complete and of one snapshot."""
         receipts = [dataset.receipt() for dataset in (self.encoded, self.chassis, self.quarantine)]

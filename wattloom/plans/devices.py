@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -46,6 +47,9 @@ ENCODED_ATTRIBUTES = [*CATEGORY_ATTRIBUTES, AGE.column, *NUMBER_ATTRIBUTES]
 REPORTED_ATTRIBUTES = [*CATEGORY_ATTRIBUTES, AGE.column]
 PORTABLE = f"IF({sql.is_one_of('chassistype', PORTABLE_CHASSIS)}, 1, 0)"
 
+# Whether a row found its device in an outer join with the codes: every encoded device has an age code.
+IS_ENCODED = f"{AGE.column} IS NOT NULL"
+
 
 def clean(records: DataFrame) -> DataFrame:
     """Unify the missing markers, keep only ``Core`` processor lines, and reduce screen sizes to inches or -1.
@@ -112,7 +116,14 @@ class DeviceEncoding(Fitted):
 
     def encode_devices(self, records: DataFrame) -> DataFrame:
         """Only ``guid`` and the features."""
-        return self.transform(records.selectExpr("guid", *ENCODED_ATTRIBUTES))
+        return self.indicators.from_slots(self.codes(records))
+
+    def codes(self, records: DataFrame, keep: Sequence[str] = ("guid",)) -> DataFrame:
+        """The kept columns and the features in compact form: each indicator block is still one slot number."""
+        codes = accepted(records.selectExpr(*map(sql.quote, keep), *ENCODED_ATTRIBUTES))
+        for stage in (AGE, self.imputer, self.scaling):
+            codes = stage.transform(codes)
+        return self.indicators.to_slots(codes)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """What was fitted, one row per feature."""
@@ -136,8 +147,24 @@ class DeviceEncoding(Fitted):
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        passed = [sql.quote(column) for column in dataset.columns if column not in ENCODED_ATTRIBUTES]
-        records = accepted(dataset.selectExpr(*passed, *ENCODED_ATTRIBUTES))
-        for stage in (AGE, self.imputer, self.scaling, self.indicators):
-            records = stage.transform(records)
-        return records
+        passed = [column for column in dataset.columns if column not in ENCODED_ATTRIBUTES]
+        return self.indicators.from_slots(self.codes(dataset, passed))
+
+
+@dataclass(frozen=True)
+class EncodedDevices:
+    """An encoding, and the codes of the devices under it."""
+
+    encoding: DeviceEncoding
+    codes: DataFrame
+
+    @classmethod
+    def fit(cls, records: DataFrame) -> EncodedDevices:
+        encoding = DeviceEncoder().fit(records)
+        return cls(encoding, encoding.codes(records))
+
+    @classmethod
+    def from_features(cls, encoding: DeviceEncoding, features: DataFrame) -> EncodedDevices:
+        """The devices of a table that :meth:`DeviceEncoding.encode_devices` made."""
+        slots = [f"{encoding.indicators.slot_from_indicators(name)} AS {name}" for name in CATEGORY_ATTRIBUTES]
+        return cls(encoding, features.selectExpr("guid", *slots, AGE.column, *NUMBER_ATTRIBUTES))

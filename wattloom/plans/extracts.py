@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_together, run_together
 from wattloom.operators.frames import aggregate, stack
@@ -68,13 +69,28 @@ class Extracts:
         """The rows whose ``dt`` meets a condition. Core counts still come from all days."""
         return Extracts(lambda dataset, scope: self._read(dataset, scope).where(condition), self._cohort)
 
+    def prefiltered(self) -> Extracts:
+        """The datasets as far as the cohort can be applied without a shuffle. They may hold other devices too."""
+        return Extracts(self._read, self._cohort.scan_filter)
+
+    def level_rows(
+        self, pivot: Pivot, rows: Callable[[Extracts], DataFrame], by: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """The levels that a pivot finds in ``rows(self)``, optionally by named expressions of ``guid`` and ``dt``."""
+        groups = {name: F.expr(expression) for name, expression in (by or {}).items()}
+        found = self.per_device(lambda scoped: pivot.combinations(rows(scoped)).withColumns(groups).drop("dt").distinct())
+        return pivot.level_rows(found if "guid" in groups else found.drop("guid").distinct())
+
     def pivot(
-        self, dataset: str, measure: str, columns: list[str] | None = None, aggregates: Aggregate | list[Aggregate] = "sum"
+        self,
+        dataset: str,
+        measure: str,
+        columns: list[str] | None = None,
+        aggregates: Aggregate | list[Aggregate] = "sum",
     ) -> DataFrame:
         """One dataset pivoted to a wide row per device and day; see :mod:`wattloom.operators.pivot`."""
-        pivot = Pivot.of(self[dataset], DEVICE_DAY, measure, columns, aggregates)
-        level_rows = self.per_device(lambda scoped: pivot.level_rows(scoped[dataset]).drop("dt").distinct())
-        model = pivot.with_levels(collect_levels(level_rows))
+        pivot = Pivot.of(self.prefiltered()[dataset], DEVICE_DAY, measure, columns, aggregates)
+        model = pivot.with_levels(collect_levels(self.level_rows(pivot, lambda scoped: scoped[dataset])))
         return self.per_device(lambda scoped: model.transform(scoped[dataset]))
 
 

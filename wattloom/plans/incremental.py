@@ -14,11 +14,11 @@ from wattloom.functions import sql
 from wattloom.functions.names import column_name
 from wattloom.operators.fitted import from_json
 from wattloom.operators.frames import aggregate, stack
-from wattloom.operators.levels import merge_levels
+from wattloom.operators.levels import collect_levels, merge_levels
 from wattloom.operators.weighted import weighted_mean, weighted_sum
 from wattloom.plans.cohort import Cohort
-from wattloom.plans.devices import DeviceEncoder, DeviceEncoding
-from wattloom.plans.matrix import Features, FittedPanel, PanelFit, fit_panel
+from wattloom.plans.devices import EncodedDevices
+from wattloom.plans.matrix import FeatureFit, Features
 from wattloom.plans.panel import PIVOTS, Usage, panel_features
 from wattloom.sources.locations import Location
 from wattloom.sources.merge_tables import MergeTable, by_period
@@ -121,23 +121,21 @@ class GrowingMatrix:
 
     def store_history(self, usage: Usage, device_records: DataFrame, cutoff: datetime.date) -> None:
         """Store the matrix of the days before the cut-off, together with its fit."""
-        panel, encoding = run_together(
-            usage.spark,
-            lambda: fit_panel(usage.on_days(f"dt < {sql.day(cutoff)}")),
-            lambda: DeviceEncoder().fit(device_records),
-        )
-        notes = {"cutoff": str(cutoff), "panel": dataclasses.asdict(panel.fit), "devices": dataclasses.asdict(encoding)}
-        self.table.replace(Features(panel, encoding, encoding.encode_devices(device_records)).matrix(), notes)
+        features = Features.of(usage.on_days(f"dt < {sql.day(cutoff)}"), lambda: EncodedDevices.fit(device_records))
+        self.table.replace(features.matrix(), {"cutoff": str(cutoff), "fit": dataclasses.asdict(features.fit)})
 
     def append(self, usage: Usage, device_records: DataFrame) -> list[str]:
         """Add the days from the cut-off on, replacing those that are already in. Return the levels without a column."""
-        fit, encoding, recent = self.panel_fit(), self.encoding(), usage.on_days(self._is_new())
-        panel = FittedPanel(recent.panel(fit.levels, with_power=True), fit)
-        rows = Features(panel, encoding, encoding.encode_devices(device_records)).matrix()
-        unseen = sorted(set(panel_features(recent.levels())) - set(panel_features(fit.levels)))
+        fit, recent = self.fit(), usage.on_days(self._is_new())
+        recent.check()
+        levels, _ = run_together(
+            usage.spark,
+            lambda: collect_levels(recent.level_rows()),
+            lambda: self.table.merge(fit.matrix(fit.panel(recent, device_records)), replacing(DEVICE_DAY)),
+        )
+        unseen = sorted(set(panel_features(levels)) - set(panel_features(fit.levels)))
         if unseen:
             log.warning("these levels appeared after the fit and have no column: %s", unseen)
-        self.table.merge(rows, replacing(DEVICE_DAY), notes={"unseen_levels": unseen})
         return unseen
 
     def read(self) -> DataFrame:
@@ -146,11 +144,8 @@ class GrowingMatrix:
     def new_days(self) -> DataFrame:
         return self.table.read().where(self._is_new())
 
-    def panel_fit(self) -> PanelFit:
-        return from_json(PanelFit, self._note("panel"))
-
-    def encoding(self) -> DeviceEncoding:
-        return from_json(DeviceEncoding, self._note("devices"))
+    def fit(self) -> FeatureFit:
+        return from_json(FeatureFit, self._note("fit"))
 
     def _is_new(self) -> str:
         return f"dt >= {sql.day(datetime.date.fromisoformat(self._note('cutoff')))}"

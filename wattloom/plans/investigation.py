@@ -16,9 +16,9 @@ from wattloom.functions import sql
 from wattloom.models.training import TrainedModel, train
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.device_store import DeviceStore
-from wattloom.plans.devices import DeviceEncoding
+from wattloom.plans.devices import EncodedDevices
 from wattloom.plans.extracts import RawFolder
-from wattloom.plans.matrix import Features, FittedPanel, PanelFit, fit_panel, fit_panels
+from wattloom.plans.matrix import FeatureFit, Features, features_by_population
 from wattloom.plans.panel import Usage
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location, PathLike, folder_name
@@ -37,23 +37,13 @@ class Investigation:
         self.out = self.location / "out"
         self.matrix = StoredDataset(self.out, "feat")
 
-    def panel_fit(self) -> PanelFit:
-        """The levels and scaling behind the stored matrix."""
-        return PanelFit.restore(self.matrix.attachment / "panel")
+    def feature_fit(self) -> FeatureFit:
+        """The levels, scaling and device encoding behind the stored matrix."""
+        return FeatureFit.restore(self.matrix.attachment)
 
-    def encoding(self) -> DeviceEncoding:
-        """The device encoding behind the stored matrix, even if the shared one has been refitted since."""
-        return DeviceEncoding.restore(self.matrix.attachment / "devices")
-
-    def write_matrix(self, panel: FittedPanel, store: DeviceStore, keep_keys: bool, inputs: dict | None = None) -> None:
-        """Store the matrix of a panel and the shared encoded devices with its fit, replacing an earlier one."""
-        features = Features(panel, store.encoding(), store.encoded.read())
-
-        def attach_fit(location: Location) -> None:
-            panel.fit.store(location / "panel")
-            features.encoding.store(location / "devices")
-
-        self.matrix.write(features.matrix(keep_keys), {**(inputs or {}), "devices": store.encoding_id()}, attach=attach_fit)
+    def write_matrix(self, features: Features, keep_keys: bool, inputs: dict | None = None) -> None:
+        """Store a matrix with its fit, replacing an earlier one."""
+        self.matrix.write(features.matrix(keep_keys), inputs, attach=features.fit.store)
 
 
 def build_matrix(
@@ -123,13 +113,15 @@ def generate_study_features(
     pending = [name for name, study in studies.items() if refresh or not study.matrix.is_complete()]
     if pending:
         listed = warehouse["cohort"].where(sql.is_one_of("study", pending))
-        members = listed.selectExpr("guid", "study AS population").distinct()
-        panels, _ = run_together(
-            spark,
-            lambda: fit_panels(Usage.of(warehouse, Cohort(listed)), pending, lambda rows: rows.join(members, "guid")),
-            lambda: (store.take_snapshot(warehouse), store.encode()),
-        )
-        map_together(spark, lambda name: studies[name].write_matrix(panels[name], store, keep_keys), pending)
+        members = listed.selectExpr("guid", "study AS population")
+
+        def encode() -> EncodedDevices:
+            store.take_snapshot(warehouse)
+            store.encode()
+            return store.devices()
+
+        features = features_by_population(Usage.of(warehouse, Cohort(listed)), encode, members, pending)
+        map_together(spark, lambda name: studies[name].write_matrix(features[name], keep_keys), pending)
     return studies
 
 
@@ -143,19 +135,16 @@ def _update_matrix(
     fetch_devices: Callable[[], object] = lambda: None,
 ) -> DataFrame:
     """Prepare the telemetry and the devices side by side, and write the matrix unless the stored one is current."""
-    spark, stored = app_categories.sparkSession, investigation.matrix.receipt()
-    lasting_encoding = None if refresh_devices else store.encoding_id()
-
-    def prepare_panel() -> tuple[dict, FittedPanel | None]:
-        _, categories = run_together(spark, fetch_extracts, lambda: _fingerprint(app_categories))
-        inputs = {**investigation.raw.build_ids(), "categories": categories, "keep_keys": keep_keys}
-        if stored and stored.inputs == {**inputs, "devices": lasting_encoding}:
-            return inputs, None
-        return inputs, fit_panel(Usage(investigation.raw.extracts(), app_categories))
-
-    (inputs, panel), _ = run_together(spark, prepare_panel, lambda: (fetch_devices(), store.encode(refresh_devices)))
-    if panel:
-        investigation.write_matrix(panel, store, keep_keys, inputs)
+    spark, raw, stored = app_categories.sparkSession, investigation.raw, investigation.matrix.receipt()
+
+    def prepare_devices() -> None:
+        fetch_devices()
+        store.encode(refresh_devices)
+
+    *_, categories = run_together(spark, fetch_extracts, prepare_devices, lambda: _fingerprint(app_categories))
+    inputs = {**raw.build_ids(), "devices": store.encoding_id(), "categories": categories, "keep_keys": keep_keys}
+    if not stored or stored.inputs != inputs:
+        investigation.write_matrix(Features.of(Usage(raw.extracts(), app_categories), store.devices), keep_keys, inputs)
     return investigation.matrix.read()
 
 

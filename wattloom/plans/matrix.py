@@ -1,142 +1,147 @@
-"""The feature matrix: the scaled panel, the power target, and device and calendar features, all numeric."""
+"""The feature matrix: the scaled panel, the power target, and device and calendar features, all numeric.
+
+The panel is computed and staged once, together with each day's power and its device's compact codes. Scaling, the
+split, every fit and every prediction then scan those rows, and never join or shuffle them again.
+"""
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattloom.concurrency import run_together
 from wattloom.functions import sql
 from wattloom.functions.names import column_name
 from wattloom.operators.fitted import Fitted
-from wattloom.operators.frames import to_long
-from wattloom.operators.levels import collect_levels_by, merge_levels
+from wattloom.operators.frames import aggregate, to_long
+from wattloom.operators.levels import Levels, collect_levels_by, merge_levels
 from wattloom.operators.scaling import Scaling, Standardizer, spreads_by
-from wattloom.plans.cohort import FLEET, Cohort
-from wattloom.plans.devices import DeviceEncoder, DeviceEncoding
-from wattloom.plans.panel import Usage, panel_features, panel_groups
+from wattloom.plans.cohort import Cohort
+from wattloom.plans.devices import ENCODED_ATTRIBUTES, IS_ENCODED, DeviceEncoding, EncodedDevices
+from wattloom.plans.panel import Usage, panel_columns, panel_features, panel_groups
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
 
 CALENDAR_FEATURES = ["day_of_week", "month_of_year"]
 
+# Which panel rows make a matrix row.
+IN_MATRIX = f"metered AND {IS_ENCODED}"
+
 
 @dataclass
-class PanelFit(Fitted):
-    """The pivot levels and the scaling of a panel. It scales a panel with power, keeping only its own features.
+class FeatureFit(Fitted):
+    """Everything that is learned on the way to the matrix: pivot levels, panel scaling and device encoding.
 
-    A missing value becomes 0, which is the feature's mean: a day without browsing counts as an average day.
+    It turns the rows of :meth:`panel` into features. A missing panel value becomes 0, which is the feature's mean:
+    a day without browsing counts as an average day.
     """
 
     levels: dict[str, list[str]]
     scaling: Scaling
+    encoding: DeviceEncoding
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        columns = [*DEVICE_DAY, *map(column_name, self.scaling.spreads), "power_mean", "metered"]
-        return self.scaling.transform(dataset if dataset.columns == columns else dataset.selectExpr(*columns))
-
-
-@dataclass(frozen=True)
-class FittedPanel:
-    """Unscaled panel rows with power, and the fit that scales them."""
-
-    rows: DataFrame
-    fit: PanelFit
+    def panel(self, usage: Usage, device_records: DataFrame) -> DataFrame:
+        """The unscaled rows of any cohort or period, under this fit's levels and device encoding."""
+        return usage.metered_panel(self.levels, self.encoding.codes(device_records))
 
+    def matrix(self, rows: DataFrame) -> DataFrame:
+        """One row per panel day that has power rows and an encoded device. A missing ``power_mean`` becomes 0."""
+        return self._expand(rows.where(IN_MATRIX), ["coalesce(power_mean, 0D) AS power_mean"])
 
-def fit_panel(usage: Usage, before: datetime.date | None = None) -> FittedPanel:
-    """Build the panel once and fit its scaling, on all days or only on those ``before`` a date.
+    def groups(self) -> dict[str, list[str]]:
+        """The matrix's features by what they describe."""
+        return {**panel_groups(self.levels), "device": self.encoding.features(), "calendar": CALENDAR_FEATURES}
 
-    All panel days count, also those without power readings or device attributes.
-    """
-    history = "true" if before is None else f"dt < {sql.day(before)}"
-    levels = (usage if before is None else usage.on_days(history)).levels()
-    rows = stage(usage.panel(levels, with_power=True), "panel")
-    columns = [column_name(feature) for feature in panel_features(levels)]
-    return FittedPanel(rows, PanelFit(levels, Standardizer(columns, fill=0.0).fit(rows.where(history))))
+    def cells(self, matrix: DataFrame) -> DataFrame:
+        """A matrix with keys as one row per device-day and feature, without the device indicators that are 0."""
+        return to_long(matrix, DEVICE_DAY, sparse=self.encoding.indicators.features())
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """The features of all panel days of encoded devices, with ``metered`` and a nullable ``power_mean``."""
+        return self._expand(dataset.where(IS_ENCODED), ["power_mean", "metered"])
 
-def fit_panels(usage: Usage, populations: list[str], label: Callable[[DataFrame], DataFrame]) -> dict[str, FittedPanel]:
-    """The panels of several overlapping sets of devices, each with its own levels and scaling.
+    def _expand(self, rows: DataFrame, power: list[str]) -> DataFrame:
+        own = map(column_name, self.scaling.spreads)
+        ordered = rows.selectExpr(*DEVICE_DAY, *own, *power, *ENCODED_ATTRIBUTES, *sql.calendar_features("dt"))
+        return self.encoding.indicators.from_slots(self.scaling.transform(ordered))
 
-    The telemetry is read as often as for one. ``label`` repeats rows with a ``guid`` once for each ``population``
-    that the device is in.
-    """
-    levels, _ = run_together(usage.spark, lambda: collect_levels_by(label(usage.level_rows()), "population"), usage.check)
-    all_levels = merge_levels(*levels.values())
-    rows = label(stage(usage.panel(all_levels, with_power=True), "panel"))
-    spreads = spreads_by(rows, [column_name(feature) for feature in panel_features(all_levels)], "population")
-    panels = {}
-    for name in populations:
-        own = levels.get(name, {})
-        fit = PanelFit(own, Scaling.of(panel_features(own), spreads.get(name, {}), fill=0.0))
-        panels[name] = FittedPanel(rows.where(f"population = {sql.text(name)}").drop("population"), fit)
-    return panels
 
-
-@dataclass(frozen=True)
 class Features:
-    """A fitted panel and encoded devices: all that a feature matrix is made of."""
+    """A staged panel and its fit. The scaling is fitted when it is first needed, so other passes can run beside it."""
 
-    panel: FittedPanel
-    encoding: DeviceEncoding
-    devices: DataFrame
+    def __init__(self, rows: DataFrame, find_fit: Callable[[], FeatureFit]):
+        self.rows = rows
+        self._find_fit = find_fit
 
     @classmethod
-    def build(cls, warehouse: Warehouse, cohort: Cohort | None = None, before: datetime.date | None = None) -> Features:
+    def build(
+        cls, warehouse: Warehouse, cohort: Cohort | None = None, before: datetime.date | None = None
+    ) -> Features:
         """Fit everything from the source tables, storing no extracts. Devices are encoded over the whole fleet."""
-        panel, (encoding, devices) = run_together(
-            warehouse.spark, lambda: fit_panel(Usage.of(warehouse, cohort), before), lambda: encode_fleet(warehouse)
-        )
-        return cls(panel, encoding, devices)
-
-    def matrix(self, keep_keys: bool = True) -> DataFrame:
-        """One row per panel day that has power rows and an encoded device. A missing ``power_mean`` becomes 0."""
-        scaled = self.panel.fit.transform(self.panel.rows.where("metered")).drop("metered")
-        rows = self._complete(scaled.withColumn("power_mean", F.expr("coalesce(power_mean, 0D)")))
-        return rows if keep_keys else rows.drop(*DEVICE_DAY)
-
-    def days(self) -> DataFrame:
-        """The same features for all panel days of encoded devices, with ``metered`` and a nullable ``power_mean``."""
-        return self._complete(self.panel.fit.transform(self.panel.rows))
-
-    def groups(self) -> dict[str, list[str]]:
-        """The matrix's features by what they describe."""
-        return {**panel_groups(self.panel.fit.levels), "device": self.encoding.features(), "calendar": CALENDAR_FEATURES}
+        return cls.of(Usage.of(warehouse, cohort), lambda: EncodedDevices.fit(warehouse["sysinfo"]), before)
 
-    def _complete(self, scaled: DataFrame) -> DataFrame:
-        return scaled.join(self.devices, "guid").selectExpr("*", *sql.calendar_features("dt"))
+    @classmethod
+    def of(cls, usage: Usage, encode: Callable[[], EncodedDevices], before: datetime.date | None = None) -> Features:
+        """Take levels and scaling from all days, or only from those ``before`` a date.
 
+        All panel days count for the scaling, also those without power readings or device attributes.
+        """
+        history = "true" if before is None else f"dt < {sql.day(before)}"
+        levels, devices = run_together(usage.spark, (usage.on_days(history) if before else usage).levels, encode)
+        rows = stage(usage.metered_panel(levels, devices.codes), "panel")
+        standardizer = Standardizer(panel_columns(levels), fill=0.0)
+        return cls(rows, lambda: FeatureFit(levels, standardizer.fit(rows.where(history)), devices.encoding))
 
-def encode_fleet(warehouse: Warehouse) -> tuple[DeviceEncoding, DataFrame]:
-    """The encoding fitted on all devices, and those devices encoded."""
-    encoding = DeviceEncoder().fit(warehouse["sysinfo"])
-    return encoding, encoding.encode_devices(warehouse["sysinfo"])
+    @cached_property
+    def fit(self) -> FeatureFit:
+        return self._find_fit()
 
+    def matrix(self, keep_keys: bool = True) -> DataFrame:
+        """The feature matrix; see :meth:`FeatureFit.matrix`."""
+        matrix = self.fit.matrix(self.rows)
+        return matrix if keep_keys else matrix.drop(*DEVICE_DAY)
+
+    def matrix_keys(self) -> DataFrame:
+        """The matrix's device-days."""
+        return self.rows.where(IN_MATRIX).selectExpr(*DEVICE_DAY)
+
+
+def features_by_population(
+    usage: Usage,
+    encode: Callable[[], EncodedDevices],
+    members: DataFrame,
+    names: Sequence[str],
+    everyone: str | None = None,
+) -> dict[str, Features]:
+    """The features of several overlapping sets of devices, each with its own levels and scaling.
+
+    The telemetry is read no more often than for one. ``members`` pairs a ``guid`` with a ``population`` out of
+    ``names``; ``everyone`` names a further population that holds all devices.
+    """
+    listed = aggregate(members, ["guid"], populations="collect_set(population)")
+    always = [] if everyone is None else [everyone]
+    populations = f"concat(coalesce(populations, array()), {sql.text_array(always)})"
 
-def fleet_and_cohort_features(warehouse: Warehouse, cohort: Cohort) -> tuple[Features, Features]:
-    """The features of every reporting device and those of a cohort, each with its own fit, from one panel."""
-    members = cohort.devices.selectExpr("guid", "true AS in_cohort")
+    def per_population(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"explode({populations}) AS population")
 
-    def label(rows: DataFrame) -> DataFrame:
-        populations = "explode(IF(in_cohort, array('fleet', 'cohort'), array('fleet'))) AS population"
-        return rows.join(members, "guid", "left").selectExpr("* EXCEPT (in_cohort)", populations)
+    def find_levels() -> dict[str, Levels]:
+        per_device = usage.level_rows(by={"guid": "guid"}).join(listed, "guid", "left")
+        return collect_levels_by(per_population(per_device), "population")
 
-    panels, encoded = run_together(
-        warehouse.spark,
-        lambda: fit_panels(Usage.of(warehouse, FLEET), ["fleet", "cohort"], label),
-        lambda: encode_fleet(warehouse),
-    )
-    return Features(panels["fleet"], *encoded), Features(panels["cohort"], *encoded)
+    levels, devices, _ = run_together(usage.spark, find_levels, encode, usage.check)
+    all_levels = merge_levels(*levels.values())
+    rows = stage(usage.metered_panel(all_levels, devices.codes, listed), "panel")
+    spreads = spreads_by(per_population(rows), panel_columns(all_levels), "population")
 
+    def features(name: str) -> Features:
+        own = levels.get(name, {})
+        fit = FeatureFit(own, Scaling.of(panel_features(own), spreads.get(name, {}), fill=0.0), devices.encoding)
+        return Features(rows.where(f"array_contains({populations}, {sql.text(name)})"), lambda: fit)
 
-def matrix_cells(matrix: DataFrame, encoding: DeviceEncoding) -> DataFrame:
-    """A matrix with keys as one row per device-day and feature, without the device indicators that are 0."""
-    indicators = encoding.indicators.features()
-    cells = to_long(matrix, DEVICE_DAY)
-    return cells.where(f"feature_value <> 0 OR NOT {sql.is_one_of('feature', indicators)}") if indicators else cells
+    return {name: features(name) for name in [*names, *always]}

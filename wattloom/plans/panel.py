@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.concurrency import run_together
+from wattloom.functions.names import column_name
 from wattloom.operators.frames import stack
 from wattloom.operators.levels import Levels, collect_levels
 from wattloom.operators.pivot import Pivot
@@ -37,6 +40,11 @@ def panel_features(levels: Levels) -> list[str]:
     return [feature for features in panel_groups(levels).values() for feature in features]
 
 
+def panel_columns(levels: Levels) -> list[str]:
+    """The columns that hold the panel's features."""
+    return [column_name(feature) for feature in panel_features(levels)]
+
+
 class Usage:
     """A cohort's extracts together with the lookup that gives each process its category."""
 
@@ -61,14 +69,9 @@ class Usage:
         """Check the lookup and find the pivots' levels. They are those of the extracts, before any join."""
         return run_together(self.spark, lambda: collect_levels(self.level_rows(kinds)), self.check)[0]
 
-    def level_rows(self, kinds: Sequence[str] = tuple(PIVOTS), also: Sequence[str] = ()) -> DataFrame:
-        """The levels that each device has, optionally by further expressions of the day."""
-
-        def distinct_levels(extracts: Extracts) -> DataFrame:
-            rows = stack(PIVOTS[kind].level_rows(self.events(kind, extracts)) for kind in kinds)
-            return rows.selectExpr("guid", "level_column", "level", *also).distinct()
-
-        return self.extracts.per_device(distinct_levels)
+    def level_rows(self, kinds: Sequence[str] = tuple(PIVOTS), by: Mapping[str, str] | None = None) -> DataFrame:
+        """The levels of the pivots, optionally by named expressions of ``guid`` and ``dt``."""
+        return stack(self.extracts.level_rows(PIVOTS[kind], partial(self.events, kind), by) for kind in kinds)
 
     def events(self, kind: str, extracts: Extracts) -> DataFrame:
         """The rows behind the ``app`` or the ``web`` pivot."""
@@ -81,21 +84,26 @@ class Usage:
         model = PIVOTS[kind].with_levels(self.levels([kind]) if levels is None else levels)
         return self.extracts.per_device(lambda extracts: model.transform(self.events(kind, extracts)))
 
-    def panel(self, levels: Levels, with_power: bool = False) -> DataFrame:
+    def panel(self, levels: Levels) -> DataFrame:
         """The device-days that have app, temperature and CPU rows. A day without browsing has null web features.
 
-        ``with_power`` adds the day's ``power_mean`` and ``metered``, which tells whether it has power rows at all.
         Every side is aggregated to device-days first, so the joins share one partitioning and have no heavy key.
         """
-
-        def join_sources(extracts: Extracts) -> DataFrame:
-            app, web = (PIVOTS[kind].with_levels(levels).transform(self.events(kind, extracts)) for kind in PIVOTS)
-            cpu = extracts["cpu_util"].withColumnRenamed("norm_usage", "cpu_norm_usage")
-            temperature = telemetry.daily_temperature(extracts["temp"])
-            days = app.join(temperature, DEVICE_DAY).join(web, DEVICE_DAY, "left").join(cpu, DEVICE_DAY)
-            if not with_power:
-                return days
-            power = extracts["power"].selectExpr(*DEVICE_DAY, "mean AS power_mean", "true AS metered")
-            return days.join(power, DEVICE_DAY, "left").fillna({"metered": False})
-
-        return self.extracts.per_device(join_sources)
+        return self._join_sources(levels, self.extracts["cpu_util"])
+
+    def metered_panel(self, levels: Levels, *device_tables: DataFrame) -> DataFrame:
+        """The panel with ``power_mean``, ``metered`` (whether the day has power rows) and per-device columns."""
+        cpu = self.extracts["cpu_util"]
+        for table in device_tables:
+            cpu = cpu.join(table, "guid", "left")
+        power = self.extracts.prefiltered()["power"].selectExpr(*DEVICE_DAY, "mean AS power_mean", "true AS metered")
+        days = self._join_sources(levels, cpu).join(power, DEVICE_DAY, "left")
+        return days.withColumn("metered", F.expr("metered IS NOT NULL"))
+
+    def _join_sources(self, levels: Levels, cpu: DataFrame) -> DataFrame:
+        # The CPU side is narrow, and already grouped by device to count cores. So it alone takes the joins by device,
+        # that with a large cohort included, and the wide rows are never shuffled a second time.
+        sources = self.extracts.prefiltered()
+        app, web = (PIVOTS[kind].with_levels(levels).transform(self.events(kind, sources)) for kind in PIVOTS)
+        days = app.join(telemetry.daily_temperature(sources["temp"]), DEVICE_DAY).join(web, DEVICE_DAY, "left")
+        return days.join(cpu.withColumnRenamed("norm_usage", "cpu_norm_usage"), DEVICE_DAY)

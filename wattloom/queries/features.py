@@ -14,12 +14,12 @@ from wattloom.plans import investigation
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.extracts import Extracts
-from wattloom.plans.matrix import fit_panel, matrix_cells
 from wattloom.plans.panel import PIVOTS, Usage
 from wattloom.sources.schemas import DEVICE_DAY
-from wattloom.sources.scratch import scratch_folder
+from wattloom.sources.scratch import scratch_folder, stage
 from wattloom.sources.warehouse import ParquetWarehouse
 
+_SLICE = 70
 _PROFILE = {
     "n_rows": "count(*)",
     "min_value": "min(value)",
@@ -33,7 +33,9 @@ def _usage(spark: SparkSession, data_dir: str) -> Usage:
 
 
 def _profile(matrix: DataFrame) -> DataFrame:
-    return column_statistics(matrix, matrix.columns, **_PROFILE)
+    """Statistics of a stored matrix's columns, read in slices that are narrow enough for whole-stage code generation."""
+    slices = [matrix.columns[start : start + _SLICE] for start in range(0, len(matrix.columns), _SLICE)]
+    return stack(column_statistics(matrix, columns, **_PROFILE) for columns in slices)
 
 
 def app_usage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +110,8 @@ def panel_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-scores of temperature and CPU usage on every panel day, metered or not; 0 where a value is missing."""
-    panel = fit_panel(_usage(spark, data_dir))
-    return panel.fit.transform(panel.rows).selectExpr(*DEVICE_DAY, "temp_avg", "cpu_norm_usage", "nrs")
+    readings = stage(_usage(spark, data_dir).panel(levels={}), "readings")
+    return Standardizer(keys=DEVICE_DAY, fill=0.0).fit(readings).transform(readings)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = ParquetWarehouse(spark, data_dir)
     shared, folder = scratch_folder(spark, "shared"), scratch_folder(spark, "investigation")
     matrix = investigation.generate_features(warehouse, Cohort.of_studies(warehouse), shared, folder, keep_keys=True)
-    return matrix_cells(matrix, DeviceStore(shared).encoding())
+    return investigation.Investigation(spark, folder).feature_fit().cells(matrix)
 
 
 def generate_features(spark: SparkSession, data_dir: str) -> DataFrame:

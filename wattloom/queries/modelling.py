@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.concurrency import run_together
 from wattloom.models import categories, clusters, explain, studies
 from wattloom.models.backtest import monthly_backtest as backtest
-from wattloom.models.deployment import PowerEstimator
+from wattloom.models.deployment import PowerPredictor
 from wattloom.models.linear import PREDICTION, LinearModel
 from wattloom.models.linear import regression_metrics as metrics
 from wattloom.models.nonlinear import fit_nonlinear
@@ -19,8 +19,8 @@ from wattloom.models.training import TARGET, Experiment, NotEnoughData, TrainedM
 from wattloom.operators.frames import aggregate, local_frame
 from wattloom.operators.split import HoldoutSplitter
 from wattloom.plans import devices, investigation
-from wattloom.plans.cohort import Cohort
-from wattloom.plans.matrix import Features, fleet_and_cohort_features
+from wattloom.plans.cohort import FLEET, Cohort
+from wattloom.plans.matrix import Features, features_by_population
 from wattloom.plans.panel import Usage
 from wattloom.reports import power, quality
 from wattloom.sources.datasets import StoredDataset
@@ -51,7 +51,7 @@ def _returns(columns: str) -> Callable:
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment(Features.build(ParquetWarehouse(spark, data_dir)).matrix())
+    return Experiment.of(Features.build(ParquetWarehouse(spark, data_dir)))
 
 
 def _quality(fit: TrainedModel) -> tuple:
@@ -59,7 +59,7 @@ def _quality(fit: TrainedModel) -> tuple:
 
 
 def _held_out_predictions(warehouse: Warehouse) -> DataFrame:
-    experiment = Experiment(Features.build(warehouse).matrix())
+    experiment = Experiment.of(Features.build(warehouse))
     return train(experiment).model.transform(experiment.test_rows).selectExpr(*DEVICE_DAY, TARGET, PREDICTION)
 
 
@@ -122,10 +122,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @_returns("guid string, dt date, reason string, predicted_power double")
 def predict_unmetered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store power estimates for the days on which a device reported usage but no usable power reading."""
-    warehouse, folder = ParquetWarehouse(spark, data_dir), scratch_folder(spark, "model")
-    features = Features.build(warehouse)
-    PowerEstimator.of(features, train(features.matrix()).model).store(folder)
-    estimates = PowerEstimator.restore(folder).predict_unmetered(features.panel.rows, warehouse["sysinfo"])
+    features, folder = Features.build(ParquetWarehouse(spark, data_dir)), scratch_folder(spark, "model")
+    model = train(Experiment.of(features)).model
+    PowerPredictor(features.fit, model).store(folder / "predictor")
+    estimates = PowerPredictor.restore(folder / "predictor").predict_unmetered(features.rows)
     return StoredDataset(folder, "estimated_power").write(estimates).read()
 
 
@@ -133,15 +133,18 @@ def predict_unmetered_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_power_model(spark: SparkSession, data_dir: str) -> list[tuple]:
     """The power model of every reporting device, next to the cohort's coefficients."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    fleet, cohort = fleet_and_cohort_features(warehouse, Cohort.of_studies(warehouse))
+    members = warehouse["cohort"].selectExpr("guid", "'cohort' AS population")
+    features = features_by_population(
+        Usage.of(warehouse, FLEET), lambda: devices.EncodedDevices.fit(warehouse["sysinfo"]), members, ["cohort"], "fleet"
+    )
 
     def cohort_coefficients() -> dict[str, float]:
         try:
-            return train(cohort.matrix()).coefficients
+            return train(Experiment.of(features["cohort"])).coefficients
         except NotEnoughData:
             return {}
 
-    fit, own = run_together(spark, lambda: train(fleet.matrix()), cohort_coefficients)
+    fit, own = run_together(spark, lambda: train(Experiment.of(features["fleet"])), cohort_coefficients)
     return [(feature, weight, own.get(feature), *_quality(fit)) for feature, weight in fit.coefficients.items()]
 
 
@@ -156,21 +159,21 @@ def residuals_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's modelled power as watts due to apps, browsing, temperature, CPU, hardware and calendar."""
     features = Features.build(ParquetWarehouse(spark, data_dir))
-    return explain.attribute_power(Experiment(features.matrix()), features.groups())
+    return explain.attribute_power(Experiment.of(features), features.fit.groups())
 
 
 @_returns(f"portable int, {_FIT}, {_QUALITY}")
 def chassis_models(spark: SparkSession, data_dir: str) -> Iterator[tuple]:
     """Separate power models for portable and other devices."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    experiment = Experiment(Features.build(warehouse).matrix())
+    experiment = Experiment.of(Features.build(warehouse))
     for portable, fit in studies.fit_per_label(experiment, devices.chassis(warehouse["sysinfo"]), "portable").items():
         yield from ((portable, *term, fit.model.intercept, *_quality(fit)) for term in fit.coefficients.items())
 
 
 def device_fold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the power model by device, to measure it on devices it has never seen."""
-    return studies.cross_validate(_experiment(spark, data_dir))
+    return studies.cross_validate(Experiment(Features.build(ParquetWarehouse(spark, data_dir)).matrix()))
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +185,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power model without each group of features, to see which telemetry is worth collecting."""
     features = Features.build(ParquetWarehouse(spark, data_dir))
-    return studies.ablate(Experiment(features.matrix()), features.groups())
+    return studies.ablate(Experiment.of(features), features.fit.groups())
 
 
 @_returns(studies.STABILITY_COLUMNS)

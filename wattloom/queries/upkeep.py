@@ -13,7 +13,7 @@ from wattloom.operators.frames import aggregate, local_frame, stack, to_long
 from wattloom.plans import devices
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.incremental import AppTimeTable, DailyPowerTable, GrowingMatrix, loads
-from wattloom.plans.matrix import Features, matrix_cells
+from wattloom.plans.matrix import Features
 from wattloom.plans.panel import Usage
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.schemas import DEVICE_DAY
@@ -60,7 +60,7 @@ def append_new_days(spark: SparkSession, data_dir: str, cutoff: datetime.date =
     usage = Usage.of(warehouse)
     matrix.store_history(usage, warehouse["sysinfo"], cutoff)
     matrix.append(usage, warehouse["sysinfo"])
-    return matrix_cells(matrix.new_days(), matrix.encoding())
+    return matrix.fit().cells(matrix.new_days())
 
 
 def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

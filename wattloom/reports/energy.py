@@ -107,7 +107,8 @@ def _energy_per_device(warehouse: Warehouse, sample_seconds: float) -> DataFrame
 
 def _modelled_power(warehouse: Warehouse) -> DataFrame:
     """Predicted kilowatts, never negative, for every panel day of the fleet, learned from its metered days."""
-    days = Features.build(warehouse, FLEET).days().drop("metered")
+    features = Features.build(warehouse, FLEET)
+    days = features.fit.transform(features.rows).drop("metered")
     try:
         model = train_on_all(days.where("power_mean >= 0"))
     except NotEnoughData:

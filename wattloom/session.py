@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One feature build compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles a longer method, and a projection of 70 to 100 feature columns can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
