@@ -30,7 +30,8 @@ def write(base: Path, target: Path) -> Path:
     added = _odd_rows()
     for name in SCHEMAS:
         table = pq.read_table(base / f"{name}.parquet")
-        extra = pa.Table.from_pylist([dict(zip(table.column_names, row, strict=True)) for row in added[name]], table.schema)
+        records = [dict(zip(table.column_names, row, strict=True)) for row in added[name]]
+        extra = pa.Table.from_pylist(records, table.schema)
         pq.write_table(pa.concat_tables([table, extra]), target / f"{name}.parquet")
     return target
 
@@ -63,7 +64,8 @@ def _add_telemetry(rows: dict[str, list[tuple]], number: int, guid: str | None,
         rows["hw_metrics"].append((guid, day, text, None, f"TEMPERATURE {text}", text, weight, reading, arrival))
     for core in ["3\n", "٣", "1234567890", "-1", None, "15", "0999", f"{number % 3}0"]:
         rows["cpu_states"].append((guid, None, core, 1, 1.0, arrival))
-    for process, spent in [("odd.exe", 1_000 * number), ("ODD.EXE", -7), ("unsure.exe", None), (None, 5), ("x" * 5_000, 1)]:
+    spells = [("odd.exe", 1_000 * number), ("ODD.EXE", -7), ("unsure.exe", None), (None, 5), ("x" * 5_000, 1)]
+    for process, spent in spells:
         rows["app_usage"].append((guid, text if spent else None, day, process, spent, arrival))
     parent, sub = [(text, None), (None, text), (None, None), (text, text)][number % 4]
     rows["web_visits"] += [(guid, day, text, parent, sub, spent, arrival) for spent in (number, number, None, -3)]
@@ -74,7 +76,8 @@ def _add_devices(rows: dict[str, list[tuple]]) -> None:
     ages = ["n/a", None, "6+ years", "7 years", "0-1 year ", "Unknown", "", "1-2 years", "N/A"]
     guids = [*_GUIDS, *[f"idle{number}" for number in range(len(ODD_TEXTS) - len(_GUIDS))]]
     for index, (guid, text, number, age) in enumerate(zip(guids, ODD_TEXTS, numbers, ages, strict=True)):
-        attributes = (text, None, number, text.upper(), number, age, "n/a", "N/A", f"{text}Core", f"x{number}x", text, text)
+        suffix, screen = f"{text}Core", f"x{number}x"
+        attributes = (text, None, number, text.upper(), number, age, "n/a", "N/A", suffix, screen, text, text)
         rows["sysinfo"].append((guid, *attributes))
         changed = (index, [_GUIDS[0], "new device"][index % 2], f"new {text}", *attributes[1:], _ARRIVALS[index % 3])
         rows["sysinfo_updates"] += [changed, changed]

@@ -26,7 +26,8 @@ def readings(spark, value, **by_device):
 
 def test_power_is_weighted_by_samples_and_a_missing_reading_keeps_its_weight(spark):
     rows = readings(spark, "mean", a=[(1, 10), (3, 20)], b=[(1, 10), (2, None), (1, nan)], c=[(0, 50)], d=[(None, 5)])
-    assert rows_of(telemetry.daily_power(rows).drop("dt")) == [("a", 17.5, 4), ("b", 2.5, 4), ("c", None, 0), ("d", None, None)]
+    expected = [("a", 17.5, 4), ("b", 2.5, 4), ("c", None, 0), ("d", None, None)]
+    assert rows_of(telemetry.daily_power(rows).drop("dt")) == expected
 
 
 def test_an_undefined_temperature_is_zero(spark):
@@ -40,16 +41,23 @@ def test_contributions_add_up_to_the_mean(spark):
 
 
 def test_cpu_usage_needs_both_kinds_of_row_and_compares_core_ids_as_text(spark):
-    ids = {"both": ["_TOTAL", *map(str, range(16))], "padded": ["_TOTAL", "07", "0"], "total": ["_TOTAL"], "cores": ["3"]}
+    ids = {
+        "both": ["_TOTAL", *map(str, range(16))],
+        "padded": ["_TOTAL", "07", "0"],
+        "only_total": ["_TOTAL"],
+        "only_cores": ["3"],
+    }
     rows = [(guid, DAY, cpu_id, 2, 5.0) for guid in ids for cpu_id in ids[guid]]
     states = frame(spark, "guid string, dt date, cpu_id string, sample_count bigint, average double", *rows)
     assert rows_of(telemetry.cpu_normalized(states)) == [("both", DAY, 50, 2), ("padded", DAY, 40, 2)]
-    assert rows_of(telemetry.cpu_normalized(states, numeric_core_ids=True)) == [("both", DAY, 80, 2), ("padded", DAY, 40, 2)]
+    numeric = telemetry.cpu_normalized(states, numeric_core_ids=True)
+    assert rows_of(numeric) == [("both", DAY, 80, 2), ("padded", DAY, 40, 2)]
 
 
 def test_the_core_rank_orders_like_text(spark):
     random = np.random.default_rng(1)
-    ids = {str(guid): ["".join(random.choice(list("0019"), random.integers(1, 10))) for _ in range(3)] for guid in range(300)}
+    texts = ["".join(random.choice(list("0019"), length)) for length in random.integers(1, 10, 900)]
+    ids = {str(guid): texts[guid::300] for guid in range(300)}
     states = frame(spark, "guid string, cpu_id string", *[(guid, cpu_id) for guid in ids for cpu_id in ids[guid]])
     expected = [(guid, int(max(own)) + 1, max(map(int, own)) + 1) for guid, own in sorted(ids.items())]
     assert rows_of(telemetry.core_counts(states)) == expected
@@ -65,7 +73,8 @@ def test_process_names_match_exactly(spark):
 
 
 def test_a_device_listed_twice_counts_once_unless_asked(spark):
-    cohort, facts = Cohort(frame(spark, "guid string", "a", "a", "B", None)), frame(spark, "guid string", "a", "b", None)
+    cohort = Cohort(frame(spark, "guid string", "a", "a", "B", None))
+    facts = frame(spark, "guid string", "a", "b", None)
     assert rows_of(cohort.rows_of(facts)) == [("a",)]
     assert rows_of(cohort.rows_of(facts, once_per_listing=True)) == [("a",), ("a",)]
 
@@ -83,7 +92,8 @@ def test_medians_are_exact_however_few_values_a_task_may_hold(spark, max_values)
         "pair": np.array([1.0, 2.0]),
         None: random.random(700),
     }
-    rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("no_values", None), ("pair", None)]
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    rows += [("no_values", None), ("pair", None)]
     values = frame(spark, "name string, value double", *rows).repartition(5)
     medians = dict(grouped_median(values, ["name"], "value", max_values=max_values).collect())
     assert medians == approx({name: np.median(values) for name, values in groups.items()}, rel=1e-15)

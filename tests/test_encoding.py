@@ -61,14 +61,16 @@ def test_an_unlisted_age_is_an_error(spark):
 
 
 def test_a_tied_mode_is_the_smallest_as_text(spark):
-    texts = frame(spark, "ram string, none string", *[(ram, "?") for ram in ("8", "8", "16", "16", "Unknown", None, "8 GB")])
+    sizes = ["8", "8", "16", "16", "Unknown", None, "8 GB"]
+    texts = frame(spark, "ram string, none string", *[(size, "?") for size in sizes])
     model = ModeImputer(["ram", "none"]).fit(texts)
     assert model.fills == {"ram": Fill("16", 3), "none": Fill(None, 7)}
     assert column(model.transform(texts)) == [8, 8, 16, 16, 16, 16, 16]
 
 
 def test_stages_chain_in_a_pipeline_that_can_be_saved(spark, tmp_path):
-    records = frame(spark, "key int, os string, ram string", (1, "a", "4"), (2, "b", "8"), (3, "b", None), (4, "a", "8"))
+    rows = [(1, "a", "4"), (2, "b", "8"), (3, "b", None), (4, "a", "8")]
+    records = frame(spark, "key int, os string, ram string", *rows)
     model = Pipeline(stages=[OneHotEncoder(["os"]), ModeImputer(["ram"]), Standardizer(["ram"])]).fit(records)
     model.save(str(tmp_path / "pipeline"))
     encoded = by_key(PipelineModel.load(str(tmp_path / "pipeline")).transform(records))
@@ -85,7 +87,8 @@ def test_saving_does_not_replace_unless_asked_and_loading_checks_the_kind(spark,
 
 def test_cleaning_is_exact_about_case(spark):
     pairs = [("Core-U", "15x"), ("core-u", ">24x"), ("n/a", "N/A"), (None, "15X")]
-    records = device_records(spark, *[{"cpu_suffix": cpu, "screensize_category": size, "os": "N/a"} for cpu, size in pairs])
+    changes = [{"cpu_suffix": suffix, "screensize_category": size, "os": "N/a"} for suffix, size in pairs]
+    records = device_records(spark, *changes)
     cleaned = devices.clean(records).select("cpu_suffix", "screensize_category", "os").collect()
     assert cleaned == [("Core-U", "15", "N/a"), ("Other", "-1", "N/a"), ("Other", "-1", "N/a"), ("Other", "15X", "N/a")]
 

@@ -54,13 +54,15 @@ def test_literals_keep_their_values(spark):
 
 
 def test_only_finite_numbers_are_readings(spark):
-    assert evaluate(spark, *[sql.finite(sql.number(value)) for value in (-1.5, nan, inf, -inf)]) == [-1.5, None, None, None]
+    readings = [sql.finite(sql.number(value)) for value in (-1.5, nan, inf, -inf)]
+    assert evaluate(spark, *readings) == [-1.5, None, None, None]
 
 
 def test_number_patterns_take_the_whole_text_in_ascii(spark):
     values = frame(spark, "text string", "07", "-3.5", "123456789", "1234567890", "3\n", "٣", "1e3", "8.", "")
     assert [row.text for row in values.where(sql.is_digits("text")).collect()] == ["07", "123456789"]
-    assert [row.text for row in values.where(sql.is_decimal("text")).collect()] == ["07", "-3.5", "123456789", "1234567890"]
+    decimals = [row.text for row in values.where(sql.is_decimal("text")).collect()]
+    assert decimals == ["07", "-3.5", "123456789", "1234567890"]
 
 
 def test_weeks_start_on_monday_and_dates_may_be_text(spark):
@@ -70,7 +72,8 @@ def test_weeks_start_on_monday_and_dates_may_be_text(spark):
 
 def test_the_utc_date_ignores_the_session_time_zone(spark):
     instants = [datetime(2024, 1, 1, 23, 59), datetime(1969, 12, 31, 23, 59, 59, 500_000)]
-    assert evaluate(spark, *[sql.utc_date(sql.instant(value)) for value in instants]) == [value.date() for value in instants]
+    dates = evaluate(spark, *[sql.utc_date(sql.instant(value)) for value in instants])
+    assert dates == [value.date() for value in instants]
 
 
 def test_thousands_of_terms_can_be_summed(spark):

@@ -127,7 +127,8 @@ def test_loaded_model_predicts_the_held_out_days(rows, dense, line):
 def test_metrics_cover_both_sets(rows, dense, line):
     for row, part in zip(rows.sort_values("is_test").to_numpy().tolist(), (dense.train, dense.test), strict=True):
         residuals = part.residuals(line)
-        assert row[1:] == approx([len(part), part.mse(line), part.r2(line), residuals.mean(), residuals.abs().mean()], abs=1e-6)
+        expected = [len(part), part.mse(line), part.r2(line), residuals.mean(), residuals.abs().mean()]
+        assert row[1:] == approx(expected, abs=1e-6)
 
 
 @job(run=modelling.predict_unmetered_days)
@@ -155,7 +156,8 @@ def test_attribution_adds_up_to_the_mean_prediction(rows, dense, line):
     effects = (dense.features.groupby("guid").mean() - dense.train.features.mean()) * line.weights
     assert_close(rows.set_index(["guid", "feature_group"]).watts, effects.T.groupby(group_of).sum().T.stack())
     per_device = rows.groupby("guid")
-    assert_close(per_device.watts.sum() + per_device.baseline.first(), line.predict(dense.features).groupby("guid").mean())
+    mean_prediction = line.predict(dense.features).groupby("guid").mean()
+    assert_close(per_device.watts.sum() + per_device.baseline.first(), mean_prediction)
     assert_close(per_device.n_days.first(), dense.target.groupby("guid").size())
 
 
@@ -220,7 +222,8 @@ def test_standard_errors_are_the_grouped_jackknife(rows, dense, line):
 def test_correlations_cover_each_pair_once(result, rows, dense):
     whole = dense.whole
     varying = whole.loc[:, whole.nunique() > 1]
-    pairs = varying.corr().reindex(index=whole.columns, columns=whole.columns).rename_axis("other").stack(future_stack=True)
+    square = varying.corr().reindex(index=whole.columns, columns=whole.columns)
+    pairs = square.rename_axis("other").stack(future_stack=True)
     expected = pairs[[first < second for first, second in pairs.index]]
     assert_close(rows.set_index(["feature_a", "feature_b"]).correlation, expected)
     assert result["correlation"].null_count == expected.isna().sum()
@@ -286,7 +289,10 @@ def test_streamed_error_is_that_of_the_history_model(rows, duck, dense):
     predicted = refitted.where(is_history).least_squares().predict(refitted.where(~is_history).features)
     days = predicted.rename("predicted").reset_index().merge(table(duck, "measured_days"))
     expected = days.assign(square=(days.power_mean - days.predicted) ** 2).groupby("dt").agg(
-        n_devices=("guid", "size"), mean_power=("power_mean", "mean"), mean_predicted=("predicted", "mean"), mse=("square", "mean")
+        n_devices=("guid", "size"),
+        mean_power=("power_mean", "mean"),
+        mean_predicted=("predicted", "mean"),
+        mse=("square", "mean"),
     )
     assert_close(rows.set_index("dt"), expected)
 
@@ -314,7 +320,7 @@ def test_refreshed_matrix_equals_one_built_from_the_merged_devices(rows, duck, d
 
 @job(run=reporting.fleet_emissions)
 def test_emissions_account_for_every_device_and_sample(rows, duck):
-    samples = "FROM package_power WHERE guid IS NOT NULL AND dt IS NOT NULL AND nrs > 0 AND isfinite(mean) AND mean >= 0"
+    samples = "FROM package_power WHERE guid || dt IS NOT NULL AND nrs > 0 AND isfinite(mean) AND mean >= 0"
     ((kwh, days),) = duck.sql(f"SELECT sum(nrs * mean) * 5 / 3600000, count(DISTINCT (guid, dt)) {samples}").fetchall()
     ((known,),) = duck.sql(f"SELECT count(*) FROM (SELECT guid FROM sysinfo UNION SELECT guid {samples})").fetchall()
     assert (rows.measured_kwh.sum(), rows.measured_days.sum()) == approx((kwh, days))

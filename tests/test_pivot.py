@@ -17,12 +17,20 @@ SCHEMA = "key int, a string, b string, value double"
 @pytest.fixture
 def rows(spark):
     return frame(
-        spark, SCHEMA, (1, "p", "u", 1), (1, "p", None, 2), (1, "q", "u", 4), (2, "p", None, 8), (3, None, None, 9), (None, "r", "v", 1)
+        spark,
+        SCHEMA,
+        (1, "p", "u", 1),
+        (1, "p", None, 2),
+        (1, "q", "u", 4),
+        (2, "p", None, 8),
+        (3, None, None, 9),
+        (None, "r", "v", 1),
     )
 
 
 def test_columns_are_pivoted_side_by_side_without_null_keys_or_levels(rows):
-    assert by_key(pivot(rows, ["key"], "value")) == {1: {"a_p": 3, "a_q": 4, "b_u": 5}, 2: {"a_p": 8, "a_q": 0, "b_u": 0}}
+    cells = by_key(pivot(rows, ["key"], "value"))
+    assert cells == {1: {"a_p": 3, "a_q": 4, "b_u": 5}, 2: {"a_p": 8, "a_q": 0, "b_u": 0}}
 
 
 def test_aligning_single_pivots_gives_the_multi_pivot(rows):

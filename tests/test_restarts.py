@@ -122,4 +122,5 @@ def test_the_command_line_goes_from_tables_to_fleet_predictions(spark, odd_dir,
     report = json.loads(capsys.readouterr().out)
     cli.main(["predict", *tables, *study, "--fleet"])
     predictions = spark.read.parquet(str(tmp_path / "study" / "out" / "predictions"))
-    assert predictions.where("predicted_power IS NOT NULL").count() > report["training"]["n_rows"] + report["test"]["n_rows"]
+    n_study_days = report["training"]["n_rows"] + report["test"]["n_rows"]
+    assert predictions.where("predicted_power IS NOT NULL").count() > n_study_days

@@ -34,7 +34,8 @@ def test_a_missing_column_fails_instead_of_reading_as_null(spark, tmp_path):
 
 
 def test_a_table_may_be_partitioned_by_one_of_its_columns(spark, tmp_path):
-    frame(spark, "study string, guid string", ("007", "a")).write.parquet(str(tmp_path / "cohort.parquet"), partitionBy="study")
+    members = frame(spark, "study string, guid string", ("007", "a"))
+    members.write.parquet(str(tmp_path / "cohort.parquet"), partitionBy="study")
     assert rows_of(ParquetWarehouse(spark, tmp_path)["cohort"]) == [("a", "007")]
 
 
@@ -52,7 +53,8 @@ def test_jdbc_options_reach_the_reader(warehouse):
     session, url = mock.Mock(), "jdbc:example://nowhere"
     options = session.read.format.return_value.options
     options.return_value.load.return_value = warehouse["cohort"]
-    tables = Warehouse.from_jdbc(session, url, {"cohort": {"dbtable": "lists.members", "numPartitions": "8"}}, fetchsize="9")
+    per_table = {"cohort": {"dbtable": "lists.members", "numPartitions": "8"}}
+    tables = Warehouse.from_jdbc(session, url, per_table, fetchsize="9")
     assert tables["cohort"].schema == SCHEMAS["cohort"]
     options.assert_called_with(url=url, dbtable="lists.members", numPartitions="8", fetchsize="9")
     read_jdbc_query(session, url, "SELECT 1")

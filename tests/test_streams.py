@@ -105,7 +105,7 @@ def test_late_readings_revise_the_daily_error(spark, warehouse, feed, folder, od
     assert_same_table(job.result().toArrow(), connect(odd_dir).sql(expected).to_arrow_table())
 
 
-def test_extracts_get_each_row_once_also_for_a_cohort_too_large_to_broadcast(unbroadcast, warehouse, feed, folder, odd_dir):
+def test_extracts_of_a_large_cohort_get_each_row_once(unbroadcast, warehouse, feed, folder, odd_dir):
     cohort = Cohort.of_studies(ParquetWarehouse(unbroadcast, odd_dir))
     for half in (0, 1):
         feed.deliver(half)

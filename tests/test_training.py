@@ -27,11 +27,14 @@ def moments(*columns):
 
 
 def noisy_matrix(spark, power: str, n_rows: int = 2_000):
-    features = spark.range(0, n_rows, 1, 3).selectExpr("id", "randn(1) AS load", "randn(20) AS `Heat.C`", "id % 2 AS big")
+    ids = spark.range(0, n_rows, 1, 3)
+    features = ids.selectExpr("id", "randn(1) AS load", "randn(20) AS `Heat.C`", "id % 2 AS big")
     return features.selectExpr("* EXCEPT (id)", f"{power} + randn(300) / 10 AS power_mean")
 
 
-@pytest.mark.parametrize("n_rows, max_sorted_rows", [(0, 100), (1, 100), (11, 100), (15, 100), (30_000, 1), (30_000, 100)])
+@pytest.mark.parametrize(
+    "n_rows, max_sorted_rows", [(0, 100), (1, 100), (11, 100), (15, 100), (30_000, 1), (30_000, 100)]
+)
 def test_the_test_set_is_the_first_fifth_by_digest(spark, n_rows, max_sorted_rows):
     keys = spark.range(n_rows).repartition(3)
     split = HoldoutSplitter(["id"], max_sorted_rows=max_sorted_rows).fit(keys).transform(keys)
@@ -41,11 +44,13 @@ def test_the_test_set_is_the_first_fifth_by_digest(spark, n_rows, max_sorted_row
 
 def test_copies_of_a_row_stay_on_one_side(spark):
     copies = spark.range(50).selectExpr("7 AS value")
-    assert rows_of(HoldoutSplitter(["value"], max_sorted_rows=10).fit(copies).transform(copies).distinct()) == [(7, True)]
+    split = HoldoutSplitter(["value"], max_sorted_rows=10).fit(copies).transform(copies)
+    assert rows_of(split.distinct()) == [(7, True)]
 
 
 def test_moments_do_not_depend_on_partitioning_or_on_a_large_offset(spark):
-    rows = spark.range(0, 30_000, 1, 20).selectExpr("id % 3 = 0 AS hot", "1e9 + sin(id) AS x", "id % 7 AS y", "0.1D AS z")
+    ids = spark.range(0, 30_000, 1, 20)
+    rows = ids.selectExpr("id % 3 = 0 AS hot", "1e9 + sin(id) AS x", "id % 7 AS y", "0.1D AS z")
     local = rows.toPandas()
     for (hot,), found in grouped_moments(rows, ["x", "y", "z"], ["hot"]).items():
         values = local[local.hot == hot][["x", "y", "z"]]
@@ -69,7 +74,8 @@ def test_the_lasso_penalises_coefficients_as_they_are():
 @settings(deadline=None, database=None, derandomize=True)
 def test_the_lasso_is_optimal_also_with_repeated_features_and_few_rows(seed, n_rows, alpha):
     random = np.random.default_rng(seed)
-    numbers, indicators = random.normal(size=(n_rows, 6)) * [1, 1, 1, 10, 0.1, 3], np.eye(4)[random.integers(0, 4, n_rows)]
+    numbers = random.normal(size=(n_rows, 6)) * [1, 1, 1, 10, 0.1, 3]
+    indicators = np.eye(4)[random.integers(0, 4, n_rows)]
     x = np.column_stack([numbers, numbers[:, 0], numbers[:, 1] + numbers[:, 2], indicators])
     y = x @ random.normal(size=12) * 4 + random.normal(size=n_rows)
     model = fit_lasso(Moments.of(np.column_stack([x, y])), list("abcdefghijkl"), alpha)

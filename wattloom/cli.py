@@ -78,7 +78,8 @@ def features(args: argparse.Namespace) -> None:
 
 def studies(args: argparse.Namespace) -> None:
     """Store the feature matrix of every study, each in a folder of its own."""
-    stored = investigation.generate_study_features(_warehouse(args), args.shared, args.folder, args.keep_keys, args.refresh)
+    flags = {"keep_keys": args.keep_keys, "refresh": args.refresh}
+    stored = investigation.generate_study_features(_warehouse(args), args.shared, args.folder, **flags)
     print(json.dumps({name: study.location.path for name, study in stored.items()}))
 
 

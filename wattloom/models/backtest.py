@@ -23,7 +23,9 @@ from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
 
 _MONTH_NUMBER = "year(dt) * 12 + month(dt) - 1"
-_COLUMNS = "month_start date, n_features int, n_train bigint, n_test bigint, test_mse double, test_r2 double, bias double"
+_COLUMNS = (
+    "month_start date, n_features int, n_train bigint, n_test bigint, test_mse double, test_r2 double, bias double"
+)
 
 
 def monthly_backtest(warehouse: Warehouse, cohort: Cohort | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def monthly_backtest(warehouse: Warehouse, cohort: Cohort | None = None) -> Data
         *map(column_name, fixed_features),
         "coalesce(power_mean, 0)",
     ]
-    panel = stage(usage.metered_panel(all_levels, devices.codes), "panel")
+    panel = stage(usage.panel(all_levels, usage.metered_readings(devices.codes)), "panel")
     rows = devices.encoding.indicators.from_slots(panel.where(IN_MATRIX).selectExpr("*", *sql.calendar_features("dt")))
     spreads, moments = run_together(
         spark,

@@ -32,7 +32,8 @@ def fit_name_classifier(labelled: DataFrame) -> PipelineModel:
         NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="suggested_category", labels=categories),
     ]
-    return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(categories, "sw_category", "label").transform(labelled))
+    indexer = StringIndexerModel.from_labels(categories, inputCol="sw_category", outputCol="label")
+    return Pipeline(stages=stages).fit(indexer.transform(labelled))
 
 
 def suggest_categories(app_categories: DataFrame, app_usage: DataFrame) -> DataFrame:

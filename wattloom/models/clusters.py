@@ -31,9 +31,11 @@ def usage_profiles(usage: Usage) -> DataFrame:
     def time_by_category(extracts: Extracts) -> DataFrame:
         events = usage.events("app", extracts).where("dt IS NOT NULL")
         sums = aggregate(events, ["guid", "sw_category"], spent="sum(frgnd_proc_duration_ms)").where("spent > 0")
-        return aggregate(sums, ["guid"], spent="map_from_entries(collect_list((sw_category, spent)))", total="sum(spent)")
+        by_category = "map_from_entries(collect_list((sw_category, spent)))"
+        return aggregate(sums, ["guid"], spent=by_category, total="sum(spent)")
 
-    times, _ = run_together(usage.spark, lambda: stage(usage.extracts.per_device(time_by_category), "times"), usage.check)
+    times = usage.extracts.per_device(time_by_category)
+    times, _ = run_together(usage.spark, lambda: stage(times, "app_times"), usage.check)
     categories = sorted(row[0] for row in collect_per_level(times.selectExpr("explode(map_keys(spent))").distinct()))
     shares = ", ".join(f"coalesce(spent[{sql.text(category)}], 0) / total" for category in categories)
     return times.selectExpr("guid", f"CAST(array({shares}) AS ARRAY<DOUBLE>) AS profile")

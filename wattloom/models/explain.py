@@ -35,7 +35,9 @@ def attribute_power(experiment: Experiment, groups: Mapping[str, Sequence[str]])
 def residuals_by_attribute(predictions: DataFrame, sysinfo: DataFrame) -> DataFrame:
     """The mean residual (``bias``) and mean squared residual for each level of each device attribute."""
     residuals = predictions.selectExpr("guid", f"{TARGET} - {PREDICTION} AS residual")
-    per_device = aggregate(residuals, ["guid"], days="count(*)", total="sum(residual)", squares="sum(residual * residual)")
+    per_device = aggregate(
+        residuals, ["guid"], days="count(*)", total="sum(residual)", squares="sum(residual * residual)"
+    )
     levels = devices.by_attribute(per_device.join(devices.clean(sysinfo), "guid"), ["days", "total", "squares"])
     return aggregate(
         levels,

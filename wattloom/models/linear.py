@@ -98,4 +98,5 @@ def regression_metrics(scored: DataFrame, target: str, by: Sequence[str] = ()) -
     residual = f"({actual} - {PREDICTION})"
     mse = f"avg({residual} * {residual})"
     r2 = f"IF(max({actual}) > min({actual}), 1 - try_divide({mse}, var_pop({actual})), double({mse} <= {_PERFECT_FIT}))"
-    return aggregate(scored, by, n_rows="count(*)", mse=mse, r2=r2, bias=f"avg({residual})", mae=f"avg(abs({residual}))")
+    bias, mae = f"avg({residual})", f"avg(abs({residual}))"
+    return aggregate(scored, by, n_rows="count(*)", mse=mse, r2=r2, bias=bias, mae=mae)

@@ -80,8 +80,7 @@ def fit_nonlinear(experiment: Experiment, strongest: int = STRONGEST_FEATURES) -
     """Fit on the training rows alone: one pass picks the basis, another fits it and cross-validates the penalty."""
     basis = Basis(experiment.features, _strong_features(experiment.moments()[0], experiment.features, strongest))
     rows, terms = basis.expand(experiment.training_rows)
-    *features, target = experiment.values
-    by_fold = grouped_moments(rows, [*terms, target], [f"pmod(xxhash64({', '.join(features)}), {_FOLDS})"])
+    by_fold = grouped_moments(rows, [*terms, experiment.values[-1]], [f"pmod({experiment.row_hash}, {_FOLDS})"])
     splits = list(leave_one_out(by_fold))
 
     def fit(moments: Moments, penalty: float) -> LinearModel:

@@ -64,7 +64,9 @@ class _Evaluated:
     @property
     def objective(self) -> float:
         near = self.near.weight * self.model.score(self.near).mse / 2 if self.near else 0.0
-        far = self.far.weight * self.model.score(self.far).mse - self.far.n_rows * self.threshold**2 / 2 if self.far else 0.0
+        far = 0.0
+        if self.far:
+            far = self.far.weight * self.model.score(self.far).mse - self.far.n_rows * self.threshold**2 / 2
         return (near + far) / self._pooled(1.0).n_rows
 
     def step(self, damping: float) -> tuple[LinearModel, float]:

@@ -1,4 +1,4 @@
-"""Cross-validation, ablation, standard errors and penalty search. Each reads the matrix once, however many fits it makes."""
+"""Cross-validation, ablation, standard errors and penalty search: one pass each, however many fits they make."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ STABILITY_COLUMNS = (
     "feature string, coefficient double, std_error double, min_coefficient double, max_coefficient double, n_groups int"
 )
 PATH_COLUMNS = (
-    "step_no int, feature string, alpha double, coefficient double, intercept double, objective double, train_mse double"
+    "step_no int, feature string, alpha double, coefficient double, "
+    "intercept double, objective double, train_mse double"
 )
 
 
@@ -40,7 +41,8 @@ def correlations(matrix: DataFrame) -> DataFrame:
         first, second = np.triu_indices(len(names), k=1)
         pairs = zip(first, second, moments.correlation[first, second].tolist())
         rows = [(names[a], names[b], None if np.isnan(value) else value, moments.n_rows) for a, b, value in pairs]
-    return local_frame(matrix.sparkSession, rows, "feature_a string, feature_b string, correlation double, n_rows bigint")
+    schema = "feature_a string, feature_b string, correlation double, n_rows bigint"
+    return local_frame(matrix.sparkSession, rows, schema)
 
 
 def fit_per_label(experiment: Experiment, device_labels: DataFrame, label: str) -> dict[int, TrainedModel]:
@@ -65,7 +67,9 @@ def cross_validate(experiment: Experiment, folds: int = FOLDS) -> DataFrame:
     for (number,), others, own in leave_one_out(by_fold):
         fit = TrainedModel.scored(fit_least_squares(others, experiment.features), others, own)
         rows.append((number, n_devices[number], others.n_rows, own.n_rows, fit.training.mse, fit.test.mse, fit.test.r2))
-    columns = "fold int, n_devices bigint, n_train bigint, n_test bigint, train_mse double, test_mse double, test_r2 double"
+    columns = (
+        "fold int, n_devices bigint, n_train bigint, n_test bigint, train_mse double, test_mse double, test_r2 double"
+    )
     return local_frame(experiment.spark, rows, columns)
 
 

@@ -46,7 +46,8 @@ class Experiment:
         self.spark, self.matrix, self.target, self.seed = matrix.sparkSession, matrix, target, seed
         self.columns = [column for column in numeric if column != target]
         self.features = [feature_name(column) for column in self.columns]
-        self._splitter = HoldoutSplitter(keys if keys == DEVICE_DAY else self.columns, test_share, seed)
+        self.row_hash = f"xxhash64({', '.join(map(sql.quote, self.columns))})"
+        self._splitter = HoldoutSplitter(keys if keys == DEVICE_DAY else [self.row_hash], test_share, seed)
 
     @classmethod
     def of(cls, features: Features, test_share: float = TEST_SHARE, seed: int = SEED) -> Experiment:

@@ -1,4 +1,4 @@
-"""Joins of a large, skewed table with a table that has one row per key."""
+"""Joins that broadcast only what has been checked to be small, and that split heavy keys otherwise."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two summaries that both grow with the data. Neither is broadcast, however small it is estimated to be."""
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join facts to a lookup: by broadcast if the lookup is small enough, and otherwise by :func:`salted_join`."""
     if fits_broadcast(lookup):

@@ -82,7 +82,8 @@ class Moments:
     def select(self, positions: Sequence[int]) -> Moments:
         """The moments of some of the columns."""
         at = np.asarray(positions, dtype=int)
-        return Moments(self.n_rows, self.weight, self.mean[at], self.low[at], self.high[at], self.scatter[np.ix_(at, at)])
+        scatter = self.scatter[np.ix_(at, at)]
+        return Moments(self.n_rows, self.weight, self.mean[at], self.low[at], self.high[at], scatter)
 
     def project(self, matrix: np.ndarray) -> Moments:
         """The moments of linear combinations of the columns, one per row of ``matrix``. Ranges become outer bounds."""

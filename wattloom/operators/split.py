@@ -29,8 +29,7 @@ def fold(key: str, folds: int, seed: int = SEED) -> str:
 
 def _draw_order(keys: Sequence[str], seed: int) -> str:
     """A text that orders rows by the digest of their keys, and equal digests by the keys themselves."""
-    names = [sql.quote(key) for key in keys]
-    return f"concat_ws(chr(0), {sql.seeded_md5(seed, names)}, {', '.join(f'string({name})' for name in names)})"
+    return f"concat_ws(chr(0), {sql.seeded_md5(seed, keys)}, {', '.join(f'string({key})' for key in keys)})"
 
 
 class HoldoutSplitter(Estimator):
@@ -38,7 +37,7 @@ class HoldoutSplitter(Estimator):
 
     Nothing is sorted globally. Rows are counted by digest prefix until the prefix that holds the last test row is
     small, which takes one pass for up to about 80 million rows and one more for each factor of 4,096.
-    Rows with equal keys stay on one side, so the test set is exact if the keys are unique.
+    ``keys`` are expressions. Rows with equal keys stay on one side, so the test set is exact if the keys are unique.
     """
 
     def __init__(

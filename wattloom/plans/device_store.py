@@ -23,7 +23,7 @@ LATEST_RECORD = f"max(struct(changed_ts, update_id, {', '.join(DEVICE_ATTRIBUTES
 
 
 class DeviceStore:
-    """Holds the ``snapshot`` of all devices, their ``encoded`` features, the ``chassis`` flags and the ``quarantine``."""
+    """The ``snapshot`` of all devices, their ``encoded`` features, the ``chassis`` flags and the ``quarantine``."""
 
     def __init__(self, location: Location):
         self.spark = location.spark

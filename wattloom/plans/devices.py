@@ -105,7 +105,7 @@ class DeviceEncoder(Estimator):
 
 @dataclass
 class DeviceEncoding(Fitted):
-    """Turns raw device records into features, after the columns that it passes through. Rejected records give no row."""
+    """Turns raw device records into features, placed after the other columns. Rejected records give no row."""
 
     indicators: OneHotModel
     imputer: ModeImputerModel
@@ -137,7 +137,7 @@ class DeviceEncoding(Fitted):
         rows.append((AGE.column, AGE.column, n_devices, *not_a_number))
         for name in NUMBER_ATTRIBUTES:
             fill, spread = self.imputer.fills[name], self.scaling.spreads[name]
-            fitted = not_a_number if fill.value is None else (fill.value, fill.n_filled, spread.centre, spread.deviation)
+            fitted = (fill.value, fill.n_filled, spread.centre, spread.deviation) if fill.value else not_a_number
             rows.append((name, name, n_devices, *fitted))
         return local_frame(
             spark,

@@ -78,7 +78,11 @@ class Extracts:
     ) -> DataFrame:
         """The levels that a pivot finds in ``rows(self)``, optionally by named expressions of ``guid`` and ``dt``."""
         groups = {name: F.expr(expression) for name, expression in (by or {}).items()}
-        found = self.per_device(lambda scoped: pivot.combinations(rows(scoped)).withColumns(groups).drop("dt").distinct())
+
+        def per_guid(scoped: Extracts) -> DataFrame:
+            return pivot.combinations(rows(scoped)).withColumns(groups).drop("dt").distinct()
+
+        found = self.per_device(per_guid)
         return pivot.level_rows(found if "guid" in groups else found.drop("guid").distinct())
 
     def pivot(

@@ -100,7 +100,8 @@ class AppTimeTable:
             return False
         levels = merge_levels(stored.notes.get("levels", {}), usage.levels(["app"]))
         features = PIVOTS["app"].with_levels(levels).features()
-        notes = {"levels": levels, "since_load": {**dict.fromkeys(features, load), **stored.notes.get("since_load", {})}}
+        since_load = dict.fromkeys(features, load) | stored.notes.get("since_load", {})
+        notes = {"levels": levels, "since_load": since_load}
         combine = summing(DEVICE_DAY, [column_name(feature) for feature in features])
         return self.table.merge(usage.pivot("app", levels), combine, load, notes)
 

@@ -154,7 +154,8 @@ def _fingerprint(app_categories: DataFrame) -> str:
 
 
 def _study_names(warehouse: Warehouse) -> list[str]:
-    rows = warehouse["cohort"].selectExpr("study").where("study IS NOT NULL").distinct().limit(MAX_STUDIES + 1).collect()
+    names = warehouse["cohort"].selectExpr("study").where("study IS NOT NULL").distinct()
+    rows = names.limit(MAX_STUDIES + 1).collect()
     if len(rows) > MAX_STUDIES:
         raise ValueError(f"the cohort table names more than {MAX_STUDIES} studies")
     return sorted(row.study for row in rows)

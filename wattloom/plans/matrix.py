@@ -47,11 +47,11 @@ class FeatureFit(Fitted):
 
     def panel(self, usage: Usage, device_records: DataFrame) -> DataFrame:
         """The unscaled rows of any cohort or period, under this fit's levels and device encoding."""
-        return usage.metered_panel(self.levels, self.encoding.codes(device_records))
+        return usage.panel(self.levels, usage.metered_readings(self.encoding.codes(device_records)))
 
     def matrix(self, rows: DataFrame) -> DataFrame:
         """One row per panel day that has power rows and an encoded device. A missing ``power_mean`` becomes 0."""
-        return self._expand(rows.where(IN_MATRIX), ["coalesce(power_mean, 0D) AS power_mean"])
+        return self._expand(rows.where(IN_MATRIX), [f"coalesce({sql.finite('power_mean')}, 0D) AS power_mean"])
 
     def groups(self) -> dict[str, list[str]]:
         """The matrix's features by what they describe."""
@@ -92,10 +92,12 @@ class Features:
         All panel days count for the scaling, also those without power readings or device attributes.
         """
         history = "true" if before is None else f"dt < {sql.day(before)}"
-        levels, devices = run_together(usage.spark, (usage.on_days(history) if before else usage).levels, encode)
-        rows = stage(usage.metered_panel(levels, devices.codes), "panel")
+        levels, (encoding, readings) = run_together(
+            usage.spark, (usage.on_days(history) if before else usage).levels, lambda: coded_readings(usage, encode())
+        )
+        rows = stage(usage.panel(levels, readings), "panel")
         standardizer = Standardizer(panel_columns(levels), fill=0.0)
-        return cls(rows, lambda: FeatureFit(levels, standardizer.fit(rows.where(history)), devices.encoding))
+        return cls(rows, lambda: FeatureFit(levels, standardizer.fit(rows.where(history)), encoding))
 
     @cached_property
     def fit(self) -> FeatureFit:
@@ -111,6 +113,11 @@ class Features:
         return self.rows.where(IN_MATRIX).selectExpr(*DEVICE_DAY)
 
 
+def coded_readings(usage: Usage, devices: EncodedDevices, *more: DataFrame) -> tuple[DeviceEncoding, DataFrame]:
+    """The device encoding, and the metered readings with each device's codes."""
+    return devices.encoding, usage.metered_readings(devices.codes, *more)
+
+
 def features_by_population(
     usage: Usage,
     encode: Callable[[], EncodedDevices],
@@ -134,14 +141,16 @@ def features_by_population(
         per_device = usage.level_rows(by={"guid": "guid"}).join(listed, "guid", "left")
         return collect_levels_by(per_population(per_device), "population")
 
-    levels, devices, _ = run_together(usage.spark, find_levels, encode, usage.check)
+    levels, (encoding, readings), _ = run_together(
+        usage.spark, find_levels, lambda: coded_readings(usage, encode(), listed), usage.check
+    )
     all_levels = merge_levels(*levels.values())
-    rows = stage(usage.metered_panel(all_levels, devices.codes, listed), "panel")
+    rows = stage(usage.panel(all_levels, readings), "panel")
     spreads = spreads_by(per_population(rows), panel_columns(all_levels), "population")
 
     def features(name: str) -> Features:
         own = levels.get(name, {})
-        fit = FeatureFit(own, Scaling.of(panel_features(own), spreads.get(name, {}), fill=0.0), devices.encoding)
+        fit = FeatureFit(own, Scaling.of(panel_features(own), spreads.get(name, {}), fill=0.0), encoding)
         return Features(rows.where(f"array_contains({populations}, {sql.text(name)})"), lambda: fit)
 
     return {name: features(name) for name in [*names, *always]}

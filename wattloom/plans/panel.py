@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattloom.concurrency import run_together
 from wattloom.functions.names import column_name
 from wattloom.operators.frames import stack
+from wattloom.operators.joins import merge_join
 from wattloom.operators.levels import Levels, collect_levels
 from wattloom.operators.pivot import Pivot
 from wattloom.plans import telemetry
@@ -84,26 +85,33 @@ class Usage:
         model = PIVOTS[kind].with_levels(self.levels([kind]) if levels is None else levels)
         return self.extracts.per_device(lambda extracts: model.transform(self.events(kind, extracts)))
 
-    def panel(self, levels: Levels) -> DataFrame:
-        """The device-days that have app, temperature and CPU rows. A day without browsing has null web features.
+    def readings(self, *device_tables: DataFrame) -> DataFrame:
+        """The device-days with temperature and CPU usage, and the columns of any tables with one row per device.
 
-        Every side is aggregated to device-days first, so the joins share one partitioning and have no heavy key.
+        The CPU side is narrow, and already grouped by device to count cores. So it takes all joins by device, that
+        with a large cohort included, and wide rows never have to be shuffled a second time.
         """
-        return self._join_sources(levels, self.extracts["cpu_util"])
-
-    def metered_panel(self, levels: Levels, *device_tables: DataFrame) -> DataFrame:
-        """The panel with ``power_mean``, ``metered`` (whether the day has power rows) and per-device columns."""
-        cpu = self.extracts["cpu_util"]
+        cpu = self.extracts["cpu_util"].withColumnRenamed("norm_usage", "cpu_norm_usage")
         for table in device_tables:
-            cpu = cpu.join(table, "guid", "left")
+            cpu = merge_join(cpu, table, ["guid"], "left")
+        return merge_join(telemetry.daily_temperature(self.extracts.prefiltered()["temp"]), cpu, DEVICE_DAY)
+
+    def metered_readings(self, *device_tables: DataFrame) -> DataFrame:
+        """The readings with ``power_mean``, and with ``metered``: whether the day has power rows at all."""
         power = self.extracts.prefiltered()["power"].selectExpr(*DEVICE_DAY, "mean AS power_mean", "true AS metered")
-        days = self._join_sources(levels, cpu).join(power, DEVICE_DAY, "left")
+        days = merge_join(self.readings(*device_tables), power, DEVICE_DAY, "left")
         return days.withColumn("metered", F.expr("metered IS NOT NULL"))
 
-    def _join_sources(self, levels: Levels, cpu: DataFrame) -> DataFrame:
-        # The CPU side is narrow, and already grouped by device to count cores. So it alone takes the joins by device,
-        # that with a large cohort included, and the wide rows are never shuffled a second time.
+    def panel(self, levels: Levels | None = None, readings: DataFrame | None = None) -> DataFrame:
+        """The device-days that have app time and readings. A day without browsing has null web features.
+
+        Every side is aggregated to device-days first, so the joins share one partitioning and have no heavy key.
+        """
+        if levels is None:
+            levels = self.levels()
+        if readings is None:
+            readings = self.readings()
         sources = self.extracts.prefiltered()
         app, web = (PIVOTS[kind].with_levels(levels).transform(self.events(kind, sources)) for kind in PIVOTS)
-        days = app.join(telemetry.daily_temperature(sources["temp"]), DEVICE_DAY).join(web, DEVICE_DAY, "left")
-        return days.join(cpu.withColumnRenamed("norm_usage", "cpu_norm_usage"), DEVICE_DAY)
+        days = merge_join(merge_join(app, readings, DEVICE_DAY), web, DEVICE_DAY, "left")
+        return days.selectExpr(*dict.fromkeys([*DEVICE_DAY, *panel_columns(levels), *readings.columns]))

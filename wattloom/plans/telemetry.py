@@ -80,7 +80,7 @@ def daily_cpu_usage(cpu_states: DataFrame) -> DataFrame:
 
 
 def core_counts(cpu_states: DataFrame) -> DataFrame:
-    """Per device with core rows, 1 plus its greatest core id: as text in ``cores``, as a number in ``numeric_cores``."""
+    """Per device, 1 plus its greatest core id: as text in ``cores``, and as a number in ``numeric_cores``."""
     return aggregate(
         cpu_states.where(IS_CORE),
         ["guid"],

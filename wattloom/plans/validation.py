@@ -59,11 +59,17 @@ class ValidatedTelemetry:
 
     def in_place_of(self, warehouse: Warehouse) -> Warehouse:
         """The warehouse with only the accepted telemetry, for building features on clean rows."""
-        return Warehouse(warehouse.spark, lambda name: self.accepted(name) if name in TELEMETRY_DAYS else warehouse[name])
+
+        def open_table(table: str) -> DataFrame:
+            return self.accepted(table) if table in TELEMETRY_DAYS else warehouse[table]
+
+        return Warehouse(warehouse.spark, open_table)
 
     def summary(self) -> DataFrame:
         """The number of rows and devices per table and verdict."""
-        rows = stack(self._rows(name).selectExpr(f"'{name}' AS source_table", "verdict", "guid") for name in TELEMETRY_DAYS)
+        rows = stack(
+            self._rows(table).selectExpr(f"'{table}' AS source_table", "verdict", "guid") for table in TELEMETRY_DAYS
+        )
         return aggregate(rows, ["source_table", "verdict"], n_rows="count(*)", n_devices="count(DISTINCT guid)")
 
     def _rows(self, table: str) -> DataFrame:

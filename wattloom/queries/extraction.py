@@ -23,7 +23,7 @@ _MEASURES = {
 }
 
 TIME_BY_POWER_STATE = """
-SELECT guid, event_name, count(*) AS n_rows, count(DISTINCT dt) AS n_days, CAST(sum(duration_ms) AS BIGINT) AS duration_ms
+SELECT guid, event_name, count(*) AS n_rows, count(DISTINCT dt) AS n_days, sum(duration_ms) AS duration_ms
 FROM hw_metrics
 WHERE event_name IS NOT NULL
 GROUP BY guid, event_name
@@ -121,8 +121,10 @@ def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cohort_switch(spark: SparkSession, data_dir: str, old_study: str = "baseline", new_study: str = "portables") -> DataFrame:
-    """Extract one study, change the folder's cohort to another, and count the rows that each dataset lost and gained."""
+def cohort_switch(
+    spark: SparkSession, data_dir: str, old_study: str = "baseline", new_study: str = "portables"
+) -> DataFrame:
+    """Extract one study, change the folder's cohort to another, and count the rows each dataset lost and gained."""
     warehouse, raw = ParquetWarehouse(spark, data_dir), RawFolder(scratch_folder(spark, "raw"))
     raw.update(warehouse, Cohort.of_studies(warehouse, old_study))
     rows = []

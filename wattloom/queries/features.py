@@ -33,7 +33,7 @@ def _usage(spark: SparkSession, data_dir: str) -> Usage:
 
 
 def _profile(matrix: DataFrame) -> DataFrame:
-    """Statistics of a stored matrix's columns, read in slices that are narrow enough for whole-stage code generation."""
+    """Statistics of a stored matrix's columns, read in slices narrow enough for whole-stage code generation."""
     slices = [matrix.columns[start : start + _SLICE] for start in range(0, len(matrix.columns), _SLICE)]
     return stack(column_statistics(matrix, columns, **_PROFILE) for columns in slices)
 
@@ -71,7 +71,8 @@ def align_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     """App and browsing time side by side for every day that has either, with 0 for what a day lacks."""
     usage = _usage(spark, data_dir)
     levels = usage.levels()
-    return to_long(align([usage.pivot(kind, levels) for kind in PIVOTS], DEVICE_DAY), DEVICE_DAY, "duration_ms", "bigint")
+    wide = align([usage.pivot(kind, levels) for kind in PIVOTS], DEVICE_DAY)
+    return to_long(wide, DEVICE_DAY, "duration_ms", "bigint")
 
 
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,19 +100,20 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the mean and deviation of every panel feature, and return them as loaded again."""
-    usage, folder = _usage(spark, data_dir), scratch_folder(spark, "scaler")
-    Standardizer(keys=DEVICE_DAY).fit(usage.panel(usage.levels())).store(folder)
+    folder = scratch_folder(spark, "scaler")
+    Standardizer(keys=DEVICE_DAY).fit(_usage(spark, data_dir).panel()).store(folder)
     rows = [
         (feature, spread.n_values, spread.centre, spread.deviation, spread.divisor)
         for feature, spread in Scaling.restore(folder).spreads.items()
     ]
-    return local_frame(spark, rows, "feature string, n_values bigint, feature_mean double, deviation double, divisor double")
+    columns = "feature string, n_values bigint, feature_mean double, deviation double, divisor double"
+    return local_frame(spark, rows, columns)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-scores of temperature and CPU usage on every panel day, metered or not; 0 where a value is missing."""
-    readings = stage(_usage(spark, data_dir).panel(levels={}), "readings")
-    return Standardizer(keys=DEVICE_DAY, fill=0.0).fit(readings).transform(readings)
+    panel = stage(_usage(spark, data_dir).panel(levels={}), "panel")
+    return Standardizer(keys=DEVICE_DAY, fill=0.0).fit(panel).transform(panel)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +153,10 @@ def refresh_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
     for feature in old | new:
         outcome = "added" if feature not in old else "kept" if feature in new else "dropped"
         rows.append((feature, outcome, old_rows, new_rows, old.get(feature), new.get(feature)))
-    columns = "feature string, outcome string, old_rows bigint, new_rows bigint, old_sum_squares double, new_sum_squares double"
+    columns = (
+        "feature string, outcome string, old_rows bigint, new_rows bigint, "
+        "old_sum_squares double, new_sum_squares double"
+    )
     return local_frame(spark, rows, columns)
 
 
@@ -160,5 +165,7 @@ def study_features(spark: SparkSession, data_dir: str) -> DataFrame:
     shared, folder = scratch_folder(spark, "shared"), scratch_folder(spark, "studies")
     studies = investigation.generate_study_features(ParquetWarehouse(spark, data_dir), shared, folder)
     columns = "study string, feature string, n_rows bigint, min_value double, max_value double, sum_squares double"
-    profiles = [_profile(study.matrix.read()).selectExpr(f"{sql.text(name)} AS study", "*") for name, study in studies.items()]
+    profiles = [
+        _profile(study.matrix.read()).selectExpr(f"{sql.text(name)} AS study", "*") for name, study in studies.items()
+    ]
     return stack(profiles) if profiles else local_frame(spark, [], columns)

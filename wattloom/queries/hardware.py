@@ -61,7 +61,8 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memory, cores and screen size in their own units, with gaps filled by the most frequent value."""
-    records = devices.accepted(ParquetWarehouse(spark, data_dir)["sysinfo"]).selectExpr("guid", *devices.NUMBER_ATTRIBUTES)
+    accepted = devices.accepted(ParquetWarehouse(spark, data_dir)["sysinfo"])
+    records = accepted.selectExpr("guid", *devices.NUMBER_ATTRIBUTES)
     return ModeImputer(devices.NUMBER_ATTRIBUTES).fit(records).transform(records)
 
 

@@ -34,7 +34,7 @@ _PREDICTIONS = "guid string, dt date, power_mean double, predicted_power double"
 
 
 def _returns(columns: str) -> Callable:
-    """Declare a job's columns. The job gives a DataFrame or rows of fitted numbers, and too little data gives no rows."""
+    """Declare a job's columns. The job gives a DataFrame or rows of fitted numbers; too little data gives no rows."""
 
     def decorate(job: Callable) -> Callable[..., DataFrame]:
         @functools.wraps(job)
@@ -135,7 +135,11 @@ def fleet_power_model(spark: SparkSession, data_dir: str) -> list[tuple]:
     warehouse = ParquetWarehouse(spark, data_dir)
     members = warehouse["cohort"].selectExpr("guid", "'cohort' AS population")
     features = features_by_population(
-        Usage.of(warehouse, FLEET), lambda: devices.EncodedDevices.fit(warehouse["sysinfo"]), members, ["cohort"], "fleet"
+        Usage.of(warehouse, FLEET),
+        lambda: devices.EncodedDevices.fit(warehouse["sysinfo"]),
+        members,
+        names=["cohort"],
+        everyone="fleet",
     )
 
     def cohort_coefficients() -> dict[str, float]:
@@ -200,7 +204,9 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.lasso_path(_experiment(spark, data_dir))
 
 
-@_returns("step_no int, alpha double, n_train bigint, mean_objective double, cv_mse double, chosen boolean, test_mse double")
+@_returns(
+    "step_no int, alpha double, n_train bigint, mean_objective double, cv_mse double, chosen boolean, test_mse double"
+)
 def lasso_alpha_search(spark: SparkSession, data_dir: str) -> Iterator[tuple]:
     """Choose the lasso penalty by cross-validation over devices, and report the chosen model's held-out error."""
     search = studies.search_penalty(_experiment(spark, data_dir))

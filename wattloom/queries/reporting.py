@@ -88,8 +88,7 @@ def usage_mix_by_persona(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each panel feature moves from month to month, to see when scaling and model need a refit."""
-    cohort_usage = Usage.of(ParquetWarehouse(spark, data_dir))
-    return usage.feature_drift(cohort_usage.panel(cohort_usage.levels()))
+    return usage.feature_drift(Usage.of(ParquetWarehouse(spark, data_dir)).panel())
 
 
 def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:

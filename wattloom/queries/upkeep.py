@@ -71,7 +71,9 @@ def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         job.dataset(name).selectExpr(f"'{name}' AS dataset", *DEVICE_DAY, f"{duration} AS spent")
         for name, duration in durations.items()
     )
-    return aggregate(rows, ["dataset", "dt"], n_rows="count(*)", n_devices="count(DISTINCT guid)", duration_ms="sum(spent)")
+    return aggregate(
+        rows, ["dataset", "dt"], n_rows="count(*)", n_devices="count(DISTINCT guid)", duration_ms="sum(spent)"
+    )
 
 
 def stream_daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +102,10 @@ def stream_web_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each changed device's latest encoded attributes, kept from a stream, with the levels the encoding does not know."""
+    """Each changed device's latest encoded attributes, kept from a stream, with its number of unknown levels."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    job = DeviceStateStream(warehouse, devices.DeviceEncoder().fit(warehouse["sysinfo"]), scratch_folder(spark, "stream"))
+    encoding = devices.DeviceEncoder().fit(warehouse["sysinfo"])
+    job = DeviceStateStream(warehouse, encoding, scratch_folder(spark, "stream"))
     numbers = [devices.AGE.column, *devices.NUMBER_ATTRIBUTES]
     return job.run().result().selectExpr("guid", "update_id", "n_updates", "portable", *numbers, "n_unseen")
 

@@ -76,12 +76,15 @@ def fleet_emissions(
     )
     alike = "OVER (PARTITION BY portable)"
     usual_hours = f"try_divide(sum(hours) {alike}, sum(measured_days) {alike})"
-    modelled = segments.selectExpr("*", f"own_hours_kwh + coalesce(never_metered_kw_days * {usual_hours}, 0) AS modelled_kwh")
+    borrowed_hours_kwh = f"coalesce(never_metered_kw_days * {usual_hours}, 0)"
+    modelled = segments.selectExpr("*", f"own_hours_kwh + {borrowed_hours_kwh} AS modelled_kwh")
     known = "measured_kwh + modelled_kwh"
-    per_device = f"coalesce(try_divide({known}, n_reporting), try_divide(sum({known}) {alike}, sum(n_reporting) {alike}), 0)"
+    per_alike_device = f"try_divide(sum({known}) {alike}, sum(n_reporting) {alike})"
+    per_device = f"coalesce(try_divide({known}, n_reporting), {per_alike_device}, 0)"
     whole = modelled.selectExpr("*", f"(n_devices - n_reporting) * {per_device} AS extrapolated_kwh")
 
-    summed = ["n_devices", "n_reporting", "measured_days", "modelled_days", "measured_kwh", "modelled_kwh", "extrapolated_kwh"]
+    counts = ["n_devices", "n_reporting", "measured_days", "modelled_days"]
+    summed = [*counts, "measured_kwh", "modelled_kwh", "extrapolated_kwh"]
     countries = aggregate(
         whole, ["country"], **{name: f"sum({name})" for name in summed}, total_kwh=f"sum({known} + extrapolated_kwh)"
     )

@@ -33,7 +33,8 @@ def by_attribute(extracts: Extracts, sysinfo: DataFrame) -> DataFrame:
         n_days="sum(days)",
         mean_power="sum(watts) / sum(days)",
     )
-    return means.join(grouped_median(devices.by_attribute(days, ["power_mean"]), level, "power_mean", "median_power"), level)
+    medians = grouped_median(devices.by_attribute(days, ["power_mean"]), level, "power_mean", "median_power")
+    return means.join(medians, level)
 
 
 def by_calendar(extracts: Extracts, sysinfo: DataFrame) -> DataFrame:
@@ -102,7 +103,9 @@ def device_lines(extracts: Extracts, min_days: int = 5) -> DataFrame:
         inverse_slope="try_divide(covar_pop(power_mean, norm_usage), var_pop(power_mean))",
     )
     fitted = sums.where(f"n_days >= {min_days:d} AND span > {sql.number(_NO_SPREAD)}")
-    return fitted.selectExpr("guid", "n_days", "slope", "power - slope * usage AS intercept", "slope * inverse_slope AS r2")
+    return fitted.selectExpr(
+        "guid", "n_days", "slope", "power - slope * usage AS intercept", "slope * inverse_slope AS r2"
+    )
 
 
 def _loaded_days(extracts: Extracts) -> DataFrame:

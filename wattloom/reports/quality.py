@@ -49,7 +49,8 @@ def day_presence(warehouse: Warehouse, cohort: Cohort) -> DataFrame:
 def stages_reached(warehouse: Warehouse, cohort: Cohort) -> DataFrame:
     """:func:`day_presence` with ``reached``: how many of the joins that make the matrix each device-day survives."""
     encoded = devices.accepted(warehouse["sysinfo"]).selectExpr("guid", "true AS is_encoded")
-    days = day_presence(warehouse, cohort).selectExpr("*", "max(has_cores) OVER (PARTITION BY guid) AS device_has_cores")
+    on_any_day = "max(has_cores) OVER (PARTITION BY guid) AS device_has_cores"
+    days = day_presence(warehouse, cohort).selectExpr("*", on_any_day)
     stops = " ".join(f"WHEN ({needs}) IS NOT TRUE THEN {passed}" for passed, needs in enumerate(_STAGES.values()))
     return days.join(encoded, "guid", "left").selectExpr("*", f"CASE {stops} ELSE {len(_STAGES)} END AS reached")
 
@@ -107,7 +108,9 @@ def uncategorized_processes(warehouse: Warehouse, cohort: Cohort, top: int = 200
 
     def per_name(scope: Cohort) -> DataFrame:
         rows = scope.rows_of(warehouse["app_usage"]).where("frgnd_proc_name IS NOT NULL")
-        return aggregate(rows, ["guid", "frgnd_proc_name"], duration_ms="sum(frgnd_proc_duration_ms)", n_rows="count(*)")
+        return aggregate(
+            rows, ["guid", "frgnd_proc_name"], duration_ms="sum(frgnd_proc_duration_ms)", n_rows="count(*)"
+        )
 
     totals = aggregate(
         cohort.per_device(per_name),
@@ -117,7 +120,8 @@ def uncategorized_processes(warehouse: Warehouse, cohort: Cohort, top: int = 200
         n_devices="count(*)",
     )
     labelled = warehouse["app_categories"].where("sw_category IS NOT NULL")
-    leaders = totals.join(labelled, "frgnd_proc_name", "left_anti").orderBy(F.desc("duration_ms"), "frgnd_proc_name").limit(top)
+    unlabelled = totals.join(labelled, "frgnd_proc_name", "left_anti")
+    leaders = unlabelled.orderBy(F.desc("duration_ms"), "frgnd_proc_name").limit(top)
     rank = "row_number() OVER (ORDER BY duration_ms DESC, frgnd_proc_name) AS time_rank"
     return leaders.selectExpr("frgnd_proc_name", rank, "duration_ms", "n_rows", "n_devices")
 
@@ -143,7 +147,8 @@ def cohort_vs_fleet(warehouse: Warehouse) -> DataFrame:
     in_study = aggregate(devices.by_attribute(members, ["study"]), ["study", *level], study_devices="count(*)")
     fleet_sizes = aggregate(in_fleet, ["attribute"], fleet_size="sum(fleet_devices)")
     study_sizes = aggregate(in_study, ["study", "attribute"], study_size="sum(study_devices)")
-    cells = in_fleet.join(study_sizes.join(fleet_sizes, "attribute"), "attribute").join(in_study, ["study", *level], "left")
+    every_level = in_fleet.join(study_sizes.join(fleet_sizes, "attribute"), "attribute")
+    cells = every_level.join(in_study, ["study", *level], "left")
     return cells.selectExpr(
         "study",
         *level,

@@ -16,7 +16,7 @@ from wattloom.sources.scratch import stage
 
 
 def mix_by_persona(usage: Usage, sysinfo: DataFrame) -> DataFrame:
-    """How each persona divides ``app`` time and ``web`` time among all the cohort's categories, unused ones included."""
+    """How each persona divides ``app`` time and ``web`` time among the cohort's categories, unused ones included."""
 
     def time_by_category(extracts: Extracts) -> DataFrame:
         app = usage.events("app", extracts).selectExpr(

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # HotSpot never compiles a longer method, and a projection of 70 to 100 feature columns can exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task writes a few verdicts or periods, and keeps a few thousand small sketches: neither needs its rows sorted.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

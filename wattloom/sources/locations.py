@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 PathLike = Union[str, os.PathLike, "Location"]
 
 _PLAIN_FOLDER = re.compile(r"[a-z0-9][a-z0-9_]{0,63}")
+_HIDDEN = re.compile(r"/[_.]")
 _PARTITION_FOLDER = re.compile(r"/([^/=]+)=")
 
 
@@ -48,6 +49,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -72,15 +76,17 @@ class Location:
 
     def parquet_columns(self) -> set[str]:
         """The columns of the first Parquet file here, by its footer and its path. Unlike inference, it runs no job."""
+        root = self._file_system.makeQualified(self._hadoop_path).toString()
         files = self._file_system.listFiles(self._hadoop_path, True)
         while files.hasNext():
             status = files.next()
-            if (path := status.getPath().toString()).endswith(".parquet"):
+            inner_path = status.getPath().toString().removeprefix(root)
+            if not _HIDDEN.search(inner_path):
                 file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(status, self._settings)
                 with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
                     schema = reader.getFileMetaData().getSchema()
                 stored = {schema.getFieldName(index) for index in range(schema.getFieldCount())}
-                return stored | set(_PARTITION_FOLDER.findall(path))
+                return stored | set(_PARTITION_FOLDER.findall(inner_path))
         return set()
 
     def _java(self, class_name: str) -> Any:
@@ -100,7 +106,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder with a new, unique name. It is the only kind that can be removed: it holds nothing but our own output."""
+    """A folder with a new, unique name. Only this kind can be removed, as it holds nothing but this run's output."""
 
     def __init__(self, parent: Location, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"

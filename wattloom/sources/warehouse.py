@@ -99,8 +99,9 @@ class ParquetWarehouse(Warehouse):
     def stream(self, table: str) -> DataFrame:
         """A table's files as they arrive. Bound a micro-batch with the stream option ``maxBytesPerTrigger``."""
         reader = self.spark.readStream.schema(self[table].schema).options(**self.stream_options)
-        # A file stream takes folders only, unless its path is a pattern.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        location = self.folder / f"{table}.parquet"
+        # A file stream takes a single file only through a pattern.
+        return reader.parquet(location.path if location.is_folder() else f"{self.folder}/{{{table}.parquet}}")
 
     def _read(self, table: str) -> DataFrame:
         location, declared = self.folder / f"{table}.parquet", SCHEMAS[table]

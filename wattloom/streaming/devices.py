@@ -19,7 +19,7 @@ from wattloom.streaming.job import MergingJob
 
 
 class DeviceStateStream(MergingJob):
-    """Keeps each changed device's latest record, encoded by a fixed encoding. Records with an unlisted age are quarantined.
+    """Keeps each changed device's latest record under a fixed encoding, and quarantines those with an unlisted age.
 
     Next to its features, a device's row has ``n_updates``, ``portable``, and ``n_unseen``: the number of attributes
     whose level the encoding does not know. When that rises, it is time to refit.
@@ -42,7 +42,8 @@ class DeviceStateStream(MergingJob):
             self.records.merge(devices.accepted(records), once, batch_id)
             self.current.follow(self.records, self._encode_latest)
 
-        run_together(self.spark, keep_accepted, lambda: self.quarantine.merge(devices.rejected(records), once, batch_id))
+        rejected = devices.rejected(records)
+        run_together(self.spark, keep_accepted, lambda: self.quarantine.merge(rejected, once, batch_id))
 
     def result(self) -> DataFrame:
         return self.current.read()

@@ -48,6 +48,10 @@ class StreamJob(ABC):
                 query.stop()
         return self
 
+    def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        """Spark's file sink, which appends each row exactly once to a dataset in the job's folder."""
+        return rows.writeStream.format("parquet").option("path", (self.folder / name).path)
+
 
 class MergingJob(StreamJob):
     """A job that reduces each micro-batch and merges it into stored tables.

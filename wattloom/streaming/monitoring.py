@@ -19,7 +19,9 @@ from wattloom.streaming.job import MergingJob
 class ModelErrorStream(MergingJob):
     """Keeps the daily error of stored predictions against the power read so far. Late readings revise their day."""
 
-    def __init__(self, warehouse: ParquetWarehouse, predictions: StoredDataset, folder: PathLike, period: str = "month"):
+    def __init__(
+        self, warehouse: ParquetWarehouse, predictions: StoredDataset, folder: PathLike, period: str = "month"
+    ):
         super().__init__(warehouse, folder)
         self.predictions = predictions.read().selectExpr(*DEVICE_DAY, PREDICTION)
         self.readings = MergeTable(self.folder / "readings", by_period("dt", period))

@@ -115,8 +115,10 @@ class CpuUsageStream(MergingJob):
     def _merge_sums(self, batch: DataFrame, batch_id: int) -> None:
         sums = self.cohort.per_device(lambda scope: telemetry.cpu_sums(scope.rows_of(batch))).persist()
         usage = sums.where("total_rows > 0 AND dt IS NOT NULL").selectExpr(*DEVICE_DAY, "usage_sum", "nrs")
-        cores = aggregate(sums.where("top_core IS NOT NULL"), ["guid"], top_core="max(top_core)", since_batch=f"{batch_id:d}L")
-        keep_top = merging(["guid"], top_core="max(top_core)", since_batch="max_by(since_batch, (top_core, -since_batch))")
+        core_days = sums.where("top_core IS NOT NULL")
+        cores = aggregate(core_days, ["guid"], top_core="max(top_core)", since_batch=f"{batch_id:d}L")
+        first_batch_with_top = "max_by(since_batch, (top_core, -since_batch))"
+        keep_top = merging(["guid"], top_core="max(top_core)", since_batch=first_batch_with_top)
         try:
             run_together(
                 self.spark,

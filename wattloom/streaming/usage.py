@@ -21,18 +21,17 @@ GRACE_DAYS = 3
 
 
 class ExtractStreams(StreamJob):
-    """Appends the cohort's app, web and temperature rows to their datasets, exactly once through Spark's file sink."""
+    """Appends the cohort's app, web and temperature rows to their datasets."""
 
     def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike):
         super().__init__(warehouse, folder)
         self.cohort = cohort
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        writers = {}
-        for name, (table, select) in EVENT_DATASETS.items():
-            rows = self.cohort.rows_of(select(self.warehouse.stream(table)))
-            writers[name] = rows.writeStream.format("parquet").option("path", (self.folder / name).path)
-        return writers
+        return {
+            name: self._appending(self.cohort.rows_of(select(self.warehouse.stream(table))), name)
+            for name, (table, select) in EVENT_DATASETS.items()
+        }
 
     def dataset(self, name: str) -> DataFrame:
         """The rows stored so far."""
@@ -58,13 +57,15 @@ class AppTimeStream(MergingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def device_sums(scope: Cohort) -> DataFrame:
             events = telemetry.categorize(scope.rows_of(batch), self.warehouse["app_categories"])
-            return aggregate(events, self._KEYS, n_rows="count(*)", duration_ms="coalesce(sum(frgnd_proc_duration_ms), 0)")
+            spent = "coalesce(sum(frgnd_proc_duration_ms), 0)"
+            return aggregate(events, self._KEYS, n_rows="count(*)", duration_ms=spent)
 
         def totals(sums: DataFrame) -> DataFrame:
             measures = {"n_rows": "sum(n_rows)", "n_devices": "count(*)", "duration_ms": "sum(duration_ms)"}
             return aggregate(sums, ["dt", "sw_category"], **measures)
 
-        self.per_device.merge(self.cohort.per_device(device_sums), summing(self._KEYS, ["n_rows", "duration_ms"]), batch_id)
+        add_up = summing(self._KEYS, ["n_rows", "duration_ms"])
+        self.per_device.merge(self.cohort.per_device(device_sums), add_up, batch_id)
         self.totals.follow(self.per_device, totals)
 
     def result(self) -> DataFrame:
@@ -100,7 +101,7 @@ class WebTotalsStream(MergingJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         late = self.cohort.rows_of(self.rows().where(self._is_late))
-        return {**super().writers(), "late": late.writeStream.format("parquet").option("path", (self.folder / "late").path)}
+        return {**super().writers(), "late": self._appending(late, "late")}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def totals(visits: DataFrame) -> DataFrame:
