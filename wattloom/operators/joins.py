@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate
 
+# The broadcast allowance for a short list that does not grow with the fleet. Shuffling raw rows to meet one is never
+# worth it, even in a session that turns automatic broadcasts off.
+SHORT_LIST_BYTES = 4 << 20
+
 ROWS_PER_SPLIT = 100_000
 
 # A key outside the heaviest 10,000 holds under 0.01% of the rows, and is joined unsplit.
@@ -19,10 +23,13 @@ MAX_SPLIT_KEYS = 10_000
 STREAM_SPLITS = 16
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size, by its files and plan, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def fits_broadcast(frame: DataFrame, allowance: int = -1) -> bool:
+    """Whether the frame's size, by its files and plan, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A size in bytes up to ``allowance`` fits whatever that setting is.
+    """
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, allowance)
 
 
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,9 +37,9 @@ def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join facts to a lookup: by broadcast if the lookup is small enough, and otherwise by :func:`salted_join`."""
-    if fits_broadcast(lookup):
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, allowance: int = -1) -> DataFrame:
+    """Join facts to a lookup: by broadcast if it :func:`fits_broadcast`, and otherwise by :func:`salted_join`."""
+    if fits_broadcast(lookup, allowance):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 

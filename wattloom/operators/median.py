@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate
-from wattloom.operators.joins import lookup_join
+from wattloom.operators.joins import SHORT_LIST_BYTES, lookup_join
 from wattloom.sources.scratch import stage
 
-MAX_RANKED_VALUES = 200_000
+MAX_RANKED_VALUES = 50_000
 
 # A sketch gives 1,001 evenly spaced quantiles, each off by at most a tenth of a step. A new bracket reaches two
 # steps to either side of the middle ranks, so it holds under 1% of the old bracket's values.
@@ -27,38 +27,49 @@ _NARROWING = 100
 
 
 def grouped_median(
-    frame: DataFrame, keys: Sequence[str], value: str, name: str = "median", max_values: int = MAX_RANKED_VALUES
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str = "median",
+    partition_by: Sequence[str] | None = None,
+    max_values: int = MAX_RANKED_VALUES,
 ) -> DataFrame:
     """One row per group with a non-null value: its median, the mean of the middle two for an even count.
 
     No task ranks more than about ``max_values`` values of a group. If no group is larger, this takes one counting
-    pass and one shuffle; each further factor of 100 in the largest group adds a pass.
+    pass and one shuffle; each further factor of 100 in the largest group adds a pass. ``partition_by`` makes that
+    shuffle one by some of the keys only, for a following aggregation to reuse.
     """
-    group = ", ".join(map(sql.quote, keys))
-    values = frame.selectExpr(*map(sql.quote, keys), f"struct({group}) AS _group", f"double({value}) AS _value")
+    columns = [sql.quote(key) for key in keys]
+    group = ", ".join(columns)
+    values = frame.selectExpr(*columns, f"struct({group}) AS _group", f"double({value}) AS _value")
     counted = _with_few_values(values.where("_value IS NOT NULL"), keys, max_values)
+    shuffled = counted.repartition(*map(sql.quote, partition_by or keys))
     from_first = f"sum(_count) OVER (PARTITION BY {group} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    ranked = counted.selectExpr("*", f"{from_first} CURRENT ROW) AS _rank", f"{from_first} UNBOUNDED FOLLOWING) AS _n")
+    ranked = shuffled.selectExpr("*", f"{from_first} CURRENT ROW) AS _rank", f"{from_first} UNBOUNDED FOLLOWING) AS _n")
     return aggregate(ranked.where("2 * _rank >= _n AND 2 * (_rank - _count) <= _n"), keys, **{name: "avg(_value)"})
 
 
 def _with_few_values(values: DataFrame, keys: Sequence[str], max_values: int) -> DataFrame:
     """Rows of keys, ``_value`` and ``_count`` that have the same medians, and few rows for every group."""
-    large = aggregate(values, keys, _n="count(*)").where(f"_n > {max_values}").persist()
-    try:
-        remaining = large.selectExpr("max(_n)").first()[0]
-        if remaining is None:
-            return values.selectExpr("*", "1L AS _count")
-        group = f"struct({', '.join(map(sql.quote, keys))}) AS _group"
-        brackets = large.selectExpr(group, "double(NULL) AS _low", "double(NULL) AS _high")
-        while remaining > max_values:
-            brackets = stage(_narrow(lookup_join(values, brackets, ["_group"], "inner")), "median_brackets")
-            remaining /= _NARROWING
-    finally:
-        large.unpersist()
-    bracketed = lookup_join(values, brackets, ["_group"], "left")
-    clamped = bracketed.selectExpr(*map(sql.quote, keys), "least(greatest(_value, _low), _high) AS _value")
-    return aggregate(clamped, [*keys, "_value"], _count="count(*)")
+    columns = [sql.quote(key) for key in keys]
+    sizes = aggregate(values, keys, _n="count(*)").where(f"_n > {max_values}")
+    large = stage(sizes.selectExpr(f"struct({', '.join(columns)}) AS _group", "_n"), "large_groups")
+    remaining = large.selectExpr("max(_n)").first()[0]
+    if remaining is None:
+        return values.selectExpr(*columns, "_value", "1L AS _count")
+
+    def of_groups(groups: DataFrame, how: str) -> DataFrame:
+        return lookup_join(values, groups, ["_group"], how, SHORT_LIST_BYTES)
+
+    brackets = large.selectExpr("_group", "double(NULL) AS _low", "double(NULL) AS _high")
+    while remaining > max_values:
+        brackets = stage(_narrow(of_groups(brackets, "inner")), "median_brackets")
+        remaining /= _NARROWING
+    bracketed = of_groups(brackets, "inner")
+    clamped = bracketed.selectExpr(*columns, "least(greatest(_value, _low), _high) AS _value")
+    small = of_groups(large, "left_anti").selectExpr(*columns, "_value", "1L AS _count")
+    return small.unionByName(aggregate(clamped, [*keys, "_value"], _count="count(*)"))
 
 
 def _narrow(bracketed: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ class Pivot(Estimator):
         levels = f"posexplode(array({', '.join(f'_level{index}' for index in indices)})) AS (_block, _level)"
         listed = rows.selectExpr(*keys, "_measure", levels).where("_level IS NOT NULL")
         if function == "median":
-            cells = grouped_median(listed, cell, "_measure", "_cell")
+            cells = grouped_median(listed, cell, "_measure", "_cell", partition_by=self.keys)
         else:
             value = _PER_CELL.get(function, function)(F.col("_measure"))
             cells = listed.groupBy(*map(sql.quote, cell)).agg(value.alias("_cell"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate
-from wattloom.operators.joins import lookup_join
+from wattloom.operators.joins import SHORT_LIST_BYTES, lookup_join
 from wattloom.operators.weighted import weighted_contributions, weighted_mean, weighted_sum
 from wattloom.sources.schemas import DEVICE_DAY
 
@@ -132,5 +132,5 @@ def check_lookup(app_categories: DataFrame) -> None:
 def categorize(events: DataFrame, app_categories: DataFrame) -> DataFrame:
     """Add the ``sw_category`` of exactly each row's process name; ``Other`` if the lookup has none for it."""
     lookup = app_categories.selectExpr("frgnd_proc_name", "sw_category")
-    labelled = lookup_join(events, lookup, ["frgnd_proc_name"], "left")
+    labelled = lookup_join(events, lookup, ["frgnd_proc_name"], "left", SHORT_LIST_BYTES)
     return labelled.selectExpr(*events.columns, f"coalesce(sw_category, '{UNCATEGORIZED}') AS sw_category")

@@ -48,6 +48,16 @@ def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_delay(ParquetWarehouse(spark, data_dir))
 
 
+def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each source are copies or were sent again, as features count them all."""
+    return quality.repeated_rows(ParquetWarehouse(spark, data_dir))
+
+
+def flooding_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices that send far more rows than is usual, to find faulty agents."""
+    return quality.flooding_devices(ParquetWarehouse(spark, data_dir))
+
+
 def cohort_vs_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each study's devices represent the fleet, attribute by attribute."""
     return quality.cohort_vs_fleet(ParquetWarehouse(spark, data_dir))
@@ -70,6 +80,12 @@ def power_by_load_and_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     return power.by_load_and_heat(Extracts.of(ParquetWarehouse(spark, data_dir)))
 
 
+def fleet_weighted_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each study says of the fleet's mean power, once its mix of hardware is weighted to the fleet's."""
+    warehouse = ParquetWarehouse(spark, data_dir)
+    return power.fleet_weighted_mean(Extracts.of(warehouse), warehouse["cohort"], warehouse["sysinfo"])
+
+
 def power_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a device's power lies far from its own norm."""
     return power.outlier_days(Extracts.of(ParquetWarehouse(spark, data_dir)))
@@ -96,6 +112,11 @@ def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.monthly_energy(*_with_cohort(spark, data_dir))
 
 
+def energy_by_app_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of application the cohort's measured energy goes to."""
+    return energy.energy_by_app_category(*_with_cohort(spark, data_dir))
+
+
 def fleet_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fleet's measured, modelled and extrapolated energy by country, and the emissions from it."""
     return energy.fleet_emissions(ParquetWarehouse(spark, data_dir))

@@ -10,7 +10,8 @@ from wattloom.functions import sql
 from wattloom.models.linear import PREDICTION
 from wattloom.models.training import NotEnoughData, train_on_all
 from wattloom.operators.frames import aggregate, stack
-from wattloom.plans import devices
+from wattloom.operators.joins import merge_join
+from wattloom.plans import devices, telemetry
 from wattloom.plans.cohort import FLEET, Cohort
 from wattloom.plans.matrix import Features
 from wattloom.sources.schemas import DEVICE_DAY
@@ -48,6 +49,32 @@ def monthly_energy(warehouse: Warehouse, cohort: Cohort, sample_seconds: float =
     )
 
 
+def energy_by_app_category(warehouse: Warehouse, cohort: Cohort, sample_seconds: float = SAMPLE_SECONDS) -> DataFrame:
+    """A cohort's measured energy by app category, each device-day's being shared out by foreground time.
+
+    The energy of days without any foreground time is kept, under a null category.
+    """
+    telemetry.check_lookup(warehouse["app_categories"])
+
+    def per_device(scope: Cohort) -> DataFrame:
+        spells = scope.rows_of(telemetry.app_events(warehouse["app_usage"])).where("frgnd_proc_duration_ms > 0")
+        labelled = telemetry.categorize(spells, warehouse["app_categories"])
+        times = aggregate(labelled, [*DEVICE_DAY, "sw_category"], spent="sum(frgnd_proc_duration_ms)")
+        energy = measured_energy(scope.rows_of(warehouse["package_power"]), "dt", sample_seconds)
+        days = merge_join(energy.withColumnRenamed("period", "dt"), times, DEVICE_DAY, "left")
+        shared = days.selectExpr("*", "coalesce(spent / sum(spent) OVER (PARTITION BY guid, dt), 1) AS share")
+        return aggregate(shared, ["guid", "sw_category"], hours="sum(share * hours)", kwh="sum(share * kwh)")
+
+    return aggregate(
+        cohort.per_device(per_device),
+        ["sw_category"],
+        n_devices="count(*)",
+        measured_hours="sum(hours)",
+        energy_kwh="sum(kwh)",
+        mean_watts="1000 * sum(kwh) / sum(hours)",
+    )
+
+
 def fleet_emissions(
     warehouse: Warehouse,
     kg_co2e_per_kwh: Mapping[str, float] | None = None,

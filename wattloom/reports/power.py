@@ -73,6 +73,28 @@ def by_load_and_heat(extracts: Extracts, usage_step: int = 50, temperature_step:
     )
 
 
+def fleet_weighted_mean(extracts: Extracts, cohort: DataFrame, sysinfo: DataFrame) -> DataFrame:
+    """Each study's mean device power, as it is and weighted to the fleet's mix of processor family and portability.
+
+    ``fleet_covered`` is the share of the fleet whose kind of device the study has; the estimate is for that part.
+    """
+    kind = ["cpu_family", "portable"]
+    fleet = devices.clean(sysinfo).selectExpr(
+        "guid", f"coalesce(cpu_family, '{devices.UNKNOWN}') AS cpu_family", f"{devices.PORTABLE} AS portable"
+    )
+    in_fleet = aggregate(fleet, kind, fleet_share=f"count(*) / {sql.number(sysinfo.count())}")
+    per_device = aggregate(measured_days(extracts), ["guid"], watts="avg(power_mean)")
+    members = per_device.join(fleet, "guid").join(cohort.distinct(), "guid")
+    return aggregate(
+        aggregate(members, ["study", *kind], size="count(*)", watts="avg(watts)").join(in_fleet, kind),
+        ["study"],
+        n_devices="sum(size)",
+        study_mean_power="sum(size * watts) / sum(size)",
+        fleet_mean_power="sum(fleet_share * watts) / sum(fleet_share)",
+        fleet_covered="sum(fleet_share)",
+    )
+
+
 def outlier_days(extracts: Extracts, min_days: int = 10, max_score: float = 5.0) -> DataFrame:
     """The days whose power lies more than ``max_score`` median absolute deviations from the device's own median.
 

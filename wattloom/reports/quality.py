@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate, stack
+from wattloom.operators.median import grouped_median
 from wattloom.plans import devices, telemetry
 from wattloom.plans.cohort import Cohort
 from wattloom.sources.schemas import DEVICE_DAY, TELEMETRY_DAYS
+from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
 
 # What a device-day can have, by the table and the kind of row that shows it.
@@ -139,6 +141,37 @@ def arrival_delay(warehouse: Warehouse) -> DataFrame:
     return counts.selectExpr("*", f"{so_far} / sum(n_rows) OVER (PARTITION BY source_table) AS share_arrived")
 
 
+def repeated_rows(warehouse: Warehouse) -> DataFrame:
+    """Per table, the rows that are exact copies of another, and those sent again at another time.
+
+    Features count every row, so ``repeated_share`` is about how much they overstate durations and sample counts.
+    """
+    per_table = []
+    for table in TELEMETRY_DAYS:
+        content = [column for column in warehouse[table].columns if column != "load_ts"]
+        distinct = aggregate(warehouse[table], content, rows="count(*)", arrivals="count(DISTINCT load_ts)")
+        per_table.append(distinct.selectExpr(f"'{table}' AS source_table", "rows", "arrivals"))
+    return aggregate(
+        stack(per_table),
+        ["source_table"],
+        n_rows="sum(rows)",
+        n_copies="sum(rows - arrivals)",
+        n_resent="sum(arrivals - 1)",
+        repeated_share="1 - count(*) / sum(rows)",
+    )
+
+
+def flooding_devices(warehouse: Warehouse, factor: float = 20.0) -> DataFrame:
+    """The devices that send a table more than ``factor`` times the rows of its median device."""
+    rows = stack(warehouse[table].selectExpr(f"'{table}' AS source_table", "guid") for table in TELEMETRY_DAYS)
+    counts = stage(aggregate(rows.where("guid IS NOT NULL"), ["source_table", "guid"], n_rows="count(*)"), "senders")
+    totals = aggregate(counts, ["source_table"], table_rows="sum(n_rows)")
+    norms = grouped_median(counts, ["source_table"], "n_rows", "median_rows").join(totals, "source_table")
+    # The norms are one row per telemetry table.
+    floods = counts.join(F.broadcast(norms), "source_table").where(f"n_rows > {sql.number(factor)} * median_rows")
+    return floods.selectExpr("source_table", "guid", "n_rows", "median_rows", "n_rows / table_rows AS row_share")
+
+
 def cohort_vs_fleet(warehouse: Warehouse) -> DataFrame:
     """Each attribute level's share in each study and in the fleet, and the ``weight`` that would even them out."""
     fleet, level = devices.clean(warehouse["sysinfo"]), ["attribute", "level_name"]

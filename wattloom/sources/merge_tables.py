@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.operators.frames import local_frame
 from wattloom.sources.locations import Location, OwnFolder
+from wattloom.sources.scratch import staged
 
 UNPARTITIONED = "'all'"
 
@@ -104,12 +105,9 @@ class MergeTable:
         if not before.folders:
             self._rewrite(before, rows, [], load, notes)
             return True
-        rows = rows.persist()
-        try:
+        with staged(rows, "load") as rows:
             touched = self.partitions_of(rows)
             self._rewrite(before, combine(self._read(before, touched), rows), touched, load, notes)
-        finally:
-            rows.unpersist()
         return True
 
     def follow(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,7 @@ def shared_directory(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder that all executors can reach and that lasts as long as the application."""
     with _lock:
         directory = shared_directory(spark)
@@ -46,6 +48,19 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     The copy is Parquet in the shared directory: it outlives any executor, readers load only the columns they
     need, and the optimizer knows its real size.
     """
-    path = scratch_folder(frame.sparkSession, label).path
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _copy(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, so that a long-running job does not pile up copies."""
+    folder = scratch_folder(frame.sparkSession, label)
+    try:
+        yield _copy(frame, folder)
+    finally:
+        folder.remove()
+
+
+def _copy(frame: DataFrame, folder: Location) -> DataFrame:
+    frame.write.parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

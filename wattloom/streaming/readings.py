@@ -13,6 +13,7 @@ from wattloom.plans.incremental import DailyPowerTable, merging, summing
 from wattloom.sources.locations import PathLike
 from wattloom.sources.merge_tables import MergeTable, by_hash, by_period
 from wattloom.sources.schemas import DEVICE_DAY
+from wattloom.sources.scratch import staged
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob
 
@@ -100,7 +101,8 @@ class CpuUsageStream(MergingJob):
         return self.warehouse.stream("cpu_states")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge_sums(batch, batch_id)
+        with staged(self.cohort.per_device(lambda scope: telemetry.cpu_sums(scope.rows_of(batch))), "cpu") as sums:
+            self._merge_sums(sums, batch_id)
         cores = self.cores.read().selectExpr("guid", f"{telemetry.cores_from_rank('top_core')} AS cores", "since_batch")
         revised = []
         if self.scaled.exists():
@@ -112,18 +114,14 @@ class CpuUsageStream(MergingJob):
     def result(self) -> DataFrame:
         return self.scaled.read()
 
-    def _merge_sums(self, batch: DataFrame, batch_id: int) -> None:
-        sums = self.cohort.per_device(lambda scope: telemetry.cpu_sums(scope.rows_of(batch))).persist()
+    def _merge_sums(self, sums: DataFrame, batch_id: int) -> None:
         usage = sums.where("total_rows > 0 AND dt IS NOT NULL").selectExpr(*DEVICE_DAY, "usage_sum", "nrs")
         core_days = sums.where("top_core IS NOT NULL")
         cores = aggregate(core_days, ["guid"], top_core="max(top_core)", since_batch=f"{batch_id:d}L")
         first_batch_with_top = "max_by(since_batch, (top_core, -since_batch))"
         keep_top = merging(["guid"], top_core="max(top_core)", since_batch=first_batch_with_top)
-        try:
-            run_together(
-                self.spark,
-                lambda: self.usage.merge(usage, summing(DEVICE_DAY, ["usage_sum", "nrs"]), batch_id),
-                lambda: self.cores.merge(cores, keep_top, batch_id),
-            )
-        finally:
-            sums.unpersist()
+        run_together(
+            self.spark,
+            lambda: self.usage.merge(usage, summing(DEVICE_DAY, ["usage_sum", "nrs"]), batch_id),
+            lambda: self.cores.merge(cores, keep_top, batch_id),
+        )
