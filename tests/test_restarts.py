@@ -10,14 +10,14 @@ from unittest import mock
 import pytest
 
 from tests.helpers import assert_same_rows, file_times, without
-from wattloom import Cohort, cli, generate_features, generate_study_features, run_investigation
+from wattloom import Cohort, Location, cli, generate_features, generate_study_features, run_investigation
 from wattloom.functions.names import column_name
 from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.extracts import DATASETS, RawFolder, extract
 from wattloom.plans.incremental import AppTimeTable, GrowingMatrix
 from wattloom.plans.panel import Usage
 from wattloom.plans.validation import ValidatedTelemetry
-from wattloom.sources.datasets import RECEIPT_FILE, StoredDataset
+from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.schemas import TELEMETRY_DAYS
 
 
@@ -80,12 +80,20 @@ def test_a_study_is_built_once_and_rebuilt_only_when_its_inputs_change(warehouse
 
 
 def test_complete_studies_are_skipped_after_a_stop(warehouse, folder):
+    write = StoredDataset.write
+
+    def stop_at_pilot(dataset, *arguments, **options):
+        if "/pilot/" in dataset.location.path:
+            raise OSError("stopped")
+        return write(dataset, *arguments, **options)
+
+    with mock.patch.object(StoredDataset, "write", stop_at_pilot), pytest.raises(OSError):
+        generate_study_features(warehouse, folder / "shared", folder / "studies")
+    finished = file_times(folder)
     studies = generate_study_features(warehouse, folder / "shared", folder / "studies")
+    written = [path for path, _ in file_times(folder).items() - finished.items()]
+    assert written and all("pilot" in path.parts for path in written)
     assert {Path(study.location.path).parent for study in studies.values()} == {Path(folder.path, "studies")}
-    Path(studies["pilot"].matrix.location.path, RECEIPT_FILE).unlink()
-    with mock.patch.object(StoredDataset, "write", autospec=True) as write:
-        generate_study_features(warehouse, folder / "shared", folder / "studies")
-    assert [call.args[0].location.path for call in write.call_args_list] == [studies["pilot"].matrix.location.path]
 
 
 def test_a_later_load_widens_the_app_table_and_is_applied_once(warehouse, folder):
@@ -121,6 +129,6 @@ def test_the_command_line_goes_from_tables_to_fleet_predictions(spark, odd_dir,
     cli.main(["fit", *study, "--model", "lasso", "--alpha", "0.5"])
     report = json.loads(capsys.readouterr().out)
     cli.main(["predict", *tables, *study, "--fleet"])
-    predictions = spark.read.parquet(str(tmp_path / "study" / "out" / "predictions"))
+    predictions = StoredDataset(Location(spark, tmp_path) / "study" / "out", "predictions").read()
     n_study_days = report["training"]["n_rows"] + report["test"]["n_rows"]
     assert predictions.where("predicted_power IS NOT NULL").count() > n_study_days

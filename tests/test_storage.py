@@ -76,13 +76,30 @@ def test_a_dataset_is_built_once_and_replaced_on_refresh(spark, folder):
     assert (dataset.read().columns, dataset.read().count()) == (["name"], 0)
 
 
-def test_nothing_of_a_half_written_dataset_survives(spark, folder):
+def test_half_written_files_are_never_read(spark, folder):
     dataset = StoredDataset(folder, "numbers")
-    spark.range(100).write.parquet(dataset.location.path)
+    with mock.patch.object(Location, "publish_json", side_effect=OSError), pytest.raises(OSError):
+        dataset.write(spark.range(100))
     with pytest.raises(FileNotFoundError):
         dataset.read()
     assert dataset.ensure(lambda: spark.range(3))
-    assert spark.read.parquet(dataset.location.path).count() == 3
+    assert spark.read.parquet(dataset.files().path).count() == dataset.read().count() == 3
+    assert len(dataset.unused_folders()) == 1
+
+
+def test_a_failed_write_keeps_the_old_content_and_leaves_no_files(spark, folder):
+    dataset = StoredDataset(folder, "numbers").write(spark.range(3))
+    with pytest.raises(OSError):
+        dataset.write(spark.range(100), attach=mock.Mock(side_effect=OSError))
+    assert (dataset.read().count(), dataset.unused_folders()) == (3, [])
+
+
+def test_replacing_a_dataset_removes_nothing_that_was_there(spark, folder):
+    dataset = StoredDataset(folder, "numbers").write(spark.range(3))
+    Path(dataset.location.path, "notes.txt").write_text("mine")
+    before = file_times(folder)
+    assert dataset.write(dataset.read().where("id > 0")).read().count() == 2
+    assert before.items() <= file_times(folder).items()
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../elsewhere"])

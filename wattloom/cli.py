@@ -121,8 +121,7 @@ def run(args: argparse.Namespace) -> None:
 
 def jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name}: {job.__doc__}")
+    print("\n".join(f"{name}: {job.__doc__}" for name, job in all_jobs().items()))
 
 
 _COMMANDS = {

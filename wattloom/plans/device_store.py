@@ -83,7 +83,7 @@ class DeviceStore:
 
     def encoding(self) -> DeviceEncoding:
         """The fit behind the encoded table."""
-        return DeviceEncoding.restore(self.encoded.attachment)
+        return DeviceEncoding.restore(self.encoded.attachment())
 
     def devices(self) -> EncodedDevices:
         """The encoded table with its fit."""
@@ -93,14 +93,14 @@ class DeviceStore:
         """What identifies the stored encoding; None unless its three tables are complete and of one snapshot."""
         receipts = [dataset.receipt() for dataset in (self.encoded, self.chassis, self.quarantine)]
         whole = all(receipts) and all(receipt.inputs == receipts[0].inputs for receipt in receipts)
-        return receipts[0].build_id if whole else None
+        return receipts[0].folder if whole else None
 
 
 def quarantine(records: DataFrame, dataset: StoredDataset, inputs: dict | None = None) -> int:
     """Store the device records that cannot be encoded, report them as an error, and return their number."""
     n_rejected = dataset.write(devices.rejected(records), inputs).read().count()
     if n_rejected:
-        log.error("%d device records have an unlisted age; see %s", n_rejected, dataset.location)
+        log.error("%d device records have an unlisted age; see %s", n_rejected, dataset.files())
     return n_rejected
 
 

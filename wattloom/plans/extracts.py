@@ -19,7 +19,6 @@ from wattloom.plans.cohort import FLEET, Cohort
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
 from wattloom.sources.schemas import DEVICE_DAY
-from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
 
 # Each dataset with its source table and what is taken from it: single events, or one row per device and day.
@@ -125,7 +124,7 @@ class RawFolder:
         receipts = {name: self.dataset(name).receipt() for name in DATASETS}
         if missing := [name for name, receipt in receipts.items() if receipt is None]:
             raise FileNotFoundError(f"{self.location} lacks the extracts {missing}")
-        return {name: receipt.build_id for name, receipt in receipts.items()}
+        return {name: receipt.folder for name, receipt in receipts.items()}
 
     def update(
         self, warehouse: Warehouse, cohort: Cohort, refresh: bool = False, datasets: Sequence[str] = DATASETS
@@ -135,16 +134,17 @@ class RawFolder:
         A complete dataset of the same cohort is kept, and its source is not read. One of another cohort loses the
         devices that left and gains those that joined. Half-written ones, and all on a ``refresh``, are built anew.
         """
-        receipts = {} if refresh else {name: self.dataset(name).receipt() for name in datasets}
+        receipts = {name: self.dataset(name).receipt() for name in DATASETS}
         made_for = {name: receipt.inputs["cohort"] for name, receipt in receipts.items() if receipt}
         wanted = self._store_cohort(cohort, known=sorted(set(made_for.values())))
         devices = self._cohort(wanted)
 
         def update_one(name: str) -> Change:
-            if made_for.get(name) == wanted:
+            stored_for = None if refresh else made_for.get(name)
+            if stored_for == wanted:
                 return Change("kept")
-            if name in made_for and _WHOLE_FLEET not in (made_for[name], wanted):
-                return self._switch(warehouse, name, made_for[name], wanted)
+            if stored_for and _WHOLE_FLEET not in (stored_for, wanted):
+                return self._switch(warehouse, name, stored_for, wanted)
             self.dataset(name).write(extract(warehouse, name, devices), {"cohort": wanted})
             return Change("built")
 
@@ -160,9 +160,12 @@ class RawFolder:
         dataset, devices = self.dataset(name), self._cohort(new)
         stored = dataset.read()
         joined = Cohort(devices.devices.join(self._cohort(old).devices, "guid", "left_anti"))
-        kept, rows_before = run_together(warehouse.spark, lambda: stage(devices.rows_of(stored), name), stored.count)
-        dataset.write(kept.unionByName(extract(warehouse, name, joined)), {"cohort": new})
-        return Change("switched", rows_before, *run_together(warehouse.spark, kept.count, dataset.read().count))
+        kept = devices.rows_of(stored)
+        rows = kept.unionByName(extract(warehouse, name, joined))
+        counts = run_together(
+            warehouse.spark, stored.count, kept.count, lambda: dataset.write(rows, {"cohort": new}).read().count()
+        )
+        return Change("switched", *counts)
 
     def _store_cohort(self, cohort: Cohort, known: Sequence[str]) -> str:
         """The id of the stored copy with exactly this cohort's devices; a new copy if none of the known ones is."""

@@ -39,7 +39,7 @@ class Investigation:
 
     def feature_fit(self) -> FeatureFit:
         """The levels, scaling and device encoding behind the stored matrix."""
-        return FeatureFit.restore(self.matrix.attachment)
+        return FeatureFit.restore(self.matrix.attachment())
 
     def write_matrix(self, features: Features, keep_keys: bool, inputs: dict | None = None) -> None:
         """Store a matrix with its fit, replacing an earlier one."""

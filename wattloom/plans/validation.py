@@ -59,11 +59,7 @@ class ValidatedTelemetry:
 
     def in_place_of(self, warehouse: Warehouse) -> Warehouse:
         """The warehouse with only the accepted telemetry, for building features on clean rows."""
-
-        def open_table(table: str) -> DataFrame:
-            return self.accepted(table) if table in TELEMETRY_DAYS else warehouse[table]
-
-        return Warehouse(warehouse.spark, open_table)
+        return warehouse.with_tables(**{table: self.accepted(table) for table in TELEMETRY_DAYS})
 
     def summary(self) -> DataFrame:
         """The number of rows and devices per table and verdict."""

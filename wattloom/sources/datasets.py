@@ -1,9 +1,8 @@
-"""Parquet datasets that are written whole and know whether they are complete."""
+"""Parquet datasets that are written whole, and are complete or absent."""
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -12,42 +11,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wattloom.sources.locations import Location
+from wattloom.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-RECEIPT_FILE = "_receipt.json"
+# Parquet readers skip a folder whose name starts with an underscore.
+_ATTACHMENT = "_fit"
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a finished write leaves behind: an id of that write, the schema, and what the data was built from."""
+    """What a finished write leaves behind: its uniquely named folder, the schema, and what the data was built from."""
 
-    build_id: str
+    number: int
+    folder: str
     schema: dict[str, Any]
     inputs: dict[str, Any]
 
 
 class StoredDataset:
-    """A plain Parquet folder, readable by any tool, under a name inside the caller's folder.
-
-    The receipt is written last. A folder without one is half-written, whatever files it holds.
-    """
+    """A named dataset inside the caller's folder. Its receipt is written last, so half-written files never count."""
 
     def __init__(self, folder: Location, name: str):
         self.location = folder / name
+        self._versions = Versions(self.location)
 
     def receipt(self) -> Receipt | None:
-        file = self.location / RECEIPT_FILE
-        return Receipt(**file.read_json()) if file.exists() else None
+        record = self._versions.latest()
+        return Receipt(**record) if record else None
 
     def is_complete(self) -> bool:
-        return (self.location / RECEIPT_FILE).exists()
+        return self.receipt() is not None
+
+    def files(self) -> Location:
+        """The plain Parquet folder that holds the dataset now, for other tools to read."""
+        return self.location / self._required_receipt().folder
+
+    def attachment(self) -> Location:
+        """Where the files that were attached to the dataset lie."""
+        return self.files() / _ATTACHMENT
 
     def read(self) -> DataFrame:
-        receipt = self.receipt()
-        if receipt is None:
-            raise FileNotFoundError(f"there is no complete dataset at {self.location}")
-        return self.location.spark.read.schema(StructType.fromJson(receipt.schema)).parquet(self.location.path)
+        receipt = self._required_receipt()
+        reader = self.location.spark.read.schema(StructType.fromJson(receipt.schema))
+        return reader.parquet((self.location / receipt.folder).path)
 
     def write(
         self,
@@ -56,16 +63,18 @@ class StoredDataset:
         partition_by: Sequence[str] = (),
         attach: Callable[[Location], None] | None = None,
     ) -> StoredDataset:
-        """Write the dataset, replacing earlier output.
+        """Replace the dataset's content. The frame may be derived from the old content.
 
         ``attach`` may save further files, such as the fit behind the data, before the dataset counts as complete.
         """
-        frame.write.parquet(self.location.path, mode="overwrite", partitionBy=list(partition_by) or None)
-        if attach:
-            attach(self.attachment)
-        receipt = Receipt(uuid.uuid4().hex, frame.schema.jsonValue(), dict(inputs or {}))
-        (self.location / RECEIPT_FILE).publish_json(asdict(receipt))
-        log.info("wrote %s", self.location)
+        before = self.receipt()
+        with self._versions.new_folder() as folder:
+            frame.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+            if attach:
+                attach(folder / _ATTACHMENT)
+        number = before.number + 1 if before else 1
+        self._versions.publish(asdict(Receipt(number, folder.name, frame.schema.jsonValue(), dict(inputs or {}))))
+        log.info("wrote %s", folder)
         return self
 
     def ensure(self, build: Callable[[], DataFrame], refresh: bool = False) -> bool:
@@ -75,7 +84,13 @@ class StoredDataset:
         self.write(build())
         return True
 
-    @property
-    def attachment(self) -> Location:
-        """Where files attached to the dataset lie. Parquet readers skip this folder."""
-        return self.location / "_fit"
+    def unused_folders(self) -> list[Location]:
+        """Replaced and half-written folders, which are left for a retention job to remove."""
+        receipt = self.receipt()
+        return self._versions.folders_other_than({receipt.folder} if receipt else set())
+
+    def _required_receipt(self) -> Receipt:
+        receipt = self.receipt()
+        if receipt is None:
+            raise FileNotFoundError(f"there is no complete dataset at {self.location}")
+        return receipt

@@ -58,6 +58,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def last_entry(self, pattern: str) -> Location | None:
+        """Of the folder's entries that match a glob pattern, the last by name."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_json(self) -> Any:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))

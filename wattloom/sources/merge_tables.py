@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -11,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wattloom.operators.frames import local_frame
-from wattloom.sources.locations import Location, OwnFolder
+from wattloom.sources.locations import Location
 from wattloom.sources.scratch import staged
+from wattloom.sources.versions import Versions
 
 UNPARTITIONED = "'all'"
 
 _PARTITION = "table_partition"
-_COMMIT_FILE = re.compile(r"[0-9]{12}\.json")
 
 
 def by_period(date_column: str, period: str = "month") -> str:
@@ -58,20 +57,18 @@ class Commit:
 class MergeTable:
     """A partitioned Parquet table for one writer at a time.
 
-    A change writes the partitions it touches to a new folder and then publishes one small commit file. A stop at
-    any point leaves the old table or the new one. The commit also records the load's number, so a load that is
-    offered again, such as a replayed micro-batch, is skipped. ``partitioning`` must depend on key columns only.
+    A change rewrites only the partitions it touches, and appears at once. Its commit also records the load's number,
+    so a load that is offered again, such as a replayed micro-batch, is skipped. ``partitioning`` is an expression
+    for a row's partition, and must depend on key columns only.
     """
 
     def __init__(self, location: Location, partitioning: str = UNPARTITIONED):
         self.location = location
         self.partitioning = partitioning
-        self._written: list[OwnFolder] = []
+        self._versions = Versions(location)
 
     def current(self) -> Commit:
-        commits = self.location / "_commits"
-        names = [name for name in commits.names() if _COMMIT_FILE.fullmatch(name)]
-        return Commit(**(commits / names[-1]).read_json()) if names else Commit()
+        return Commit(**self._versions.latest() or {})
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -131,8 +128,7 @@ class MergeTable:
 
     def unused_folders(self) -> list[Location]:
         """Folders that the current table does not need. Those of earlier runs are left for a retention job."""
-        needed = {"_commits", *self.current().folders.values()}
-        return [self.location / name for name in self.location.names() if name not in needed]
+        return self._versions.folders_other_than(set(self.current().folders.values()))
 
     def _read(self, commit: Commit, partitions: Iterable[str] | None) -> DataFrame:
         if commit.schema is None:
@@ -165,17 +161,13 @@ class MergeTable:
         self._publish(before, after)
 
     def _write(self, frame: DataFrame) -> dict[str, str]:
-        folder = OwnFolder(self.location, "data")
-        self._written.append(folder)
-        labelled = frame.selectExpr("*", f"{self.partitioning} AS {_PARTITION}")
-        labelled.write.parquet(folder.path, partitionBy=_PARTITION)
+        with self._versions.new_folder() as folder:
+            labelled = frame.selectExpr("*", f"{self.partitioning} AS {_PARTITION}")
+            labelled.write.parquet(folder.path, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         return {name.removeprefix(prefix): folder.name for name in folder.names() if name.startswith(prefix)}
 
     def _publish(self, before: Commit, after: Commit) -> None:
-        (self.location / "_commits" / f"{after.number:012d}.json").publish_json(asdict(after))
+        self._versions.publish(asdict(after))
         # The previous state stays readable for queries that are still running on it.
-        needed = {*before.folders.values(), *after.folders.values()}
-        for folder in [folder for folder in self._written if folder.name not in needed]:
-            folder.remove()
-            self._written.remove(folder)
+        self._versions.clear_own_folders(keep={*before.folders.values(), *after.folders.values()})

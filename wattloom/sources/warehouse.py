@@ -72,6 +72,10 @@ class Warehouse:
 
         return Warehouse(spark, open_table)
 
+    def with_tables(self, **frames: DataFrame) -> Warehouse:
+        """The warehouse with some tables given by the caller, such as a category lookup read from CSV."""
+        return Warehouse(self.spark, lambda table: frames[table] if table in frames else self[table])
+
     def loaded_between(self, start: datetime.datetime | None, end: datetime.datetime | None) -> Warehouse:
         """The warehouse with only the telemetry that arrived from ``start`` on and before ``end``."""
         bounds = [f"load_ts {test} {sql.instant(bound)}" for test, bound in ((">=", start), ("<", end)) if bound]
