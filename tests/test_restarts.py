@@ -97,7 +97,7 @@ def test_complete_studies_are_skipped_after_a_stop(warehouse, folder):
 
 
 def test_a_later_load_widens_the_app_table_and_is_applied_once(warehouse, folder):
-    table, usage, late_level = AppTimeTable(folder), Usage.of(warehouse), "sw_event_name_SNAP.LAYOUT"
+    table, usage, late_level = AppTimeTable(folder, "month"), Usage.of(warehouse), "sw_event_name_SNAP.LAYOUT"
     assert table.apply(usage.on_days("dt < '2024-02-01'"), 1)
     assert column_name(late_level) not in table.read().columns
     assert [table.apply(usage.on_days("dt >= '2024-02-01'"), 2) for _ in range(2)] == [True, False]
@@ -107,8 +107,8 @@ def test_a_later_load_widens_the_app_table_and_is_applied_once(warehouse, folder
 
 def test_appending_twice_adds_no_day_twice_and_reports_new_levels(warehouse, folder):
     usage = Usage.of(warehouse)
-    GrowingMatrix(folder).store_history(usage, warehouse["sysinfo"], date(2024, 2, 1))
-    matrix = GrowingMatrix(folder)
+    GrowingMatrix(folder, "month").store_history(usage, warehouse["sysinfo"], date(2024, 2, 1))
+    matrix = GrowingMatrix(folder, "month")
     columns, n_history = matrix.read().columns, matrix.read().count()
     for _ in range(2):
         assert "sw_event_name_SNAP.LAYOUT" in matrix.append(usage, warehouse["sysinfo"])

@@ -111,10 +111,10 @@ def test_a_dataset_cannot_stand_for_a_folder_outside_its_own(folder, name):
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, folder):
     table = MergeTable(folder, by_period("dt"))
     table.merge(counts(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 4)), ADD, load=1)
-    january = table.read(["2024-01-01"]).inputFiles()
+    january = table.read([str(JANUARY)]).inputFiles()
     table.merge(counts(spark, (FEBRUARY, 10), (None, 10)), ADD, load=2)
     assert rows_of(table.read()) == [(None, 14), (JANUARY, 1), (FEBRUARY, 12)]
-    assert table.read(["2024-01-01"]).inputFiles() == january
+    assert table.read([str(JANUARY)]).inputFiles() == january != []
 
 
 def test_each_load_counts_once_in_any_order(spark, folder):

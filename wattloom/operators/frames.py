@@ -26,6 +26,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, from its files and plan. It runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def numeric_columns(frame: DataFrame, excluding: Iterable[str] = ()) -> list[str]:
     """The columns of any numeric type, in order."""
     skipped = set(excluding)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import sql
-from wattloom.operators.frames import aggregate
+from wattloom.operators.frames import aggregate, estimated_bytes
 
 # The broadcast allowance for a short list that does not grow with the fleet. Shuffling raw rows to meet one is never
 # worth it, even in a session that turns automatic broadcasts off.
@@ -29,7 +29,7 @@ def fits_broadcast(frame: DataFrame, allowance: int = -1) -> bool:
     A size in bytes up to ``allowance`` fits whatever that setting is.
     """
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, allowance)
+    return estimated_bytes(frame) <= max(threshold, allowance)
 
 
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

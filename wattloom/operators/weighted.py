@@ -25,14 +25,20 @@ def weighted_mean(value: str, weight: str) -> str:
     return f"try_divide({weighted_sum(value, weight)}, sum({weight}))"
 
 
+def total_weights(frame: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Each group's ``total_weight``."""
+    return aggregate(frame, keys, total_weight=f"sum({weight})")
+
+
 def weighted_contributions(
-    frame: DataFrame, keys: Sequence[str], value: str, weight: str, total: str = "total_weight"
+    frame: DataFrame, keys: Sequence[str], value: str, weight: str, totals: DataFrame | None = None
 ) -> DataFrame:
-    """Add each group's ``total`` weight, and each row's ``contribution`` to the group's weighted mean.
+    """The rows with their group's ``total_weight``, and their ``contribution`` to its weighted mean.
 
-    The totals are aggregated and joined back, since a window would bring a whole group to one task. A row with a
-    null key is in no group, and gets nulls.
+    The totals are aggregated and joined back, since a window would bring a whole group to one task. Rows with a null
+    key are in no group and are left out, as are the groups that the given ``totals`` lack.
     """
-    totals = aggregate(frame, keys, **{total: f"sum({weight})"})
-    share = f"try_divide({weight} * {sql.finite(value)}, {total}) AS contribution"
-    return lookup_join(frame, totals, keys, "left").selectExpr("*", share)
+    if totals is None:
+        totals = total_weights(frame, keys, weight)
+    share = f"try_divide({weight} * {sql.finite(value)}, total_weight) AS contribution"
+    return lookup_join(frame, totals, keys, "inner").selectExpr("*", share)

@@ -21,7 +21,7 @@ from wattloom.plans.devices import EncodedDevices
 from wattloom.plans.matrix import FeatureFit, Features
 from wattloom.plans.panel import PIVOTS, Usage, panel_features
 from wattloom.sources.locations import Location
-from wattloom.sources.merge_tables import MergeTable, by_period
+from wattloom.sources.merge_tables import PERIOD, MergeTable, by_period
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ def replacing(keys: Sequence[str]) -> Combine:
 class DailyPowerTable:
     """Daily mean power per device. The sums behind each mean are stored too, so a late row can correct it."""
 
-    def __init__(self, location: Location, period: str = "month"):
+    def __init__(self, location: Location, period: str = PERIOD):
         self.table = MergeTable(location, by_period("dt", period))
 
     def apply(self, package_power: DataFrame, cohort: Cohort, load: int) -> bool:
@@ -90,7 +90,7 @@ class DailyPowerTable:
 class AppTimeTable:
     """Daily app time, wide. A level that a load brings for the first time adds a column."""
 
-    def __init__(self, location: Location, period: str = "month"):
+    def __init__(self, location: Location, period: str = PERIOD):
         self.table = MergeTable(location, by_period("dt", period))
 
     def apply(self, usage: Usage, load: int) -> bool:
@@ -117,7 +117,7 @@ class AppTimeTable:
 class GrowingMatrix:
     """A feature matrix that is fitted once on history, and gains later days under the same columns and scaling."""
 
-    def __init__(self, location: Location, period: str = "month"):
+    def __init__(self, location: Location, period: str = PERIOD):
         self.table = MergeTable(location, by_period("dt", period))
 
     def store_history(self, usage: Usage, device_records: DataFrame, cutoff: datetime.date) -> None:

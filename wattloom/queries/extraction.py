@@ -10,6 +10,7 @@ from wattloom.plans import telemetry
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.extracts import Extracts, RawFolder
 from wattloom.plans.panel import Usage
+from wattloom.reports import quality
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.warehouse import ParquetWarehouse
@@ -80,7 +81,7 @@ def daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reading adds to its day's mean temperature, to trace an odd day back to a sensor."""
-    return telemetry.temperature_contributions(_extracts(spark, data_dir)["temp"])
+    return quality.temperature_contributions(_extracts(spark, data_dir))
 
 
 def app_categorize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,12 @@ from wattloom.plans.incremental import AppTimeTable, DailyPowerTable, GrowingMat
 from wattloom.plans.matrix import Features
 from wattloom.plans.panel import Usage
 from wattloom.sources.datasets import StoredDataset
+from wattloom.sources.merge_tables import buckets_for, period_for
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.devices import DeviceStateStream
+from wattloom.streaming.job import MergingJob
 from wattloom.streaming.monitoring import ModelErrorStream
 from wattloom.streaming.readings import CpuUsageStream, DailyPowerStream, HeatAndPowerStream
 from wattloom.streaming.usage import AppTimeStream, ExtractStreams, WebTotalsStream
@@ -29,14 +31,15 @@ LOAD_BOUNDARIES = (datetime.datetime(2024, 1, 1), datetime.datetime(2024, 2, 1))
 CUTOFF = datetime.date(2024, 2, 1)
 
 
-def _caught_up(job: type, spark: SparkSession, data_dir: str):
-    warehouse = ParquetWarehouse(spark, data_dir)
-    return job(warehouse, Cohort.of_studies(warehouse), scratch_folder(spark, "stream")).run()
+def _streamed(job: type[MergingJob], table: str, warehouse: ParquetWarehouse, **options) -> DataFrame:
+    folder, period = scratch_folder(warehouse.spark, "stream"), period_for(warehouse[table])
+    return job(warehouse, Cohort.of_studies(warehouse), folder, period=period, **options).run().result()
 
 
 def daily_power_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD_BOUNDARIES) -> DataFrame:
     """Merge power readings into a stored daily table load by load, correcting the days that late rows touch."""
-    warehouse, table = ParquetWarehouse(spark, data_dir), DailyPowerTable(scratch_folder(spark, "daily_power"))
+    warehouse = ParquetWarehouse(spark, data_dir)
+    table = DailyPowerTable(scratch_folder(spark, "daily_power"), period_for(warehouse["package_power"]))
     cohort = Cohort.of_studies(warehouse)
     for number, load in loads(warehouse, boundaries):
         table.apply(load["package_power"], cohort, number)
@@ -45,7 +48,8 @@ def daily_power_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LO
 
 def app_pivot_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD_BOUNDARIES) -> DataFrame:
     """Merge app usage into a stored wide table load by load, and tell which load added each feature."""
-    warehouse, table = ParquetWarehouse(spark, data_dir), AppTimeTable(scratch_folder(spark, "app_time"))
+    warehouse = ParquetWarehouse(spark, data_dir)
+    table = AppTimeTable(scratch_folder(spark, "app_time"), period_for(warehouse["app_usage"]))
     cohort = Cohort.of_studies(warehouse)
     for number, load in loads(warehouse, boundaries):
         table.apply(Usage.of(load, cohort), number)
@@ -56,7 +60,8 @@ def app_pivot_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD
 
 def append_new_days(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
     """Store the matrix of the days before a cut-off, append the later days under its fit, and return their cells."""
-    warehouse, matrix = ParquetWarehouse(spark, data_dir), GrowingMatrix(scratch_folder(spark, "matrix"))
+    warehouse = ParquetWarehouse(spark, data_dir)
+    matrix = GrowingMatrix(scratch_folder(spark, "matrix"), period_for(warehouse["app_usage"]))
     usage = Usage.of(warehouse)
     matrix.store_history(usage, warehouse["sysinfo"], cutoff)
     matrix.append(usage, warehouse["sysinfo"])
@@ -65,7 +70,8 @@ def append_new_days(spark: SparkSession, data_dir: str, cutoff: datetime.date =
 
 def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the cohort's app, web and temperature rows into their datasets, and count them by day."""
-    job = _caught_up(ExtractStreams, spark, data_dir)
+    warehouse = ParquetWarehouse(spark, data_dir)
+    job = ExtractStreams(warehouse, Cohort.of_studies(warehouse), scratch_folder(spark, "stream")).run()
     durations = {"sw_usage": "frgnd_proc_duration_ms", "web_usage": "duration_ms", "temp": "duration_ms"}
     rows = stack(
         job.dataset(name).selectExpr(f"'{name}' AS dataset", *DEVICE_DAY, f"{duration} AS spent")
@@ -78,34 +84,35 @@ def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort device's daily mean power, kept from a stream."""
-    return _caught_up(DailyPowerStream, spark, data_dir).result()
+    return _streamed(DailyPowerStream, "package_power", ParquetWarehouse(spark, data_dir))
 
 
 def stream_app_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily foreground time and active devices per app category, kept from a stream."""
-    return _caught_up(AppTimeStream, spark, data_dir).result()
+    return _streamed(AppTimeStream, "app_usage", ParquetWarehouse(spark, data_dir))
 
 
 def stream_cpu_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core-scaled daily CPU usage, kept from a stream and revised when a device's core count changes."""
-    return _caught_up(CpuUsageStream, spark, data_dir).result()
+    warehouse = ParquetWarehouse(spark, data_dir)
+    return _streamed(CpuUsageStream, "cpu_states", warehouse, buckets=buckets_for(warehouse["cohort"]))
 
 
 def stream_heat_and_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and power per device and day, kept from two streams."""
-    return _caught_up(HeatAndPowerStream, spark, data_dir).result()
+    return _streamed(HeatAndPowerStream, "hw_metrics", ParquetWarehouse(spark, data_dir))
 
 
 def stream_web_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily browsing totals from a stream, with re-sent rows counted once and late rows set aside."""
-    return _caught_up(WebTotalsStream, spark, data_dir).result()
+    return _streamed(WebTotalsStream, "web_visits", ParquetWarehouse(spark, data_dir))
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed device's latest encoded attributes, kept from a stream, with its number of unknown levels."""
     warehouse = ParquetWarehouse(spark, data_dir)
     encoding = devices.DeviceEncoder().fit(warehouse["sysinfo"])
-    job = DeviceStateStream(warehouse, encoding, scratch_folder(spark, "stream"))
+    job = DeviceStateStream(warehouse, encoding, scratch_folder(spark, "stream"), buckets_for(warehouse["sysinfo"]))
     numbers = [devices.AGE.column, *devices.NUMBER_ATTRIBUTES]
     return job.run().result().selectExpr("guid", "update_id", "n_updates", "portable", *numbers, "n_unseen")
 
@@ -119,4 +126,5 @@ def stream_model_error(spark: SparkSession, data_dir: str, cutoff: datetime.date
     except NotEnoughData:
         return local_frame(spark, [], "dt date, n_devices bigint, mean_power double, mean_predicted double, mse double")
     predicted = model.transform(matrix.where(f"NOT {is_history}")).selectExpr(*DEVICE_DAY, PREDICTION)
-    return ModelErrorStream(warehouse, StoredDataset(folder, "predictions").write(predicted), folder).run().result()
+    predictions = StoredDataset(folder, "predictions").write(predicted)
+    return ModelErrorStream(warehouse, predictions, folder, period_for(warehouse["package_power"])).run().result()

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate, stack
 from wattloom.operators.median import grouped_median
+from wattloom.operators.weighted import total_weights, weighted_contributions
 from wattloom.plans import devices, telemetry
 from wattloom.plans.cohort import Cohort
+from wattloom.plans.extracts import Extracts
 from wattloom.sources.schemas import DEVICE_DAY, TELEMETRY_DAYS
 from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
@@ -105,6 +107,14 @@ def core_count_check(warehouse: Warehouse, cohort: Cohort) -> DataFrame:
     return counts.selectExpr("*", "cores < numeric_cores AS undercounted").join(declared, "guid", "left")
 
 
+def temperature_contributions(extracts: Extracts) -> DataFrame:
+    """What each dated reading adds to its day's ``temp_avg``, and the day's sample total ``day_nrs``."""
+    totals = extracts.per_device(lambda scoped: total_weights(scoped["temp"], DEVICE_DAY, "nrs"))
+    readings = extracts.prefiltered()["temp"].selectExpr(*DEVICE_DAY, "metric_name", "nrs", "avg_val")
+    contributions = weighted_contributions(readings, DEVICE_DAY, "avg_val", "nrs", totals)
+    return contributions.withColumnRenamed("total_weight", "day_nrs")
+
+
 def uncategorized_processes(warehouse: Warehouse, cohort: Cohort, top: int = 200) -> DataFrame:
     """The ``top`` process names without a category by foreground time. Ties go to the smaller name."""
 

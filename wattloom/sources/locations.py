@@ -7,6 +7,7 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 from typing import Any, Union
@@ -16,8 +17,6 @@ from pyspark.sql import SparkSession
 PathLike = Union[str, os.PathLike, "Location"]
 
 _PLAIN_FOLDER = re.compile(r"[a-z0-9][a-z0-9_]{0,63}")
-_HIDDEN = re.compile(r"/[_.]")
-_PARTITION_FOLDER = re.compile(r"/([^/=]+)=")
 
 
 def folder_name(label: str) -> str:
@@ -54,9 +53,7 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        return sorted(self._entry_names()) if self.exists() else []
 
     def last_entry(self, pattern: str) -> Location | None:
         """Of the folder's entries that match a glob pattern, the last by name."""
@@ -81,24 +78,25 @@ class Location:
 
     def parquet_columns(self) -> set[str]:
         """The columns of the first Parquet file here, by its footer and its path. Unlike inference, it runs no job."""
-        root = self._file_system.makeQualified(self._hadoop_path).toString()
-        files = self._file_system.listFiles(self._hadoop_path, True)
-        while files.hasNext():
-            status = files.next()
-            inner_path = status.getPath().toString().removeprefix(root)
-            if not _HIDDEN.search(inner_path):
-                file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(status, self._settings)
-                with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-                    schema = reader.getFileMetaData().getSchema()
-                stored = {schema.getFieldName(index) for index in range(schema.getFieldCount())}
-                return stored | set(_PARTITION_FOLDER.findall(inner_path))
+        if not self.is_folder():
+            file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._hadoop_path, self._conf)
+            with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+                schema = reader.getFileMetaData().getSchema()
+            return {schema.getFieldName(index) for index in range(schema.getFieldCount())}
+        for name in self._entry_names():
+            if not name.startswith(("_", ".")) and (columns := (self / name).parquet_columns()):
+                partition_column, is_partition, _ = name.partition("=")
+                return columns | {partition_column} if is_partition else columns
         return set()
 
+    def _entry_names(self) -> Iterator[str]:
+        return (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)
 
     @cached_property
-    def _settings(self) -> Any:
+    def _conf(self) -> Any:
         return self.spark._jsc.hadoopConfiguration()
 
     @cached_property
@@ -107,7 +105,7 @@ class Location:
 
     @cached_property
     def _file_system(self) -> Any:
-        return self._hadoop_path.getFileSystem(self._settings)
+        return self._hadoop_path.getFileSystem(self._conf)
 
 
 class OwnFolder(Location):

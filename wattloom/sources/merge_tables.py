@@ -9,17 +9,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wattloom.operators.frames import local_frame
+from wattloom.operators.frames import estimated_bytes, local_frame
 from wattloom.sources.locations import Location
 from wattloom.sources.scratch import staged
 from wattloom.sources.versions import Versions
 
 UNPARTITIONED = "'all'"
+PERIOD = "day"
+BUCKETS = 256
 
 _PARTITION = "table_partition"
+_SOURCE_BYTES_PER_PARTITION = 32 << 20
+_MAX_BUCKETS = 4_096
 
 
-def by_period(date_column: str, period: str = "month") -> str:
+def by_period(date_column: str, period: str = PERIOD) -> str:
     """Partition by the ``day``, ``week`` or ``month`` of a date. The shorter it is, the less a late row rewrites."""
     if period not in ("day", "week", "month"):
         raise ValueError(f"period must be 'day', 'week' or 'month', not {period!r}")
@@ -27,9 +31,19 @@ def by_period(date_column: str, period: str = "month") -> str:
     return f"coalesce(string({start}), 'undated')"
 
 
-def by_hash(column: str, buckets: int) -> str:
+def by_hash(column: str, buckets: int = BUCKETS) -> str:
     """Partition by a hash of a key."""
-    return f"string(pmod(xxhash64({column}), {buckets:d}))"
+    return f"string(pmod(xxhash64({column}), {buckets:d}))" if buckets > 1 else UNPARTITIONED
+
+
+def period_for(source: DataFrame) -> str:
+    """The period for a table that is fed from a source of this size: days, unless their files would be tiny."""
+    return PERIOD if estimated_bytes(source) > 30 * _SOURCE_BYTES_PER_PARTITION else "month"
+
+
+def buckets_for(source: DataFrame) -> int:
+    """The number of buckets for a table that is fed from a source of this size."""
+    return min(1 + estimated_bytes(source) // _SOURCE_BYTES_PER_PARTITION, _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -161,8 +175,11 @@ class MergeTable:
         self._publish(before, after)
 
     def _write(self, frame: DataFrame) -> dict[str, str]:
+        labelled = frame.selectExpr("*", f"{self.partitioning} AS {_PARTITION}")
+        if self.partitioning != UNPARTITIONED:
+            # Files of even size, instead of one per task and partition. Spark splits a heavy partition as needed.
+            labelled = labelled.hint("rebalance", _PARTITION)
         with self._versions.new_folder() as folder:
-            labelled = frame.selectExpr("*", f"{self.partitioning} AS {_PARTITION}")
             labelled.write.parquet(folder.path, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         return {name.removeprefix(prefix): folder.name for name in folder.names() if name.startswith(prefix)}

@@ -13,7 +13,7 @@ from wattloom.plans.device_store import LATEST_RECORD
 from wattloom.plans.devices import DeviceEncoding
 from wattloom.plans.incremental import replacing
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import MergeTable, by_hash
+from wattloom.sources.merge_tables import BUCKETS, MergeTable, by_hash
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob
 
@@ -25,7 +25,7 @@ class DeviceStateStream(MergingJob):
     whose level the encoding does not know. When that rises, it is time to refit.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse, encoding: DeviceEncoding, folder: PathLike, buckets: int = 4):
+    def __init__(self, warehouse: ParquetWarehouse, encoding: DeviceEncoding, folder: PathLike, buckets: int = BUCKETS):
         super().__init__(warehouse, folder)
         self.encoding = encoding
         self.records = MergeTable(self.folder / "records", by_hash("guid", buckets))

@@ -10,7 +10,7 @@ from wattloom.operators.weighted import weighted_sum
 from wattloom.plans.incremental import merging
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import MergeTable, by_period
+from wattloom.sources.merge_tables import PERIOD, MergeTable, by_period
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob
@@ -20,7 +20,7 @@ class ModelErrorStream(MergingJob):
     """Keeps the daily error of stored predictions against the power read so far. Late readings revise their day."""
 
     def __init__(
-        self, warehouse: ParquetWarehouse, predictions: StoredDataset, folder: PathLike, period: str = "month"
+        self, warehouse: ParquetWarehouse, predictions: StoredDataset, folder: PathLike, period: str = PERIOD
     ):
         super().__init__(warehouse, folder)
         self.predictions = predictions.read().selectExpr(*DEVICE_DAY, PREDICTION)

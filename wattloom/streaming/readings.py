@@ -11,7 +11,7 @@ from wattloom.plans import telemetry
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.incremental import DailyPowerTable, merging, summing
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import MergeTable, by_hash, by_period
+from wattloom.sources.merge_tables import BUCKETS, PERIOD, MergeTable, by_hash, by_period
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import staged
 from wattloom.sources.warehouse import ParquetWarehouse
@@ -21,7 +21,7 @@ from wattloom.streaming.job import MergingJob
 class DailyPowerStream(MergingJob):
     """Keeps each cohort device's daily mean power."""
 
-    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = "month"):
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = PERIOD):
         super().__init__(warehouse, folder)
         self.cohort = cohort
         self.power = DailyPowerTable(self.folder / "daily_power", period)
@@ -52,7 +52,7 @@ class HeatAndPowerStream(MergingJob):
         "power_rows": "count_if(is_power)",
     }
 
-    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = "month"):
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = PERIOD):
         super().__init__(warehouse, folder)
         self.cohort = cohort
         self.sums = MergeTable(self.folder / "sums", by_period("dt", period))
@@ -89,7 +89,12 @@ class CpuUsageStream(MergingJob):
     """Keeps core-scaled daily CPU usage. A core row that changes a device's core count revises all of its days."""
 
     def __init__(
-        self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = "month", buckets: int = 4
+        self,
+        warehouse: ParquetWarehouse,
+        cohort: Cohort,
+        folder: PathLike,
+        period: str = PERIOD,
+        buckets: int = BUCKETS,
     ):
         super().__init__(warehouse, folder)
         self.cohort = cohort

@@ -12,7 +12,7 @@ from wattloom.plans.cohort import Cohort
 from wattloom.plans.extracts import EVENT_DATASETS
 from wattloom.plans.incremental import summing
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import MergeTable, by_period
+from wattloom.sources.merge_tables import PERIOD, MergeTable, by_period
 from wattloom.sources.schemas import DEVICE_DAY, SCHEMAS
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob, StreamJob
@@ -44,7 +44,7 @@ class AppTimeStream(MergingJob):
 
     _KEYS = [*DEVICE_DAY, "sw_category"]
 
-    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = "month"):
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = PERIOD):
         super().__init__(warehouse, folder)
         telemetry.check_lookup(warehouse["app_categories"])
         self.cohort = cohort
@@ -88,7 +88,7 @@ class WebTotalsStream(MergingJob):
         cohort: Cohort,
         folder: PathLike,
         grace_days: int = GRACE_DAYS,
-        period: str = "month",
+        period: str = PERIOD,
     ):
         super().__init__(warehouse, folder)
         self.cohort = cohort
