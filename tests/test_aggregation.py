@@ -79,6 +79,14 @@ def test_a_device_listed_twice_counts_once_unless_asked(spark):
     assert rows_of(cohort.rows_of(facts, once_per_listing=True)) == [("a",), ("a",)]
 
 
+@pytest.mark.parametrize("witnesses", [0, 2, 100])
+def test_a_cohorts_values_are_exact_however_few_devices_are_broadcast(unbroadcast, witnesses):
+    cohort = Cohort(frame(unbroadcast, "guid string", "a", "a", "b", "c", None))
+    pairs = [("a", "common"), ("b", "common"), ("c", "rare"), ("d", "rare"), ("d", "outside"), (None, "nobody")]
+    values = cohort.values_among(frame(unbroadcast, "guid string, level string", *pairs), witnesses)
+    assert rows_of(values) == [("common",), ("rare",)]
+
+
 @pytest.mark.parametrize("max_values", [3, 500, 1_000_000])
 def test_medians_are_exact_however_few_values_a_task_may_hold(spark, max_values):
     random = np.random.default_rng(2)

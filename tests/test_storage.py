@@ -133,10 +133,13 @@ def test_a_stop_before_the_commit_leaves_the_old_table(spark, folder):
 
 
 def test_a_table_clears_away_only_what_it_wrote_itself(spark, folder):
-    MergeTable(folder).replace(counts(spark, (JANUARY, 0)))
-    earlier_run, table = file_times(folder), MergeTable(folder)
-    for load in range(4):
-        table.merge(counts(spark, (JANUARY, 1)), ADD, load)
+    MergeTable(folder, by_period("dt")).replace(counts(spark, (JANUARY, 0), (None, 0)))
+    earlier_run, table = file_times(folder), MergeTable(folder, by_period("dt"))
+    table.merge(counts(spark, (JANUARY, 1), (FEBRUARY, 1)), ADD)
+    for _ in range(3):
+        previous = table.read()
+        table.merge(counts(spark, (JANUARY, 1)), ADD)
+    assert rows_of(previous) == [(None, 0), (JANUARY, 3), (FEBRUARY, 1)]
     assert earlier_run.items() <= file_times(folder).items()
     assert len(table.unused_folders()) == 2
 

@@ -6,11 +6,16 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.functions import sql
-from wattloom.operators.joins import fits_broadcast, lookup_join
+from wattloom.operators.frames import aggregate, stack
+from wattloom.operators.joins import SHORT_LIST_BYTES, fits_broadcast, lookup_join
+from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
 
+WITNESSES = 100_000
+
 
 class Cohort:
     """A set of devices, given as a frame with a ``guid`` column; ``None`` is the whole fleet.
@@ -44,7 +49,7 @@ class Cohort:
             return facts.where("guid IS NOT NULL")
         if once_per_listing:
             return lookup_join(facts, self._listed, ["guid"], "inner")
-        return lookup_join(facts, self._listed if self._is_small else self.devices, ["guid"], "left_semi")
+        return lookup_join(facts, self.devices if self.is_large else self._listed, ["guid"], "left_semi")
 
     def per_device(self, summarize: Callable[[Cohort], DataFrame]) -> DataFrame:
         """``summarize(self)``, for a summary that treats each device on its own and has few rows for it.
@@ -53,16 +58,31 @@ class Cohort:
         so raw telemetry is never shuffled and a device that floods the warehouse has already been reduced.
         """
         summary = summarize(self.scan_filter)
-        return summary if self.scan_filter is self else summary.join(self.devices, "guid", "left_semi")
+        return summary.join(self.devices, "guid", "left_semi") if self.is_large else summary
+
+    def values_among(self, fleet_rows: DataFrame, witnesses: int = WITNESSES) -> DataFrame:
+        """Exactly the distinct non-null values, ``guid`` aside, that these devices' rows have; for few such values.
+
+        Joining all rows to a large cohort would shuffle them. But almost every value also occurs on one of a few
+        broadcast ``witnesses``, so only the rows with the remaining values are checked against the whole cohort.
+        """
+        columns = [column for column in fleet_rows.columns if column != "guid"]
+        some = self._listed.limit(witnesses).distinct().selectExpr("guid", "true AS _witness")
+        flagged = fleet_rows.join(F.broadcast(some), "guid", "left")
+        seen = stage(aggregate(flagged, columns, _certain="count(_witness) > 0"), "fleet_values")
+        doubtful = lookup_join(fleet_rows, seen.where("NOT _certain"), columns, "left_semi", SHORT_LIST_BYTES)
+        checked = doubtful.distinct().join(self.devices, "guid", "left_semi")
+        return stack([seen.where("_certain"), checked]).selectExpr(*columns).distinct()
 
     @property
     def scan_filter(self) -> Cohort:
         """This cohort if it can filter a scan without a shuffle, and otherwise the whole fleet."""
-        return self if self.is_fleet or self._is_small else FLEET
+        return FLEET if self.is_large else self
 
     @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self._listed)
+    def is_large(self) -> bool:
+        """Whether there is a list of devices, and it is too large to broadcast."""
+        return not self.is_fleet and not fits_broadcast(self._listed)
 
 
 FLEET = Cohort(None)

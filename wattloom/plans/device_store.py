@@ -32,6 +32,12 @@ class DeviceStore:
         self.chassis = StoredDataset(location, "chassis")
         self.quarantine = StoredDataset(location, "rejected_devices")
 
+    def prepare(self, warehouse: Warehouse, refresh_encoding: bool = False) -> DeviceStore:
+        """Snapshot and encode the devices, as far as that has not been done."""
+        self.take_snapshot(warehouse)
+        self.encode(refresh_encoding)
+        return self
+
     def take_snapshot(self, warehouse: Warehouse, refresh: bool = False) -> bool:
         """Copy the device table unless a complete copy exists, and tell whether it was copied."""
         if not refresh and self.snapshot.exists():

@@ -75,14 +75,12 @@ class Extracts:
     def level_rows(
         self, pivot: Pivot, rows: Callable[[Extracts], DataFrame], by: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """The levels that a pivot finds in ``rows(self)``, optionally by named expressions of ``guid`` and ``dt``."""
+        """The levels that a pivot finds in ``rows(self)``, optionally by named expressions of ``dt``."""
         groups = {name: F.expr(expression) for name, expression in (by or {}).items()}
-
-        def per_guid(scoped: Extracts) -> DataFrame:
-            return pivot.combinations(rows(scoped)).withColumns(groups).drop("dt").distinct()
-
-        found = self.per_device(per_guid)
-        return pivot.level_rows(found if "guid" in groups else found.drop("guid").distinct())
+        combinations = pivot.combinations(rows(self.prefiltered())).withColumns(groups).drop("dt")
+        if self._cohort.is_large:
+            return self._cohort.values_among(pivot.level_rows(combinations))
+        return pivot.level_rows(combinations.drop("guid").distinct())
 
     def pivot(
         self,

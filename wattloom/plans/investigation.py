@@ -7,8 +7,6 @@ half-written ones are rebuilt.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import map_together, run_together
@@ -16,7 +14,6 @@ from wattloom.functions import sql
 from wattloom.models.training import TrainedModel, train
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.device_store import DeviceStore
-from wattloom.plans.devices import EncodedDevices
 from wattloom.plans.extracts import RawFolder
 from wattloom.plans.matrix import FeatureFit, Features, features_by_population
 from wattloom.plans.panel import Usage
@@ -60,7 +57,18 @@ def build_matrix(
     """
     spark = app_categories.sparkSession
     store, investigation = DeviceStore(Location(spark, shared_folder)), Investigation(spark, folder)
-    return _update_matrix(investigation, store, app_categories, keep_keys, refresh_devices)
+    store.encode(refresh_devices)
+    inputs = {
+        **investigation.raw.build_ids(),
+        "devices": store.encoding_id(),
+        "categories": _fingerprint(app_categories),
+        "keep_keys": keep_keys,
+    }
+    stored = investigation.matrix.receipt()
+    if not stored or stored.inputs != inputs:
+        usage = Usage(investigation.raw.extracts(), app_categories)
+        investigation.write_matrix(Features.of(usage, store.devices), keep_keys, inputs)
+    return investigation.matrix.read()
 
 
 def generate_features(
@@ -77,16 +85,13 @@ def generate_features(
     ``keep_keys`` keeps ``guid`` and ``dt`` in the matrix. ``refresh_extracts`` reads the telemetry again, and
     ``refresh_devices`` encodes the stored snapshot again.
     """
-    store, investigation = DeviceStore(Location(warehouse.spark, shared_folder)), Investigation(warehouse.spark, folder)
-    return _update_matrix(
-        investigation,
-        store,
-        warehouse["app_categories"],
-        keep_keys,
-        refresh_devices,
-        fetch_extracts=lambda: investigation.raw.update(warehouse, cohort, refresh_extracts),
-        fetch_devices=lambda: store.take_snapshot(warehouse),
+    spark = warehouse.spark
+    run_together(
+        spark,
+        lambda: Investigation(spark, folder).raw.update(warehouse, cohort, refresh_extracts),
+        lambda: DeviceStore(Location(spark, shared_folder)).prepare(warehouse, refresh_devices),
     )
+    return build_matrix(warehouse["app_categories"], shared_folder, folder, keep_keys)
 
 
 def run_investigation(
@@ -114,40 +119,12 @@ def generate_study_features(
     if pending:
         listed = warehouse["cohort"].where(sql.is_one_of("study", pending))
         members = listed.selectExpr("guid", "study AS population")
-
-        def encode() -> EncodedDevices:
-            store.take_snapshot(warehouse)
-            store.encode()
-            return store.devices()
-
-        features = features_by_population(Usage.of(warehouse, Cohort(listed)), encode, members, pending)
+        usage = Usage.of(warehouse, Cohort(listed))
+        features = features_by_population(usage, lambda: store.prepare(warehouse).devices(), members, pending)
         map_together(spark, lambda name: studies[name].write_matrix(features[name], keep_keys), pending)
     return studies
 
 
-def _update_matrix(
-    investigation: Investigation,
-    store: DeviceStore,
-    app_categories: DataFrame,
-    keep_keys: bool,
-    refresh_devices: bool,
-    fetch_extracts: Callable[[], object] = lambda: None,
-    fetch_devices: Callable[[], object] = lambda: None,
-) -> DataFrame:
-    """Prepare the telemetry and the devices side by side, and write the matrix unless the stored one is current."""
-    spark, raw, stored = app_categories.sparkSession, investigation.raw, investigation.matrix.receipt()
-
-    def prepare_devices() -> None:
-        fetch_devices()
-        store.encode(refresh_devices)
-
-    *_, categories = run_together(spark, fetch_extracts, prepare_devices, lambda: _fingerprint(app_categories))
-    inputs = {**raw.build_ids(), "devices": store.encoding_id(), "categories": categories, "keep_keys": keep_keys}
-    if not stored or stored.inputs != inputs:
-        investigation.write_matrix(Features.of(Usage(raw.extracts(), app_categories), store.devices), keep_keys, inputs)
-    return investigation.matrix.read()
-
-
 def _fingerprint(app_categories: DataFrame) -> str:
     """A text that changes with the lookup's content, whatever the order of its rows."""
     return str(app_categories.selectExpr("bit_xor(xxhash64(frgnd_proc_name, sw_category))").first()[0])

@@ -138,7 +138,7 @@ def features_by_population(
         return rows.selectExpr("*", f"explode({populations}) AS population")
 
     def find_levels() -> dict[str, Levels]:
-        per_device = usage.level_rows(by={"guid": "guid"}).join(listed, "guid", "left")
+        per_device = usage.level_rows_per_device().join(listed, "guid", "left")
         return collect_levels_by(per_population(per_device), "population")
 
     levels, (encoding, readings), _ = run_together(

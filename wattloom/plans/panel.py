@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.concurrency import run_together
+from wattloom.concurrency import map_together, run_together
 from wattloom.functions.names import column_name
 from wattloom.operators.frames import stack
 from wattloom.operators.joins import merge_join
@@ -71,8 +71,19 @@ class Usage:
         return run_together(self.spark, lambda: collect_levels(self.level_rows(kinds)), self.check)[0]
 
     def level_rows(self, kinds: Sequence[str] = tuple(PIVOTS), by: Mapping[str, str] | None = None) -> DataFrame:
-        """The levels of the pivots, optionally by named expressions of ``guid`` and ``dt``."""
-        return stack(self.extracts.level_rows(PIVOTS[kind], partial(self.events, kind), by) for kind in kinds)
+        """The levels of the pivots, optionally by named expressions of ``dt``."""
+        found = map_together(
+            self.spark, lambda kind: self.extracts.level_rows(PIVOTS[kind], partial(self.events, kind), by), kinds
+        )
+        return stack(found.values())
+
+    def level_rows_per_device(self) -> DataFrame:
+        """The levels that each device has. Devices outside a large cohort may be among them."""
+        sources = self.extracts.prefiltered()
+        return stack(
+            pivot.level_rows(pivot.combinations(self.events(kind, sources)).drop("dt").distinct())
+            for kind, pivot in PIVOTS.items()
+        )
 
     def events(self, kind: str, extracts: Extracts) -> DataFrame:
         """The rows behind the ``app`` or the ``web`` pivot."""

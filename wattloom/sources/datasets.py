@@ -87,7 +87,7 @@ class StoredDataset:
     def unused_folders(self) -> list[Location]:
         """Replaced and half-written folders, which are left for a retention job to remove."""
         receipt = self.receipt()
-        return self._versions.folders_other_than({receipt.folder} if receipt else set())
+        return [self.location / name for name in self._versions.folder_names() if not receipt or name != receipt.folder]
 
     def _required_receipt(self) -> Receipt:
         receipt = self.receipt()

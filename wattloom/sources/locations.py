@@ -115,8 +115,9 @@ class OwnFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, parent / self.name)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+    def remove(self, entry: str | None = None) -> None:
+        """Remove the folder, or only one of its entries."""
+        self._file_system.delete((self if entry is None else self / entry)._hadoop_path, True)
 
     def create_until_exit(self) -> None:
         """Create the folder and have it removed when the application ends."""

@@ -80,6 +80,7 @@ class MergeTable:
         self.location = location
         self.partitioning = partitioning
         self._versions = Versions(location)
+        self._replaced: set[tuple[str, str]] = set()
 
     def current(self) -> Commit:
         return Commit(**self._versions.latest() or {})
@@ -142,13 +143,20 @@ class MergeTable:
 
     def unused_folders(self) -> list[Location]:
         """Folders that the current table does not need. Those of earlier runs are left for a retention job."""
-        return self._versions.folders_other_than(set(self.current().folders.values()))
+        current, unused = self.current().folders, []
+        for folder in self._versions.folder_names():
+            if folder in current.values():
+                replaced = [name for name in _partitions_in(self.location / folder) if current.get(name) != folder]
+                unused += [self.location / folder / _subfolder(name) for name in replaced]
+            else:
+                unused.append(self.location / folder)
+        return unused
 
     def _read(self, commit: Commit, partitions: Iterable[str] | None) -> DataFrame:
         if commit.schema is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
         names = commit.folders.keys() if partitions is None else commit.folders.keys() & set(partitions)
-        paths = [(self.location / commit.folders[name] / f"{_PARTITION}={name}").path for name in sorted(names)]
+        paths = [(self.location / commit.folders[name] / _subfolder(name)).path for name in sorted(names)]
         spark, schema = self.location.spark, StructType.fromJson(commit.schema)
         return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
 
@@ -181,10 +189,24 @@ class MergeTable:
             labelled = labelled.hint("rebalance", _PARTITION)
         with self._versions.new_folder() as folder:
             labelled.write.parquet(folder.path, partitionBy=_PARTITION)
-        prefix = f"{_PARTITION}="
-        return {name.removeprefix(prefix): folder.name for name in folder.names() if name.startswith(prefix)}
+        return dict.fromkeys(_partitions_in(folder), folder.name)
 
     def _publish(self, before: Commit, after: Commit) -> None:
+        """Commit, and clear what this object replaced last time. The previous state stays for running queries."""
         self._versions.publish(asdict(after))
-        # The previous state stays readable for queries that are still running on it.
-        self._versions.clear_own_folders(keep={*before.folders.values(), *after.folders.values()})
+        own, readable = self._versions.own_folders, {*before.folders.values(), *after.folders.values()}
+        for folder in own.keys() - readable:
+            own.pop(folder).remove()
+        for partition, folder in self._replaced:
+            if folder in own:
+                own[folder].remove(_subfolder(partition))
+        self._replaced = before.folders.items() - after.folders.items()
+
+
+def _subfolder(partition: str) -> str:
+    return f"{_PARTITION}={partition}"
+
+
+def _partitions_in(folder: Location) -> list[str]:
+    prefix = _subfolder("")
+    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]

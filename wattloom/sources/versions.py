@@ -16,12 +16,12 @@ _DATA_LABEL = "data"
 
 
 class Versions:
-    """The data folders and records under one location, for one writer at a time."""
+    """The data folders and records of one location, for one writer at a time. ``own_folders`` are those it wrote."""
 
     def __init__(self, location: Location):
         self.location = location
         self._records = location / "_versions"
-        self._own_folders: list[OwnFolder] = []
+        self.own_folders: dict[str, OwnFolder] = {}
 
     def latest(self) -> dict[str, Any] | None:
         """The newest record, if any was published."""
@@ -37,18 +37,12 @@ class Versions:
         except Exception:
             folder.remove()
             raise
-        self._own_folders.append(folder)
+        self.own_folders[folder.name] = folder
 
     def publish(self, record: Mapping[str, Any]) -> None:
         """Make a record the newest. Fails if another writer has taken its ``number``."""
         (self._records / f"{record['number']:012d}.json").publish_json(record)
 
-    def clear_own_folders(self, keep: set[str]) -> None:
-        """Remove the folders that this very object wrote, except those named."""
-        for folder in [folder for folder in self._own_folders if folder.name not in keep]:
-            folder.remove()
-            self._own_folders.remove(folder)
-
-    def folders_other_than(self, used: set[str]) -> list[Location]:
-        names = [name for name in self.location.names() if name.startswith(f"{_DATA_LABEL}-") and name not in used]
-        return [self.location / name for name in names]
+    def folder_names(self) -> list[str]:
+        """The names of all data folders, whether or not a record names them."""
+        return [name for name in self.location.names() if name.startswith(f"{_DATA_LABEL}-")]
