@@ -47,6 +47,9 @@ ENCODED_ATTRIBUTES = [*CATEGORY_ATTRIBUTES, AGE.column, *NUMBER_ATTRIBUTES]
 REPORTED_ATTRIBUTES = [*CATEGORY_ATTRIBUTES, AGE.column]
 PORTABLE = f"IF({sql.is_one_of('chassistype', PORTABLE_CHASSIS)}, 1, 0)"
 
+# Whether a raw record's age is listed or missing.
+CAN_BE_ENCODED = f"({AGE.accepts()} OR {sql.is_one_of(AGE.column, MISSING_MARKERS)})"
+
 # Whether a row found its device in an outer join with the codes: every encoded device has an age code.
 IS_ENCODED = f"{AGE.column} IS NOT NULL"
 
@@ -67,13 +70,13 @@ def clean(records: DataFrame) -> DataFrame:
 
 def accepted(records: DataFrame) -> DataFrame:
     """The cleaned records that can be encoded."""
-    return clean(records).where(AGE.accepts())
+    return clean(records.where(CAN_BE_ENCODED))
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """The records that cannot be encoded, unchanged, with the reason in ``error``."""
-    listed = f"{AGE.accepts()} OR {sql.is_one_of(AGE.column, MISSING_MARKERS)}"
-    return records.where(f"NOT ({listed})").selectExpr("*", f"concat('unlisted {AGE.column}: ', {AGE.column}) AS error")
+    error = f"concat('unlisted {AGE.column}: ', {AGE.column}) AS error"
+    return records.where(f"NOT {CAN_BE_ENCODED}").selectExpr("*", error)
 
 
 def chassis(records: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ class ValidatedTelemetry:
         """Sort every row of every telemetry table, in one pass per table and without a shuffle."""
 
         def sort_table(table: str) -> None:
-            judged = with_verdict(warehouse[table], TELEMETRY_DAYS[table])
-            StoredDataset(self.location, table).write(judged, partition_by=["verdict"])
+            checked = with_verdict(warehouse[table], TELEMETRY_DAYS[table])
+            StoredDataset(self.location, table).write(checked, partition_by=["verdict"])
 
         map_together(warehouse.spark, sort_table, TELEMETRY_DAYS)
         return self

@@ -62,5 +62,6 @@ def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _copy(frame: DataFrame, folder: Location) -> DataFrame:
-    frame.write.parquet(folder.path)
+    # Staged numbers rarely repeat, so dictionaries would cost more time than they save space.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

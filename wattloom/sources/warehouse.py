@@ -12,6 +12,9 @@ from wattloom.functions import sql
 from wattloom.sources.locations import Location, PathLike
 from wattloom.sources.schemas import COLUMN_ALIASES, SCHEMAS, TELEMETRY_DAYS
 
+# A long backlog is worked off in batches of at most a terabyte, so that a stop loses no more work than that.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(1 << 40)}
+
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give a frame the declared columns and types of a source table. Fails if a column is missing."""
@@ -98,10 +101,10 @@ class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, folder: PathLike, stream_options: Mapping[str, str] | None = None):
         super().__init__(spark, self._read)
         self.folder = Location(spark, folder)
-        self.stream_options = dict(stream_options or {})
+        self.stream_options = dict(STREAM_OPTIONS if stream_options is None else stream_options)
 
     def stream(self, table: str) -> DataFrame:
-        """A table's files as they arrive. Bound a micro-batch with the stream option ``maxBytesPerTrigger``."""
+        """A table's files as they arrive."""
         reader = self.spark.readStream.schema(self[table].schema).options(**self.stream_options)
         location = self.folder / f"{table}.parquet"
         # A file stream takes a single file only through a pattern.

@@ -39,7 +39,7 @@ class DeviceStateStream(MergingJob):
         records, once = batch.distinct(), replacing(["update_id"])
 
         def keep_accepted() -> None:
-            self.records.merge(devices.accepted(records), once, batch_id)
+            self.records.merge(records.where(devices.CAN_BE_ENCODED), once, batch_id)
             self.current.follow(self.records, self._encode_latest)
 
         rejected = devices.rejected(records)
