@@ -1,7 +1,4 @@
-SELECT source_table, count(*) AS n_rows, count(*) - count(DISTINCT (content, load_ts)) AS n_copies,
-       count(DISTINCT (content, load_ts)) - count(DISTINCT content) AS n_resent,
-       1 - count(DISTINCT content) / count(*) AS repeated_share
-FROM (
+WITH numbered AS (
     SELECT 'app_usage' AS source_table, load_ts,
            dense_rank() OVER (ORDER BY guid, event_name, frgnd_proc_dt, frgnd_proc_name, frgnd_proc_duration_ms) AS content
     FROM app_usage
@@ -18,4 +15,8 @@ FROM (
     UNION ALL
     SELECT 'package_power', load_ts, dense_rank() OVER (ORDER BY guid, dt, nrs, mean) FROM package_power
 )
+SELECT source_table, count(*) AS n_rows, count(*) - count(DISTINCT content) AS n_repeats,
+       count(DISTINCT content) FILTER (load_ts > first_ts) AS n_resent,
+       1 - count(DISTINCT content) / count(*) AS repeated_share
+FROM (SELECT *, min(load_ts) OVER (PARTITION BY source_table, content) AS first_ts FROM numbered)
 GROUP BY source_table

@@ -152,21 +152,21 @@ def arrival_delay(warehouse: Warehouse) -> DataFrame:
 
 
 def repeated_rows(warehouse: Warehouse) -> DataFrame:
-    """Per table, the rows that are exact copies of another, and those sent again at another time.
+    """Per table, the rows that repeat another in all but ``load_ts``, and the distinct rows sent at several times.
 
     Features count every row, so ``repeated_share`` is about how much they overstate durations and sample counts.
     """
     per_table = []
     for table in TELEMETRY_DAYS:
         content = [column for column in warehouse[table].columns if column != "load_ts"]
-        distinct = aggregate(warehouse[table], content, rows="count(*)", arrivals="count(DISTINCT load_ts)")
-        per_table.append(distinct.selectExpr(f"'{table}' AS source_table", "rows", "arrivals"))
+        distinct = aggregate(warehouse[table], content, rows="count(*)", resent="min(load_ts) < max(load_ts)")
+        per_table.append(distinct.selectExpr(f"'{table}' AS source_table", "rows", "resent"))
     return aggregate(
         stack(per_table),
         ["source_table"],
         n_rows="sum(rows)",
-        n_copies="sum(rows - arrivals)",
-        n_resent="sum(arrivals - 1)",
+        n_repeats="sum(rows - 1)",
+        n_resent="count_if(resent)",
         repeated_share="1 - count(*) / sum(rows)",
     )
 

@@ -18,6 +18,8 @@ SETTINGS = {
     # A task writes a few verdicts or periods, and keeps a few thousand small sketches: neither needs its rows sorted.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Arrow batches stay bounded by rows; measuring their bytes after every wide row costs as much as writing it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 
