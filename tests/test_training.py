@@ -127,7 +127,7 @@ def test_unusable_input_is_rejected(spark):
 
 
 def test_spikes_pull_least_squares_but_not_the_robust_fit(spark):
-    experiment = Experiment(noisy_matrix(spark, "10 + 2 * load + IF(id % 50 = 0, 500, 0)"))
+    experiment = Experiment(noisy_matrix(spark, "10 + 2 * load + IF(id % 50 = 0, 1e9, 0)"))
     assert train(experiment).model.intercept > 20
     assert fit_huber(experiment).model.intercept == approx(10, abs=0.3)
 

@@ -40,7 +40,8 @@ def fit_huber(experiment: Experiment, threshold: float = THRESHOLD_WATTS) -> Rob
     best = _best_of(experiment, [fit_least_squares(plain, experiment.features)], threshold)
     for _ in range(_MAX_PASSES):
         proposals, gains = zip(*(best.step(damping) for damping in _DAMPINGS))
-        if max(gains) <= _TOLERANCE * best.objective:
+        # Spikes can make the objective as large as they like; they must not loosen the fit to the other rows.
+        if max(gains) <= _TOLERANCE * min(best.objective, threshold**2):
             break
         candidate = _best_of(experiment, proposals, threshold)
         if candidate.objective >= best.objective:

@@ -11,7 +11,7 @@ log = logging.getLogger(__name__)
 # Principal directions with less than this share of the greatest variance count as exact collinearity.
 RANK_TOLERANCE = 1e-10
 
-_LASSO_TOLERANCE = 1e-9
+_LASSO_TOLERANCE = 1e-11
 _LASSO_SWEEPS = 1_000
 
 
