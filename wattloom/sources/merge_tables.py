@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from wattloom.operators.frames import estimated_bytes, local_frame
 from wattloom.sources.locations import Location
-from wattloom.sources.scratch import staged
 from wattloom.sources.versions import Versions
 
 UNPARTITIONED = "'all'"
@@ -108,23 +107,23 @@ class MergeTable:
     ) -> bool:
         """Upsert rows with unique keys, and tell whether they were applied.
 
-        ``combine(stored, rows)`` gives the new content of the partitions that the rows fall in; no other partition
-        is read. It may add columns, which are null in the partitions left alone.
+        Rows of new partitions are written once, as they are. Where a partition exists, ``combine(stored, rows)``
+        gives its new content, and no other partition is read. The rows may bring new columns, which are null in
+        what was stored before.
         """
         before = self.current()
         if before.contains(load):
             return False
-        if not before.folders:
-            self._rewrite(before, rows, [], load, notes)
-            return True
-        with staged(rows, "load") as rows:
-            touched = self.partitions_of(rows)
-            self._rewrite(before, combine(self._read(before, touched), rows), touched, load, notes)
+        incoming = Commit(schema=rows.schema.jsonValue(), folders=self._write(rows))
+        written, overlap = incoming.folders, incoming.folders.keys() & before.folders.keys()
+        if overlap:
+            merged = self._write(combine(self._read(before, overlap), self._read(incoming, overlap)))
+            written = _without(written, overlap) | merged
+            self._replaced |= {(name, incoming.folders[name]) for name in overlap}
+        self._update(before, rows.schema, _without(before.folders, overlap) | written, load, notes)
         return True
 
-    def follow(
-        self, source: MergeTable, derive: Callable[[DataFrame], DataFrame], also: Iterable[str] = ()
-    ) -> None:
+    def follow(self, source: MergeTable, derive: Callable[[DataFrame], DataFrame], also: Iterable[str] = ()) -> None:
         """Keep this table equal to ``derive(source)``, for a source that is partitioned alike.
 
         Only the partitions that changed in the source since the last call, and those in ``also``, are derived again.
@@ -135,7 +134,8 @@ class MergeTable:
         stale.update(also)
         if stale or not before.number:
             derived = derive(source._read(upstream, stale))
-            self._rewrite(before, derived, stale, None, {"source_folders": upstream.folders})
+            folders = _without(before.folders, stale) | self._write(derived)
+            self._update(before, derived.schema, folders, None, {"source_folders": upstream.folders})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall in."""
@@ -160,23 +160,21 @@ class MergeTable:
         spark, schema = self.location.spark, StructType.fromJson(commit.schema)
         return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
 
-    def _rewrite(
+    def _update(
         self,
         before: Commit,
-        frame: DataFrame,
-        partitions: Iterable[str],
+        schema: StructType,
+        folders: dict[str, str],
         load: int | None,
         notes: Mapping[str, Any] | None,
     ) -> None:
         if before.partitioning not in (None, self.partitioning):
             raise ValueError(f"{self.location} is partitioned by {before.partitioning}, not {self.partitioning}")
-        replaced = set(partitions)
-        kept = {name: folder for name, folder in before.folders.items() if name not in replaced}
         after = Commit(
             number=before.number + 1,
             partitioning=self.partitioning,
-            schema=frame.schema.jsonValue(),
-            folders={**kept, **self._write(frame)},
+            schema=schema.jsonValue(),
+            folders=folders,
             loads=before.loads_with(load),
             notes={**before.notes, **(notes or {})},
         )
@@ -203,6 +201,10 @@ class MergeTable:
         self._replaced = before.folders.items() - after.folders.items()
 
 
+def _without(folders: Mapping[str, str], partitions: set[str]) -> dict[str, str]:
+    return {name: folder for name, folder in folders.items() if name not in partitions}
+
+
 def _subfolder(partition: str) -> str:
     return f"{_PARTITION}={partition}"
 
