@@ -11,7 +11,7 @@ from pytest import approx
 
 from tests.brute_force import KEYS, Dense, Line, bucket, fitted_before, table, widen
 from tests.comparison import connect
-from wattloom.queries import features, modelling, reporting, upkeep
+from wattloom.queries import features, modelling, reporting, streams
 
 job = pytest.mark.job
 
@@ -283,7 +283,7 @@ def test_suggestions_beat_guessing_on_held_out_names(rows, duck):
     assert (test.suggested_category == test.sw_category).mean() > (test.sw_category == training.mode()[0]).mean() + 0.5
 
 
-@job(run=upkeep.stream_model_error)
+@job(run=streams.stream_model_error)
 def test_streamed_error_is_that_of_the_history_model(rows, duck, dense):
     refitted, is_history = fitted_before(duck, dense, date(2024, 2, 1)), dense.key("dt") < date(2024, 2, 1)
     predicted = refitted.where(is_history).least_squares().predict(refitted.where(~is_history).features)

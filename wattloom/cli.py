@@ -100,7 +100,8 @@ def predict(args: argparse.Namespace) -> None:
     """Store a saved model's predictions for the days of any cohort."""
     warehouse = _warehouse(args)
     out = Investigation(warehouse.spark, args.folder).out
-    usage, predictor = Usage.of(warehouse, _cohort(warehouse, args)), PowerPredictor.restore(out / "predictor")
+    usage = Usage.of(warehouse, _cohort(warehouse, args))
+    predictor = PowerPredictor.restore(out / "predictor")
     StoredDataset(out, "predictions").write(predictor.predict(usage, warehouse["sysinfo"]))
 
 

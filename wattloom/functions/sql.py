@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 _NEEDS_NO_ESCAPING = re.compile(r"[A-Za-z0-9 _.,:/|<>+&()-]*")
 _SECONDS_PER_DAY = 86_400
@@ -65,6 +65,12 @@ def is_one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({', '.join(map(text, choices))})"
 
 
+def lookup(key: str, values: Mapping[str, str], kind: str) -> str:
+    """The expression that is listed for a text, or null."""
+    entries = ", ".join(f"{text(name)}, {value}" for name, value in values.items())
+    return f"CAST(map({entries}) AS MAP<STRING, {kind}>)[{key}]"
+
+
 def is_digits(value: str) -> str:
     """Whether a text is one to nine ASCII digits, and so fits an int."""
     return rf"{value} RLIKE r'\A[0-9]{{1,9}}\z'"

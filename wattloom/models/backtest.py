@@ -17,7 +17,7 @@ from wattloom.operators.moments import grouped_moments, pooled
 from wattloom.operators.scaling import Spread, spreads_by
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.devices import EncodedDevices
-from wattloom.plans.matrix import CALENDAR_FEATURES, IN_MATRIX
+from wattloom.plans.matrix import CALENDAR_FEATURES, IN_MATRIX, TARGET_VALUE
 from wattloom.plans.panel import Usage, panel_columns, panel_features
 from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
@@ -42,13 +42,14 @@ def monthly_backtest(warehouse: Warehouse, cohort: Cohort | None = None) -> Data
         usage.check,
     )
     all_levels = merge_levels(*levels.values())
-    raw_features, fixed_features = panel_features(all_levels), [*devices.encoding.features(), *CALENDAR_FEATURES]
+    raw_features = panel_features(all_levels)
+    fixed_features = [*devices.encoding.features(), *CALENDAR_FEATURES]
     raw_columns = panel_columns(all_levels)
     values = [
         *[f"coalesce({column}, 0)" for column in raw_columns],
         *[f"int({column} IS NOT NULL)" for column in raw_columns],
         *map(column_name, fixed_features),
-        "coalesce(power_mean, 0)",
+        TARGET_VALUE,
     ]
     panel = stage(usage.panel(all_levels, usage.metered_readings(devices.codes)), "panel")
     rows = devices.encoding.indicators.from_slots(panel.where(IN_MATRIX).selectExpr("*", *sql.calendar_features("dt")))

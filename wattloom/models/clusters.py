@@ -37,8 +37,8 @@ def usage_profiles(usage: Usage) -> DataFrame:
     times = usage.extracts.per_device(time_by_category)
     times, _ = run_together(usage.spark, lambda: stage(times, "app_times"), usage.check)
     categories = sorted(row[0] for row in collect_per_level(times.selectExpr("explode(map_keys(spent))").distinct()))
-    shares = ", ".join(f"coalesce(spent[{sql.text(category)}], 0) / total" for category in categories)
-    return times.selectExpr("guid", f"CAST(array({shares}) AS ARRAY<DOUBLE>) AS profile")
+    shares = [f"coalesce(spent[{sql.text(category)}], 0) / total" for category in categories]
+    return times.selectExpr("guid", f"{sql.array(shares, 'double')} AS profile")
 
 
 def cluster(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 1) -> DataFrame:
@@ -70,13 +70,14 @@ def _settle(profiles: DataFrame, centres: list[Centre], clusters: int) -> tuple[
             ["cluster_id"],
             n_members="count(*)",
             n_moved=f"count_if(cluster_id <> {_nearest(previous)})" if previous else "count(*)",
-            mean=f"array({', '.join(f'avg(profile[{index}])' for index in range(len(centres[0])))})",
+            mean=sql.array([f"avg(profile[{index}])" for index in range(len(centres[0]))], "double"),
             mixed="min(profile) < max(profile)",
             outermost=f"max_by(profile, {_squared_distances(centres)}[cluster_id])",
         )
         found = sorted(summary.collect())
         if sum(row.n_moved for row in found) <= _UNSETTLED_SHARE * sum(row.n_members for row in found):
             return previous, centres
+        # A missing cluster starts from the outermost member of another. That renumbers them, so moves are not counted.
         spare = [row.outermost for row in found if row.mixed][: clusters - len(found)]
         previous = centres if len(found) == len(centres) and not spare else None
         centres = [row.mean for row in found] + spare

@@ -96,7 +96,8 @@ def fit_nonlinear(experiment: Experiment, strongest: int = STRONGEST_FEATURES) -
 def _strong_features(moments: Moments, features: Sequence[str], count: int) -> list[StrongFeature]:
     """The features with the largest standardised coefficients in a lightly penalised linear fit."""
     varying = np.flatnonzero(moments.varies[:-1])
-    correlation, variance = np.nan_to_num(moments.correlation), np.diag(moments.covariance)
+    correlation = np.nan_to_num(moments.correlation)
+    variance = np.diag(moments.covariance)
     effect = solvers.ridge(correlation[np.ix_(varying, varying)], correlation[varying, -1], np.full(len(varying), 0.1))
     # The variance reaches this bound only if every value is the least or the greatest.
     two_valued = np.isclose(variance, (moments.high - moments.mean) * (moments.mean - moments.low), atol=0)

@@ -64,26 +64,36 @@ class _Evaluated:
 
     @property
     def objective(self) -> float:
-        near = self.near.weight * self.model.score(self.near).mse / 2 if self.near else 0.0
-        far = 0.0
+        """The mean Huber loss. A far row's weighted squared residual is the threshold times the residual's size."""
+        loss = 0.0
+        if self.near:
+            loss += self.near.weight * self.model.score(self.near).mse / 2
         if self.far:
-            far = self.far.weight * self.model.score(self.far).mse - self.far.n_rows * self.threshold**2 / 2
-        return (near + far) / self._pooled(1.0).n_rows
+            loss += self.far.weight * self.model.score(self.far).mse - self.far.n_rows * self.threshold**2 / 2
+        return loss / self._pooled(1.0).n_rows
 
     def step(self, damping: float) -> tuple[LinearModel, float]:
         """The model one damped Newton step on, and the fall in the objective that the step expects."""
         rows, curvature = self._pooled(1.0), self._pooled(damping)
-        lift = rows.weight * self.model.score(rows).bias
-        pull = (rows.scatter @ np.append(-self.model.weights, 1.0) + lift * (rows.mean - curvature.mean))[:-1]
-        varying, change = np.flatnonzero(rows.varies[:-1]), np.zeros(len(pull))
-        change[varying] = solvers.minimum_norm(curvature.scatter[np.ix_(varying, varying)], pull[varying])
-        intercept = self.model.intercept + lift / curvature.weight - curvature.mean[:-1] @ change
+
+        # The loss's downhill slopes. Centring the features on the curvature's mean frees the intercept from them.
+        intercept_slope = rows.weight * self.model.score(rows).bias
+        with_residual = rows.scatter @ np.append(-self.model.weights, 1.0)
+        slopes = (with_residual + intercept_slope * (rows.mean - curvature.mean))[:-1]
+
+        varying = np.flatnonzero(rows.varies[:-1])
+        change = np.zeros(len(slopes))
+        change[varying] = solvers.minimum_norm(curvature.scatter[np.ix_(varying, varying)], slopes[varying])
+        shift = intercept_slope / curvature.weight
+
         coefficients = dict(zip(self.model.coefficients, (self.model.weights + change).tolist()))
-        gain = (pull @ change + lift**2 / curvature.weight) / (2 * rows.n_rows)
+        intercept = self.model.intercept + shift - curvature.mean[:-1] @ change
+        gain = (slopes @ change + intercept_slope * shift) / (2 * rows.n_rows)
         return LinearModel(coefficients, float(intercept)), float(gain)
 
     def _pooled(self, far_factor: float) -> Moments:
-        return pooled(part for part in (self.near, self.far and self.far.reweighted(far_factor)) if part)
+        far = self.far.reweighted(far_factor) if self.far else None
+        return pooled(part for part in (self.near, far) if part)
 
 
 def _best_of(experiment: Experiment, models: Sequence[LinearModel], threshold: float) -> _Evaluated:

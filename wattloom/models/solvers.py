@@ -52,7 +52,8 @@ def lasso(covariance: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarra
 def _settle(weights: np.ndarray, covariance: np.ndarray, target: np.ndarray, alpha: float) -> None:
     """Move the non-zero weights to the optimum for their signs, dropping each that reaches 0 on the way."""
     while (active := np.flatnonzero(weights)).size:
-        block, current = covariance[np.ix_(active, active)], weights[active]
+        block = covariance[np.ix_(active, active)]
+        current = weights[active]
         step = ridge(block, target[active] - block @ current - alpha * np.sign(current), 1e-12 * np.diag(block))
         crossing = np.flatnonzero(current * (current + step) < 0)
         if not crossing.size:

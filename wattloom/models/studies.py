@@ -35,7 +35,8 @@ PATH_COLUMNS = (
 def correlations(matrix: DataFrame) -> DataFrame:
     """The Pearson correlation of each pair of numeric columns; null if either is constant."""
     columns = sorted(numeric_columns(matrix), key=feature_name)
-    names, moments = list(map(feature_name, columns)), grouped_moments(matrix, list(map(sql.quote, columns))).get(())
+    names = list(map(feature_name, columns))
+    moments = grouped_moments(matrix, list(map(sql.quote, columns))).get(())
     rows = []
     if moments:
         first, second = np.triu_indices(len(names), k=1)
@@ -129,7 +130,8 @@ class PenaltySearch:
 def search_penalty(experiment: Experiment, alphas: Sequence[float] = ALPHAS, folds: int = FOLDS) -> PenaltySearch:
     """Choose the lasso penalty by cross-validation over the training rows' devices. Ties go to the larger one."""
     by_fold, test = _training_folds(experiment, folds)
-    training, splits = pooled(by_fold.values()), list(leave_one_out(by_fold))
+    training = pooled(by_fold.values())
+    splits = list(leave_one_out(by_fold))
     trials = []
     for alpha in alphas:
         fits = [(fit_lasso(others, experiment.features, alpha), others, own) for _, others, own in splits]

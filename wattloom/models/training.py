@@ -43,7 +43,10 @@ class Experiment:
             raise ValueError(f"the matrix has no numeric target column {target!r}")
         if others := sorted(set(matrix.columns) - {*keys, *numeric}):
             raise ValueError(f"the matrix columns {others} are not numeric")
-        self.spark, self.matrix, self.target, self.seed = matrix.sparkSession, matrix, target, seed
+        self.spark = matrix.sparkSession
+        self.matrix = matrix
+        self.target = target
+        self.seed = seed
         self.columns = [column for column in numeric if column != target]
         self.features = [feature_name(column) for column in self.columns]
         self.row_hash = f"xxhash64({', '.join(map(sql.quote, self.columns))})"
@@ -154,7 +157,7 @@ def _train_iteratively(experiment: Experiment, alpha: float) -> TrainedModel:
     if experiment.training_rows.isEmpty():
         raise NotEnoughData("the matrix has no training rows")
     *features, target = experiment.values
-    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
+    vector = array_to_vector(F.expr(sql.array(features, "double")))
     labelled = experiment.training_rows.select(vector.alias("features"), F.expr(f"double({target}) AS label"))
     fitted = LinearRegression(
         regParam=alpha, elasticNetParam=1.0, standardization=False, solver="l-bfgs", maxIter=1_000, tol=1e-12

@@ -53,7 +53,8 @@ class Moments:
         return cls(len(values), float(weights.sum()), mean, low, high, centred.T @ centred)
 
     def __add__(self, other: Moments) -> Moments:
-        share, gap = other.weight / (self.weight + other.weight), other.mean - self.mean
+        share = other.weight / (self.weight + other.weight)
+        gap = other.mean - self.mean
         return Moments(
             n_rows=self.n_rows + other.n_rows,
             weight=self.weight + other.weight,
@@ -88,7 +89,8 @@ class Moments:
     def project(self, matrix: np.ndarray) -> Moments:
         """The moments of linear combinations of the columns, one per row of ``matrix``. Ranges become outer bounds."""
         plus, minus = np.maximum(matrix, 0), np.minimum(matrix, 0)
-        low, high = plus @ self.low + minus @ self.high, plus @ self.high + minus @ self.low
+        low = plus @ self.low + minus @ self.high
+        high = plus @ self.high + minus @ self.low
         return Moments(self.n_rows, self.weight, matrix @ self.mean, low, high, matrix @ self.scatter @ matrix.T)
 
     def reweighted(self, factor: float) -> Moments:
@@ -148,7 +150,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _batch_moments(batch: pa.RecordBatch, n_labels: int, weigh: Weigher | None) -> Iterator[tuple[tuple, Moments]]:
     columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-    (*groups, merger), values = columns[:n_labels], np.array(columns[n_labels:], dtype=float).T
+    *groups, merger = columns[:n_labels]
+    values = np.array(columns[n_labels:], dtype=float).T
     if not np.isfinite(values).all():
         raise ValueError("the rows hold null, NaN or infinite values; fill them first")
     weighings = [([classes], weights) for classes, weights in weigh(values)] if weigh else [([], np.ones(len(values)))]

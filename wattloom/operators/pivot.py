@@ -77,7 +77,10 @@ class Pivot(Estimator):
         unknown = [name for name in aggregates if not callable(name) and name not in AGGREGATE_NAMES]
         if unknown:
             raise ValueError(f"unknown aggregates {unknown}; choose from {AGGREGATE_NAMES}")
-        self.keys, self.measure, self.columns, self.aggregates = list(keys), measure, columns, aggregates
+        self.keys = list(keys)
+        self.measure = measure
+        self.columns = columns
+        self.aggregates = aggregates
 
     @classmethod
     def of(
@@ -116,7 +119,8 @@ class Pivot(Estimator):
 
         They are the input rows for running aggregates. For the others they are the finished cells, one row each.
         """
-        keys, measure = [sql.quote(key) for key in self.keys], sql.quote(self.measure)
+        keys = [sql.quote(key) for key in self.keys]
+        measure = sql.quote(self.measure)
         if isinstance(frame.schema[self.measure].dataType, (DoubleType, FloatType)):
             measure = f"nanvl({measure}, NULL)"
         levels = [f"string({sql.quote(column)}) AS _level{index}" for index, column in enumerate(self.columns)]
@@ -134,7 +138,8 @@ class Pivot(Estimator):
 
     def _finished_cells(self, rows: DataFrame, function: Aggregate, indices: list[int]) -> DataFrame:
         """The cells of all columns that share an aggregate, from one aggregation."""
-        keys, cell = [sql.quote(key) for key in self.keys], [*self.keys, "_block", "_level"]
+        keys = [sql.quote(key) for key in self.keys]
+        cell = [*self.keys, "_block", "_level"]
         levels = f"posexplode(array({', '.join(f'_level{index}' for index in indices)})) AS (_block, _level)"
         listed = rows.selectExpr(*keys, "_measure", levels).where("_level IS NOT NULL")
         if function == "median":

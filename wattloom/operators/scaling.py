@@ -73,7 +73,8 @@ class Spread:
     def __add__(self, other: Spread) -> Spread:
         if not self.n_values or not other.n_values:
             return self if self.n_values else other
-        share, gap = other.n_values / (self.n_values + other.n_values), other.mean - self.mean
+        share = other.n_values / (self.n_values + other.n_values)
+        gap = other.mean - self.mean
         return Spread(
             n_values=self.n_values + other.n_values,
             mean=self.mean + share * gap,

@@ -50,7 +50,10 @@ class HoldoutSplitter(Estimator):
         super().__init__()
         if not 0 < test_share < 1:
             raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-        self.keys, self.test_share, self.seed, self.max_sorted_rows = list(keys), test_share, seed, max_sorted_rows
+        self.keys = list(keys)
+        self.test_share = test_share
+        self.seed = seed
+        self.max_sorted_rows = max_sorted_rows
 
     def _fit(self, dataset: DataFrame) -> Holdout:
         draws = dataset.selectExpr(f"{_draw_order(self.keys, self.seed)} AS draw")

@@ -73,7 +73,8 @@ class DeviceStore:
         """
         if not refresh and self.encoding_id():
             return False
-        records, inputs = self.records(), {"snapshot": self.snapshot.current().number}
+        records = self.records()
+        inputs = {"snapshot": self.snapshot.current().number}
 
         def write_features() -> None:
             encoding = DeviceEncoder().fit(records)

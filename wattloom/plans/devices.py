@@ -131,7 +131,8 @@ class DeviceEncoding(Fitted):
     def describe(self, spark: SparkSession) -> DataFrame:
         """What was fitted, one row per feature."""
         counts = self.indicators.level_counts
-        n_devices, not_a_number = sum(counts[CATEGORY_ATTRIBUTES[0]].values()), (None,) * 4
+        n_devices = sum(counts[CATEGORY_ATTRIBUTES[0]].values())
+        not_a_number = (None,) * 4
         rows = [
             (level_feature(name, level), name, n_rows, *not_a_number)
             for name in counts
@@ -139,7 +140,8 @@ class DeviceEncoding(Fitted):
         ]
         rows.append((AGE.column, AGE.column, n_devices, *not_a_number))
         for name in NUMBER_ATTRIBUTES:
-            fill, spread = self.imputer.fills[name], self.scaling.spreads[name]
+            fill = self.imputer.fills[name]
+            spread = self.scaling.spreads[name]
             fitted = (fill.value, fill.n_filled, spread.centre, spread.deviation) if fill.value else not_a_number
             rows.append((name, name, n_devices, *fitted))
         return local_frame(

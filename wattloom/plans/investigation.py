@@ -56,7 +56,8 @@ def build_matrix(
     replaced unless it was made from these very extracts, categories and device features.
     """
     spark = app_categories.sparkSession
-    store, investigation = DeviceStore(Location(spark, shared_folder)), Investigation(spark, folder)
+    store = DeviceStore(Location(spark, shared_folder))
+    investigation = Investigation(spark, folder)
     store.encode(refresh_devices)
     inputs = {
         **investigation.raw.build_ids(),
@@ -113,7 +114,8 @@ def generate_study_features(
     encoding. Studies with a complete matrix are skipped unless ``refresh`` is set.
     """
     spark = warehouse.spark
-    store, root = DeviceStore(Location(spark, shared_folder)), Location(spark, folder)
+    store = DeviceStore(Location(spark, shared_folder))
+    root = Location(spark, folder)
     studies = {name: Investigation(spark, root / folder_name(name)) for name in _study_names(warehouse)}
     pending = [name for name, study in studies.items() if refresh or not study.matrix.is_complete()]
     if pending:

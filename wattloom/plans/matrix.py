@@ -29,8 +29,9 @@ from wattloom.sources.warehouse import Warehouse
 
 CALENDAR_FEATURES = ["day_of_week", "month_of_year"]
 
-# Which panel rows make a matrix row.
+# Which panel rows make a matrix row, and their target.
 IN_MATRIX = f"metered AND {IS_ENCODED}"
+TARGET_VALUE = f"coalesce({sql.finite('power_mean')}, 0D)"
 
 
 @dataclass
@@ -51,7 +52,7 @@ class FeatureFit(Fitted):
 
     def matrix(self, rows: DataFrame) -> DataFrame:
         """One row per panel day that has power rows and an encoded device. A missing ``power_mean`` becomes 0."""
-        return self._expand(rows.where(IN_MATRIX), [f"coalesce({sql.finite('power_mean')}, 0D) AS power_mean"])
+        return self._expand(rows.where(IN_MATRIX), [f"{TARGET_VALUE} AS power_mean"])
 
     def groups(self) -> dict[str, list[str]]:
         """The matrix's features by what they describe."""

@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wattloom.queries import extraction, features, hardware, modelling, reporting, upkeep
+from wattloom.queries import extraction, features, hardware, modelling, reporting, streams, upkeep
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, in the order in which they are defined."""
     return {
         name: job
-        for module in (extraction, hardware, features, reporting, modelling, upkeep)
+        for module in (extraction, hardware, features, reporting, modelling, upkeep, streams)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -103,7 +103,8 @@ def query_source(spark: SparkSession, data_dir: str, statement: str = TIME_BY_PO
 
 def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cohort's five datasets, and describe each as read back."""
-    warehouse, raw = ParquetWarehouse(spark, data_dir), RawFolder(scratch_folder(spark, "raw"))
+    warehouse = ParquetWarehouse(spark, data_dir)
+    raw = RawFolder(scratch_folder(spark, "raw"))
     raw.update(warehouse, Cohort.of_studies(warehouse))
     stored = [
         raw.dataset(name).read().selectExpr(f"'{name}' AS dataset", *DEVICE_DAY, f"double({measure}) AS measure")
@@ -126,11 +127,14 @@ def cohort_switch(
     spark: SparkSession, data_dir: str, old_study: str = "baseline", new_study: str = "portables"
 ) -> DataFrame:
     """Extract one study, change the folder's cohort to another, and count the rows each dataset lost and gained."""
-    warehouse, raw = ParquetWarehouse(spark, data_dir), RawFolder(scratch_folder(spark, "raw"))
+    warehouse = ParquetWarehouse(spark, data_dir)
+    raw = RawFolder(scratch_folder(spark, "raw"))
     raw.update(warehouse, Cohort.of_studies(warehouse, old_study))
     rows = []
     for name, change in raw.update(warehouse, Cohort.of_studies(warehouse, new_study)).items():
-        before, kept, after = change.rows_before, change.rows_kept, change.rows_after
+        before = change.rows_before
+        kept = change.rows_kept
+        after = change.rows_after
         if change.outcome == "kept":
             before = kept = after = raw.dataset(name).read().count()
         rows.append((name, before, before - kept, after - kept, after))

@@ -83,7 +83,8 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     def block(kind: str, column: str) -> list[str]:
         return [column_name(feature) for feature in PIVOTS[kind].with_levels(levels).features(column)]
 
-    parents, subs = block("web", "web_parent_category"), block("web", "web_sub_category")
+    parents = block("web", "web_parent_category")
+    subs = block("web", "web_sub_category")
     # A web block without levels is 0 on a day with browsing and null on any other, as the other block shows.
     no_web_time = f"0 * {(parents + subs)[0]}" if parents or subs else "bigint(NULL)"
     return usage.panel(levels).selectExpr(
@@ -119,7 +120,8 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extracts, build and store the matrix from them, and return its cells; zero indicators are left out."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    shared, folder = scratch_folder(spark, "shared"), scratch_folder(spark, "investigation")
+    shared = scratch_folder(spark, "shared")
+    folder = scratch_folder(spark, "investigation")
     matrix = investigation.generate_features(warehouse, Cohort.of_studies(warehouse), shared, folder, keep_keys=True)
     return investigation.Investigation(spark, folder).feature_fit().cells(matrix)
 
@@ -127,7 +129,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the source tables to a stored matrix without keys, and profile each of its columns."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    shared, folder = scratch_folder(spark, "shared"), scratch_folder(spark, "investigation")
+    shared = scratch_folder(spark, "shared")
+    folder = scratch_folder(spark, "investigation")
     matrix = investigation.generate_features(warehouse, Cohort.of_studies(warehouse), shared, folder)
     position = f"int(array_position({sql.text_array(map(feature_name, matrix.columns))}, feature) - 1)"
     return _profile(matrix).selectExpr("feature", f"{position} AS column_index", *_PROFILE)
@@ -136,7 +139,8 @@ def generate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new device records, refit their encoding and rebuild the matrix from the same extracts; compare the two."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    shared, folder = scratch_folder(spark, "shared"), scratch_folder(spark, "investigation")
+    shared = scratch_folder(spark, "shared")
+    folder = scratch_folder(spark, "investigation")
 
     def sums_of_squares(matrix: DataFrame) -> tuple[int, dict[str, float | None]]:
         rows = _profile(matrix).collect()
@@ -162,7 +166,8 @@ def refresh_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every study's own matrix in one run, and profile each matrix's columns."""
-    shared, folder = scratch_folder(spark, "shared"), scratch_folder(spark, "studies")
+    shared = scratch_folder(spark, "shared")
+    folder = scratch_folder(spark, "studies")
     studies = investigation.generate_study_features(ParquetWarehouse(spark, data_dir), shared, folder)
     columns = "study string, feature string, n_rows bigint, min_value double, max_value double, sum_squares double"
     profiles = [

@@ -96,7 +96,8 @@ def train_power_lasso(spark: SparkSession, data_dir: str, alpha: float = 1.0) ->
 )
 def run_investigation(spark: SparkSession, data_dir: str, study: str = "baseline") -> list[tuple]:
     """Run one study from the source tables to a stored matrix and the quality of its model."""
-    shared, folder = scratch_folder(spark, "shared"), scratch_folder(spark, "investigation")
+    shared = scratch_folder(spark, "shared")
+    folder = scratch_folder(spark, "investigation")
     fit = investigation.run_investigation(ParquetWarehouse(spark, data_dir), study, shared, folder)
     n_devices = investigation.Investigation(spark, folder).matrix.read().selectExpr("guid").distinct().count()
     n_train, n_test, test_mse, test_r2 = _quality(fit)
@@ -106,7 +107,8 @@ def run_investigation(spark: SparkSession, data_dir: str, study: str = "baseline
 @_returns(_PREDICTIONS)
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the power model, load it again, and store its prediction for every held-out device-day."""
-    experiment, folder = _experiment(spark, data_dir), scratch_folder(spark, "model")
+    experiment = _experiment(spark, data_dir)
+    folder = scratch_folder(spark, "model")
     train(experiment).model.store(folder / "model")
     scored = LinearModel.restore(folder / "model").transform(experiment.test_rows)
     return StoredDataset(folder, "predictions").write(scored.selectExpr(*DEVICE_DAY, TARGET, PREDICTION)).read()
@@ -122,7 +124,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @_returns("guid string, dt date, reason string, predicted_power double")
 def predict_unmetered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store power estimates for the days on which a device reported usage but no usable power reading."""
-    features, folder = Features.build(ParquetWarehouse(spark, data_dir)), scratch_folder(spark, "model")
+    features = Features.build(ParquetWarehouse(spark, data_dir))
+    folder = scratch_folder(spark, "model")
     model = train(Experiment.of(features)).model
     PowerPredictor(features.fit, model).store(folder / "predictor")
     estimates = PowerPredictor.restore(folder / "predictor").predict_unmetered(features.rows)

@@ -1,4 +1,4 @@
-"""Keeping stored tables current, load by load or from streams. A stream here runs until it has caught up."""
+"""Keeping stored tables current load by load."""
 
 from __future__ import annotations
 
@@ -7,35 +7,20 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions import sql
-from wattloom.models.linear import PREDICTION
-from wattloom.models.training import NotEnoughData, train_on_all
-from wattloom.operators.frames import aggregate, local_frame, stack, to_long
-from wattloom.plans import devices
+from wattloom.operators.frames import to_long
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.incremental import AppTimeTable, DailyPowerTable, GrowingMatrix, loads
-from wattloom.plans.matrix import Features
 from wattloom.plans.panel import Usage
-from wattloom.sources.datasets import StoredDataset
-from wattloom.sources.merge_tables import buckets_for, period_for
+from wattloom.sources.merge_tables import period_for
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.warehouse import ParquetWarehouse
-from wattloom.streaming.devices import DeviceStateStream
-from wattloom.streaming.job import MergingJob
-from wattloom.streaming.monitoring import ModelErrorStream
-from wattloom.streaming.readings import CpuUsageStream, DailyPowerStream, HeatAndPowerStream
-from wattloom.streaming.usage import AppTimeStream, ExtractStreams, WebTotalsStream
 
 # The arrival times (UTC) at which one load ends and the next begins, and the first day that is not history.
 LOAD_BOUNDARIES = (datetime.datetime(2024, 1, 1), datetime.datetime(2024, 2, 1))
 CUTOFF = datetime.date(2024, 2, 1)
 
 
-def _streamed(job: type[MergingJob], table: str, warehouse: ParquetWarehouse, **options) -> DataFrame:
-    folder, period = scratch_folder(warehouse.spark, "stream"), period_for(warehouse[table])
-    return job(warehouse, Cohort.of_studies(warehouse), folder, period=period, **options).run().result()
-
-
 def daily_power_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD_BOUNDARIES) -> DataFrame:
     """Merge power readings into a stored daily table load by load, correcting the days that late rows touch."""
     warehouse = ParquetWarehouse(spark, data_dir)
@@ -53,9 +38,8 @@ def app_pivot_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD
     cohort = Cohort.of_studies(warehouse)
     for number, load in loads(warehouse, boundaries):
         table.apply(Usage.of(load, cohort), number)
-    since = ", ".join(f"{sql.text(feature)}, {number}" for feature, number in table.since_load().items())
-    cells = to_long(table.read(), DEVICE_DAY, "duration_ms", "bigint")
-    return cells.selectExpr("*", f"CAST(map({since}) AS MAP<STRING, INT>)[feature] AS since_load")
+    since = sql.lookup("feature", {feature: str(load) for feature, load in table.since_load().items()}, "int")
+    return to_long(table.read(), DEVICE_DAY, "duration_ms", "bigint").selectExpr("*", f"{since} AS since_load")
 
 
 def append_new_days(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
@@ -66,65 +50,3 @@ def append_new_days(spark: SparkSession, data_dir: str, cutoff: datetime.date =
     matrix.store_history(usage, warehouse["sysinfo"], cutoff)
     matrix.append(usage, warehouse["sysinfo"])
     return matrix.fit().cells(matrix.new_days())
-
-
-def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the cohort's app, web and temperature rows into their datasets, and count them by day."""
-    warehouse = ParquetWarehouse(spark, data_dir)
-    job = ExtractStreams(warehouse, Cohort.of_studies(warehouse), scratch_folder(spark, "stream")).run()
-    durations = {"sw_usage": "frgnd_proc_duration_ms", "web_usage": "duration_ms", "temp": "duration_ms"}
-    rows = stack(
-        job.dataset(name).selectExpr(f"'{name}' AS dataset", *DEVICE_DAY, f"{duration} AS spent")
-        for name, duration in durations.items()
-    )
-    return aggregate(
-        rows, ["dataset", "dt"], n_rows="count(*)", n_devices="count(DISTINCT guid)", duration_ms="sum(spent)"
-    )
-
-
-def stream_daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cohort device's daily mean power, kept from a stream."""
-    return _streamed(DailyPowerStream, "package_power", ParquetWarehouse(spark, data_dir))
-
-
-def stream_app_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily foreground time and active devices per app category, kept from a stream."""
-    return _streamed(AppTimeStream, "app_usage", ParquetWarehouse(spark, data_dir))
-
-
-def stream_cpu_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core-scaled daily CPU usage, kept from a stream and revised when a device's core count changes."""
-    warehouse = ParquetWarehouse(spark, data_dir)
-    return _streamed(CpuUsageStream, "cpu_states", warehouse, buckets=buckets_for(warehouse["cohort"]))
-
-
-def stream_heat_and_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean temperature and power per device and day, kept from two streams."""
-    return _streamed(HeatAndPowerStream, "hw_metrics", ParquetWarehouse(spark, data_dir))
-
-
-def stream_web_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily browsing totals from a stream, with re-sent rows counted once and late rows set aside."""
-    return _streamed(WebTotalsStream, "web_visits", ParquetWarehouse(spark, data_dir))
-
-
-def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each changed device's latest encoded attributes, kept from a stream, with its number of unknown levels."""
-    warehouse = ParquetWarehouse(spark, data_dir)
-    encoding = devices.DeviceEncoder().fit(warehouse["sysinfo"])
-    job = DeviceStateStream(warehouse, encoding, scratch_folder(spark, "stream"), buckets_for(warehouse["sysinfo"]))
-    numbers = [devices.AGE.column, *devices.NUMBER_ATTRIBUTES]
-    return job.run().result().selectExpr("guid", "update_id", "n_updates", "portable", *numbers, "n_unseen")
-
-
-def stream_model_error(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Predict the days from a cut-off on with a model of the earlier ones, and track its daily error from a stream."""
-    warehouse, folder = ParquetWarehouse(spark, data_dir), scratch_folder(spark, "stream")
-    matrix, is_history = Features.build(warehouse, before=cutoff).matrix(), f"dt < {sql.day(cutoff)}"
-    try:
-        model = train_on_all(matrix.where(is_history))
-    except NotEnoughData:
-        return local_frame(spark, [], "dt date, n_devices bigint, mean_power double, mean_predicted double, mse double")
-    predicted = model.transform(matrix.where(f"NOT {is_history}")).selectExpr(*DEVICE_DAY, PREDICTION)
-    predictions = StoredDataset(folder, "predictions").write(predicted)
-    return ModelErrorStream(warehouse, predictions, folder, period_for(warehouse["package_power"])).run().result()

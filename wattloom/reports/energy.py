@@ -22,6 +22,9 @@ SAMPLE_SECONDS = 5.0
 # Roughly the world's average carbon intensity of electricity; used for countries without a figure of their own.
 DEFAULT_KG_CO2E_PER_KWH = 0.475
 
+# A window over rows of which there is one per country and portability.
+_SAME_PORTABILITY = "OVER (PARTITION BY portable)"
+
 
 def measured_energy(package_power: DataFrame, period: str, sample_seconds: float = SAMPLE_SECONDS) -> DataFrame:
     """``hours`` and ``kwh`` per device and ``period``, an expression of ``dt``, from the plausible samples."""
@@ -91,36 +94,44 @@ def fleet_emissions(
 
     ``kg_co2e_per_kwh`` gives the grid's carbon intensity by country.
     """
-    segment = ["country", "portable"]
+    per_device = _with_segment(_energy_per_device(warehouse, sample_seconds), warehouse["sysinfo"], "full")
+    segments = _extrapolate(_energy_per_segment(per_device))
+    counts = ["n_devices", "n_reporting", "measured_days", "modelled_days"]
+    parts = ["measured_kwh", "modelled_kwh", "extrapolated_kwh"]
+    sums = {name: f"sum({name})" for name in [*counts, *parts]}
+    countries = aggregate(segments, ["country"], **sums, total_kwh=f"sum({sql.total(parts)})")
+
+    known = {country: sql.number(value) for country, value in (kg_co2e_per_kwh or {}).items()}
+    intensity = f"coalesce({sql.lookup('country', known, 'double')}, {sql.number(default_kg_co2e_per_kwh)})"
+    return countries.selectExpr("*", f"{intensity} AS kg_co2e_per_kwh", f"total_kwh * {intensity} AS emissions_kg_co2e")
+
+
+def _energy_per_segment(per_device: DataFrame) -> DataFrame:
+    """Measured and modelled energy by country and portability."""
     segments = aggregate(
-        _with_segment(_energy_per_device(warehouse, sample_seconds), warehouse["sysinfo"], "full"),
-        segment,
+        per_device,
+        ["country", "portable"],
         n_devices="count(*)",
         n_reporting="count(measured_days)",
         **{name: f"coalesce(sum({name}), 0)" for name in ("measured_days", "modelled_days", "hours", "measured_kwh")},
         own_hours_kwh="coalesce(sum(kw_days * try_divide(hours, measured_days)), 0)",
         never_metered_kw_days="sum(IF(measured_days = 0, kw_days, 0))",
     )
-    alike = "OVER (PARTITION BY portable)"
-    usual_hours = f"try_divide(sum(hours) {alike}, sum(measured_days) {alike})"
+    usual_hours = f"try_divide(sum(hours) {_SAME_PORTABILITY}, sum(measured_days) {_SAME_PORTABILITY})"
     borrowed_hours_kwh = f"coalesce(never_metered_kw_days * {usual_hours}, 0)"
-    modelled = segments.selectExpr("*", f"own_hours_kwh + {borrowed_hours_kwh} AS modelled_kwh")
-    known = "measured_kwh + modelled_kwh"
-    per_alike_device = f"try_divide(sum({known}) {alike}, sum(n_reporting) {alike})"
-    per_device = f"coalesce(try_divide({known}, n_reporting), {per_alike_device}, 0)"
-    whole = modelled.selectExpr("*", f"(n_devices - n_reporting) * {per_device} AS extrapolated_kwh")
+    return segments.selectExpr("*", f"own_hours_kwh + {borrowed_hours_kwh} AS modelled_kwh")
 
-    counts = ["n_devices", "n_reporting", "measured_days", "modelled_days"]
-    summed = [*counts, "measured_kwh", "modelled_kwh", "extrapolated_kwh"]
-    countries = aggregate(
-        whole, ["country"], **{name: f"sum({name})" for name in summed}, total_kwh=f"sum({known} + extrapolated_kwh)"
-    )
-    listed = ", ".join(f"{sql.text(name)}, {sql.number(value)}" for name, value in (kg_co2e_per_kwh or {}).items())
-    intensity = f"coalesce(CAST(map({listed}) AS MAP<STRING, DOUBLE>)[country], {sql.number(default_kg_co2e_per_kwh)})"
-    return countries.selectExpr("*", f"{intensity} AS kg_co2e_per_kwh", f"total_kwh * {intensity} AS emissions_kg_co2e")
+
+def _extrapolate(segments: DataFrame) -> DataFrame:
+    """Add the energy of each segment's silent devices."""
+    known = "measured_kwh + modelled_kwh"
+    elsewhere = f"try_divide(sum({known}) {_SAME_PORTABILITY}, sum(n_reporting) {_SAME_PORTABILITY})"
+    per_device = f"coalesce(try_divide({known}, n_reporting), {elsewhere}, 0)"
+    return segments.selectExpr("*", f"(n_devices - n_reporting) * {per_device} AS extrapolated_kwh")
 
 
 def _energy_per_device(warehouse: Warehouse, sample_seconds: float) -> DataFrame:
+    """Each reporting device's measured energy, and the predicted kilowatts summed over its other days."""
     measured = measured_energy(FLEET.rows_of(warehouse["package_power"]), "dt", sample_seconds)
     both = stack([measured.withColumnRenamed("period", "dt"), _modelled_power(warehouse)])
     days = aggregate(both, DEVICE_DAY, hours="max(hours)", kwh="max(kwh)", kw="IF(count(kwh) = 0, max(kw), NULL)")
@@ -140,7 +151,7 @@ def _modelled_power(warehouse: Warehouse) -> DataFrame:
     features = Features.build(warehouse, FLEET)
     days = features.fit.transform(features.rows).drop("metered")
     try:
-        model = train_on_all(days.where("power_mean >= 0"))
+        model = train_on_all(days.where(f"{sql.finite('power_mean')} >= 0"))
     except NotEnoughData:
         return days.where("false").selectExpr(*DEVICE_DAY, "0D AS kw")
     return model.transform(days).selectExpr(*DEVICE_DAY, f"greatest({PREDICTION}, 0) / 1000 AS kw")

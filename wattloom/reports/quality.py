@@ -69,7 +69,9 @@ def join_attrition(warehouse: Warehouse, cohort: Cohort) -> DataFrame:
     reached = stages_reached(warehouse, cohort)
     per_device, totals, rows = {}, {}, []
     for number, name in enumerate(_STAGES, start=1):
-        n_days, n_without_web, n_devices = f"days{number}", f"without_web{number}", f"devices{number}"
+        n_days = f"days{number}"
+        n_without_web = f"without_web{number}"
+        n_devices = f"devices{number}"
         per_device[n_days] = f"count_if(reached >= {number})"
         per_device[n_without_web] = f"count_if(reached >= {number} AND NOT has_web_category)"
         totals[n_devices] = f"count_if({n_days} > 0)"
@@ -184,7 +186,8 @@ def flooding_devices(warehouse: Warehouse, factor: float = 20.0) -> DataFrame:
 
 def cohort_vs_fleet(warehouse: Warehouse) -> DataFrame:
     """Each attribute level's share in each study and in the fleet, and the ``weight`` that would even them out."""
-    fleet, level = devices.clean(warehouse["sysinfo"]), ["attribute", "level_name"]
+    fleet = devices.clean(warehouse["sysinfo"])
+    level = ["attribute", "level_name"]
     members = warehouse["cohort"].distinct().join(fleet, "guid")
     in_fleet = aggregate(devices.by_attribute(fleet, []), level, fleet_devices="count(*)")
     in_study = aggregate(devices.by_attribute(members, ["study"]), ["study", *level], study_devices="count(*)")

@@ -62,7 +62,8 @@ def feature_drift(panel: DataFrame) -> DataFrame:
         n_days="count(*)",
         **SPREAD_MEASURES,
     )
-    overall, in_order = "OVER (PARTITION BY feature)", "OVER (PARTITION BY feature ORDER BY month_start)"
+    overall = "OVER (PARTITION BY feature)"
+    in_order = "OVER (PARTITION BY feature ORDER BY month_start)"
     pooled = monthly.selectExpr(
         "*",
         f"try_divide(n_values, sum(n_values) {overall}) AS share",

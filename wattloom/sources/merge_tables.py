@@ -115,7 +115,8 @@ class MergeTable:
         if before.contains(load):
             return False
         incoming = Commit(schema=rows.schema.jsonValue(), folders=self._write(rows))
-        written, overlap = incoming.folders, incoming.folders.keys() & before.folders.keys()
+        written = incoming.folders
+        overlap = incoming.folders.keys() & before.folders.keys()
         if overlap:
             merged = self._write(combine(self._read(before, overlap), self._read(incoming, overlap)))
             written = _without(written, overlap) | merged
@@ -157,7 +158,8 @@ class MergeTable:
             raise FileNotFoundError(f"there is no table at {self.location}")
         names = commit.folders.keys() if partitions is None else commit.folders.keys() & set(partitions)
         paths = [(self.location / commit.folders[name] / _subfolder(name)).path for name in sorted(names)]
-        spark, schema = self.location.spark, StructType.fromJson(commit.schema)
+        spark = self.location.spark
+        schema = StructType.fromJson(commit.schema)
         return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
 
     def _update(
@@ -192,7 +194,8 @@ class MergeTable:
     def _publish(self, before: Commit, after: Commit) -> None:
         """Commit, and clear what this object replaced last time. The previous state stays for running queries."""
         self._versions.publish(asdict(after))
-        own, readable = self._versions.own_folders, {*before.folders.values(), *after.folders.values()}
+        own = self._versions.own_folders
+        readable = {*before.folders.values(), *after.folders.values()}
         for folder in own.keys() - readable:
             own.pop(folder).remove()
         for partition, folder in self._replaced:

@@ -43,7 +43,11 @@ TELEMETRY_DAYS = {
 # Other names under which warehouses deliver a column.
 COLUMN_ALIASES = {"num_cores": "#ofcores"}
 
-_TEXT, _DATE, _TIME, _LONG, _DOUBLE = StringType(), DateType(), TimestampType(), LongType(), DoubleType()
+_TEXT = StringType()
+_DATE = DateType()
+_TIME = TimestampType()
+_LONG = LongType()
+_DOUBLE = DoubleType()
 _ATTRIBUTES = dict.fromkeys(DEVICE_ATTRIBUTES, _TEXT)
 
 
