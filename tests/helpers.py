@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.comparison import assert_same_table
 from wattloom.functions.names import feature_name
 from wattloom.operators.frames import local_frame
+from wattloom.sources.schemas import SCHEMAS
 from wattloom.sources.warehouse import Warehouse
 
 
@@ -18,6 +19,16 @@ def frame(spark: SparkSession, schema: str, *rows) -> DataFrame:
     return local_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
+def small_warehouse(spark: SparkSession, **rows: list[tuple]) -> Warehouse:
+    """Source tables from rows whose trailing null columns may be left out. A table that is not given is empty."""
+
+    def open_table(table: str) -> DataFrame:
+        schema = SCHEMAS[table]
+        return local_frame(spark, [row + (None,) * (len(schema) - len(row)) for row in rows.get(table, [])], schema)
+
+    return Warehouse(spark, open_table)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows in order, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pytest import approx
 
-from tests.helpers import by_key, frame
-from wattloom import Warehouse
+from tests.helpers import by_key, small_warehouse
 from wattloom.reports.energy import fleet_emissions
-from wattloom.sources.schemas import SCHEMAS
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
-ARRIVED = datetime(2024, 1, 3, tzinfo=timezone.utc)
 SAMPLES_PER_HOUR = 720
 
 
@@ -20,20 +17,18 @@ def small_fleet(spark, power_rows):
     """Three days of equal usage on two devices, and two devices that send nothing."""
     days = [("metered", MONDAY), ("metered", TUESDAY), ("unmetered", MONDAY)]
     homes = {"metered": "North", "unmetered": "North", "silent": "North", "abroad": "South"}
-    rows = {
-        "app_usage": [(guid, "WAKE", day, "a.exe", 10, ARRIVED) for guid, day in days],
-        "web_visits": [],
-        "hw_metrics": [(guid, day, "AC", 10, "TEMPERATURE", None, 1, 40.0, ARRIVED) for guid, day in days],
-        "cpu_states": [(guid, day, cpu, 1, 5.0, ARRIVED) for guid, day in days for cpu in ("_TOTAL", "0")],
-        "package_power": power_rows,
-        "sysinfo": [(guid, country, *[None] * 10, "Notebook") for guid, country in homes.items()],
-        "app_categories": [],
-    }
-    return Warehouse.from_frames(spark, **{name: frame(spark, SCHEMAS[name], *own) for name, own in rows.items()})
+    return small_warehouse(
+        spark,
+        app_usage=[(guid, "WAKE", day, "a.exe", 10) for guid, day in days],
+        hw_metrics=[(guid, day, "AC", 10, "TEMPERATURE", None, 1, 40.0) for guid, day in days],
+        cpu_states=[(guid, day, cpu_id, 1, 5.0) for guid, day in days for cpu_id in ("_TOTAL", "0")],
+        package_power=power_rows,
+        sysinfo=[(guid, country, *[None] * 10, "Notebook") for guid, country in homes.items()],
+    )
 
 
 def test_unmetered_days_and_silent_devices_are_filled_in_from_their_like(spark):
-    ten_hours_at_100_watts = ("metered", MONDAY, 10 * SAMPLES_PER_HOUR, 100.0, ARRIVED)
+    ten_hours_at_100_watts = ("metered", MONDAY, 10 * SAMPLES_PER_HOUR, 100.0)
     countries = by_key(fleet_emissions(small_fleet(spark, [ten_hours_at_100_watts]), {"North": 0.1}, 0.5))
     assert countries["North"] == approx(
         {

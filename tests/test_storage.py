@@ -165,12 +165,16 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in staged.inputFiles())
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_only_a_local_session_may_fall_back_on_a_local_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_directory(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+    session.sparkContext.master = "local[8]"
+    shared_directory(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
 
 
 def test_concurrent_steps_keep_their_order_and_all_finish_despite_a_failure(spark):

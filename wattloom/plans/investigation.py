@@ -15,8 +15,9 @@ from wattloom.models.training import TrainedModel, train
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.extracts import RawFolder
-from wattloom.plans.matrix import FeatureFit, Features, features_by_population
+from wattloom.plans.matrix import FeatureFit, Features
 from wattloom.plans.panel import Usage
+from wattloom.plans.populations import features_by_population
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location, PathLike, folder_name
 from wattloom.sources.warehouse import Warehouse

@@ -7,7 +7,7 @@ split, every fit and every prediction then scan those rows, and never join or sh
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,12 +17,12 @@ from wattloom.concurrency import run_together
 from wattloom.functions import sql
 from wattloom.functions.names import column_name
 from wattloom.operators.fitted import Fitted
-from wattloom.operators.frames import aggregate, to_long
-from wattloom.operators.levels import Levels, collect_levels_by, merge_levels
-from wattloom.operators.scaling import Scaling, Standardizer, spreads_by
+from wattloom.operators.frames import to_long
+from wattloom.operators.levels import Levels
+from wattloom.operators.scaling import Scaling, Standardizer
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.devices import ENCODED_ATTRIBUTES, IS_ENCODED, DeviceEncoding, EncodedDevices
-from wattloom.plans.panel import Usage, panel_columns, panel_features, panel_groups
+from wattloom.plans.panel import Usage, panel_columns, panel_groups
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
@@ -93,10 +93,7 @@ class Features:
         All panel days count for the scaling, also those without power readings or device attributes.
         """
         history = "true" if before is None else f"dt < {sql.day(before)}"
-        levels, (encoding, readings) = run_together(
-            usage.spark, (usage.on_days(history) if before else usage).levels, lambda: coded_readings(usage, encode())
-        )
-        rows = stage(usage.panel(levels, readings), "panel")
+        rows, levels, encoding = stage_panel(usage, encode, levels_from=usage.on_days(history) if before else usage)
         standardizer = Standardizer(panel_columns(levels), fill=0.0)
         return cls(rows, lambda: FeatureFit(levels, standardizer.fit(rows.where(history)), encoding))
 
@@ -114,44 +111,14 @@ class Features:
         return self.rows.where(IN_MATRIX).selectExpr(*DEVICE_DAY)
 
 
-def coded_readings(usage: Usage, devices: EncodedDevices, *more: DataFrame) -> tuple[DeviceEncoding, DataFrame]:
-    """The device encoding, and the metered readings with each device's codes."""
-    return devices.encoding, usage.metered_readings(devices.codes, *more)
+def stage_panel(
+    usage: Usage, encode: Callable[[], EncodedDevices], *device_tables: DataFrame, levels_from: Usage
+) -> tuple[DataFrame, Levels, DeviceEncoding]:
+    """The staged panel with power and device codes, its levels, and the device encoding."""
 
+    def coded_readings() -> tuple[DeviceEncoding, DataFrame]:
+        devices = encode()
+        return devices.encoding, usage.metered_readings(devices.codes, *device_tables)
 
-def features_by_population(
-    usage: Usage,
-    encode: Callable[[], EncodedDevices],
-    members: DataFrame,
-    names: Sequence[str],
-    everyone: str | None = None,
-) -> dict[str, Features]:
-    """The features of several overlapping sets of devices, each with its own levels and scaling.
-
-    The telemetry is read no more often than for one. ``members`` pairs a ``guid`` with a ``population`` out of
-    ``names``; ``everyone`` names a further population that holds all devices.
-    """
-    listed = aggregate(members, ["guid"], populations="collect_set(population)")
-    always = [] if everyone is None else [everyone]
-    populations = f"concat(coalesce(populations, array()), {sql.text_array(always)})"
-
-    def per_population(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"explode({populations}) AS population")
-
-    def find_levels() -> dict[str, Levels]:
-        per_device = usage.level_rows_per_device().join(listed, "guid", "left")
-        return collect_levels_by(per_population(per_device), "population")
-
-    levels, (encoding, readings), _ = run_together(
-        usage.spark, find_levels, lambda: coded_readings(usage, encode(), listed), usage.check
-    )
-    all_levels = merge_levels(*levels.values())
-    rows = stage(usage.panel(all_levels, readings), "panel")
-    spreads = spreads_by(per_population(rows), panel_columns(all_levels), "population")
-
-    def features(name: str) -> Features:
-        own = levels.get(name, {})
-        fit = FeatureFit(own, Scaling.of(panel_features(own), spreads.get(name, {}), fill=0.0), encoding)
-        return Features(rows.where(f"array_contains({populations}, {sql.text(name)})"), lambda: fit)
-
-    return {name: features(name) for name in [*names, *always]}
+    levels, (encoding, readings) = run_together(usage.spark, levels_from.levels, coded_readings)
+    return stage(usage.panel(levels, readings), "panel"), levels, encoding

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_together, run_together
+from wattloom.functions import sql
 from wattloom.functions.names import column_name
 from wattloom.operators.frames import stack
 from wattloom.operators.joins import merge_join
@@ -77,13 +78,14 @@ class Usage:
         )
         return stack(found.values())
 
-    def level_rows_per_device(self) -> DataFrame:
-        """The levels that each device has. Devices outside a large cohort may be among them."""
-        sources = self.extracts.prefiltered()
-        return stack(
-            pivot.level_rows(pivot.combinations(self.events(kind, sources)).drop("dt").distinct())
-            for kind, pivot in PIVOTS.items()
-        )
+    def devices_with(self, levels: Levels) -> DataFrame:
+        """Which devices have each of one or more levels. Devices outside a large cohort may be among them."""
+        holders = []
+        for kind, pivot in PIVOTS.items():
+            if wanted := [sql.is_one_of(column, levels[column]) for column in pivot.columns if levels.get(column)]:
+                events = self.events(kind, self.extracts.prefiltered()).where(" OR ".join(wanted))
+                holders.append(pivot.level_rows(pivot.combinations(events).drop("dt").distinct()))
+        return stack(holders)
 
     def events(self, kind: str, extracts: Extracts) -> DataFrame:
         """The rows behind the ``app`` or the ``web`` pivot."""

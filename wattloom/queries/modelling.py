@@ -20,8 +20,9 @@ from wattloom.operators.frames import aggregate, local_frame
 from wattloom.operators.split import HoldoutSplitter
 from wattloom.plans import devices, investigation
 from wattloom.plans.cohort import FLEET, Cohort
-from wattloom.plans.matrix import Features, features_by_population
+from wattloom.plans.matrix import Features
 from wattloom.plans.panel import Usage
+from wattloom.plans.populations import features_by_population
 from wattloom.reports import power, quality
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.schemas import DEVICE_DAY

@@ -136,6 +136,7 @@ def uncategorized_processes(warehouse: Warehouse, cohort: Cohort, top: int = 200
     labelled = warehouse["app_categories"].where("sw_category IS NOT NULL")
     unlabelled = totals.join(labelled, "frgnd_proc_name", "left_anti")
     leaders = unlabelled.orderBy(F.desc("duration_ms"), "frgnd_proc_name").limit(top)
+    # This window has no partitions, but sees only the leaders.
     rank = "row_number() OVER (ORDER BY duration_ms DESC, frgnd_proc_name) AS time_rank"
     return leaders.selectExpr("frgnd_proc_name", rank, "duration_ms", "n_rows", "n_devices")
 
