@@ -6,6 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests import odd_tables
@@ -14,6 +15,12 @@ from wattloom import Location, ParquetWarehouse, build_session
 
 _JOBS_AT_ONCE = 4
 
+# Spark jobs run in the background, so the time that an example takes says nothing.
+hypothesis.settings.register_profile(
+    "beside_spark", deadline=None, database=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside_spark")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the ready-made jobs on this folder, absolute or inside TEST_DATA_DIR")

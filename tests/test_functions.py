@@ -24,7 +24,7 @@ def evaluate(spark, *expressions):
 
 
 @given(texts)
-@settings(deadline=None, database=None, max_examples=500)
+@settings(max_examples=500)
 def test_a_column_is_an_identifier_that_gives_its_feature_back(feature):
     column = column_name(feature)
     assert re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", column)
@@ -32,7 +32,6 @@ def test_a_column_is_an_identifier_that_gives_its_feature_back(feature):
 
 
 @given(texts)
-@settings(deadline=None, database=None)
 def test_texts_that_differ_in_case_stay_apart_where_case_is_ignored(text):
     for name in (column_name, folder_name):
         assert (name(text).lower() == name(text.swapcase()).lower()) == (text == text.swapcase())

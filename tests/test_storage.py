@@ -12,12 +12,12 @@ from tests.helpers import file_times, frame, rows_of
 from wattloom import ParquetWarehouse, Warehouse
 from wattloom.concurrency import run_together
 from wattloom.plans.incremental import summing
+from wattloom.sources import jdbc
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
 from wattloom.sources.merge_tables import MergeTable, by_period
 from wattloom.sources.schemas import SCHEMAS
 from wattloom.sources.scratch import shared_directory, stage
-from wattloom.sources.warehouse import read_jdbc_query
 
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 ADD = summing(["dt"], ["n"])
@@ -48,17 +48,24 @@ def test_catalog_tables_get_the_declared_names_and_types(spark, warehouse):
     assert rows_of(catalog["package_power"]) == [("a", JANUARY, 1, 2.5, None)]
 
 
-def test_jdbc_options_reach_the_reader(warehouse):
+def test_every_row_falls_in_exactly_one_guid_range(spark):
+    odd = frame(spark, "guid string", None, "", "4000", "ZZ", "~")
+    guids = spark.range(4_000).selectExpr("md5(string(id)) AS guid").union(odd)
+    ranges = jdbc.guid_ranges(4)
+    assert guids.where(" + ".join(f"IF({condition}, 1, 0)" for condition in ranges) + " <> 1").isEmpty()
+    assert min(guids.selectExpr(*[f"count_if({condition})" for condition in ranges]).first()) > 900
+
+
+def test_database_tables_are_read_in_parallel(warehouse):
     # The address is made up for the test, and nothing connects to it.
     session, url = mock.Mock(), "jdbc:example://nowhere"
-    options = session.read.format.return_value.options
-    options.return_value.load.return_value = warehouse["cohort"]
-    per_table = {"cohort": {"dbtable": "lists.members", "numPartitions": "8"}}
-    tables = Warehouse.from_jdbc(session, url, per_table, fetchsize="9")
+    read = session.read.jdbc
+    read.return_value = warehouse["cohort"]
+    tables = Warehouse.from_jdbc(session, url, {"cohort": {"dbtable": "lists.members"}}, fetchsize="9")
     assert tables["cohort"].schema == SCHEMAS["cohort"]
-    options.assert_called_with(url=url, dbtable="lists.members", numPartitions="8", fetchsize="9")
-    read_jdbc_query(session, url, "SELECT 1")
-    options.assert_called_with(url=url, dbtable="(SELECT 1) extract_rows")
+    read.assert_called_with(url, "lists.members", predicates=jdbc.guid_ranges(64), properties={"fetchsize": "9"})
+    jdbc.read_query(session, url, "SELECT 1", partitionColumn="load_ts")
+    read.assert_called_with(url, "(SELECT 1) extract_rows", properties={"partitionColumn": "load_ts"})
 
 
 def test_a_query_names_tables_without_leaving_views_behind(spark):

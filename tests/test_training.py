@@ -71,7 +71,7 @@ def test_the_lasso_penalises_coefficients_as_they_are():
 
 
 @given(st.integers(0, 10**6), st.integers(2, 60), st.sampled_from([3, 0.3, 0.01]))
-@settings(deadline=None, database=None, derandomize=True)
+@settings(derandomize=True)
 def test_the_lasso_is_optimal_also_with_repeated_features_and_few_rows(seed, n_rows, alpha):
     random = np.random.default_rng(seed)
     numbers = random.normal(size=(n_rows, 6)) * [1, 1, 1, 10, 0.1, 3]

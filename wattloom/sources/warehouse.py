@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions import sql
+from wattloom.sources import jdbc
 from wattloom.sources.locations import Location, PathLike
 from wattloom.sources.schemas import COLUMN_ALIASES, SCHEMAS, TELEMETRY_DAYS
 
@@ -31,14 +32,6 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     )
 
 
-def read_jdbc_query(spark: SparkSession, url: str, query: str, **options: str) -> DataFrame:
-    """The result of a query that the database runs itself, for filters and joins that should not leave it.
-
-    Pass Spark's ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` to read it in parallel.
-    """
-    return spark.read.format("jdbc").options(url=url, dbtable=f"({query}) extract_rows", **options).load()
-
-
 class Warehouse:
     """The source tables by name, each with its declared schema. A table is opened when it is first asked for."""
 
@@ -67,11 +60,12 @@ class Warehouse:
     def from_jdbc(
         spark: SparkSession, url: str, tables: Mapping[str, Mapping[str, str]] | None = None, **options: str
     ) -> Warehouse:
-        """Database tables. ``tables`` holds reader options per table, such as ``dbtable`` and ``partitionColumn``."""
+        """Database tables. ``tables`` holds options of :func:`jdbc.read_table` per table, such as ``dbtable``."""
 
         def open_table(table: str) -> DataFrame:
-            settings = {"url": url, "dbtable": table, **options, **(tables or {}).get(table, {})}
-            return spark.read.format("jdbc").options(**settings).load()
+            tasks = jdbc.READ_TASKS if "guid" in SCHEMAS[table].names else 1
+            settings = {"dbtable": table, "tasks": tasks, **options, **(tables or {}).get(table, {})}
+            return jdbc.read_table(spark, url, **settings)
 
         return Warehouse(spark, open_table)
 
