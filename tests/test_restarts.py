@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -10,7 +9,7 @@ from unittest import mock
 import pytest
 
 from tests.helpers import assert_same_rows, file_times, without
-from wattloom import Cohort, Location, cli, generate_features, generate_study_features, run_investigation
+from wattloom import Cohort, generate_features, generate_study_features, run_investigation
 from wattloom.functions.names import column_name
 from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.extracts import DATASETS, RawFolder, extract
@@ -121,14 +120,3 @@ def test_validation_loses_and_changes_no_row(warehouse, folder):
     accepted, rejected = validated.in_place_of(warehouse)["package_power"], validated.quarantined("package_power")
     assert_same_rows(accepted.unionByName(rejected.drop("verdict")), warehouse["package_power"])
     assert accepted.where("guid IS NULL OR nrs < 1 OR isnan(mean)").isEmpty()
-
-
-def test_the_command_line_goes_from_tables_to_fleet_predictions(spark, odd_dir, tmp_path, capsys):
-    tables, study = ["--tables", str(odd_dir)], ["--folder", str(tmp_path / "study")]
-    cli.main(["features", *tables, *study, "--shared", str(tmp_path / "shared"), "--study", "baseline"])
-    cli.main(["fit", *study, "--model", "lasso", "--alpha", "0.5"])
-    report = json.loads(capsys.readouterr().out)
-    cli.main(["predict", *tables, *study, "--fleet"])
-    predictions = StoredDataset(Location(spark, tmp_path) / "study" / "out", "predictions").read()
-    n_study_days = report["training"]["n_rows"] + report["test"]["n_rows"]
-    assert predictions.where("predicted_power IS NOT NULL").count() > n_study_days

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import datetime
 import json
 import logging
 from collections.abc import Sequence
@@ -13,13 +14,18 @@ from wattloom.models.training import MODEL_TYPES, TrainedModel, train
 from wattloom.plans import investigation
 from wattloom.plans.cohort import FLEET, Cohort
 from wattloom.plans.device_store import DeviceStore
+from wattloom.plans.incremental import AppTimeTable, DailyPowerTable, GrowingMatrix
 from wattloom.plans.investigation import Investigation
 from wattloom.plans.panel import Usage
+from wattloom.plans.validation import ValidatedTelemetry
 from wattloom.queries.catalog import all_jobs
 from wattloom.session import build_session
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
-from wattloom.sources.warehouse import ParquetWarehouse
+from wattloom.sources.merge_tables import PERIOD, PERIODS
+from wattloom.sources.warehouse import ParquetWarehouse, Warehouse
+from wattloom.streaming.devices import DeviceStateStream
+from wattloom.streaming.monitoring import ModelErrorStream
 from wattloom.streaming.readings import CpuUsageStream, DailyPowerStream, HeatAndPowerStream
 from wattloom.streaming.usage import AppTimeStream, ExtractStreams, WebTotalsStream
 
@@ -46,6 +52,14 @@ _OPTIONS = {
     "--alpha": {"type": float, "default": 1.0, "help": "the lasso's penalty"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default, stop once caught up"},
     "--output": {"help": "new folder to write the result to as Parquet; by default its first rows are shown"},
+    "--load": {"type": int, "required": True, "help": "the load's number; one that is already in is skipped"},
+    "--since": {"type": datetime.datetime.fromisoformat, "help": "the load's first arrival time, in UTC"},
+    "--until": {"type": datetime.datetime.fromisoformat, "help": "the arrival time at which the next load begins"},
+    "--cutoff": {"type": datetime.date.fromisoformat, "help": "start anew, fitting on the days before this one"},
+    "--period": {"choices": PERIODS, "default": PERIOD, "help": "the span of days that is stored together"},
+    "name": {"help": "the name to store the result under"},
+    "statement": {"help": "a Spark SQL query over the source tables"},
+    "table": {"choices": ["daily-power", "app-time"]},
     "study_name": {"help": "a study of the cohort table"},
     "stream": {"choices": list(STREAMS)},
     "job": {"choices": list(all_jobs()), "metavar": "job", "help": "one of the names that `jobs` lists"},
@@ -69,6 +83,19 @@ def extract(args: argparse.Namespace) -> None:
     print(json.dumps({name: change.outcome for name, change in changes.items()}))
 
 
+def query(args: argparse.Namespace) -> None:
+    """Store the result of your own SQL query as a further extract."""
+    warehouse = _warehouse(args)
+    Investigation(warehouse.spark, args.folder).raw.store_query(warehouse, args.name, args.statement)
+
+
+def validate(args: argparse.Namespace) -> None:
+    """Store all telemetry as accepted or quarantined, and show the counts."""
+    warehouse = _warehouse(args)
+    summary = ValidatedTelemetry(Location(warehouse.spark, args.folder)).validate(warehouse).summary()
+    summary.orderBy("source_table", "verdict").show(n=100, truncate=False)
+
+
 def features(args: argparse.Namespace) -> None:
     """Go from a cohort to a stored feature matrix."""
     warehouse = _warehouse(args)
@@ -105,12 +132,47 @@ def predict(args: argparse.Namespace) -> None:
     StoredDataset(out, "predictions").write(predictor.predict(usage, warehouse["sysinfo"]))
 
 
+def merge(args: argparse.Namespace) -> None:
+    """Merge one load of telemetry into a stored daily table."""
+    load = _warehouse(args).loaded_between(args.since, args.until)
+    folder = Location(load.spark, args.folder)
+    if args.table == "daily-power":
+        applied = DailyPowerTable(folder, args.period).apply(load["package_power"], _cohort(load, args), args.load)
+    else:
+        applied = AppTimeTable(folder, args.period).apply(Usage.of(load, _cohort(load, args)), args.load)
+    print(json.dumps({"applied": applied}))
+
+
+def append(args: argparse.Namespace) -> None:
+    """Add the days after its history to a matrix, under the history's levels and scaling."""
+    warehouse = _warehouse(args)
+    usage = Usage.of(warehouse, _cohort(warehouse, args))
+    matrix = GrowingMatrix(Location(warehouse.spark, args.folder), args.period)
+    if args.cutoff:
+        matrix.store_history(usage, warehouse["sysinfo"], args.cutoff)
+    print(json.dumps({"levels_without_a_column": matrix.append(usage, warehouse["sysinfo"])}))
+
+
 def stream(args: argparse.Namespace) -> None:
     """Keep a table current as telemetry files arrive."""
     warehouse = _warehouse(args)
     STREAMS[args.stream](warehouse, _cohort(warehouse, args), args.folder).run(args.every)
 
 
+def stream_devices(args: argparse.Namespace) -> None:
+    """Keep changed devices encoded, under the shared encoding, as their records arrive."""
+    warehouse = _warehouse(args)
+    encoding = DeviceStore(Location(warehouse.spark, args.shared)).encoding()
+    DeviceStateStream(warehouse, encoding, args.folder).run(args.every)
+
+
+def monitor(args: argparse.Namespace) -> None:
+    """Keep the daily error of a study's stored predictions current as power readings arrive."""
+    warehouse = _warehouse(args)
+    out = Investigation(warehouse.spark, args.folder).out
+    ModelErrorStream(warehouse, StoredDataset(out, "predictions"), out / "monitor", args.period).run(args.every)
+
+
 def run(args: argparse.Namespace) -> None:
     """Run a ready-made job."""
     result = all_jobs()[args.job](build_session(), args.tables)
@@ -128,12 +190,18 @@ def jobs(_: argparse.Namespace) -> None:
 _COMMANDS = {
     devices: "--tables --shared --refresh --merge-updates",
     extract: "--tables --folder --study --fleet --refresh",
+    query: "name statement --tables --folder",
+    validate: "--tables --folder",
     features: "--tables --shared --folder --study --fleet --keep-keys --refresh --refresh-devices",
     studies: "--tables --shared --folder --keep-keys --refresh",
     fit: "--folder --model --alpha",
     investigate: "study_name --tables --shared --folder --model",
     predict: "--tables --folder --study --fleet",
+    merge: "table --tables --folder --study --fleet --load --since --until --period",
+    append: "--tables --folder --study --fleet --cutoff --period",
     stream: "stream --tables --folder --study --fleet --every",
+    stream_devices: "--tables --shared --folder --every",
+    monitor: "--tables --folder --period --every",
     run: "job --tables --output",
     jobs: "",
 }
@@ -143,7 +211,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wattloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for handler, options in _COMMANDS.items():
-        command = commands.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
+        name = handler.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
@@ -157,7 +226,7 @@ def _warehouse(args: argparse.Namespace) -> ParquetWarehouse:
     return ParquetWarehouse(build_session(), args.tables)
 
 
-def _cohort(warehouse: ParquetWarehouse, args: argparse.Namespace) -> Cohort:
+def _cohort(warehouse: Warehouse, args: argparse.Namespace) -> Cohort:
     return FLEET if args.fleet else Cohort.of_studies(warehouse, *args.study)
 
 

@@ -14,6 +14,7 @@ from wattloom.sources.locations import Location
 from wattloom.sources.versions import Versions
 
 UNPARTITIONED = "'all'"
+PERIODS = ("day", "week", "month")
 PERIOD = "day"
 BUCKETS = 256
 
@@ -24,8 +25,8 @@ _MAX_BUCKETS = 4_096
 
 def by_period(date_column: str, period: str = PERIOD) -> str:
     """Partition by the ``day``, ``week`` or ``month`` of a date. The shorter it is, the less a late row rewrites."""
-    if period not in ("day", "week", "month"):
-        raise ValueError(f"period must be 'day', 'week' or 'month', not {period!r}")
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
     start = date_column if period == "day" else f"trunc({date_column}, '{period}')"
     return f"coalesce(string({start}), 'undated')"
 
