@@ -17,7 +17,7 @@ from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
 from wattloom.sources.merge_tables import MergeTable, by_period
 from wattloom.sources.schemas import SCHEMAS
-from wattloom.sources.scratch import shared_directory, stage
+from wattloom.sources.scratch import scratch_scope, shared_directory, stage
 
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 ADD = summing(["dt"], ["n"])
@@ -172,6 +172,16 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in staged.inputFiles())
 
 
+def test_a_scope_gives_back_its_own_scratch_space_from_all_threads(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    outside = stage(spark.range(5), "lasting")
+    with scratch_scope():
+        run_together(spark, *[lambda: stage(spark.range(5), "fleeting")] * 2)
+        assert len(list(Path(shared).glob("*/fleeting-*"))) == 2
+    assert list(Path(shared).glob("*/fleeting-*")) == []
+    assert outside.count() == 5
+
+
 def test_only_a_local_session_may_fall_back_on_a_local_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -7,6 +7,7 @@ from wattloom.plans.investigation import build_matrix, generate_features, genera
 from wattloom.plans.matrix import Features
 from wattloom.session import build_session
 from wattloom.sources.locations import Location
+from wattloom.sources.scratch import scratch_scope
 from wattloom.sources.warehouse import ParquetWarehouse, Warehouse
 
 __all__ = [
@@ -24,5 +25,6 @@ __all__ = [
     "generate_study_features",
     "pivot",
     "run_investigation",
+    "scratch_scope",
     "train",
 ]

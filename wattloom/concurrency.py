@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -19,12 +20,12 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps at once and return their results in order, so that one job's tail does not idle the cluster.
 
-    The steps inherit the caller's job group and tags. If one fails, the others finish before its error is raised.
+    They inherit the caller's context and job group. If one fails, the others finish before its error is raised.
     """
     if len(steps) <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(min(len(steps), MAX_CONCURRENT_ACTIONS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 

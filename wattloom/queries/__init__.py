@@ -3,4 +3,5 @@
 Each takes ``(spark, data_dir)``, runs over the whole tables with the library's defaults and returns a DataFrame.
 Unless it names a study, its cohort is the devices of all studies. A job that stores something does so in a new
 folder under the shared checkpoint directory; call the underlying class or function to choose a lasting one.
+A job whose result is only fitted numbers or counts gives that space back when it returns.
 """

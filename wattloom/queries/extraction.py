@@ -12,7 +12,7 @@ from wattloom.plans.extracts import Extracts, RawFolder
 from wattloom.plans.panel import Usage
 from wattloom.reports import quality
 from wattloom.sources.schemas import DEVICE_DAY
-from wattloom.sources.scratch import scratch_folder
+from wattloom.sources.scratch import scratch_folder, scratch_scope
 from wattloom.sources.warehouse import ParquetWarehouse
 
 _MEASURES = {
@@ -123,6 +123,7 @@ def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def cohort_switch(
     spark: SparkSession, data_dir: str, old_study: str = "baseline", new_study: str = "portables"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.extracts import Extracts
 from wattloom.plans.panel import PIVOTS, Usage
 from wattloom.sources.schemas import DEVICE_DAY
-from wattloom.sources.scratch import scratch_folder, stage
+from wattloom.sources.scratch import scratch_folder, scratch_scope, stage
 from wattloom.sources.warehouse import ParquetWarehouse
 
 _SLICE = 70
@@ -136,6 +136,7 @@ def generate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile(matrix).selectExpr("feature", f"{position} AS column_index", *_PROFILE)
 
 
+@scratch_scope()
 def refresh_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new device records, refit their encoding and rebuild the matrix from the same extracts; compare the two."""
     warehouse = ParquetWarehouse(spark, data_dir)

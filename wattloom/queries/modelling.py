@@ -26,7 +26,7 @@ from wattloom.plans.populations import features_by_population
 from wattloom.reports import power, quality
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.schemas import DEVICE_DAY
-from wattloom.sources.scratch import scratch_folder, stage
+from wattloom.sources.scratch import scratch_folder, scratch_scope, stage
 from wattloom.sources.warehouse import ParquetWarehouse, Warehouse
 
 _FIT = "feature string, coefficient double, intercept double"
@@ -71,11 +71,13 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return HoldoutSplitter(DEVICE_DAY).fit(days).transform(days)
 
 
+@scratch_scope()
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of all matrix columns with each other and with power, to find strong and redundant features."""
     return studies.correlations(Features.build(ParquetWarehouse(spark, data_dir)).matrix())
 
 
+@scratch_scope()
 @_returns(f"{_FIT}, {_QUALITY}")
 def train_power_model(spark: SparkSession, data_dir: str) -> list[tuple]:
     """The least-squares model of daily power: its named coefficients and its held-out quality."""
@@ -83,6 +85,7 @@ def train_power_model(spark: SparkSession, data_dir: str) -> list[tuple]:
     return [(*term, fit.model.intercept, *_quality(fit)) for term in fit.coefficients.items()]
 
 
+@scratch_scope()
 @_returns(f"{_FIT}, objective double, {_QUALITY}")
 def train_power_lasso(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> list[tuple]:
     """The lasso model of daily power: its sparse coefficients and its held-out quality."""
@@ -91,6 +94,7 @@ def train_power_lasso(spark: SparkSession, data_dir: str, alpha: float = 1.0) ->
     return [(*term, fit.model.intercept, objective, *_quality(fit)) for term in fit.coefficients.items()]
 
 
+@scratch_scope()
 @_returns(
     "study string, n_features int, n_devices bigint, n_train bigint, n_test bigint, "
     "intercept double, test_mse double, test_r2 double"
@@ -133,6 +137,7 @@ def predict_unmetered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredDataset(folder, "estimated_power").write(estimates).read()
 
 
+@scratch_scope()
 @_returns(f"feature string, fleet_coefficient double, cohort_coefficient double, {_QUALITY}")
 def fleet_power_model(spark: SparkSession, data_dir: str) -> list[tuple]:
     """The power model of every reporting device, next to the cohort's coefficients."""
@@ -170,6 +175,7 @@ def power_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.attribute_power(Experiment.of(features), features.fit.groups())
 
 
+@scratch_scope()
 @_returns(f"portable int, {_FIT}, {_QUALITY}")
 def chassis_models(spark: SparkSession, data_dir: str) -> Iterator[tuple]:
     """Separate power models for portable and other devices."""
@@ -179,16 +185,19 @@ def chassis_models(spark: SparkSession, data_dir: str) -> Iterator[tuple]:
         yield from ((portable, *term, fit.model.intercept, *_quality(fit)) for term in fit.coefficients.items())
 
 
+@scratch_scope()
 def device_fold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the power model by device, to measure it on devices it has never seen."""
     return studies.cross_validate(Experiment(Features.build(ParquetWarehouse(spark, data_dir)).matrix()))
 
 
+@scratch_scope()
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the power model month by month on all earlier days, and test it on the next month."""
     return backtest(ParquetWarehouse(spark, data_dir))
 
 
+@scratch_scope()
 @_returns(studies.ABLATION_COLUMNS)
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power model without each group of features, to see which telemetry is worth collecting."""
@@ -196,18 +205,21 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.ablate(Experiment.of(features), features.fit.groups())
 
 
+@scratch_scope()
 @_returns(studies.STABILITY_COLUMNS)
 def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standard error for each power coefficient that allows for one device's days being alike."""
     return studies.coefficient_errors(_experiment(spark, data_dir))
 
 
+@scratch_scope()
 @_returns(studies.PATH_COLUMNS)
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso over falling penalties, to see in what order features enter the power model."""
     return studies.lasso_path(_experiment(spark, data_dir))
 
 
+@scratch_scope()
 @_returns(
     "step_no int, alpha double, n_train bigint, mean_objective double, cv_mse double, chosen boolean, test_mse double"
 )
@@ -220,6 +232,7 @@ def lasso_alpha_search(spark: SparkSession, data_dir: str) -> Iterator[tuple]:
         yield step, trial.alpha, search.fit.training.n_rows, trial.mean_objective, trial.cv_mse, chosen, test_mse
 
 
+@scratch_scope()
 @_returns(f"{_FIT}, n_train bigint, objective double, test_mae double")
 def robust_power_fit(spark: SparkSession, data_dir: str) -> list[tuple]:
     """A linear power model that sensor spikes and zero-filled targets cannot pull far."""

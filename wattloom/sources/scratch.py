@@ -7,6 +7,7 @@ import threading
 import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _run_folders: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def shared_directory(spark: SparkSession) -> str:
@@ -31,7 +33,7 @@ def shared_directory(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    """A new, empty folder that all executors can reach and that lasts as long as the application or scope."""
     with _lock:
         directory = shared_directory(spark)
         folders = _run_folders.setdefault(spark.sparkContext, {})
@@ -39,7 +41,25 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
             run_folder = OwnFolder(Location(spark, directory), "wattloom")
             run_folder.create_until_exit()
             folders[directory] = run_folder.path
-    return OwnFolder(Location(spark, folders[directory]), label)
+    folder = OwnFolder(Location(spark, folders[directory]), label)
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block or decorated function when it ends.
+
+    Fitted models, and datasets in folders of your own, outlive the scope. Lazy frames over staged rows do not.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
@@ -48,20 +68,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     The copy is Parquet in the shared directory: it outlives any executor, readers load only the columns they
     need, and the optimizer knows its real size.
     """
-    return _copy(frame, scratch_folder(frame.sparkSession, label))
-
-
-@contextmanager
-def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """:func:`stage` for the length of a block, so that a long-running job does not pile up copies."""
     folder = scratch_folder(frame.sparkSession, label)
-    try:
-        yield _copy(frame, folder)
-    finally:
-        folder.remove()
-
-
-def _copy(frame: DataFrame, folder: Location) -> DataFrame:
     # Staged numbers rarely repeat, so dictionaries would cost more time than they save space.
     frame.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

@@ -13,7 +13,7 @@ from wattloom.plans.incremental import DailyPowerTable, merging, summing
 from wattloom.sources.locations import PathLike
 from wattloom.sources.merge_tables import BUCKETS, PERIOD, MergeTable, by_hash, by_period
 from wattloom.sources.schemas import DEVICE_DAY
-from wattloom.sources.scratch import staged
+from wattloom.sources.scratch import scratch_scope, stage
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob
 
@@ -106,8 +106,9 @@ class CpuUsageStream(MergingJob):
         return self.warehouse.stream("cpu_states")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self.cohort.per_device(lambda scope: telemetry.cpu_sums(scope.rows_of(batch))), "cpu") as sums:
-            self._merge_sums(sums, batch_id)
+        sums = self.cohort.per_device(lambda scope: telemetry.cpu_sums(scope.rows_of(batch)))
+        with scratch_scope():
+            self._merge_sums(stage(sums, "cpu_sums"), batch_id)
         cores = self.cores.read().selectExpr("guid", f"{telemetry.cores_from_rank('top_core')} AS cores", "since_batch")
         revised = []
         if self.scaled.exists():
