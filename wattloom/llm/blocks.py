@@ -34,17 +34,31 @@ def _conforming(schema: str) -> Callable[[pa.Table | dict], pa.Table]:
     return lambda columns: pa.table({name: columns[name] for name in fields.names}).cast(fields)
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """Regroup batches of any size into blocks that hold at most ``block_bytes`` of ``text`` beyond their last one."""
+    held, room = [], block_bytes
+    for batch in batches:
+        while len(batch):
+            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+            rows = min(np.searchsorted(filled, room) + 1, len(batch))
+            held.append(batch[:rows])
+            batch, room = batch[rows:], room - filled[rows - 1]
+            if room <= 0:
+                yield pa.Table.from_batches(held)
+                held, room = [], block_bytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_texts(
     frame: DataFrame, step: Callable[[pa.Table], pa.Table | dict], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Apply a step to consecutive rows that hold at most ``block_bytes`` of ``text`` beyond their longest one."""
+    """Apply a step to each block of consecutive rows with a ``text``, without a shuffle."""
     conform = _conforming(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
-            for first, rows in zip(*runs(filled // block_bytes)):
-                yield from conform(step(pa.table(batch.slice(first, rows)))).to_batches()
+        for block in in_blocks(batches, block_bytes):
+            yield from conform(step(block)).combine_chunks().to_batches()
 
     return frame.mapInArrow(run, schema)
 

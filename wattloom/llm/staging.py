@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.sources.locations import Location
 from wattloom.sources.scratch import scratch_folder, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written: shuffle files go as soon as it is complete, and texts reach Python in small batches.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 
 # A row may hold megabytes, so the writer checks its buffers from the first row on and keeps row groups small.
 _PARQUET_OPTIONS = {
@@ -51,12 +55,12 @@ def share_count(spark: SparkSession, amount: float = 0, per_share: float = 1) ->
 def write_table(folder: Location, frame: DataFrame) -> DataFrame:
     """Write a frame whose rows may be large to a new folder, free its shuffle files, and read it back."""
     spark = frame.sparkSession
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-    if was_off:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    changed = {name: was for name, value in _WRITE_SETTINGS.items() if (was := spark.conf.get(name)) != value}
     try:
+        for name in changed:
+            spark.conf.set(name, _WRITE_SETTINGS[name])
         frame.write.options(**_PARQUET_OPTIONS).parquet(folder.path)
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        for name, was in changed.items():
+            spark.conf.set(name, was)
     return spark.read.schema(frame.schema).parquet(folder.path)
