@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from wattloom.llm import arrays
 from wattloom.llm.blocks import pack, unpack
 from wattloom.llm.exact_dedup import golomb_decode, golomb_encode
-from wattloom.llm.ngram_tables import Layout
+from wattloom.llm.ngram_tables import Layout, locate_grams
 from wattloom.llm.phrase_dedup import locate_phrases
 from wattloom.llm.suffix_dedup import merged_suffixes
 from wattloom.llm.tokens import LETTERS_AND_DIGITS, Words
@@ -104,5 +104,5 @@ def test_the_linear_scan_finds_all_maximal_segments(scores):
 def test_the_grams_of_a_very_frequent_word_spread_over_all_partitions():
     layout = Layout(50)
     commonest = layout.word_ids(7, np.array([3, 10**9, 5]))[1]
-    loads = Counter(layout.place(np.stack([np.full(50_000, commonest), np.arange(50_000)]))[0])
+    loads = Counter(locate_grams([np.full(50_000, commonest), np.arange(50_000)], 50))
     assert len(loads) == 50 and max(loads.values()) < 1200

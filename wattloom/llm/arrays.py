@@ -69,16 +69,11 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], index
 
 
-def reduce_by(operation: np.ufunc, groups: np.ndarray, values: np.ndarray, start: float) -> np.ndarray:
-    """Fold the values of each group, numbered from 0, with ``np.add``, ``np.minimum`` or the like."""
-    folded = np.full(groups.max(initial=-1) + 1, start, values.dtype)
-    operation.at(folded, groups, values)
-    return folded
-
-
 def least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The least integer of each group."""
-    return reduce_by(np.minimum, groups, values, np.iinfo(values.dtype).max)
+    """The least integer of each group, numbered from 0."""
+    least = np.full(groups.max(initial=-1) + 1, np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, groups, values)
+    return least
 
 
 def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -95,6 +90,35 @@ def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     return keys
 
 
+def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A cheap hash of each row of 64-bit integers, of which the leading bits are good."""
+    hashes = columns[0].view(np.uint64) * np.uint64(_ODD)
+    for column in columns[1:]:
+        hashes ^= column.view(np.uint64)
+        hashes *= np.uint64(_FIRST_MULTIPLIER)
+    return hashes
+
+
+def find_rows(listed: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
+    """Where each wanted row stands among the listed ones, which are sorted, or -1."""
+    keys = row_keys([np.concatenate(both) for both in zip(listed, wanted)])
+    listed, wanted = np.split(keys, [len(listed[0])])
+    rows = np.searchsorted(listed, wanted)
+    return np.where(np.append(listed, -1).take(rows) == wanted, rows, -1)
+
+
+def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorting order and the sorted keys. Sorting keys with positions in their low bits beats ``argsort``."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    tagged = keys << bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    return tagged & (1 << bits) - 1, tagged >> bits
+
+
 def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Whether each of ``size`` positions lies in one of the half-open ranges, which may overlap."""
     steps = np.zeros(size + 1, np.int32)

@@ -1,8 +1,4 @@
-"""A corpus as rows of compressed blocks, and the packed rows in which blocks shuffle numbers.
-
-Word-level jobs move billions of small integers. A shuffled row costs many times as much as the integer in it, so a
-block aggregates its own numbers first, and then packs all that it has for one partition into a single row.
-"""
+"""A corpus as rows of compressed blocks, and the Arrow steps in which tasks work on those."""
 
 from __future__ import annotations
 
@@ -18,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.llm.arrays import distinct, least_by, reduce_by, runs
-from wattloom.llm.staging import share_count, store
+from wattloom.llm.staging import store
 
 BLOCK_BYTES = 4 << 20
-KEYS_PER_OWNER = 1 << 20
+PAYLOADS = "key long, payload binary"
 MESSAGES = "key long, sender long, payload binary"
 
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
@@ -111,8 +106,8 @@ def unpack_table(payload: bytes) -> pa.Table:
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Equally long columns of 64-bit numbers, compressed byte position by byte position and without leading zeros."""
-    numbers = np.stack([column.view("<u8") for column in columns])
-    widths = [(int(largest).bit_length() + 7) // 8 or 1 for largest in numbers.max(axis=1, initial=0)]
+    numbers = [np.ascontiguousarray(column).view("<u8") for column in columns]
+    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 or 1 for column in numbers]
     planes = (column.view(np.uint8).reshape(-1, 8).T[:width].tobytes() for column, width in zip(numbers, widths))
     return bytes([len(widths), *widths]) + zstandard.compress(b"".join(planes), 1)
 
@@ -128,21 +123,6 @@ def unpack(payload: bytes) -> np.ndarray:
     return numbers.view("<i8")[:, :, 0]
 
 
-def send(sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray]) -> dict:
-    """One message per receiver, with its entries of the columns. The entries must be sorted by receiver."""
-    firsts, lengths = runs(receivers)
-    payloads = [pack([column[first:stop] for column in columns]) for first, stop in zip(firsts, firsts + lengths)]
-    return {"key": receivers[firsts], "sender": np.full(len(firsts), sender), "payload": payloads}
-
-
-def receive(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each entry's sender, and the ``width`` columns, sorted by sender: answers line up with what was sent."""
-    messages = messages.sort_by("sender")
-    parts = [unpack(payload.as_py()) for payload in messages["payload"]]
-    senders = np.repeat(messages["sender"].to_numpy(), [part.shape[1] for part in parts])
-    return senders, np.concatenate([np.empty((width, 0), np.int64), *parts], axis=1)
-
-
 @dataclass(frozen=True)
 class Blocks:
     """Stored blocks of rows with a ``text``. A row's block and position never change, whichever task is retried."""
@@ -152,11 +132,13 @@ class Blocks:
     size: int
 
     @classmethod
-    def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    def of(
+        cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES, encode: Callable[[pa.Table], bytes] = pack_table
+    ) -> Blocks:
         """Pack a frame's rows where they lie."""
 
         def packed(rows: pa.Table) -> dict:
-            payload = pack_table(rows.drop_columns("key"))
+            payload = encode(rows.drop_columns("key"))
             return {"key": rows["key"][:1], "payload": [payload], "rows": [len(rows)], "size": [rows["text"].nbytes]}
 
         numbered = texts.withColumn("key", F.monotonically_increasing_id())
@@ -164,34 +146,3 @@ class Blocks:
         frame = store(frame, "blocks")
         rows, size = frame.agg(F.sum("rows"), F.sum("size")).first()
         return cls(frame, rows or 0, size or 0)
-
-    def count_hashes(self, expected: float, scan: Callable[[int, pa.Table], tuple], schema: str) -> DataFrame:
-        """Tell every block how often each of its hashes occurs in all blocks, and the least site that it occurs at.
-
-        ``scan(key, rows)`` returns a block's uniform 63-bit hashes, a site for each, and a function that turns the
-        counts and least sites of those hashes into output rows. About ``expected`` hashes are shared among owners
-        by range. An owner hears of a hash once per block, however frequent it is.
-        """
-        owners = share_count(self.frame.sparkSession, expected, KEYS_PER_OWNER)
-
-        def announce(block: int, payload: bytes) -> dict:
-            hashes, sites, _ = scan(block, unpack_table(payload))
-            ones, index = distinct(hashes)
-            hashes = hashes[ones]
-            return send(block, (hashes >> 32) * owners >> 31, [hashes, np.bincount(index), least_by(index, sites)])
-
-        def answer(owner: int, messages: pa.Table) -> dict:
-            blocks, (hashes, counts, sites) = receive(messages, 3)
-            index = distinct(hashes)[1]
-            totals = reduce_by(np.add, index, counts, 0)[index]
-            # Only what other blocks add is sent back. That is mostly nothing, which packs to nothing.
-            return send(owner, blocks, [totals - counts, sites - least_by(index, sites)[index]])
-
-        def conclude(block: int, payload: bytes, answers: pa.Table) -> pa.Table | dict:
-            hashes, sites, finish = scan(block, unpack_table(payload))
-            index = distinct(hashes)[1]
-            elsewhere, lower_by = receive(answers, 2)[1]
-            return finish((np.bincount(index) + elsewhere)[index], (least_by(index, sites) - lower_by)[index])
-
-        answers = gather(map_payloads(self.frame, announce, MESSAGES), answer, MESSAGES)
-        return deliver(self.frame, answers, conclude, schema)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.blocks import KEYS_PER_OWNER, MESSAGES, deliver, gather, map_payloads, pack, unpack
+from wattloom.llm.blocks import MESSAGES, deliver, gather, map_payloads, pack, unpack
 from wattloom.llm.corpus import LAST_ID, keyed
+from wattloom.llm.exchange import KEYS_PER_OWNER
 from wattloom.llm.staging import phase, share_count, store
 from wattloom.operators.frames import stack
 

@@ -12,22 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.blocks import MESSAGES, Blocks, deliver, gather, pack, pack_table, receive, unpack, unpack_table
-from wattloom.llm.corpus import keyed
-from wattloom.llm.ngram_tables import Layout, find_rows
+from wattloom.llm.blocks import MESSAGES, PAYLOADS, deliver, pack, unpack
+from wattloom.llm.exchange import Columns, add, add_reals, receive
+from wattloom.llm.ngram_tables import Layout, TokenBlock, in_waves, tokenize
 from wattloom.llm.staging import phase, reserve, share_count, store, write_table
-from wattloom.llm.tokens import Words
 from wattloom.operators.frames import stack
 from wattloom.sources.locations import Location, PathLike
+from wattloom.sources.scratch import scratch_scope
 
-TEXT_BYTES_PER_PARTITION = 6 << 20
+TEXT_BYTES_PER_PARTITION = 8 << 20
 
 # Counts up to this are discounted by Good-Turing. Greater ones are trusted, but for a sliver that leaves every
 # context some mass to back off with.
 _LARGEST_DISCOUNTED = 5
 _SLIVER = 0.01
-_END_HASH = 0
-_PARTITION = "key long, payload binary"
 
 
 @dataclass(frozen=True)
@@ -43,44 +41,52 @@ class Estimates:
     def order(self) -> int:
         return len(self.discounts)
 
+    def values(self, order: int) -> int:
+        """How many values the table of an order has for a gram."""
+        return 1 if order == self.order else 2
+
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         return counts - np.take(self.discounts[order - 1], counts, mode="clip")
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model. No table is ever broadcast or collected: blocks of text ask the partitions for their grams."""
+    """A trained model. No table is ever broadcast or collected: blocks of text ask the partitions for their grams.
+
+    ``tables[0]`` is the vocabulary. ``tables[n]`` has each n-gram's count and, below the top order, its backoff weight.
+    """
 
-    tables: DataFrame
+    tables: list[DataFrame]
     layout: Layout
     estimates: Estimates
 
     @classmethod
-    def fit(cls, docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2)) -> KatzModel:
+    def fit(cls, docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2), layout: Layout | None = None) -> KatzModel:
         """Count all n-grams of all texts, up to as many words as there are ``min_counts``.
 
         An n-gram rarer than its order's minimum goes into the discounts, and is then left to backoff, as is usual for
         single trigrams. Backoff weights make every context's probabilities sum to exactly 1 over the known tokens and
         one class for all unknown words. Tokens are words between ASCII whitespace, with A-Z lower-cased, and one end
         of text; that is also the only history of a first word. A null text is empty, and repeated rows count again.
+        The ``layout`` changes no probability, and by default suits the size of the texts.
         """
         if not min_counts or min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
             raise ValueError("the minimum counts must start at 1 and never fall")
         spark, order = docs.sparkSession, len(min_counts)
-        with phase(spark, "language-model") as result:
-            keep_vocabulary = reserve(spark, "vocabulary")
-            with phase(spark, "counts") as keep_counts:
-                with phase(spark, "tokens") as keep_tokens:
-                    corpus = Blocks.of(keyed(docs).drop("doc"))
-                    layout = Layout(share_count(spark, corpus.size, TEXT_BYTES_PER_PARTITION))
-                    words = layout.emit(corpus.frame, _word_hashes, counted=True)
-                    vocabulary = keep_vocabulary(gather(words, partial(_number_words, layout), _PARTITION))
-                    tokens = keep_tokens(_encode(layout, vocabulary, corpus))
-                grams = layout.emit(tokens, partial(_ngrams, range(1, order + 1)), counted=True)
-                schema = f"{_PARTITION}, n int, total long, spectrum array<long>"
-                counts = keep_counts(gather(grams, partial(_add_counts, layout, min_counts), schema))
-            estimates = _estimate(counts, order)
-            return cls(result(vocabulary.union(_with_backoff(layout, estimates, counts))), layout, estimates)
+        keepers = [reserve(spark, "ngrams") for _ in range(order + 1)]
+        with scratch_scope():
+            with phase(spark, "tokens") as keep_tokens:
+                corpus = tokenize(docs)
+                layout = layout or Layout(share_count(spark, corpus.size, TEXT_BYTES_PER_PARTITION))
+                vocabulary = keepers[0](layout.vocabulary(corpus))
+                tokens = keep_tokens(layout.encode(vocabulary, corpus.frame))
+            counts = {
+                n: store(_count(layout, vocabulary, tokens, n, least), "counts")
+                for n, least in reversed(list(enumerate(min_counts, 1)))
+            }
+            estimates = _estimate(counts)
+            tables = [keepers[n](_with_backoff(layout, estimates, counts, n)) for n in range(1, order + 1)]
+        return cls([vocabulary, *tables], layout, estimates)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known``, the log10 probability ``score`` and ``perplexity``.
@@ -90,23 +96,27 @@ class KatzModel:
         anything. Long texts are scored whole, and no rows give none. A model of no rows gives every text a score of 0.
         """
         layout, estimates = self.layout, self.estimates
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+        def scores(blocks: DataFrame) -> DataFrame:
+            tokens = store(layout.encode(self.tables[0], blocks), "tokens")
+            answers = {
+                n: layout.grams(n).look_up(self.tables[n], estimates.values(n), tokens, partial(_grams, n))
+                for n in range(1, estimates.order + 1)
+            }
+            # The top order has the largest requests and the smallest answers, so those requests are freed first.
+            answers[estimates.order] = store(answers[estimates.order], "answers")
+            return deliver(tokens, _by_order(answers), partial(_score_block, layout, estimates), schema)
+
         with phase(docs.sparkSession, "scores") as result:
-            with phase(docs.sparkSession, "tokens") as keep_tokens:
-                vocabulary = self.tables.where(layout.in_tables(0, 0))
-                tokens = keep_tokens(_encode(layout, vocabulary, Blocks.of(keyed(docs).drop("doc"))))
-            # One order at a time, the largest first, so that only one order's requests are on disk.
-            answers = [
-                store(layout.look_up(self.tables.where(layout.in_tables(n, n)), tokens, partial(_ngrams, [n]), 2), "found")
-                for n in range(estimates.order, 0, -1)
-            ]
-            schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-            scores = deliver(tokens, stack(answers), partial(_score_block, layout, estimates), schema)
-            return result(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
+            scored = in_waves(tokenize(docs), scores, "scores")
+            return result(scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
     def save(self, path: PathLike) -> None:
         """Write the model to a new folder. Its settings are published last, so a stopped write cannot be loaded."""
-        folder = Location(self.tables.sparkSession, path)
-        write_table(folder / "tables", self.tables)
+        folder = Location(self.tables[0].sparkSession, path)
+        for n, table in enumerate(self.tables):
+            write_table(folder / f"table{n}", table)
         (folder / "model.json").publish_json({"layout": asdict(self.layout), "estimates": asdict(self.estimates)})
 
     @classmethod
@@ -114,7 +124,9 @@ class KatzModel:
         """The model that was saved in a folder."""
         folder = Location(spark, path)
         saved = (folder / "model.json").read_json()
-        return cls(spark.read.parquet(str(folder / "tables")), Layout(**saved["layout"]), Estimates(**saved["estimates"]))
+        estimates = Estimates(**saved["estimates"])
+        tables = [spark.read.schema(PAYLOADS).parquet(str(folder / f"table{n}")) for n in range(estimates.order + 1)]
+        return cls(tables, Layout(**saved["layout"]), estimates)
 
 
 def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
@@ -132,65 +144,44 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
     return [*discounts, _SLIVER]
 
 
-def _tokenize(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(rows["text"], lower=True)
-    hashes = np.insert(arrays.top_bits(arrays.mix(words.codes())), words.bounds[1:], _END_HASH)
-    return hashes[None], np.diff(words.bounds) + 1
-
-
-def _word_hashes(_: int, payload: bytes) -> dict[int, np.ndarray]:
-    return {0: _tokenize(unpack_table(payload))[0]}
-
-
-def _number_words(layout: Layout, key: int, messages: pa.Table) -> dict:
-    hashes, counts = receive(messages, 2)[1]
-    ones, index = arrays.distinct(hashes)
-    ids = layout.word_ids(key, arrays.reduce_by(np.add, index, counts, 0))
-    return {"key": [key], "payload": [pack([hashes[ones], ids])]}
+def _grams(n: int, _: int, payload: bytes) -> Columns:
+    """What a block asks the table of an order for."""
+    block = TokenBlock.unpack(payload)
+    return block.ngrams(n)[1] if n > 1 else [block.words]
 
 
-def _encode(layout: Layout, vocabulary: DataFrame, corpus: Blocks) -> DataFrame:
-    """The blocks with word ids, 0 for an unknown word, in place of text."""
+def _by_order(frames: dict[int, DataFrame]) -> DataFrame:
+    return stack(frame.withColumn("n", F.lit(n)) for n, frame in frames.items())
 
-    def encoded(key: int, payload: bytes, answers: pa.Table) -> dict:
-        rows = unpack_table(payload)
-        hashes, sizes = _tokenize(rows)
-        ids = pack(layout.read_answers(answers, 0, hashes, 1))
-        doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks())
-        block = pa.table({"doc_ids": doc_ids, "sizes": [sizes], "ids": [ids]})
-        return {"key": [key], "payload": [pack_table(block)]}
 
-    return deliver(corpus.frame, layout.look_up(vocabulary, corpus.frame, _word_hashes, 1), encoded, _PARTITION)
+def _read(layout: Layout, answers: pa.Table, grams: Columns, values: int = 1) -> Columns:
+    return layout.grams(len(grams)).read(answers.filter(answers["n"].to_numpy() == len(grams)), grams, values)
 
 
-def _decode(payload: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """An encoded block's document ids, its word ids, and each of those's position in its text."""
-    doc_ids, sizes, ids = (column[0] for column in unpack_table(payload).columns)
-    sizes = sizes.values.to_numpy()
-    return doc_ids.values, unpack(ids.as_py())[0], arrays.ranges(np.zeros_like(sizes), sizes)
+def _count(layout: Layout, vocabulary: DataFrame, tokens: DataFrame, n: int, min_count: int) -> DataFrame:
+    """The partitions of one order's counts, each with the ``total`` and the ``spectrum`` of all that it counted."""
 
+    def occurrences(key: int, payload: bytes) -> Columns:
+        if n == 1:
+            return unpack(payload)[1:]
+        grams = _grams(n, key, payload)
+        return [*grams, np.ones_like(grams[0])]
 
-def _ngrams(orders: Sequence[int], _: int, payload: bytes) -> dict[int, np.ndarray]:
-    """The grams that end at each token with enough history. Rolling puts an end token before every text."""
-    _, ids, positions = _decode(payload)
-    return {n: np.stack([np.roll(ids, back)[positions >= n - 2] for back in reversed(range(n))]) for n in orders}
-
+    def tabulate(partition: int, entries: Columns) -> dict:
+        counts = entries[-1]
+        spectrum = np.bincount(np.minimum(counts, _LARGEST_DISCOUNTED + 2), minlength=_LARGEST_DISCOUNTED + 3)
+        kept = np.flatnonzero(counts >= min_count)
+        payload = pack([column.take(kept) for column in entries])
+        return {"key": [partition], "payload": [payload], "total": [counts.sum()], "spectrum": [spectrum]}
 
-def _add_counts(layout: Layout, min_counts: Sequence[int], key: int, messages: pa.Table) -> dict:
-    n = layout.table_of(key)
-    grams, (counts,) = layout.split(key, receive(messages, n + 1)[1])
-    ones, index = arrays.distinct(arrays.row_keys(grams))
-    counts = arrays.reduce_by(np.add, index, counts, 0)
-    spectrum = np.bincount(np.minimum(counts, _LARGEST_DISCOUNTED + 2), minlength=_LARGEST_DISCOUNTED + 3)
-    kept = counts >= min_counts[n - 1]
-    payload = pack([*grams[:, ones[kept]], counts[kept]])
-    return {"key": [key], "payload": [payload], "n": [n], "total": [counts.sum()], "spectrum": [spectrum]}
+    schema = f"{PAYLOADS}, total long, spectrum array<long>"
+    return layout.grams(n).aggregate(tokens if n > 1 else vocabulary, occurrences, [add], tabulate, schema)
 
 
-def _estimate(counts: DataFrame, order: int) -> Estimates:
-    sums = np.zeros((order, _LARGEST_DISCOUNTED + 4), np.int64)
+def _estimate(counts: dict[int, DataFrame]) -> Estimates:
+    sums = np.zeros((len(counts), _LARGEST_DISCOUNTED + 4), np.int64)
     spectrum = [F.sum(F.col("spectrum")[count]) for count in range(_LARGEST_DISCOUNTED + 3)]
-    for n, *own in counts.groupBy("n").agg(F.sum("total"), *spectrum).collect():
+    for n, *own in _by_order(counts).groupBy("n").agg(F.sum("total"), *spectrum).collect():
         sums[n - 1] = own
     tokens, *unigrams = sums[0].tolist()
     discounts = [good_turing_discounts(own[1:]) for own in sums.tolist()]
@@ -198,51 +189,62 @@ def _estimate(counts: DataFrame, order: int) -> Estimates:
     return Estimates(tokens, sum(unigrams), freed / tokens if tokens else 1.0, discounts)
 
 
-def _with_backoff(layout: Layout, estimates: Estimates, counts: DataFrame) -> DataFrame:
-    """Add each gram's log10 backoff weight as a context: the mass that its followers leave, here and one order down."""
-
-    def shorter_grams(key: int, payload: bytes) -> dict[int, np.ndarray]:
-        grams = layout.split(key, unpack(payload))[0]
-        return {len(shorter): shorter for shorter in (grams[1:], grams[1:-1]) if len(shorter)}
-
-    def masses(key: int, payload: bytes, answers: pa.Table) -> dict:
-        n, (grams, (own,)) = layout.table_of(key), layout.split(key, unpack(payload))
-        lower = layout.read_answers(answers, n - 1, grams[1:], 1)[0]
-        total = layout.read_answers(answers, n - 2, grams[1:-1], 1)[0] if n > 2 else estimates.tokens
-        below = estimates.discounted(n - 1, lower) / total
-        return layout.route(key, n - 1, grams[:-1], estimates.discounted(n, own), below)
-
-    def weigh(key: int, payload: bytes, messages: pa.Table) -> dict:
-        grams, (own,) = layout.split(key, unpack(payload))
-        contexts, amounts = layout.split(key, receive(messages, len(grams) + 2)[1])
-        rows = find_rows(grams, contexts)
-        taken, below = (np.bincount(rows, amount.view(np.float64), len(own)) for amount in amounts)
-        return {"key": [key], "payload": [pack([*grams, own, np.log10((own - taken) / own / (1 - below))])]}
-
-    longer = counts.where("n > 1")
-    answers = layout.look_up(counts.where(f"n < {estimates.order}"), longer, shorter_grams, 1)
-    return deliver(counts, store(deliver(longer, answers, masses, MESSAGES), "masses"), weigh, _PARTITION)
-
-
-def _score_block(layout: Layout, estimates: Estimates, key: int, payload: bytes, answers: pa.Table) -> dict:
-    doc_ids, ids, positions = _decode(payload)
-    found = np.zeros((estimates.order + 1, 2, len(ids)), np.int64)
-    for n, grams in _ngrams(range(1, estimates.order + 1), key, payload).items():
-        found[n][:, positions >= n - 2] = layout.read_answers(answers, n, grams, 2)
-    counts, backoffs = found[:, 0], found[:, 1].view(np.float64)
+def _with_backoff(layout: Layout, estimates: Estimates, counts: dict[int, DataFrame], n: int) -> DataFrame:
+    """Add each n-gram's log10 backoff weight: the mass that its followers leave, here over one order down."""
+    if n == estimates.order:
+        return counts[n].select("key", "payload")
+
+    def masses(partition: int, payload: bytes, answers: pa.Table) -> dict:
+        *grams, own = unpack(payload)
+        totals = _read(layout, answers, grams[1:-1])[0] if n > 1 else estimates.tokens
+        below = estimates.discounted(n, _read(layout, answers, grams[1:])[0]) / totals
+        firsts = arrays.runs(*grams[:-1])[0]
+        sums = [np.add.reduceat(mass, firsts) for mass in (estimates.discounted(n + 1, own), below)]
+        return {"key": [partition], "payload": [pack([*(words.take(firsts) for words in grams[:-1]), *sums])]}
+
+    def as_message(partition: int, entries: Columns) -> dict:
+        return {"key": [partition], "sender": [partition], "payload": [pack(entries)]}
+
+    def weigh(partition: int, payload: bytes, messages: pa.Table) -> dict:
+        (*grams, own), (*contexts, taken, below) = unpack(payload), receive(messages, n + 2)[1]
+        rows, weights = arrays.find_rows(grams, contexts), np.zeros(len(own))
+        weights[rows] = np.log10((own[rows] - taken.view(np.float64)) / own[rows] / (1 - below.view(np.float64)))
+        return {"key": [partition], "payload": [pack([*grams, own, weights])]}
+
+    def shortened(length: int, _: int, payload: bytes) -> Columns:
+        return unpack(payload)[1 : 1 + length]
+
+    followers = counts[n + 1]
+    answers = {m: layout.grams(m).look_up(counts[m], 1, followers, partial(shortened, m)) for m in (n, n - 1) if m}
+    partial_masses = deliver(followers, _by_order(answers), masses, PAYLOADS)
+    summed = layout.grams(n).aggregate(
+        store(partial_masses, "masses"), lambda _, payload: unpack(payload), [add_reals] * 2, as_message, MESSAGES
+    )
+    return deliver(counts[n], summed, weigh, PAYLOADS)
+
+
+def _score_block(layout: Layout, estimates: Estimates, _: int, payload: bytes, answers: pa.Table) -> dict:
+    block = TokenBlock.unpack(payload)
+    # For each order, the count and then the backoff weight of the gram that ends at each token.
+    found = {1: [own.take(block.tokens) for own in _read(layout, answers, [block.words], estimates.values(1))]}
+    for n in range(2, estimates.order + 1):
+        ends, grams = block.ngrams(n)
+        found[n] = np.zeros((estimates.values(n), len(block.tokens)), np.int64)
+        for column, own in zip(found[n], _read(layout, answers, grams, estimates.values(n))):
+            column[ends] = own
 
     def log_probability(n: int) -> np.ndarray:
         """Of every token after ``n - 1`` others. Its context is the gram of that length at the token before."""
+        seen = np.flatnonzero(found[n][0])
         if n == 1:
-            logs, totals = np.full(len(ids), np.log10(estimates.unknown)), np.full(len(ids), estimates.tokens)
+            logs, totals = np.full(len(block.tokens), np.log10(estimates.unknown)), estimates.tokens
         else:
-            logs, totals = log_probability(n - 1) + np.roll(backoffs[n - 1], 1), np.roll(counts[n - 1], 1)
-        seen = np.flatnonzero(counts[n])
-        logs[seen] = np.log10(estimates.discounted(n, counts[n][seen]) / totals[seen])
+            contexts, weights = found[n - 1]
+            logs, totals = log_probability(n - 1) + np.roll(weights.view(np.float64), 1), contexts.take(seen - 1)
+        logs[seen] = np.log10(estimates.discounted(n, found[n][0].take(seen)) / totals)
         return logs
 
-    base = np.log10((counts[1] + 0.5) / (estimates.tokens + 0.5 * (estimates.words + 1)))
-    tokens = {"n_tokens": positions >= 0, "n_known": ids > 0, "base_score": base}
-    tokens["score"] = log_probability(estimates.order)
-    starts = np.flatnonzero(positions == 0)
-    return {"doc_id": doc_ids} | {name: np.add.reduceat(values, starts) for name, values in tokens.items()}
+    base = np.log10((found[1][0] + 0.5) / (estimates.tokens + 0.5 * (estimates.words + 1)))
+    per_token = {"n_known": found[1][0] > 0, "base_score": base, "score": log_probability(estimates.order)}
+    sums = {name: np.add.reduceat(values, block.starts()) for name, values in per_token.items()}
+    return {"doc_id": block.doc_ids, "n_tokens": block.sizes} | sums

@@ -24,6 +24,7 @@ from wattloom.llm.blocks import Blocks, gather
 from wattloom.llm.bottom_k import Similarity
 from wattloom.llm.components import connected_components
 from wattloom.llm.corpus import KEY_TYPE, LAST_ID, key_of, keyed, unwrapped
+from wattloom.llm.exchange import count_hashes
 from wattloom.llm.staging import phase, share_count, store
 
 TILE_BYTES = 2 << 20
@@ -46,7 +47,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), til
         with phase(spark, "sketched") as stored:
             corpus = Blocks.of(keyed(docs))
             schema = f"doc {KEY_TYPE}, doc_id long, n_shingles long, node binary, homes array<long>, text string"
-            sketched = stored(corpus.count_hashes(corpus.rows * similarity.k, partial(_scan, similarity), schema))
+            sketched = stored(count_hashes(corpus, corpus.rows * similarity.k, partial(_scan, similarity), schema))
         components = _components(sketched, similarity, tile_bytes)
         classed = _with_component(sketched.drop("homes", "text").where("n_shingles > 0"), components)
         classed = store(classed.drop("node"), "classes")

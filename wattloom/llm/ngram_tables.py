@@ -1,105 +1,141 @@
-"""Partitioned tables of n-grams, and counting into and looking up in them.
+"""Texts as word ids, and where the n-grams of those live in partitioned tables.
 
-Table ``n`` holds n-grams of word ids, and table 0 the hashes of the words. A partition is one row: a ``key`` and a
-packed ``payload`` whose first columns are the grams and whose others are their values.
+A table has one row per partition: its number as ``key``, and its sorted grams and their values as a packed ``payload``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattloom.llm import arrays
-from wattloom.llm.blocks import MESSAGES, deliver, map_payloads, receive, send, unpack
+from wattloom.llm.blocks import PAYLOADS, Blocks, deliver, pack, pack_table, unpack, unpack_table
+from wattloom.llm.corpus import keyed
+from wattloom.llm.exchange import FAN_OUT, Columns, Owners, add
+from wattloom.llm.staging import phase
+from wattloom.llm.tokens import Words
+from wattloom.operators.frames import stack
 
-# The grams that a row has for each table, as a matrix with one row per word position.
-GramsOf = Callable[[int, bytes], Mapping[int, np.ndarray]]
+TOKEN_BLOCK_BYTES = 6 << 20
+
+_END_HASH = 0
+_WAVES = 3
+
+
+class TokenBlock(NamedTuple):
+    """Some texts as ``sizes`` tokens each, the last being the end of text. A token is a position in ``words``.
+
+    The words are hashes at first, and ids once they were looked up in a vocabulary; an unknown word's id is 0.
+    """
+
+    doc_ids: pa.Array
+    sizes: np.ndarray
+    tokens: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> TokenBlock:
+        words = Words(rows["text"], lower=True)
+        hashes = np.insert(arrays.top_bits(arrays.mix(words.codes())), words.bounds[1:], _END_HASH)
+        encoded = pa.array(hashes).dictionary_encode()
+        tokens = encoded.indices.to_numpy().astype(np.int64)
+        return cls(rows["doc_id"].combine_chunks(), np.diff(words.bounds) + 1, tokens, encoded.dictionary.to_numpy())
+
+    @classmethod
+    def unpack(cls, payload: bytes) -> TokenBlock:
+        doc_ids, *numbers = (column[0] for column in unpack_table(payload).columns)
+        return cls(doc_ids.values, *(unpack(column.as_py())[0] for column in numbers))
+
+    def pack(self) -> bytes:
+        doc_ids = pa.ListArray.from_arrays([0, len(self.doc_ids)], self.doc_ids)
+        return pack_table(pa.table([doc_ids, *([pack([column])] for column in self[1:])], self._fields))
+
+    def starts(self) -> np.ndarray:
+        """Each text's first token."""
+        return arrays.bounds_of(self.sizes)[:-1]
+
+    def ngrams(self, n: int) -> tuple[np.ndarray, Columns]:
+        """The tokens that have enough history, and the gram that ends at each. An end token precedes every text."""
+        skipped = max(n - 2, 0)
+        ends = arrays.ranges(self.starts() + skipped, np.maximum(self.sizes - skipped, 0))
+        ids = self.words.take(self.tokens)
+        return ends, [ids.take(ends - back) for back in reversed(range(n))]
+
+
+def tokenize(docs: DataFrame) -> Blocks:
+    """The documents as stored :class:`TokenBlock` rows with hashed words."""
+    return Blocks.of(keyed(docs).drop("doc"), TOKEN_BLOCK_BYTES, lambda rows: TokenBlock.of(rows).pack())
+
+
+def in_waves(corpus: Blocks, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """Store a step's result for one share of the blocks after another, so that only one's lookups are on disk."""
+    waves, results = min(_WAVES, 1 + corpus.size // TOKEN_BLOCK_BYTES), []
+    for wave in range(waves):
+        with phase(corpus.frame.sparkSession, label) as result:
+            results.append(result(step(corpus.frame.where(f"pmod(xxhash64(key), {waves}) = {wave}"))))
+    return stack(results)
+
+
+def locate_grams(grams: Columns, partitions: int) -> np.ndarray:
+    """Each gram's partition.
+
+    Grams with one first word stay together, which packs well, unless it is frequent: the most frequent word of each
+    partition spreads its grams over all partitions, the next over half of them, and so on.
+    """
+    ranks = grams[0] // partitions
+    homes = grams[0] - ranks * partitions
+    if len(grams) > 1:
+        spread = partitions >> np.clip(ranks - 1, 0, 62)
+        homes += arrays.top_bits(arrays.row_hashes(grams[1:]), 31) * spread >> 31
+        homes -= partitions * (homes >= partitions)
+    return homes
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where each gram lives, when every table has this many partitions."""
+    """The vocabulary and every table of a model have this many partitions."""
 
     partitions: int
+    fan_out: int = FAN_OUT
 
-    def table_of(self, key: int) -> int:
-        return key // self.partitions
-
-    def in_tables(self, first: int, last: int) -> str:
-        """A condition on ``key`` that chooses these tables."""
-        return f"key >= {first * self.partitions} AND key < {(last + 1) * self.partitions}"
+    @property
+    def words(self) -> Owners:
+        return Owners(self.partitions, fan_out=self.fan_out)
 
-    def split(self, key: int, columns: np.ndarray) -> list[np.ndarray]:
-        """A partition's or message's grams, and their values."""
-        return np.split(columns, [max(self.table_of(key), 1)])
+    def grams(self, n: int) -> Owners:
+        return Owners(self.partitions, n, locate_grams, self.fan_out)
 
-    def word_ids(self, key: int, counts: np.ndarray) -> np.ndarray:
-        """Ids above 0 for the words of a partition of table 0: the more frequent, the smaller, and so the cheaper."""
+    def word_ids(self, partition: int, counts: np.ndarray) -> np.ndarray:
+        """Ids above 0 for the words of a vocabulary partition: the more frequent, the smaller, and so the cheaper."""
         ids = np.empty_like(counts)
-        ids[np.argsort(-counts, kind="stable")] = np.arange(1, len(counts) + 1) * self.partitions + key
+        ids[np.argsort(-counts, kind="stable")] = np.arange(1, len(counts) + 1) * self.partitions + partition
         return ids
 
-    def place(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct grams' partitions in order, those grams, and each given gram's index among them.
-
-        Grams with one first word stay together, which packs well, unless it is frequent: the most frequent word of
-        each partition spreads its grams over all partitions, the next over half of them, and so on.
-        """
-        partitions = grams[0] % self.partitions
-        if len(grams) > 1:
-            rest = np.zeros(grams.shape[1], np.uint64)
-            for words in grams[1:]:
-                rest = arrays.mix(rest + words.view(np.uint64))
-            spread = np.maximum(self.partitions >> np.clip(grams[0] // self.partitions - 1, 0, 62), 1)
-            partitions = (partitions + (arrays.top_bits(rest, 31) * spread >> 31)) % self.partitions
-        ones, index = arrays.distinct(arrays.row_keys([partitions, *grams]))
-        return partitions[ones], grams[:, ones], index
-
-    def route(self, sender: int, table: int, grams: np.ndarray, *amounts: np.ndarray) -> dict:
-        """Messages that take each distinct gram, with the sums of its amounts, to its partition of a table."""
-        partitions, grams, index = self.place(grams)
-        sums = [arrays.reduce_by(np.add, index, amount, 0) for amount in amounts]
-        return send(sender, table * self.partitions + partitions, [*grams, *sums])
-
-    def emit(self, frame: DataFrame, grams_of: GramsOf, counted: bool) -> DataFrame:
-        """Messages with the distinct grams of every row, and how often it has each if they are ``counted``."""
-
-        def step(key: int, payload: bytes) -> dict:
-            parts = [
-                self.route(key, table, grams, *[np.ones(grams.shape[1], np.int64)] * counted)
-                for table, grams in grams_of(key, payload).items()
-            ]
-            return {name: [value for part in parts for value in part[name]] for name in parts[0]}
-
-        return map_payloads(frame, step, MESSAGES)
-
-    def look_up(self, tables: DataFrame, frame: DataFrame, grams_of: GramsOf, width: int) -> DataFrame:
-        """Messages to every row with the ``width`` values of its grams; zeros for a gram that is not listed."""
-
-        def answer(key: int, payload: bytes | None, requests: pa.Table) -> dict:
-            askers, wanted = receive(requests, max(self.table_of(key), 1))
-            found = np.zeros((width, len(askers)), np.int64)
-            if payload is not None:
-                grams, values = self.split(key, unpack(payload))
-                rows = find_rows(grams, wanted)
-                found[:, rows >= 0] = values[:, rows[rows >= 0]]
-            return send(key, askers, found)
-
-        return deliver(tables, self.emit(frame, grams_of, counted=False), answer, MESSAGES)
-
-    def read_answers(self, answers: pa.Table, table: int, grams: np.ndarray, width: int) -> np.ndarray:
-        """The values that :meth:`look_up` found for a row's grams of one table, in the order of those."""
-        own = answers.filter(answers["sender"].to_numpy() // self.partitions == table)
-        return receive(own, width)[1][:, self.place(grams)[2]]
-
-
-def find_rows(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted gram stands among the sorted, listed ones, or -1."""
-    keys = arrays.row_keys(np.concatenate([listed, wanted], axis=1))
-    listed, wanted = np.split(keys, [listed.shape[1]])
-    rows = np.searchsorted(listed, wanted)
-    return np.where(np.append(listed, -1)[rows] == wanted, rows, -1)
+    def vocabulary(self, corpus: Blocks) -> DataFrame:
+        """The table of all word hashes in tokenised blocks, with each word's id and count."""
+
+        def uses(_: int, payload: bytes) -> Columns:
+            block = TokenBlock.unpack(payload)
+            return [block.words, np.bincount(block.tokens)]
+
+        def number(partition: int, entries: Columns) -> dict:
+            hashes, counts = entries
+            return {"key": [partition], "payload": [pack([hashes, self.word_ids(partition, counts), counts])]}
+
+        return self.words.aggregate(corpus.frame, uses, [add], number, PAYLOADS)
+
+    def encode(self, vocabulary: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The blocks with word ids in place of hashes."""
+
+        def with_ids(key: int, payload: bytes, answers: pa.Table) -> dict:
+            block = TokenBlock.unpack(payload)
+            (ids,) = self.words.read(answers, [block.words], 1)
+            return {"key": [key], "payload": [block._replace(words=ids).pack()]}
+
+        answers = self.words.look_up(vocabulary, 1, blocks, lambda _, payload: [TokenBlock.unpack(payload).words])
+        return deliver(blocks, answers, with_ids, PAYLOADS)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wattloom.llm import arrays
 from wattloom.llm.blocks import Blocks, deliver, gather, unpack_table
 from wattloom.llm.corpus import LAST_ID, keyed
+from wattloom.llm.exchange import count_hashes
 from wattloom.llm.staging import phase, share_count, store
 from wattloom.llm.tokens import Bytes, Words, list_array
 from wattloom.operators.frames import stack
@@ -142,7 +143,7 @@ def _round(search: RepeatSearch, pending: Blocks, gram: int, most_shards: int) -
     spark = pending.frame.sparkSession
     stretches = 2 * pending.size / search.units.typical_size / (search.width - gram + 2)
     with phase(spark, "repeats") as result:
-        passages = pending.count_hashes(stretches, partial(search.scan, gram), f"home long, {_PASSAGE}")
+        passages = count_hashes(pending, stretches, partial(search.scan, gram), f"home long, {_PASSAGE}")
         passages = store(passages.withColumn("size", F.length("text")), "passages")
         homes = passages.groupBy("home").agg(F.ceil(F.sum("size") / search.shard_bytes).alias("parts"))
         crowded = store(homes.withColumn("parts", F.least("parts", F.lit(most_shards))).where("parts > 1"), "homes")

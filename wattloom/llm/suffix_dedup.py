@@ -49,7 +49,7 @@ def transform(symbols: np.ndarray) -> Transform:
     ranks = np.where(is_end, np.cumsum(is_end), symbols + is_end.sum()) - 1
     depth = 1
     while True:
-        suffixes, keys = _stable_sort(ranks * (ranks.max() + 1) + np.roll(ranks, -depth))
+        suffixes, keys = arrays.stable_sort(ranks * (ranks.max() + 1) + np.roll(ranks, -depth))
         is_new = arrays.changes(keys)
         if is_new.all():
             return Transform(suffixes, symbols[suffixes - 1])
@@ -68,7 +68,8 @@ def merge(transforms: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.n
     preceding = np.concatenate([part.preceding for part in transforms])
     rows = np.arange(len(preceding), dtype=np.int32)
     last_to_first = np.empty_like(rows)
-    last_to_first[np.concatenate([_stable_sort(p.preceding)[0] + at for p, at in zip(transforms, offsets)])] = rows
+    by_symbol = [arrays.stable_sort(part.preceding)[0] + offset for part, offset in zip(transforms, offsets)]
+    last_to_first[np.concatenate(by_symbol)] = rows
 
     symbol_bits = int(preceding.max()).bit_length() or 1
     stride = min(depth, (63 - len(rows).bit_length()) // symbol_bits)
@@ -79,7 +80,7 @@ def merge(transforms: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.n
 
     intervals, passes = np.zeros((2, len(rows)), np.int32)
     for _ in range(0, depth, stride):
-        order, leading = _stable_sort(context.take(rows))
+        order, leading = arrays.stable_sort(context.take(rows))
         rows = leap.take(rows).take(order)
         parted = arrays.changes(leading, intervals.take(order))
         intervals = np.cumsum(parted, dtype=np.int32)
@@ -114,15 +115,3 @@ def repeated_intervals(passages: Bytes, width: int) -> np.ndarray:
     intervals = np.empty_like(suffixes)
     intervals[suffixes] = np.cumsum(common < width)
     return intervals[arrays.ranges(texts.bounds[originals] + originals, np.diff(passages.bounds))]
-
-
-def _stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorting order and the sorted keys. Sorting keys with positions in their low bits beats ``argsort``."""
-    bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + bits > 63:
-        order = np.argsort(keys, kind="stable")
-        return order, keys[order]
-    tagged = keys << bits
-    tagged |= np.arange(len(keys))
-    tagged.sort()
-    return tagged & (1 << bits) - 1, tagged >> bits
