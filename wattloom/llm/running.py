@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.staging import share_count, store
+from wattloom.llm.staging import shuffle_partitions, store
 
 _RANGES_PER_PARTITION = 8
 
 
 def range_count(spark: SparkSession) -> int:
     """Into how many ranges to cut an order so that they spread evenly over the shuffle partitions."""
-    return _RANGES_PER_PARTITION * share_count(spark)
+    return _RANGES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def hash_range(spark: SparkSession, hashes: Column | str) -> Column:

@@ -47,9 +47,15 @@ def phase(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], Dat
         yield keep
 
 
-def share_count(spark: SparkSession, amount: float = 0, per_share: float = 1) -> int:
-    """Into how many shares of bounded size to cut an amount of work; at least one for each shuffle partition."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_share))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def share_count(spark: SparkSession, amount: float, per_share: float) -> int:
+    """Into how many shares to cut an amount of work. Shares shrink, to a sixteenth at most, to give every task one."""
+    full = amount / per_share
+    return max(1, math.ceil(full), min(shuffle_partitions(spark), math.ceil(16 * full)))
 
 
 def write_table(folder: Location, frame: DataFrame) -> DataFrame:
