@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -82,10 +83,19 @@ def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     def span(values: np.ndarray) -> int:
         return int(values.max(initial=0)) + 1
 
-    keys = columns[0]
+    def ranks(values: np.ndarray) -> np.ndarray:
+        if span(values) > 8 * len(values):
+            return distinct(values)[1]
+        occurs = np.zeros(span(values), bool)
+        occurs[values] = True
+        table, occurring = np.empty(len(occurs), np.int64), np.flatnonzero(occurs)
+        table[occurring] = np.arange(len(occurring))
+        return table.take(values)
+
+    keys = ranks(columns[0]) if math.prod(map(span, columns)) >= 1 << 63 else columns[0]
     for column in columns[1:]:
         while span(keys) * span(column) >= 1 << 63:
-            keys, column = (distinct(keys)[1], column) if span(keys) > span(column) else (keys, distinct(column)[1])
+            keys, column = (ranks(keys), column) if span(keys) > span(column) else (keys, ranks(column))
         keys = keys * span(column) + column
     return keys
 

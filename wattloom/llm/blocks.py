@@ -108,8 +108,8 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Equally long columns of 64-bit numbers, compressed byte position by byte position and without leading zeros."""
     numbers = [np.ascontiguousarray(column).view("<u8") for column in columns]
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 or 1 for column in numbers]
-    planes = (column.view(np.uint8).reshape(-1, 8).T[:width].tobytes() for column, width in zip(numbers, widths))
-    return bytes([len(widths), *widths]) + zstandard.compress(b"".join(planes), 1)
+    planes = [column.view(np.uint8)[position::8] for column, width in zip(numbers, widths) for position in range(width)]
+    return bytes([len(widths), *widths]) + zstandard.compress(np.concatenate(planes), 1)
 
 
 def unpack(payload: bytes) -> np.ndarray:

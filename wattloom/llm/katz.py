@@ -147,7 +147,7 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
 def _grams(n: int, _: int, payload: bytes) -> Columns:
     """What a block asks the table of an order for."""
     block = TokenBlock.unpack(payload)
-    return block.ngrams(n)[1] if n > 1 else [block.words]
+    return block.ngrams(n) if n > 1 else [block.words]
 
 
 def _by_order(frames: dict[int, DataFrame]) -> DataFrame:
@@ -165,7 +165,7 @@ def _count(layout: Layout, vocabulary: DataFrame, tokens: DataFrame, n: int, min
         if n == 1:
             return unpack(payload)[1:]
         grams = _grams(n, key, payload)
-        return [*grams, np.ones_like(grams[0])]
+        return [*grams, np.minimum(grams[0], 1)]
 
     def tabulate(partition: int, entries: Columns) -> dict:
         counts = entries[-1]
@@ -228,10 +228,7 @@ def _score_block(layout: Layout, estimates: Estimates, _: int, payload: bytes, a
     # For each order, the count and then the backoff weight of the gram that ends at each token.
     found = {1: [own.take(block.tokens) for own in _read(layout, answers, [block.words], estimates.values(1))]}
     for n in range(2, estimates.order + 1):
-        ends, grams = block.ngrams(n)
-        found[n] = np.zeros((estimates.values(n), len(block.tokens)), np.int64)
-        for column, own in zip(found[n], _read(layout, answers, grams, estimates.values(n))):
-            column[ends] = own
+        found[n] = _read(layout, answers, block.ngrams(n), estimates.values(n))
 
     def log_probability(n: int) -> np.ndarray:
         """Of every token after ``n - 1`` others. Its context is the gram of that length at the token before."""

@@ -59,12 +59,12 @@ class TokenBlock(NamedTuple):
         """Each text's first token."""
         return arrays.bounds_of(self.sizes)[:-1]
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, Columns]:
-        """The tokens that have enough history, and the gram that ends at each. An end token precedes every text."""
-        skipped = max(n - 2, 0)
-        ends = arrays.ranges(self.starts() + skipped, np.maximum(self.sizes - skipped, 0))
-        ids = self.words.take(self.tokens)
-        return ends, [ids.take(ends - back) for back in reversed(range(n))]
+    def ngrams(self, n: int) -> Columns:
+        """The gram that ends at each token. An end token precedes every text; a gram from before that starts with 0."""
+        ids, too_early = self.words.take(self.tokens), np.minimum(self.sizes, max(n - 2, 0))
+        grams = [np.roll(ids, back) for back in reversed(range(n))]
+        grams[0][arrays.ranges(self.starts(), too_early)] = 0
+        return grams
 
 
 def tokenize(docs: DataFrame) -> Blocks:
