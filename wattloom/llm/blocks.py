@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.llm.staging import store
+from wattloom.llm.staging import shuffle_partitions, store
 
 BLOCK_BYTES = 4 << 20
 PAYLOADS = "key long, payload binary"
@@ -76,6 +76,13 @@ def gather(frame: DataFrame, step: Callable[[int, pa.Table], pa.Table | dict], s
     return frame.groupBy("key").applyInArrow(lambda key, rows: conform(step(key[0].as_py(), rows)), schema)
 
 
+def gather_evenly(frame: DataFrame, step: Callable[[int, pa.Table], pa.Table | dict], schema: str) -> DataFrame:
+    """:func:`gather` for costly steps on keys that count from 0. Tasks take those in turn, where hashes would clump."""
+    conform, tasks = _conforming(schema), shuffle_partitions(frame.sparkSession)
+    dealt = frame.withColumn("task", (F.col("key") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "key").applyInArrow(lambda key, rows: conform(step(key[1].as_py(), rows)), schema)
+
+
 def deliver(
     frame: DataFrame, messages: DataFrame, step: Callable[[int, bytes | None, pa.Table], pa.Table | dict], schema: str
 ) -> DataFrame:

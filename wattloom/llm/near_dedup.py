@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.blocks import Blocks, gather
+from wattloom.llm.blocks import Blocks, gather_evenly
 from wattloom.llm.bottom_k import Similarity
 from wattloom.llm.components import connected_components
 from wattloom.llm.corpus import KEY_TYPE, LAST_ID, key_of, keyed, unwrapped
@@ -135,9 +135,9 @@ def _across_tiles(crowds: DataFrame, tile_bytes: int) -> tuple[DataFrame, int]:
 
 def _links(dealt: DataFrame, shares: int, similarity: Similarity) -> DataFrame:
     """Links between components, within each home's tile ``low`` if that is also ``high``, and else between the two."""
-    key = f"pmod(xxhash64(home, low, high), {shares}) AS key"
+    key = f"pmod(hash(home, high - low) + low, {shares}) AS key"
     cells = dealt.selectExpr(key, "home", "low", "high", "tile", "component", "text")
-    return gather(cells, partial(_search, similarity), "a binary, b binary")
+    return gather_evenly(cells, partial(_search, similarity), "a binary, b binary")
 
 
 def _search(similarity: Similarity, _: int, rows: pa.Table) -> dict:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.blocks import Blocks, deliver, gather, unpack_table
+from wattloom.llm.blocks import Blocks, deliver, gather_evenly, unpack_table
 from wattloom.llm.corpus import LAST_ID, keyed
 from wattloom.llm.exchange import count_hashes
 from wattloom.llm.staging import phase, share_count, store
@@ -33,6 +33,8 @@ SHARD_BYTES = 1 << 19
 
 # A site is about this much of one document, so that a long document spreads over many homes.
 _SITE_BYTES = 1 << 14
+# What a passage weighs in a shard beside its text, which bounds the rows in a shard too.
+_PASSAGE_BYTES = 256
 # Each round deals a home over at most this fraction of the shards of the round before.
 _SHRINKAGE = 1 / 16
 
@@ -144,7 +146,7 @@ def _round(search: RepeatSearch, pending: Blocks, gram: int, most_shards: int) -
     stretches = 2 * pending.size / search.units.typical_size / (search.width - gram + 2)
     with phase(spark, "repeats") as result:
         passages = count_hashes(pending, stretches, partial(search.scan, gram), f"home long, {_PASSAGE}")
-        passages = store(passages.withColumn("size", F.length("text")), "passages")
+        passages = store(passages.withColumn("size", F.length("text") + _PASSAGE_BYTES), "passages")
         homes = passages.groupBy("home").agg(F.ceil(F.sum("size") / search.shard_bytes).alias("parts"))
         crowded = store(homes.withColumn("parts", F.least("parts", F.lit(most_shards))).where("parts > 1"), "homes")
         size, parts = stack([passages, crowded]).agg(F.sum("size"), F.max("parts")).first()
@@ -155,7 +157,7 @@ def _round(search: RepeatSearch, pending: Blocks, gram: int, most_shards: int) -
                 "split": F.col("parts").isNotNull(),
             }
         )
-        return result(gather(dealt.drop("home", "parts", "size"), search.judge, _PASSAGE)), parts or 1
+        return result(gather_evenly(dealt.drop("home", "parts", "size"), search.judge, _PASSAGE)), parts or 1
 
 
 def _places(rows: pa.Table, bounds: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> dict:
