@@ -39,9 +39,13 @@ class Similarity:
         tails = accumulate(math.comb(k, hits) * p**hits * (1 - p) ** (k - hits) for hits in range(k + 1))
         return sum(tail <= self.miss for tail in tails)
 
+    def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its values a set shares, at least, with any that it is linked with."""
+        return -(-sizes * self.percent // 100)
+
     def needed(self, retained: np.ndarray) -> np.ndarray:
         """How many of its retained values a sketch shares, at least, with any that it is to be linked with."""
-        return np.minimum(-(-retained * self.percent // 100), self.matches)
+        return np.minimum(self.least_overlap(retained), self.matches)
 
     def sets(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's sorted, distinct shingle hashes, and their bounds. Fewer words, if any, make one shingle."""

@@ -6,7 +6,9 @@
    crowd. Lists with one home are searched together, so a document travels about once.
 3. At a home, overlapping sketches are filtered and verified, and only a spanning forest of the links is put out.
 4. A crowded home is cut into tiles that share a few pivots, which connects a group of copies of any size in linear
-   time. Whatever is then outside the home's largest component meets every tile, so that no link is lost.
+   time. If that leaves the crowd divided, as pages of one template are, its members move to the homes of the rarest
+   quarter of *all* their shingles, one of which every link must share. Most then stand alone.
+5. Whatever is still outside its home's largest component meets every tile of the home, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +29,14 @@ from wattloom.llm.components import connected_components
 from wattloom.llm.corpus import KEY_TYPE, LAST_ID, key_of, keyed, unwrapped
 from wattloom.llm.exchange import count_hashes
 from wattloom.llm.staging import phase, share_count, store
+from wattloom.llm.tokens import Words
 
 TILE_BYTES = 2 << 20
 
 # What a document weighs in a tile beside its text, which bounds the documents in a tile too.
 _MEMBER_BYTES = 4096
 _PIVOTS = 8
+_MEMBER = "node binary, homes array<long>, text string, weight long"
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -46,8 +51,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), til
     with phase(spark, "near-copies") as result:
         with phase(spark, "sketched") as stored:
             corpus = Blocks.of(keyed(docs))
-            schema = f"doc {KEY_TYPE}, doc_id long, n_shingles long, node binary, homes array<long>, text string"
-            sketched = stored(count_hashes(corpus, corpus.rows * similarity.k, partial(_scan, similarity), schema))
+            schema = f"doc {KEY_TYPE}, doc_id long, n_shingles long, {_MEMBER}"
+            scan = partial(_scan, similarity, whole_sets=False)
+            sketched = stored(count_hashes(corpus, corpus.rows * similarity.k, scan, schema))
         components = _components(sketched, similarity, tile_bytes)
         classed = _with_component(sketched.drop("homes", "text").where("n_shingles > 0"), components)
         classed = store(classed.drop("node"), "classes")
@@ -65,25 +71,26 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return unwrapped(once.join(keepers, "doc", "left_semi"))
 
 
-def _scan(similarity: Similarity, _: int, rows: pa.Table) -> tuple:
+def _scan(similarity: Similarity, _: int, rows: pa.Table, whole_sets: bool) -> tuple:
+    """A block's retained values, their sites, and a function that adds each row's homes once all lists are known."""
     values, bounds = similarity.sets(rows["text"])
     # Equal sets are one node of the graph, named by a 128-bit digest.
     nodes = [xxhash.xxh3_128_digest(own) for own in np.split(values, bounds[1:-1])]
-    retained = np.minimum(np.diff(bounds), similarity.k)
+    retained = np.diff(bounds) if whole_sets else np.minimum(np.diff(bounds), similarity.k)
     owners = np.repeat(np.arange(len(rows)), retained)
     hashes = arrays.top_bits(arrays.mix(values[arrays.ranges(bounds[:-1], retained)]))
     sites = np.frombuffer(b"".join(nodes), "<u4")[::4].astype(np.int64)
 
     def with_homes(counts: np.ndarray, homes: np.ndarray) -> dict:
-        probes = np.minimum(retained - similarity.needed(retained) + 1, retained)
+        shared = similarity.least_overlap(retained) if whole_sets else similarity.needed(retained)
+        probes = np.minimum(retained - shared + 1, retained)
         by_rarity = np.argsort(arrays.row_keys([owners, counts]), kind="stable")
         rarest = by_rarity[arrays.ranges(arrays.bounds_of(retained)[:-1], probes)]
         rarest = rarest[counts[rarest] > 1]
         visits = rarest[arrays.distinct(arrays.row_keys([owners[rarest], homes[rarest]]))[0]]
         limits = np.searchsorted(owners[visits], np.arange(len(rows) + 1))
-        return {
-            "doc": rows["doc"],
-            "doc_id": rows["doc_id"],
+        return dict(zip(rows.column_names, rows.columns)) | {
+            "weight": pc.add(pc.binary_length(rows["text"]), _MEMBER_BYTES),
             "n_shingles": np.diff(bounds),
             "node": nodes,
             "homes": pa.LargeListArray.from_arrays(limits, homes[visits]),
@@ -94,9 +101,9 @@ def _scan(similarity: Similarity, _: int, rows: pa.Table) -> tuple:
 
 
 def _components(sketched: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
-    members = sketched.where("text IS NOT NULL").dropDuplicates(["node"])
-    members = members.selectExpr("node", "homes", "text", f"octet_length(text) + {_MEMBER_BYTES} AS weight")
-    members = store(members, "members").selectExpr("node", "explode(homes) AS home", "text", "weight")
+    nodes = sketched.where("text IS NOT NULL").select("node", "homes", "text", "weight").dropDuplicates(["node"])
+    nodes = store(nodes, "members")
+    members = nodes.selectExpr("* EXCEPT (homes)", "explode(homes) AS home")
     tiles = F.ceil(F.sum("weight") / tile_bytes).alias("tiles")
     crowded = store(members.groupBy("home").agg(tiles, F.count("*").alias("crowd")).where("tiles > 1"), "crowded")
 
@@ -109,8 +116,18 @@ def _components(sketched: DataFrame, similarity: Similarity, tile_bytes: int) ->
     if crowded.isEmpty():
         return components
 
-    crowds = store(_with_component(members.join(crowded, "home", "left_semi"), components), "crowds")
-    bridges = store(_links(*_across_tiles(crowds, tile_bytes), similarity), "bridges")
+    visits = _with_component(members.select("node", "home").join(crowded, "home", "left_semi"), components)
+    visits = store(visits, "crowds")
+    divided = visits.groupBy("home").agg(F.expr("min(component) < max(component) AS divided")).where("divided")
+    unsettled = visits.join(store(divided, "divided"), "home", "left_semi").select("node", "component").distinct()
+    crowd = Blocks.of(nodes.join(unsettled, "node").select("component", "text"))
+    if not crowd.rows:
+        return components
+
+    scan = partial(_scan, similarity, whole_sets=True)
+    moved = store(count_hashes(crowd, crowd.size / Words.typical_size, scan, f"component binary, {_MEMBER}"), "moved")
+    cells = _across_tiles(moved.selectExpr("* EXCEPT (homes)", "explode(homes) AS home"), tile_bytes)
+    bridges = store(_links(*cells, similarity), "bridges")
     return components if bridges.isEmpty() else connected_components(bridges.union(components))
 
 
@@ -121,6 +138,7 @@ def _across_tiles(crowds: DataFrame, tile_bytes: int) -> tuple[DataFrame, int]:
         F.expr("max((weight, component)).component AS largest"),
         F.expr(f"ceil(max(weight) / {tile_bytes}) AS inside"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {tile_bytes}) AS outside"),
+        F.sum("weight").alias("total"),
     )
     plans = store(plans.where("outside > 0"), "tiles")
     dealt = crowds.join(plans, "home").selectExpr(
@@ -128,9 +146,9 @@ def _across_tiles(crowds: DataFrame, tile_bytes: int) -> tuple[DataFrame, int]:
         "IF(component = largest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside)) AS tile",
         "explode(sequence(0, outside + IF(component = largest, 0, inside) - 1)) AS partner",
     )
-    pairs = plans.agg(F.expr("sum(outside * (outside + 2 * inside))")).first()[0] or 0
+    load = plans.agg(F.expr(f"sum(least(total, {tile_bytes}D) * outside * (outside + 2 * inside))")).first()[0] or 0
     dealt = dealt.selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
-    return dealt, share_count(crowds.sparkSession, pairs)
+    return dealt, share_count(crowds.sparkSession, load, tile_bytes)
 
 
 def _links(dealt: DataFrame, shares: int, similarity: Similarity) -> DataFrame:
