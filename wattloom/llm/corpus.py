@@ -47,6 +47,12 @@ def unwrapped(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*[F.col("row")[name].alias(name) for name in fields], *added)
 
 
+def sample_by(frame: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows, chosen by a uniform 64-bit hash. About twice as many leave the scan."""
+    share = 2 * limit / max(frame.count(), 1)
+    return frame.where(draw <= (2 * share - 1) * 2.0**63).distinct().orderBy(draw).limit(limit)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import sql
 from wattloom.llm import licence_notices
-from wattloom.llm.corpus import keyed
+from wattloom.llm.corpus import keyed, sample_by
 from wattloom.llm.licence_notices import UNKNOWN
 from wattloom.llm.staging import store
 from wattloom.sources.scratch import scratch_scope
@@ -60,9 +60,10 @@ class LicenceClassifier:
         by_family = [[row.grams for row in patterns if row.family == family and row.grams] for family in families]
         labelled = _with_grams(_literal_rows(spark, [*examples, *templates]))
         matched = _similarity("grams", _gram_lists(grams for own in by_family for grams in own))
-        background = _with_grams(_background(docs, max_background, separator)).where(f"{matched} < {MIN_SIMILARITY}")
 
         with scratch_scope():
+            background = store(_with_grams(_background(docs, max_background, separator)), "background")
+            background = background.where(f"{matched} < {MIN_SIMILARITY}")
             rows = labelled.withColumn("given", F.lit(True)).union(background.withColumn("given", F.lit(False)))
             label = f"double(array_position({sql.text_array(families)}, family) - 1) AS label"
             rows = rows.selectExpr(label, "grams", "given", "pmod(xxhash64(text), 5) = 0 AS held_out")
@@ -168,7 +169,7 @@ def _with_grams(rows: DataFrame) -> DataFrame:
 def _background(docs: DataFrame, limit: int, separator: str) -> DataFrame:
     split = keyed(docs).selectExpr("xxhash64(doc) AS draw", f"{_paragraphs(separator)} AS paragraphs")
     one = split.selectExpr("draw", "get(paragraphs, int(pmod(draw, greatest(size(paragraphs), 1)))) AS text")
-    return one.orderBy("draw").limit(limit).dropna().selectExpr(f"'{UNKNOWN}' AS family", "text")
+    return sample_by(one, F.col("draw"), limit).dropna().selectExpr(f"'{UNKNOWN}' AS family", "text")
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
 from wattloom.llm.blocks import map_texts
-from wattloom.llm.corpus import KEY_TYPE, keyed, without
+from wattloom.llm.corpus import KEY_TYPE, keyed, sample_by, without
 from wattloom.llm.staging import store
 from wattloom.llm.tokens import LETTERS_AND_DIGITS, Words, list_array
 from wattloom.sources.scratch import scratch_scope
@@ -67,8 +67,8 @@ class ToxicityModel:
         Null labels and ids are skipped. Copies of a text count once, with their majority label, toxic on a tie.
         Without a telling word every score is the labels' toxic rate, and without labels it is close to 0.
         """
-        chosen = labels.select(labels["doc_id"].cast("long"), labels["toxic"].cast("int")).dropna().distinct()
-        chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labels)
+        chosen = labels.select(labels["doc_id"].cast("long"), labels["toxic"].cast("int")).dropna()
+        chosen = sample_by(chosen, F.xxhash64("doc_id", "toxic"), max_labels)
         with scratch_scope():
             texts = keyed(docs).join(F.broadcast(chosen), "doc_id").groupBy("text")
             texts = texts.agg(F.expr("int(avg(toxic) >= 0.5) AS toxic"))
