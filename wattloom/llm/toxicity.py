@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.blocks import map_texts
-from wattloom.llm.corpus import KEY_TYPE, keyed, sample_by, without
+from wattloom.llm.blocks import in_blocks, map_texts
+from wattloom.llm.corpus import keyed, sample_by, text_of
 from wattloom.llm.staging import store
 from wattloom.llm.tokens import LETTERS_AND_DIGITS, Words, list_array
 from wattloom.sources.scratch import scratch_scope
@@ -83,23 +83,29 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Scan every whole text once, without a shuffle.
 
-        Returns the key ``doc``, ``doc_id``, ``score`` (the chance of a toxic label), ``evidence`` and ``passages`` for
-        every row. A passage is a maximal segment of words that chance would give less than once in a clean text of
-        this length; the evidence sums their ``-ln(e_value)``. A null or empty text has none, and the lowest score.
+        Returns ``doc_id``, ``score`` (the chance of a toxic label), ``evidence`` and ``passages`` for every row. A
+        passage is a maximal segment of words that chance would give less than once in a clean text of this length,
+        however long; the evidence sums their ``-ln(e_value)``. A null or empty text has none, and the lowest score.
         Only the text decides, so repeated rows agree, and ids and other columns may be anything. No rows give none.
         """
         lexicon, calibration = self.lexicon, self.calibration
 
         def scored(rows: pa.Table) -> dict:
             evidence, passages = _scan(lexicon, rows["text"])
-            found = {"score": calibration.probability(evidence), "evidence": evidence, "passages": passages}
-            return {"doc": rows["doc"], "doc_id": rows["doc_id"], **found}
+            score = calibration.probability(evidence)
+            return {"doc_id": rows["doc_id"], "score": score, "evidence": evidence, "passages": passages}
 
-        return map_texts(keyed(docs), scored, f"doc {KEY_TYPE}, doc_id long, score double, evidence double, {_PASSAGES}")
+        return map_texts(keyed(docs).drop("doc"), scored, f"doc_id long, score double, evidence double, {_PASSAGES}")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, unchanged, that score below the threshold."""
-        return without(docs, store(self.score(docs).where(F.col("score") >= threshold).select("doc"), "toxic"))
+        """The rows, unchanged, that score below the threshold. They are filtered as they are read, without a shuffle."""
+        lexicon, calibration = self.lexicon, self.calibration
+
+        def is_clean(texts: pa.Array) -> pa.Array:
+            evidence = [_scan(lexicon, block["text"])[0] for block in in_blocks([pa.record_batch({"text": texts})])]
+            return pa.array(calibration.probability(np.concatenate([[], *evidence])) < threshold)
+
+        return docs.where(F.arrow_udf(is_clean, "boolean")(text_of(docs)))
 
 
 def maximal_segments(steps: Iterable[tuple[int, float, float]]) -> list[tuple[int, int, float]]:
