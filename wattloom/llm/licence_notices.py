@@ -90,10 +90,14 @@ SURROUNDINGS = [
 
 
 def labelled_notices() -> list[tuple[str, str]]:
-    """Every name in every naming sentence and every clause in every surrounding, each with its family."""
+    """Every name in every naming sentence and every clause in every surrounding, each with its family.
+
+    A long clause also appears in halves, as line breaks often cut it.
+    """
+    clauses = {family: [part for clause in own for part in _with_halves(clause)] for family, own in CLAUSES.items()}
     return [
         (family, frame.format(wording))
-        for wordings, frames in ((NAMES, NAMING), (CLAUSES, SURROUNDINGS))
+        for wordings, frames in ((NAMES, NAMING), (clauses, SURROUNDINGS))
         for family, own in wordings.items()
         for wording in own
         for frame in frames
@@ -104,3 +108,9 @@ def templates() -> list[tuple[str, str]]:
     """The names and clauses of the known families."""
     listed = [*NAMES.items(), *CLAUSES.items()]
     return [(family, wording) for family, own in listed if family != UNKNOWN for wording in own]
+
+
+def _with_halves(clause: str) -> list[str]:
+    words = clause.split()
+    middle = len(words) // 2
+    return [clause, " ".join(words[:middle]), " ".join(words[middle:])] if middle >= 7 else [clause]
