@@ -11,7 +11,7 @@ from pytest import approx
 
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 from wattloom import Cohort
-from wattloom.operators.joins import lookup_join, salted_join
+from wattloom.operators.joins import bloom_filtered, lookup_join, salted_join
 from wattloom.operators.median import grouped_median
 from wattloom.operators.weighted import weighted_contributions
 from wattloom.plans import telemetry
@@ -110,24 +110,40 @@ def test_medians_are_exact_however_few_values_a_task_may_hold(spark, max_values)
 def skewed(session):
     """Facts of which a third are copies with one key and a third have no key, and a lookup of some keys."""
     facts = session.range(0, 24_000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    return facts, session.range(0, 24_000, 2).selectExpr("id AS key", "-id AS label")
+    return facts, session.range(0, 24_000, 2).selectExpr("id AS key", "-id AS label", "IF(id = 0, 8000, 1) AS n_facts")
 
 
+@pytest.mark.parametrize("counted_in", [None, "n_facts"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_result(unbroadcast, how):
+def test_salting_changes_no_result(unbroadcast, how, counted_in):
     facts, lookup = skewed(unbroadcast)
-    assert_same_rows(salted_join(facts, lookup, ["key"], how, rows_per_split=1_000), facts.join(lookup, "key", how))
+    assert_same_rows(salted_join(facts, lookup, ["key"], how, counted_in, 1_000), facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_a_heavy_key_over_tasks(spark):
+@pytest.mark.parametrize("how, counted_in", [("left", None), ("inner", "n_facts")])
+def test_salting_spreads_a_heavy_key_over_tasks(spark, how, counted_in):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = salted_join(*skewed(session), ["key"], "left", rows_per_split=1_000)
+    joined = salted_join(*skewed(session), ["key"], how, counted_in, rows_per_split=1_000)
     per_task = joined.selectExpr("key", "spark_partition_id() AS task").groupBy("key", "task").count()
     assert per_task.selectExpr("max(count)").first()[0] <= 4_000
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_others(spark):
+    facts = spark.range(50_000).selectExpr("id", "md5(string(id)) AS key")
+    passed = bloom_filtered(facts, facts.where("id < 2000"), "key", 2_000)
+    matches, others = passed.selectExpr("count_if(id < 2000)", "count_if(id >= 2000)").first()
+    assert passed.columns == facts.columns and matches == 2_000 and others < 0.02 * 48_000
+
+
+def test_a_cohort_is_judged_by_its_real_size(spark):
+    fleet = spark.range(3_000_000).selectExpr("id", "repeat('x', 25) || id AS guid")
+    assert not Cohort(spark.createDataFrame([("a",), ("b",)], "guid string")).is_large
+    assert not Cohort(fleet.where("id % 1000 = 0")).is_large
+    assert Cohort(fleet).is_large
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
     facts = spark.range(10**9).selectExpr("id AS key")
     assert "_salt" not in physical_plan(lookup_join(facts, spark.range(100).selectExpr("id AS key"), ["key"], "left"))

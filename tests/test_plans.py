@@ -10,6 +10,7 @@ from tests.comparison import assert_same_table, connect
 from tests.helpers import physical_plan
 from wattloom.queries import extraction, features, reporting
 from wattloom.queries.definitions import definition
+from wattloom.sources.schemas import TELEMETRY_DAYS
 
 NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition"]
 
@@ -49,3 +50,27 @@ def test_the_panel_scans_each_source_once_and_aggregates_by_hash(spark, odd_dir)
     scanned = re.findall(r"Location: .*/(app_usage|web_visits|hw_metrics|cpu_states)\.parquet", plan)
     assert sorted(scanned) == ["app_usage", "cpu_states", "hw_metrics", "web_visits"]
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (extraction.cohort_filter, ["package_power"]),
+        (extraction.extract_app_usage, ["app_usage"]),
+        (extraction.extract_web_usage, ["web_visits"]),
+        (extraction.extract_temperature, ["hw_metrics"]),
+        (extraction.app_categorize, ["app_usage"]),
+        (extraction.temperature_contribution, ["hw_metrics"]),
+        (features.daily_panel, ["app_usage", "cpu_states", "hw_metrics", "web_visits"]),
+        (reporting.approx_reading_quantiles, ["cpu_states", "hw_metrics", "package_power"]),
+        (reporting.repeated_rows, sorted(TELEMETRY_DAYS)),
+    ],
+)
+def test_telemetry_is_scanned_once_also_when_nothing_can_be_broadcast(unbroadcast, odd_dir, job, tables):
+    plan = physical_plan(job(unbroadcast, odd_dir), "formatted")
+    assert sorted(re.findall(rf"Location: .*/({'|'.join(TELEMETRY_DAYS)})\.parquet", plan)) == tables
+
+
+def test_a_large_cohort_filters_the_scan_and_splits_a_flooding_device(unbroadcast, odd_dir):
+    plan = physical_plan(extraction.extract_app_usage(unbroadcast, odd_dir))
+    assert re.search(r"hashpartitioning\(guid#\d+, _salt#\d+", plan).start() < plan.index("BroadcastHashJoin [_word")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions import sql
@@ -19,17 +19,31 @@ ROWS_PER_SPLIT = 100_000
 # A key outside the heaviest 10,000 holds under 0.01% of the rows, and is joined unsplit.
 MAX_SPLIT_KEYS = 10_000
 
-# A stream cannot be counted beforehand, so each of its keys is split this many ways.
-STREAM_SPLITS = 16
+# Keys whose rows were not counted are all split this many ways. Adaptive execution splits a heavy one further.
+SPLITS = 16
+
+# A Bloom filter has at most this many words of 64 bits, 32 MB with their numbers, and is of use for this many keys.
+_MAX_FILTER_WORDS = 1 << 21
+MAX_FILTER_KEYS = 16 * _MAX_FILTER_WORDS
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(frame: DataFrame, allowance: int = -1) -> bool:
-    """Whether the frame's size, by its files and plan, is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the frame's size, by its files and plan, is within the session's threshold or the ``allowance``."""
+    return estimated_bytes(frame) <= max(broadcast_threshold(frame.sparkSession), allowance)
 
-    A size in bytes up to ``allowance`` fits whatever that setting is.
-    """
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= max(threshold, allowance)
+
+def bloom_filtered(facts: DataFrame, lookup: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """The facts without most of those whose key is not among the lookup's ``n_keys``, and without a shuffle."""
+    word = f"pmod(xxhash64({sql.quote(key)}), {min(n_keys // 4 + 1, _MAX_FILTER_WORDS)}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({sql.quote(key)}), {shift}) & 63)" for shift in (0, 6, 12))
+    words = aggregate(lookup.selectExpr(word, f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
+    probed = facts.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return probed.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")
 
 
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,29 +59,35 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_split: int = ROWS_PER_SPLIT
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counted_in: str | None = None,
+    rows_per_split: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """A shuffle join in which no key, null included, sends all of its facts to one task.
+    """A shuffle join in which no key, null included, sends all of its facts to one task. The facts are read once.
 
-    The facts of a heavy key are dealt out over several splits, and its lookup row is repeated in each. A fact's
-    split follows from its input partition, so exact copies spread too and a retried task deals the same way again.
+    The facts of a key are dealt out over several splits, and its lookup row is repeated in each. A fact's split
+    follows from its input partition, so exact copies spread too and a retried task deals the same way again. If the
+    lookup has each key's number of facts in the column ``counted_in``, only the heavy keys are split.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    if facts.isStreaming:
-        facts, lookup = (side.selectExpr("*", f"{STREAM_SPLITS} AS _splits") for side in (facts, lookup))
+    if counted_in is None:
+        facts, lookup = (side.selectExpr("*", f"{SPLITS} AS _splits") for side in (facts, lookup))
     else:
-        heavy = _heavy_keys(facts, keys, rows_per_split)
+        heavy = _heavy_keys(lookup.withColumnRenamed(counted_in, "_rows"), keys, rows_per_split)
         facts, lookup = (_with_splits(side, heavy, keys) for side in (facts, lookup))
     dealt = facts.selectExpr("* EXCEPT (_splits)", "spark_partition_id() % _splits AS _salt")
     repeated = lookup.selectExpr("* EXCEPT (_splits)", "explode(sequence(0, _splits - 1)) AS _salt")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _heavy_keys(facts: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = aggregate(facts, keys, _rows="count(*)").where(f"_rows > {rows_per_split}")
-    heaviest = counts.orderBy(F.desc("_rows"), *map(sql.quote, keys)).limit(MAX_SPLIT_KEYS)
+def _heavy_keys(counts: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = counts.where(f"_rows > {rows_per_split}")
+    heaviest = heavy.orderBy(F.desc("_rows"), *map(sql.quote, keys)).limit(MAX_SPLIT_KEYS)
     return heaviest.selectExpr(
         *[f"{sql.quote(key)} AS _key{index}" for index, key in enumerate(keys)],
         f"int(least(ceil(_rows / {rows_per_split}), {4 * tasks})) AS _key_splits",

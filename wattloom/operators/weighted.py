@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate
-from wattloom.operators.joins import lookup_join
+from wattloom.operators.joins import salted_join
+from wattloom.sources.scratch import stage
 
 
 def weighted_sum(value: str, weight: str) -> str:
@@ -26,8 +27,8 @@ def weighted_mean(value: str, weight: str) -> str:
 
 
 def total_weights(frame: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """Each group's ``total_weight``."""
-    return aggregate(frame, keys, total_weight=f"sum({weight})")
+    """Each group's ``total_weight`` and its number of rows, ``group_rows``."""
+    return aggregate(frame, keys, total_weight=f"sum({weight})", group_rows="count(*)")
 
 
 def weighted_contributions(
@@ -41,4 +42,5 @@ def weighted_contributions(
     if totals is None:
         totals = total_weights(frame, keys, weight)
     share = f"try_divide({weight} * {sql.finite(value)}, total_weight) AS contribution"
-    return lookup_join(frame, totals, keys, "inner").selectExpr("*", share)
+    joined = salted_join(frame, stage(totals, "totals"), keys, "inner", counted_in="group_rows")
+    return joined.selectExpr("* EXCEPT (group_rows)", share)

@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattloom.functions import sql
+from wattloom.operators import joins
 from wattloom.operators.frames import aggregate, stack
-from wattloom.operators.joins import SHORT_LIST_BYTES, fits_broadcast, lookup_join
 from wattloom.sources.scratch import stage
 from wattloom.sources.warehouse import Warehouse
 
 WITNESSES = 100_000
 
+# Unless the session turns broadcasts off, a cohort may take this much memory on each executor: a million devices.
+BROADCAST_BYTES = 96 << 20
+_BYTES_PER_LISTING = 64
+
 
 class Cohort:
     """A set of devices, given as a frame with a ``guid`` column; ``None`` is the whole fleet.
@@ -44,12 +48,18 @@ class Cohort:
         return self._listed.distinct()
 
     def rows_of(self, facts: DataFrame, once_per_listing: bool = False) -> DataFrame:
-        """The rows that belong to these devices; on request, as many times as the cohort lists their device."""
+        """The rows that belong to these devices; on request, as many times as the cohort lists their device.
+
+        The facts are read once. If the cohort is large, a Bloom filter keeps most other rows out of a salted join.
+        """
         if self.is_fleet:
             return facts.where("guid IS NOT NULL")
-        if once_per_listing:
-            return lookup_join(facts, self._listed, ["guid"], "inner")
-        return lookup_join(facts, self.devices if self.is_large else self._listed, ["guid"], "left_semi")
+        how = "inner" if once_per_listing else "left_semi"
+        if not self.is_large:
+            return facts.join(F.broadcast(self._listed), "guid", how)
+        if self._size.listings <= joins.MAX_FILTER_KEYS:
+            facts = joins.bloom_filtered(facts, self._listed, "guid", self._size.listings)
+        return joins.salted_join(facts, self._listed if once_per_listing else self.devices, ["guid"], how)
 
     def per_device(self, summarize: Callable[[Cohort], DataFrame]) -> DataFrame:
         """``summarize(self)``, for a summary that treats each device on its own and has few rows for it.
@@ -70,7 +80,8 @@ class Cohort:
         some = self._listed.limit(witnesses).distinct().selectExpr("guid", "true AS _witness")
         flagged = fleet_rows.join(F.broadcast(some), "guid", "left")
         seen = stage(aggregate(flagged, columns, _certain="count(_witness) > 0"), "fleet_values")
-        doubtful = lookup_join(fleet_rows, seen.where("NOT _certain"), columns, "left_semi", SHORT_LIST_BYTES)
+        unproven = seen.where("NOT _certain")
+        doubtful = joins.lookup_join(fleet_rows, unproven, columns, "left_semi", joins.SHORT_LIST_BYTES)
         checked = doubtful.distinct().join(self.devices, "guid", "left_semi")
         return stack([seen.where("_certain"), checked]).selectExpr(*columns).distinct()
 
@@ -81,8 +92,16 @@ class Cohort:
 
     @cached_property
     def is_large(self) -> bool:
-        """Whether there is a list of devices, and it is too large to broadcast."""
-        return not self.is_fleet and not fits_broadcast(self._listed)
+        """Whether there is a list of devices, and it is too large to broadcast. Unless its files are small, it is measured."""
+        if self.is_fleet or joins.fits_broadcast(self._listed):
+            return False
+        threshold = joins.broadcast_threshold(self._listed.sparkSession)
+        return threshold < 0 or self._size.bytes > max(threshold, BROADCAST_BYTES)
+
+    @cached_property
+    def _size(self) -> Row:
+        in_memory = f"coalesce(sum(octet_length(guid) + {_BYTES_PER_LISTING}), 0)"
+        return aggregate(self._listed, [], listings="count(*)", bytes=in_memory).first()
 
 
 FLEET = Cohort(None)

@@ -158,11 +158,14 @@ def repeated_rows(warehouse: Warehouse) -> DataFrame:
     """Per table, the rows that repeat another in all but ``load_ts``, and the distinct rows sent at several times.
 
     Features count every row, so ``repeated_share`` is about how much they overstate durations and sample counts.
+    Only a 128-bit digest of each row is shuffled.
     """
     per_table = []
     for table in TELEMETRY_DAYS:
-        content = [column for column in warehouse[table].columns if column != "load_ts"]
-        distinct = aggregate(warehouse[table], content, rows="count(*)", resent="min(load_ts) < max(load_ts)")
+        content = ", ".join(f"{name} IS NULL, {name}" for name in warehouse[table].columns if name != "load_ts")
+        halves = [f"xxhash64('{half}', {content}) AS {half}" for half in ("high", "low")]
+        digests = warehouse[table].selectExpr(*halves, "load_ts")
+        distinct = aggregate(digests, ["high", "low"], rows="count(*)", resent="min(load_ts) < max(load_ts)")
         per_table.append(distinct.selectExpr(f"'{table}' AS source_table", "rows", "resent"))
     return aggregate(
         stack(per_table),

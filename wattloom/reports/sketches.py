@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate, stack
-from wattloom.operators.joins import lookup_join
+from wattloom.operators.joins import merge_join
 from wattloom.plans import devices, telemetry
 from wattloom.sources.warehouse import Warehouse
 
@@ -22,8 +22,8 @@ TEXT_COLUMNS = {
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 _HLL_BITS = 14
 
-# Quantiles are off by at most 1/2000 of the rows in rank.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by under 0.08% of the rows in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 4_000
 
 
 def _distinct_sketch(column: str) -> str:
@@ -64,7 +64,10 @@ def active_devices(warehouse: Warehouse, spans: Sequence[int] = (1, 7, 28)) -> D
 
 
 def reading_quantiles(warehouse: Warehouse, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Approximate percentiles of the raw power, temperature and CPU readings per processor family."""
+    """Approximate percentiles of the raw power, temperature and CPU readings per processor family.
+
+    Readings are sketched by device where they are read, and only the sketches are joined to the devices.
+    """
     sources = {
         "power": (warehouse["package_power"], "mean"),
         "temperature": (warehouse["hw_metrics"].where(telemetry.IS_TEMPERATURE), "avg_val"),
@@ -75,16 +78,16 @@ def reading_quantiles(warehouse: Warehouse, percentiles: Sequence[int] = (50, 90
         for kind, (rows, column) in sources.items()
     ).where("reading IS NOT NULL")
     families = devices.clean(warehouse["sysinfo"]).selectExpr("guid", "cpu_family")
-    labelled = lookup_join(readings, families, ["guid"], "left").fillna({"cpu_family": devices.UNKNOWN})
-    shares = ", ".join(sql.number(percentile / 100) for percentile in percentiles)
-    sketched = aggregate(
-        labelled,
+    sketch = f"kll_sketch_agg_double(reading, {_QUANTILE_SKETCH_SIZE})"
+    per_device = aggregate(readings, ["guid", "reading_kind"], n_readings="count(*)", sketch=sketch)
+    per_family = aggregate(
+        merge_join(per_device, families, ["guid"], "left").fillna({"cpu_family": devices.UNKNOWN}),
         ["reading_kind", "cpu_family"],
-        n_readings="count(*)",
-        quantiles=f"approx_percentile(reading, array({shares}), {_QUANTILE_ACCURACY})",
+        n_readings="sum(n_readings)",
+        sketch=f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})",
     )
-    named = [f"quantiles[{index}] AS p{percentile:d}" for index, percentile in enumerate(percentiles)]
-    return sketched.selectExpr("* EXCEPT (quantiles)", *named)
+    named = [f"kll_sketch_get_quantile_double(sketch, {sql.number(rank / 100)}) AS p{rank:d}" for rank in percentiles]
+    return per_family.selectExpr("* EXCEPT (sketch)", *named)
 
 
 def heavy_processes(app_usage: DataFrame, min_share: float = 0.005) -> DataFrame:
