@@ -13,7 +13,7 @@ from wattloom.functions.names import column_name
 from wattloom.models.linear import fit_least_squares
 from wattloom.operators.frames import local_frame
 from wattloom.operators.levels import collect_levels_by, merge_levels
-from wattloom.operators.moments import grouped_moments, pooled
+from wattloom.operators.moments import moments_in_turn
 from wattloom.operators.scaling import Spread, spreads_by
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.devices import EncodedDevices
@@ -33,6 +33,7 @@ def monthly_backtest(warehouse: Warehouse, cohort: Cohort | None = None) -> Data
 
     The number of passes does not grow with the months. A scaled feature is a linear combination of its raw value
     (0 if missing) and of whether it is present, so monthly moments of those two serve every cut-off's scaling.
+    However many months bad clocks make, only the running total of those and one month are held at a time.
     """
     spark, usage = warehouse.spark, Usage.of(warehouse, cohort)
     levels, devices, _ = run_together(
@@ -53,31 +54,26 @@ def monthly_backtest(warehouse: Warehouse, cohort: Cohort | None = None) -> Data
     ]
     panel = stage(usage.panel(all_levels, usage.metered_readings(devices.codes)), "panel")
     rows = devices.encoding.indicators.from_slots(panel.where(IN_MATRIX).selectExpr("*", *sql.calendar_features("dt")))
-    spreads, moments = run_together(
-        spark,
-        lambda: spreads_by(panel, raw_columns, _MONTH_NUMBER),
-        lambda: {month: part for (month,), part in grouped_moments(rows, values, [_MONTH_NUMBER]).items()},
-    )
+    spreads = spreads_by(panel, raw_columns, _MONTH_NUMBER)
+    months = sorted({*spreads, *levels})
+    turn = f"array_position({sql.array(map(str, months), 'int')}, {_MONTH_NUMBER}) - 1"
 
-    results = []
-    for month in sorted(moments)[1:]:
-        fitted = {
-            feature: sum((part[feature] for part in _before(spreads, month)), Spread())
-            for feature in panel_features(merge_levels(*_before(levels, month)))
-        }
-        scaling = _scaling_map(raw_features, fitted, len(fixed_features) + 1)
-        history = pooled(_before(moments, month)).project(scaling)
-        model = fit_least_squares(history, [*fitted, *fixed_features])
-        test = model.score(moments[month].project(scaling))
-        start = datetime.date(month // 12, month % 12 + 1, 1)
-        results.append((start, len(model.coefficients), history.n_rows, test.n_rows, test.mse, test.r2, test.bias))
+    results, history, known, fitted, settled = [], None, {}, dict.fromkeys(raw_features, Spread()), 0
+    for position, own in moments_in_turn(rows, values, turn, len(months)):
+        for earlier in months[settled:position]:
+            known = merge_levels(known, levels.get(earlier, {}))
+            fitted |= {feature: fitted[feature] + spread for feature, spread in spreads.get(earlier, {}).items()}
+        if history:
+            scaled = {feature: fitted[feature] for feature in panel_features(known)}
+            scaling = _scaling_map(raw_features, scaled, len(fixed_features) + 1)
+            model = fit_least_squares(history.project(scaling), [*scaled, *fixed_features])
+            test = model.score(own.project(scaling))
+            start = datetime.date(months[position] // 12, months[position] % 12 + 1, 1)
+            results.append((start, len(model.coefficients), history.n_rows, test.n_rows, test.mse, test.r2, test.bias))
+        history, settled = history + own if history else own, position
     return local_frame(spark, results, _COLUMNS)
 
 
-def _before(by_month: dict, month: int) -> list:
-    return [by_month[earlier] for earlier in sorted(by_month) if earlier < month]
-
-
 def _scaling_map(raw_features: list[str], fitted: dict[str, Spread], n_unscaled: int) -> np.ndarray:
     """The matrix that takes (raw values, presence flags, unscaled columns) to (fitted features, unscaled columns)."""
     n_raw = len(raw_features)

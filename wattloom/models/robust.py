@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,8 +12,6 @@ from wattloom.models.linear import LinearModel, fit_least_squares, regression_me
 from wattloom.models.training import Experiment
 from wattloom.operators.moments import Moments, grouped_moments, pooled
 
-log = logging.getLogger(__name__)
-
 THRESHOLD_WATTS = 5.0
 
 # How much curvature a step assumes for rows beyond the threshold. 1 is iteratively reweighted least squares, which
@@ -48,7 +45,7 @@ def fit_huber(experiment: Experiment, threshold: float = THRESHOLD_WATTS) -> Rob
             break
         best = candidate
     else:
-        log.warning("the robust fit was still improving after %d passes", _MAX_PASSES)
+        raise solvers.NotConverged(f"the robust fit was still improving after {_MAX_PASSES} passes")
     test_mae = regression_metrics(best.model.transform(experiment.test_rows), experiment.target).first().mae
     return RobustFit(best.model, plain.n_rows, best.objective, test_mae)
 

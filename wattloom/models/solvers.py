@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
 import numpy as np
 
-log = logging.getLogger(__name__)
-
 # Principal directions with less than this share of the greatest variance count as exact collinearity.
 RANK_TOLERANCE = 1e-10
 
 _LASSO_TOLERANCE = 1e-11
 _LASSO_SWEEPS = 1_000
+_GRADIENT_STEPS = 2_000
+
+
+class NotConverged(ArithmeticError):
+    """An iterative fit did not reach its optimum."""
 
 
 def minimum_norm(covariance: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -45,8 +48,23 @@ def lasso(covariance: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarra
             free = target[feature] - covariance[feature] @ weights + own * weights[feature]
             weights[feature] = (free - np.clip(free, -alpha, alpha)) / own
         _settle(weights, covariance, target, alpha)
-    log.warning("the lasso stopped %g from its optimality conditions", violation.max())
-    return weights
+    raise NotConverged(f"the lasso is {violation.max():g} from its optimality conditions after {_LASSO_SWEEPS} sweeps")
+
+
+def conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve a positive definite system known by its products and its diagonal. Returns the solution and its residual."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    for _ in range(_GRADIENT_STEPS):
+        if np.linalg.norm(residual) <= tolerance:
+            return solution, residual
+        product, fit = multiply(direction), residual @ (residual / diagonal)
+        step = fit / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        direction = residual / diagonal + residual @ (residual / diagonal) / fit * direction
+    raise NotConverged(f"a residual of {np.linalg.norm(residual):g} is left after {_GRADIENT_STEPS} steps")
 
 
 def _settle(weights: np.ndarray, covariance: np.ndarray, target: np.ndarray, alpha: float) -> None:

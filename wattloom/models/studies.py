@@ -37,13 +37,14 @@ def correlations(matrix: DataFrame) -> DataFrame:
     columns = sorted(numeric_columns(matrix), key=feature_name)
     names = list(map(feature_name, columns))
     moments = grouped_moments(matrix, list(map(sql.quote, columns))).get(())
-    rows = []
-    if moments:
-        first, second = np.triu_indices(len(names), k=1)
-        pairs = zip(first, second, moments.correlation[first, second].tolist())
-        rows = [(names[a], names[b], None if np.isnan(value) else value, moments.n_rows) for a, b, value in pairs]
-    schema = "feature_a string, feature_b string, correlation double, n_rows bigint"
-    return local_frame(matrix.sparkSession, rows, schema)
+    rows = [(at, line[at + 1 :], moments.n_rows) for at, line in enumerate(moments.correlation)] if moments else []
+    lines = local_frame(matrix.sparkSession, rows, "first int, later array<double>, n_rows bigint")
+    return lines.selectExpr("first", "n_rows", "posexplode(later) AS (gap, value)").selectExpr(
+        f"get({sql.text_array(names)}, first) AS feature_a",
+        f"get({sql.text_array(names)}, first + 1 + gap) AS feature_b",
+        "nanvl(value, NULL) AS correlation",
+        "n_rows",
+    )
 
 
 def fit_per_label(experiment: Experiment, device_labels: DataFrame, label: str) -> dict[int, TrainedModel]:

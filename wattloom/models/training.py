@@ -6,17 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattloom.concurrency import run_together
 from wattloom.functions import sql
 from wattloom.functions.names import feature_name
-from wattloom.models.linear import LinearModel, Score, fit_lasso, fit_least_squares, regression_metrics
+from wattloom.models.linear import LinearModel, Score, fit_lasso, fit_least_squares
 from wattloom.operators.frames import numeric_columns
-from wattloom.operators.moments import MAX_COLUMNS, Group, Moments, grouped_moments
+from wattloom.operators.moments import Group, Moments, grouped_moments
 from wattloom.operators.split import SEED, TEST_SHARE, Holdout, HoldoutSplitter
 from wattloom.plans.matrix import Features
 from wattloom.sources.schemas import DEVICE_DAY
@@ -24,6 +22,8 @@ from wattloom.sources.schemas import DEVICE_DAY
 TARGET = "power_mean"
 MODEL_TYPES = ("lstsq", "lasso")
 
+_TRAINING_FILES, _TEST_FILES = "training", "holdout"
+
 
 class NotEnoughData(ValueError):
     """There are too few rows to fit or validate a model."""
@@ -32,8 +32,9 @@ class NotEnoughData(ValueError):
 class Experiment:
     """A feature matrix with each row assigned to training or test.
 
-    Every column but the target and the device-day keys is a feature. Rows are assigned by their keys or, in a
-    matrix stored without keys, by their feature values.
+    Every column but the target and the device-day keys is a feature. Rows are assigned by their keys. A matrix that
+    was stored without keys has the same split in its file names. Any other matrix, or one that is to be split anew
+    without keys, is split by its feature values, rounded so far that floating-point error moves no row.
     """
 
     def __init__(self, matrix: DataFrame, target: str = TARGET, test_share: float = TEST_SHARE, seed: int = SEED):
@@ -49,8 +50,11 @@ class Experiment:
         self.seed = seed
         self.columns = [column for column in numeric if column != target]
         self.features = [feature_name(column) for column in self.columns]
-        self.row_hash = f"xxhash64({', '.join(map(sql.quote, self.columns))})"
+        # The offset keeps the steps of the rounding away from 0 and from all other round numbers.
+        rounded = [f"floor({sql.quote(column)} * 1e6 + 1 / pi())" for column in self.columns]
+        self.row_hash = f"xxhash64({', '.join(rounded)})"
         self._splitter = HoldoutSplitter(keys if keys == DEVICE_DAY else [self.row_hash], test_share, seed)
+        self._takes_stored_split = keys != DEVICE_DAY and (test_share, seed) == (TEST_SHARE, SEED)
 
     @classmethod
     def of(cls, features: Features, test_share: float = TEST_SHARE, seed: int = SEED) -> Experiment:
@@ -69,6 +73,8 @@ class Experiment:
     @cached_property
     def rows(self) -> DataFrame:
         """The matrix with ``is_test``."""
+        if self._takes_stored_split and _is_stored_by_side(self.matrix):
+            return self.matrix.selectExpr("*", f"startswith(_metadata.file_name, '{_TEST_FILES}-') AS is_test")
         return self.holdout.transform(self.matrix)
 
     @property
@@ -84,6 +90,11 @@ class Experiment:
     def test_rows(self) -> DataFrame:
         return self.rows.where("is_test")
 
+    def sides_without_keys(self) -> dict[str, DataFrame]:
+        """Both sets of rows by the name that their files are to start with, which keeps the split without a column."""
+        sides = {_TRAINING_FILES: self.training_rows, _TEST_FILES: self.test_rows}
+        return {name: rows.drop(*DEVICE_DAY, "is_test") for name, rows in sides.items()}
+
     def moments(self) -> tuple[Moments, Moments | None]:
         """The moments of the training rows and of the test rows, from one pass."""
         training, test = self.moments_by([])
@@ -122,22 +133,17 @@ class TrainedModel:
         return self.model.coefficients
 
 
-def train(
-    matrix: DataFrame | Experiment, model_type: str = "lstsq", alpha: float = 1.0, max_direct_columns: int = MAX_COLUMNS
-) -> TrainedModel:
+def train(matrix: DataFrame | Experiment, model_type: str = "lstsq", alpha: float = 1.0) -> TrainedModel:
     """Fit power draw on 80% of a matrix by least squares (``lstsq``) or the ``lasso``, and test it on the rest.
 
-    Pass an :class:`Experiment` to choose the target, the test share or the seed. The fit is exact and takes one
-    pass. A matrix too wide for a covariance matrix goes to MLlib's iterative solver, whose least-squares
-    coefficients predict equally well but need not have the smallest norm.
+    Pass an :class:`Experiment` to choose the target, the test share or the seed. The fit is exact, takes one pass,
+    and is the same at every width.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"model_type must be one of {MODEL_TYPES}, not {model_type!r}")
     if alpha < 0:
         raise ValueError(f"alpha must not be negative, not {alpha}")
     experiment = matrix if isinstance(matrix, Experiment) else Experiment(matrix)
-    if len(experiment.values) > max_direct_columns:
-        return _train_iteratively(experiment, alpha if model_type == "lasso" else 0.0)
     training, test = experiment.moments()
     if model_type == "lasso":
         return TrainedModel.scored(fit_lasso(training, experiment.features, alpha), training, test)
@@ -153,16 +159,10 @@ def train_on_all(matrix: DataFrame) -> LinearModel:
     return fit_least_squares(moments, experiment.features)
 
 
-def _train_iteratively(experiment: Experiment, alpha: float) -> TrainedModel:
-    if experiment.training_rows.isEmpty():
-        raise NotEnoughData("the matrix has no training rows")
-    *features, target = experiment.values
-    vector = array_to_vector(F.expr(sql.array(features, "double")))
-    labelled = experiment.training_rows.select(vector.alias("features"), F.expr(f"double({target}) AS label"))
-    fitted = LinearRegression(
-        regParam=alpha, elasticNetParam=1.0, standardization=False, solver="l-bfgs", maxIter=1_000, tol=1e-12
-    ).fit(labelled)
-    model = LinearModel(dict(zip(experiment.features, fitted.coefficients.toArray().tolist())), fitted.intercept)
-    metrics = regression_metrics(model.transform(experiment.rows), experiment.target, ["is_test"]).collect()
-    scores = {row.is_test: Score(row.n_rows, row.mse, row.r2, row.bias) for row in metrics}
-    return TrainedModel(model, scores[False], scores.get(True, Score()))
+def _is_stored_by_side(matrix: DataFrame) -> bool:
+    """Whether a frame reads the files that :meth:`Experiment.sides_without_keys` names."""
+    try:
+        first = matrix.selectExpr("_metadata.file_name").first()
+    except AnalysisException:
+        return False
+    return first is not None and first.file_name.startswith((f"{_TRAINING_FILES}-", f"{_TEST_FILES}-"))

@@ -16,12 +16,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A covariance matrix of this many columns takes 128 MB.
-MAX_COLUMNS = 4_096
+from wattloom.session import tuned
 
-# Tasks send their moments to this many mergers per group, which bounds what is collected however many tasks ran.
+# Half a covariance matrix of this many columns just fits one Spark value of 2 GB. The default limits on pivot levels
+# and on device levels together stay below it.
+MAX_COLUMNS = 23_000
+
+# Tasks send their moments to a few mergers per group, which bounds what is collected however many tasks ran. Wide
+# moments get fewer, down to one.
 _MERGERS = 8
+_MERGED_CELLS = 1 << 24
+
+# Batches stay bounded by rows; measuring their bytes after every wide row costs as much as writing it.
+_WIDE_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 _PACKED = "group array<bigint>, merger int, moments binary"
 
 # Yields one or more ways to weigh a block of rows: for each row a class, which is appended to its group, and a weight.
@@ -99,13 +108,17 @@ class Moments:
 
     def to_bytes(self) -> bytes:
         head = [len(self.mean), self.n_rows, self.weight]
-        return np.concatenate([head, self.mean, self.low, self.high, self.scatter.ravel()]).tobytes()
+        half = self.scatter[np.tri(len(self.mean), dtype=bool)]
+        return np.concatenate([head, self.mean, self.low, self.high, half]).tobytes()
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Moments:
         numbers = np.frombuffer(packed)
-        body = numbers[3:].reshape(-1, int(numbers[0]))
-        return cls(int(numbers[1]), float(numbers[2]), body[0], body[1], body[2], body[3:])
+        width = int(numbers[0])
+        mean, low, high, half = np.split(numbers[3:], [width, 2 * width, 3 * width])
+        scatter, lower = np.empty((width, width)), np.tri(width, dtype=bool)
+        scatter[lower] = scatter.T[lower] = half
+        return cls(int(numbers[1]), float(numbers[2]), mean, low, high, scatter)
 
 
 def pooled(parts: Iterable[Moments]) -> Moments | None:
@@ -129,14 +142,27 @@ def grouped_moments(
     Those are non-null integers or booleans with few values, such as a fold. Each task reduces its own rows first,
     so it does not matter how the rows are spread over the groups.
     """
+    with tuned(frame.sparkSession, _WIDE_BATCHES):
+        parts = sorted(_merged_parts(frame, values, by, weigh).collect(), key=lambda part: (part.group, part.merger))
+    return _totals((tuple(part.group), Moments.from_bytes(part.moments)) for part in parts)
+
+
+def moments_in_turn(frame: DataFrame, values: Sequence[str], turn: str, turns: int) -> Iterator[tuple[int, Moments]]:
+    """The moments of many groups, numbered from 0 by the expression ``turn``: merged on executors, fetched one by one."""
+    parts = _merged_parts(frame, values, [turn], None).withColumn("merger", F.lit(0))
+    whole = parts.repartitionById(max(turns, 1), F.expr("int(group[0])")).mapInArrow(_merge, _PACKED)
+    for part in whole.toLocalIterator():
+        yield part.group[0], Moments.from_bytes(part.moments)
+
+
+def _merged_parts(frame: DataFrame, values: Sequence[str], by: Sequence[str], weigh: Weigher | None) -> DataFrame:
     if len(values) > MAX_COLUMNS:
         raise ValueError(f"{len(values)} columns are too many for a covariance matrix; the limit is {MAX_COLUMNS}")
-    labels = [f"bigint({label})" for label in [*by, f"spark_partition_id() % {_MERGERS}"]]
+    mergers = min(_MERGERS, 1 + _MERGED_CELLS // (1 + len(values) ** 2))
+    labels = [f"bigint({label})" for label in [*by, f"spark_partition_id() % {mergers}"]]
     rows = frame.selectExpr(*[f"{value} AS _{index}" for index, value in enumerate([*labels, *values])])
     per_task = rows.mapInArrow(partial(_summarize, n_labels=len(labels), weigh=weigh), _PACKED)
-    merged = per_task.repartition("group", "merger").mapInArrow(_merge, _PACKED)
-    parts = sorted(merged.collect(), key=lambda part: (part.group, part.merger))
-    return _totals((tuple(part.group), Moments.from_bytes(part.moments)) for part in parts)
+    return per_task.repartition("group", "merger").mapInArrow(_merge, _PACKED)
 
 
 def _summarize(batches: Iterator[pa.RecordBatch], n_labels: int, weigh: Weigher | None) -> Iterator[pa.RecordBatch]:

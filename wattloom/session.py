@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +19,6 @@ SETTINGS = {
     # A task writes a few verdicts or periods, and keeps a few thousand small sketches: neither needs its rows sorted.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Arrow batches stay bounded by rows; measuring their bytes after every wide row costs as much as writing it.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 
@@ -29,3 +28,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         return active
     builder = SparkSession.builder.appName("wattloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within a block. Other threads of the session see them too, so they must change no result."""
+    changed = {name: was for name, value in settings.items() if (was := spark.conf.get(name)) != value}
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, was in changed.items():
+            spark.conf.set(name, was)
