@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import by_key, frame, small_warehouse
+from tests.helpers import by_key, frame, physical_plan, small_warehouse
 from wattloom import FLEET, Features
 from wattloom.plans.devices import EncodedDevices
 from wattloom.plans.panel import Usage
@@ -52,3 +52,4 @@ def test_a_population_has_its_own_levels_even_those_without_time_in_the_panel(sp
     events = {name: features.fit.levels["sw_event_name"] for name, features in populations.items()}
     assert events == {"ab": ["LOCK", "WAKE"], "ac": ["IDLE", "WAKE"], "all": ["IDLE", "LOCK", "WAKE"]}
     assert by_key(populations["ab"].matrix())["b"]["sw_category_Other"] == 1
+    assert "PartitionFilters: [isnotnull(member_of" in physical_plan(populations["ab"].rows, "formatted")

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
+from itertools import islice
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
 from tests.helpers import frame, rows_of
-from wattloom import Experiment, train
-from wattloom.models import clusters
+from wattloom import Cohort, Experiment, Features, Location, ParquetWarehouse, generate_features, train
+from wattloom.models import clusters, robust, solvers
 from wattloom.models.linear import LinearModel, fit_lasso, fit_least_squares, regression_metrics
 from wattloom.models.nonlinear import NonlinearModel, fit_nonlinear
 from wattloom.models.robust import fit_huber
 from wattloom.models.training import NotEnoughData
-from wattloom.operators.moments import Moments, grouped_moments
+from wattloom.operators.moments import Moments, grouped_moments, moments_in_turn
 from wattloom.operators.split import HoldoutSplitter
 
 
@@ -106,12 +111,66 @@ def test_a_matrix_without_keys_trains_a_model_that_matches_features_by_name(spar
         model.transform(other.drop("big"))
 
 
-@pytest.mark.parametrize("model_type", ["lstsq", "lasso"])
-def test_the_solver_for_very_wide_matrices_agrees_with_the_direct_one(spark, model_type):
-    experiment = Experiment(noisy_matrix(spark, "3 * load + 9 * big"))
-    direct, iterative = train(experiment, model_type), train(experiment, model_type, max_direct_columns=2)
-    assert iterative.coefficients == approx(direct.coefficients, abs=1e-4)
-    assert vars(iterative.test) == approx(vars(direct.test), abs=1e-4)
+@pytest.mark.parametrize("levels", [3, 400])
+def test_collinear_indicator_blocks_get_the_smallest_norm_at_any_width(spark, levels):
+    random = np.random.default_rng(levels)
+    x = np.column_stack([np.eye(size)[random.integers(0, size, 1_500)] for size in (levels, 5)] + [random.random(1_500)])
+    columns = {f"x{at}": column for at, column in enumerate(x.T)}
+    columns["power_mean"] = x @ random.normal(size=x.shape[1]) + random.normal(size=len(x))
+    experiment = Experiment(spark.createDataFrame(pa.table(columns)))
+    rows = experiment.training_rows.drop("is_test").toArrow().to_pandas().to_numpy()
+    centred = rows - rows.mean(axis=0)
+    shortest = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=1e-5)[0]
+    assert train(experiment).model.weights == approx(shortest, abs=1e-5)
+
+
+def test_a_fit_that_does_not_converge_raises(spark):
+    with mock.patch.object(solvers, "_LASSO_SWEEPS", 1), pytest.raises(solvers.NotConverged):
+        fit_lasso(moments([1, 2, 3], [3, 5, 7]), ["x"])
+    with mock.patch.object(robust, "_MAX_PASSES", 1), pytest.raises(solvers.NotConverged):
+        fit_huber(Experiment(noisy_matrix(spark, "load + IF(id % 50 = 0, 1e9, 0)")))
+
+
+def test_rounding_error_moves_no_row_of_a_matrix_without_keys(spark):
+    matrix = noisy_matrix(spark, "id").selectExpr("*", "0D AS idle")
+    jittered = matrix.selectExpr("load * (1 + 1e-15) AS load", "`Heat.C`", "big", "power_mean", "-1e-17 AS idle")
+    first, second = (rows_of(Experiment(own).test_rows.select("power_mean")) for own in (matrix, jittered))
+    assert first == second
+
+
+def test_the_default_matrix_gives_one_split_and_fit_in_any_layout(spark, odd_dir, folder):
+    found = []
+    for partitions, keep_keys in ((4, False), (7, False), (7, True)):
+        session, own = spark.newSession(), folder / str(partitions)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        tables = ParquetWarehouse(session, odd_dir)
+        experiment = Experiment(generate_features(tables, Cohort.of_studies(tables), own.path, own.path, keep_keys))
+        found.append([train(experiment).test.mse, *sorted(row.power_mean for row in experiment.test_rows.collect())])
+    assert found[0] == approx(found[2]) and found[1] == approx(found[2])
+
+
+def test_hundreds_of_groups_are_fetched_one_by_one(spark):
+    rows = spark.range(0, 3_000, 1, 4)
+    with mock.patch.object(type(rows), "collect", side_effect=AssertionError):
+        groups = moments_in_turn(rows, ["id"], "id % 200", 200)
+        assert [(turn, own.n_rows, own.low[0]) for turn, own in islice(groups, 5)] == [(n, 15, n) for n in range(5)]
+
+
+def test_a_stopped_save_leaves_the_earlier_model(folder):
+    first, second = LinearModel({"x": 1.0}, 0.0), LinearModel({"x": 2.0}, 0.0)
+    first.store(folder)
+    with mock.patch.object(Location, "move_to", side_effect=OSError), pytest.raises(OSError):
+        second.store(folder)
+    assert LinearModel.restore(folder) == first
+    second.store(folder)
+    assert LinearModel.restore(folder) == second
+
+
+def test_the_nonlinear_model_beats_the_linear_one_given_enough_rows(spark):
+    experiment = Experiment.of(Features.build(ParquetWarehouse(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.1"))))
+    linear, scored = train(experiment), fit_nonlinear(experiment).transform(experiment.test_rows)
+    assert linear.training.n_rows >= 10_000 and regression_metrics(scored, "power_mean").first().mse < linear.test.mse
 
 
 def test_unusable_input_is_rejected(spark):

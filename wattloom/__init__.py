@@ -2,6 +2,7 @@
 
 from wattloom.models.training import Experiment, TrainedModel, train
 from wattloom.operators.pivot import pivot
+from wattloom.plans.at_source import SqlSource
 from wattloom.plans.cohort import FLEET, Cohort
 from wattloom.plans.investigation import build_matrix, generate_features, generate_study_features, run_investigation
 from wattloom.plans.matrix import Features
@@ -17,6 +18,7 @@ __all__ = [
     "Features",
     "Location",
     "ParquetWarehouse",
+    "SqlSource",
     "TrainedModel",
     "Warehouse",
     "build_matrix",

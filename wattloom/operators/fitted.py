@@ -15,8 +15,8 @@ from wattloom.sources.locations import Location, PathLike
 class Fitted(Model, MLWritable, MLReadable):
     """A ``pyspark.ml`` model that is a dataclass of small statistics and transforms by native expressions.
 
-    It is saved as one JSON document, where ``PipelineModel.load`` expects a stage's metadata. Loading runs no code
-    from the file.
+    It is saved as one JSON document, where ``PipelineModel.load`` expects a stage's metadata. A document appears whole
+    or not at all and the newest counts, so a stopped save leaves the earlier model. Loading runs no code from the file.
     """
 
     def __post_init__(self) -> None:
@@ -45,10 +45,13 @@ class _Writer(MLWriter):
         self.model = model
 
     def save(self, path: PathLike) -> None:
-        file = _document(Location(self.sparkSession, path))
-        if not self.shouldOverwrite and file.exists():
+        folder = Location(self.sparkSession, path) / "metadata"
+        earlier = folder.last_entry("part-*")
+        if earlier and not self.shouldOverwrite:
             raise FileExistsError(f"{path} already holds a model; use write().overwrite().save(path)")
-        file.write_json({"class": _class_name(type(self.model)), "fit": dataclasses.asdict(self.model)})
+        number = int(earlier.path.rpartition("-")[2]) + 1 if earlier else 0
+        document = {"class": _class_name(type(self.model)), "fit": dataclasses.asdict(self.model)}
+        (folder / f"part-{number:09d}").publish_json(document)
 
 
 class _Reader(MLReader):
@@ -57,7 +60,10 @@ class _Reader(MLReader):
         self.kind = kind
 
     def load(self, path: PathLike) -> Fitted:
-        document = _document(Location(self.sparkSession, path)).read_json()
+        latest = (Location(self.sparkSession, path) / "metadata").last_entry("part-*")
+        if not latest:
+            raise FileNotFoundError(f"there is no model at {path}")
+        document = latest.read_json()
         if document["class"] != _class_name(self.kind):
             raise ValueError(f"{path} holds a {document['class']}, not a {_class_name(self.kind)}")
         return from_json(self.kind, document["fit"])
@@ -75,9 +81,5 @@ def from_json(kind: Any, value: Any) -> Any:
     return value
 
 
-def _document(folder: Location) -> Location:
-    return folder / "metadata" / "part-00000"
-
-
 def _class_name(kind: type) -> str:
     return f"{kind.__module__}.{kind.__name__}"

@@ -12,7 +12,6 @@ from wattloom.plans import devices
 from wattloom.plans.devices import DeviceEncoder, DeviceEncoding, EncodedDevices
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
-from wattloom.sources.merge_tables import MergeTable
 from wattloom.sources.schemas import DEVICE_ATTRIBUTES
 from wattloom.sources.warehouse import Warehouse
 
@@ -27,9 +26,9 @@ class DeviceStore:
 
     def __init__(self, location: Location):
         self.spark = location.spark
-        self.snapshot = MergeTable(location / "sysinfo")
-        self.encoded = StoredDataset(location, "device_features")
-        self.chassis = StoredDataset(location, "chassis")
+        self.snapshot = StoredDataset(location, "sysinfo")
+        self.encoded = StoredDataset(location, "sysinfo_ohe")
+        self.chassis = StoredDataset(location, "chastype")
         self.quarantine = StoredDataset(location, "rejected_devices")
 
     def prepare(self, warehouse: Warehouse, refresh_encoding: bool = False) -> DeviceStore:
@@ -40,9 +39,9 @@ class DeviceStore:
 
     def take_snapshot(self, warehouse: Warehouse, refresh: bool = False) -> bool:
         """Copy the device table unless a complete copy exists, and tell whether it was copied."""
-        if not refresh and self.snapshot.exists():
+        if not refresh and self.snapshot.is_complete():
             return False
-        self.snapshot.replace(warehouse["sysinfo"])
+        self.snapshot.write(warehouse["sysinfo"])
         return True
 
     def records(self) -> DataFrame:
@@ -63,7 +62,7 @@ class DeviceStore:
         )
         outcome = "CASE WHEN record.update_id IS NULL THEN 'kept' WHEN original THEN 'updated' ELSE 'inserted' END"
         fields = [f"record.{name}" for name in [*DEVICE_ATTRIBUTES, "update_id", "changed_ts"]]
-        self.snapshot.replace(latest.selectExpr("guid", *fields, f"{outcome} AS outcome"))
+        self.snapshot.write(latest.selectExpr("guid", *fields, f"{outcome} AS outcome"))
         return self.snapshot.read()
 
     def encode(self, refresh: bool = False) -> bool:
@@ -74,7 +73,7 @@ class DeviceStore:
         if not refresh and self.encoding_id():
             return False
         records = self.records()
-        inputs = {"snapshot": self.snapshot.current().number}
+        inputs = {"snapshot": self.snapshot.receipt().id}
 
         def write_features() -> None:
             encoding = DeviceEncoder().fit(records)
@@ -100,14 +99,14 @@ class DeviceStore:
         """What identifies the stored encoding; None unless its three tables are complete and of one snapshot."""
         receipts = [dataset.receipt() for dataset in (self.encoded, self.chassis, self.quarantine)]
         whole = all(receipts) and all(receipt.inputs == receipts[0].inputs for receipt in receipts)
-        return receipts[0].folder if whole else None
+        return receipts[0].id if whole else None
 
 
 def quarantine(records: DataFrame, dataset: StoredDataset, inputs: dict | None = None) -> int:
     """Store the device records that cannot be encoded, report them as an error, and return their number."""
     n_rejected = dataset.write(devices.rejected(records), inputs).read().count()
     if n_rejected:
-        log.error("%d device records have an unlisted age; see %s", n_rejected, dataset.files())
+        log.error("%d device records have an unlisted age; see %s", n_rejected, dataset.location)
     return n_rejected
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import map_together, run_together
-from wattloom.operators.frames import aggregate, stack
+from wattloom.operators.frames import aggregate, local_frame, stack
 from wattloom.operators.levels import collect_levels
 from wattloom.operators.pivot import Aggregate, Pivot
 from wattloom.plans import telemetry
+from wattloom.plans.at_source import SqlSource
 from wattloom.plans.cohort import FLEET, Cohort
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
@@ -34,6 +35,13 @@ DAILY_DATASETS = {
 DATASETS = (*EVENT_DATASETS, *DAILY_DATASETS)
 
 _WHOLE_FLEET = "fleet"
+_MEASURES = {
+    "sw_usage": "frgnd_proc_duration_ms",
+    "web_usage": "duration_ms",
+    "temp": "avg_val",
+    "cpu_util": "norm_usage",
+    "power": "mean",
+}
 
 
 def extract(warehouse: Warehouse, dataset: str, cohort: Cohort) -> DataFrame:
@@ -122,7 +130,25 @@ class RawFolder:
         receipts = {name: self.dataset(name).receipt() for name in DATASETS}
         if missing := [name for name, receipt in receipts.items() if receipt is None]:
             raise FileNotFoundError(f"{self.location} lacks the extracts {missing}")
-        return {name: receipt.folder for name, receipt in receipts.items()}
+        return {name: receipt.id for name, receipt in receipts.items()}
+
+    def describe(self) -> DataFrame:
+        """Each dataset's rows, devices, first and last day, and the total of its measure."""
+        stored = [
+            self.dataset(name).read().selectExpr(f"'{name}' AS dataset", *DEVICE_DAY, f"double({measure}) AS measure")
+            for name, measure in _MEASURES.items()
+        ]
+        # Stored rows always have a guid. The rows without one only keep an empty dataset in the report.
+        names = local_frame(self.location.spark, [(name,) for name in _MEASURES], "dataset string")
+        return aggregate(
+            stack([*stored, names]),
+            ["dataset"],
+            n_rows="count(guid)",
+            n_devices="count(DISTINCT guid)",
+            first_dt="min(dt)",
+            last_dt="max(dt)",
+            measure_total="sum(measure)",
+        )
 
     def update(
         self, warehouse: Warehouse, cohort: Cohort, refresh: bool = False, datasets: Sequence[str] = DATASETS
@@ -133,8 +159,8 @@ class RawFolder:
         devices that left and gains those that joined. Half-written ones, and all on a ``refresh``, are built anew.
         """
         receipts = {name: self.dataset(name).receipt() for name in DATASETS}
-        made_for = {name: receipt.inputs["cohort"] for name, receipt in receipts.items() if receipt}
-        wanted = self._store_cohort(cohort, known=sorted(set(made_for.values())))
+        made_for = {name: receipt.inputs.get("cohort") for name, receipt in receipts.items() if receipt}
+        wanted = self._store_cohort(cohort, known=sorted(set(made_for.values()) - {None}))
         devices = self._cohort(wanted)
 
         def update_one(name: str) -> Change:
@@ -148,9 +174,24 @@ class RawFolder:
 
         return map_together(warehouse.spark, update_one, datasets)
 
+    def update_at_source(self, source: SqlSource, cohort_table: str, refresh: bool = False) -> dict[str, str]:
+        """Store the answers to one query per dataset, for a cohort in the warehouse itself, and return the queries.
+
+        A complete dataset that came from the same query is kept unless ``refresh`` is set.
+        """
+        queries = source.extract_queries(cohort_table)
+
+        def update_one(name: str) -> None:
+            stored, inputs = self.dataset(name).receipt(), {"query": queries[name]}
+            if refresh or not stored or stored.inputs != inputs:
+                self.dataset(name).write(source.run(queries[name]), inputs)
+
+        map_together(self.location.spark, update_one, queries)
+        return queries
+
     def store_query(self, warehouse: Warehouse, name: str, statement: str) -> DataFrame:
         """Store the result of a SQL query over the source tables as a further extract, and read it back."""
-        if name in (*DATASETS, "cohorts"):
+        if name in DATASETS:
             raise ValueError(f"{name!r} is reserved for the standard extracts")
         return self.dataset(name).write(warehouse.query(statement), {"query": statement}).read()
 
@@ -160,10 +201,8 @@ class RawFolder:
         joined = Cohort(devices.devices.join(self._cohort(old).devices, "guid", "left_anti"))
         kept = devices.rows_of(stored)
         rows = kept.unionByName(extract(warehouse, name, joined))
-        counts = run_together(
-            warehouse.spark, stored.count, kept.count, lambda: dataset.write(rows, {"cohort": new}).read().count()
-        )
-        return Change("switched", *counts)
+        counts = run_together(warehouse.spark, stored.count, kept.count)
+        return Change("switched", *counts, dataset.write(rows, {"cohort": new}).read().count())
 
     def _store_cohort(self, cohort: Cohort, known: Sequence[str]) -> str:
         """The id of the stored copy with exactly this cohort's devices; a new copy if none of the known ones is."""

@@ -1,6 +1,6 @@
 """The main entry points: from a cohort and the source tables to a stored feature matrix and a model.
 
-An investigation's folder holds its extracts in ``raw`` and its matrix in ``out/feat``. Device data lies in a shared
+An investigation's folder holds its extracts in ``raw`` and its matrix in ``out``. Device data lies in a shared
 folder that all investigations use. Every job can be rerun after a stop: complete outputs are reused, and
 half-written ones are rebuilt.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.concurrency import map_together, run_together
 from wattloom.functions import sql
-from wattloom.models.training import TrainedModel, train
+from wattloom.models.training import Experiment, TrainedModel, train
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.extracts import RawFolder
@@ -40,8 +40,9 @@ class Investigation:
         return FeatureFit.restore(self.matrix.attachment())
 
     def write_matrix(self, features: Features, keep_keys: bool, inputs: dict | None = None) -> None:
-        """Store a matrix with its fit, replacing an earlier one."""
-        self.matrix.write(features.matrix(keep_keys), inputs, attach=features.fit.store)
+        """Store a matrix with its fit, replacing an earlier one. Without keys, its file names keep the split."""
+        rows = features.matrix() if keep_keys else Experiment.of(features).sides_without_keys()
+        self.matrix.write(rows, inputs, attach=features.fit.store)
 
 
 def build_matrix(

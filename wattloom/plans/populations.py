@@ -14,6 +14,7 @@ from wattloom.operators.scaling import Scaling, Spread, spreads_by
 from wattloom.plans.devices import EncodedDevices
 from wattloom.plans.matrix import FeatureFit, Features, stage_panel
 from wattloom.plans.panel import Usage, panel_columns, panel_features
+from wattloom.sources.scratch import stage
 
 
 def features_by_population(
@@ -44,11 +45,18 @@ def features_by_population(
         holders = usage.devices_with(doubtful).join(listed, "guid")
         found = collect_levels_by(holders.selectExpr("*", population), "population")
 
+    # Several populations are staged side by side, so that each reads only its own rows.
+    numbered = rows.selectExpr("*", "explode(populations) AS _name")
+    numbered = numbered.selectExpr("* EXCEPT (_name)", f"array_position({sql.text_array(names)}, _name) AS member_of")
+    if len(names) > 1:
+        numbered = stage(numbered, "populations", partition_by="member_of")
+
     def features(name: str) -> Features:
         certain = levels if name == everyone else _levels_by_time(levels, spreads.get(name, {}), has_time=True)
         own = merge_levels(certain, found.get(name, {}))
         fit = FeatureFit(own, Scaling.of(panel_features(own), spreads.get(name, {}), fill=0.0), encoding)
-        return Features(rows.where(f"array_contains({populations}, {sql.text(name)})"), lambda: fit)
+        own_rows = rows if name == everyone else numbered.where(f"member_of = {names.index(name) + 1}")
+        return Features(own_rows, lambda: fit)
 
     return {name: features(name) for name in [*names, *always]}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions import sql
-from wattloom.operators.frames import aggregate, local_frame, stack
+from wattloom.operators.frames import local_frame
 from wattloom.plans import telemetry
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.extracts import Extracts, RawFolder
@@ -15,14 +15,6 @@ from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import scratch_folder, scratch_scope
 from wattloom.sources.warehouse import ParquetWarehouse
 
-_MEASURES = {
-    "sw_usage": "frgnd_proc_duration_ms",
-    "web_usage": "duration_ms",
-    "temp": "avg_val",
-    "cpu_util": "norm_usage",
-    "power": "mean",
-}
-
 TIME_BY_POWER_STATE = """
 SELECT guid, event_name, count(*) AS n_rows, count(DISTINCT dt) AS n_days, sum(duration_ms) AS duration_ms
 FROM hw_metrics
@@ -93,7 +85,8 @@ def app_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday and month of every metered day of the cohort."""
-    return _extracts(spark, data_dir)["power"].selectExpr(*DEVICE_DAY, *sql.calendar_features("dt"))
+    days = _extracts(spark, data_dir)["power"].where("dt IS NOT NULL")
+    return days.selectExpr(*DEVICE_DAY, *sql.calendar_features("dt"))
 
 
 def query_source(spark: SparkSession, data_dir: str, statement: str = TIME_BY_POWER_STATE) -> DataFrame:
@@ -106,21 +99,7 @@ def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = ParquetWarehouse(spark, data_dir)
     raw = RawFolder(scratch_folder(spark, "raw"))
     raw.update(warehouse, Cohort.of_studies(warehouse))
-    stored = [
-        raw.dataset(name).read().selectExpr(f"'{name}' AS dataset", *DEVICE_DAY, f"double({measure}) AS measure")
-        for name, measure in _MEASURES.items()
-    ]
-    # Stored rows always have a guid. The rows without one only keep an empty dataset in the report.
-    names = local_frame(spark, [(name,) for name in _MEASURES], "dataset string")
-    return aggregate(
-        stack([*stored, names]),
-        ["dataset"],
-        n_rows="count(guid)",
-        n_devices="count(DISTINCT guid)",
-        first_dt="min(dt)",
-        last_dt="max(dt)",
-        measure_total="sum(measure)",
-    )
+    return raw.describe()
 
 
 @scratch_scope()

@@ -1,8 +1,15 @@
-"""Parquet datasets that are written whole, and are complete or absent."""
+"""Parquet datasets at fixed paths, which are complete or absent and which any Parquet reader can open.
+
+A dataset is written out of sight, under ``_work``, and is then moved to ``<name>.parquet`` in place of the earlier one.
+What the same run had written before is removed. What an earlier run wrote is only set aside under ``_work``.
+"""
 
 from __future__ import annotations
 
 import logging
+import re
+import time
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -10,87 +17,127 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wattloom.sources.locations import Location
-from wattloom.sources.versions import Versions
+from wattloom.sources.locations import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
-# Parquet readers skip a folder whose name starts with an underscore.
+# Parquet readers skip an entry whose name starts with an underscore.
 _ATTACHMENT = "_fit"
+_RECEIPT = "_receipt.json"
+_WORK = "_work"
+
+_JOB_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+_SPARK_OUTPUT = ("part-", "_temporary", "_SUCCESS")
+
+# This run's work folders, by dataset and name: of writes that have not finished, and of those that have.
+_drafts: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
+_published: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a finished write leaves behind: its uniquely named folder, the schema, and what the data was built from."""
+    """What a finished write leaves behind: its unique id, the schema, what it was built from, and what it wrote."""
 
-    number: int
-    folder: str
+    id: str
     schema: dict[str, Any]
     inputs: dict[str, Any]
+    entries: list[str]
 
 
 class StoredDataset:
-    """A named dataset inside the caller's folder. Its receipt is written last, so half-written files never count."""
+    """The dataset ``<name>.parquet`` inside the caller's folder, for one writer at a time."""
 
     def __init__(self, folder: Location, name: str):
-        self.location = folder / name
-        self._versions = Versions(self.location)
+        self._work = folder / _WORK / name
+        self.location = folder / f"{name}.parquet"
 
     def receipt(self) -> Receipt | None:
-        record = self._versions.latest()
-        return Receipt(**record) if record else None
+        """The receipt of the current content. A write that was stopped in the middle of its move is finished first."""
+        if not self.location.exists():
+            latest = self._work.last_entry("write-*")
+            if latest and (latest / "new" / _RECEIPT).exists():
+                (latest / "new").move_to(self.location)
+        record = self.location / _RECEIPT
+        return Receipt(**record.read_json()) if record.exists() else None
 
     def is_complete(self) -> bool:
         return self.receipt() is not None
 
-    def files(self) -> Location:
-        """The plain Parquet folder that holds the dataset now, for other tools to read."""
-        return self.location / self._required_receipt().folder
-
     def attachment(self) -> Location:
         """Where the files that were attached to the dataset lie."""
-        return self.files() / _ATTACHMENT
+        self._required_receipt()
+        return self.location / _ATTACHMENT
 
     def read(self) -> DataFrame:
-        receipt = self._required_receipt()
-        reader = self.location.spark.read.schema(StructType.fromJson(receipt.schema))
-        return reader.parquet((self.location / receipt.folder).path)
+        """The current rows. The frame cannot be used once the dataset has been replaced."""
+        schema = StructType.fromJson(self._required_receipt().schema)
+        return self.location.spark.read.schema(schema).parquet(self.location.path)
 
     def write(
         self,
-        frame: DataFrame,
+        rows: DataFrame | Mapping[str, DataFrame],
         inputs: Mapping[str, Any] | None = None,
         partition_by: Sequence[str] = (),
         attach: Callable[[Location], None] | None = None,
     ) -> StoredDataset:
-        """Replace the dataset's content. The frame may be derived from the old content.
+        """Replace the dataset's content by a frame, or by several whose files start with the given names.
 
-        ``attach`` may save further files, such as the fit behind the data, before the dataset counts as complete.
+        The rows may be derived from the old content. ``attach`` may save further files, such as the fit behind the
+        data, before the dataset counts as complete. Files that others have put into the dataset's folder stay.
         """
-        before = self.receipt()
-        with self._versions.new_folder() as folder:
-            frame.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        folder = OwnFolder(self._work, f"write-{time.time_ns()}")
+        draft, drafts = folder / "new", _drafts[self.location.path]
+        drafts[folder.name] = folder
+        try:
+            for prefix, frame in (rows if isinstance(rows, Mapping) else {"part": rows}).items():
+                writer = frame.write.mode("append").option("mapreduce.output.basename", prefix)
+                writer.parquet(draft.path, partitionBy=list(partition_by) or None)
             if attach:
-                attach(folder / _ATTACHMENT)
-        number = before.number + 1 if before else 1
-        self._versions.publish(asdict(Receipt(number, folder.name, frame.schema.jsonValue(), dict(inputs or {}))))
-        log.info("wrote %s", folder)
+                attach(draft / _ATTACHMENT)
+            entries = sorted(set(map(_writer_of, [*draft.names(), _RECEIPT])))
+            receipt = Receipt(folder.name, frame.schema.jsonValue(), dict(inputs or {}), entries)
+            (draft / _RECEIPT).publish_json(asdict(receipt))
+        except Exception:
+            drafts.pop(folder.name).remove()
+            raise
+        _published[self.location.path][folder.name] = drafts.pop(folder.name)
+        self._replace_by(folder)
+        while drafts:
+            drafts.popitem()[1].remove()
+        log.info("wrote %s", self.location)
         return self
 
-    def ensure(self, build: Callable[[], DataFrame], refresh: bool = False) -> bool:
-        """Build the dataset unless it is complete, and tell whether it was built. Skipped work reads no source."""
-        if not refresh and self.is_complete():
-            return False
-        self.write(build())
-        return True
-
     def unused_folders(self) -> list[Location]:
-        """Replaced and half-written folders, which are left for a retention job to remove."""
-        receipt = self.receipt()
-        return [self.location / name for name in self._versions.folder_names() if not receipt or name != receipt.folder]
+        """What earlier runs wrote and has been replaced or was never finished. It is left for a retention job."""
+        folders = [self._work / name for name in self._work.names()]
+        return [folder for folder in folders if folder.names()]
+
+    def _replace_by(self, folder: OwnFolder) -> None:
+        if not self.location.exists():
+            (folder / "new").move_to(self.location)
+            return
+        if not self.location.is_folder():
+            raise FileExistsError(f"{self.location} is a file that this library did not write")
+        before = self.receipt()
+        replaced = self._work / (before.id if before else f"found-by-{folder.name}") / "old"
+        self.location.move_to(replaced)
+        (folder / "new").move_to(self.location)
+        for name in replaced.names():
+            if not (_writer_of(name) in before.entries if before else name.startswith(_SPARK_OUTPUT)):
+                (replaced / name).move_to(self.location / name)
+        if before and (own := _published[self.location.path].pop(before.id, None)):
+            own.remove()
+        else:
+            log.warning("the earlier content of %s was set aside in %s", self.location, replaced)
 
     def _required_receipt(self) -> Receipt:
         receipt = self.receipt()
         if receipt is None:
             raise FileNotFoundError(f"there is no complete dataset at {self.location}")
         return receipt
+
+
+def _writer_of(entry: str) -> str:
+    """The id of the Spark job in a data file's name, which stands for all its files; any other name as it is."""
+    job = _JOB_ID.search(entry)
+    return job.group() if job else entry

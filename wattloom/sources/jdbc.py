@@ -21,17 +21,27 @@ def guid_ranges(count: int) -> list[str]:
     return [f"guid IS NULL OR guid < {edges[0]}", *inner, f"guid >= {edges[-1]}"]
 
 
-def read_table(spark: SparkSession, url: str, dbtable: str, tasks: int = READ_TASKS, **options: str) -> DataFrame:
-    """A table, read in ``tasks`` ranges of its ``guid`` column.
+def day_bands(column: str) -> list[str]:
+    """Conditions of which every row meets exactly one, and which share a device's days out evenly."""
+    day = f"COALESCE(EXTRACT(DAY FROM {column}), 0)"
+    return [f"{day} BETWEEN {first} AND {first + 7}" for first in range(0, 32, 8)]
 
-    Spark's ``partitionColumn`` options take precedence. Use them, with ``load_ts`` for instance, where one device
-    holds much of a table.
+
+def read_table(
+    spark: SparkSession, url: str, dbtable: str, tasks: int = READ_TASKS, day_column: str | None = None, **options: str
+) -> DataFrame:
+    """A table, read in ``tasks`` ranges of its ``guid`` column. Spark's ``partitionColumn`` options take precedence.
+
+    With a ``day_column``, each range is read in four bands of days, which also splits a device that floods the table.
     """
     if tasks == 1 or "partitionColumn" in options:
         return spark.read.jdbc(url, dbtable, properties=options)
-    return spark.read.jdbc(url, dbtable, predicates=guid_ranges(tasks), properties=options)
+    slices = guid_ranges(tasks)
+    if day_column:
+        slices = [f"({devices}) AND {days}" for devices in slices for days in day_bands(day_column)]
+    return spark.read.jdbc(url, dbtable, predicates=slices, properties=options)
 
 
-def read_query(spark: SparkSession, url: str, query: str, tasks: int = READ_TASKS, **options: str) -> DataFrame:
+def read_query(spark: SparkSession, url: str, query: str, **options) -> DataFrame:
     """The result of a query that the database runs itself, for filters and joins that should not leave it."""
-    return read_table(spark, url, f"({query}) extract_rows", tasks, **options)
+    return read_table(spark, url, f"({query}) extract_rows", **options)

@@ -64,17 +64,20 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def write_json(self, value: Any) -> None:
-        """Write the file, replacing an earlier one."""
-        with closing(self._file_system.create(self._hadoop_path, True)) as stream:
-            stream.write(json.dumps(value).encode())
-
     def publish_json(self, value: Any) -> None:
         """Make a new file appear whole or not at all. Fails if another writer got there first."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        draft.write_json(value)
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(f"{self} was written by another job")
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
+            stream.write(json.dumps(value).encode())
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Give the file or folder another path, which must be free."""
+        if target.exists():
+            raise FileExistsError(f"{target} was written by another job")
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"{self} could not be moved to {target}")
 
     def parquet_columns(self) -> set[str]:
         """The columns of the first Parquet file here, by its footer and its path. Unlike inference, it runs no job."""

@@ -21,15 +21,14 @@ _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def shared_directory(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may go without; it then gets one."""
+    """The folder that the session names for checkpoints. Only a session on a single machine may go without."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.split("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -62,7 +61,7 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once for several readers, and cut its lineage.
 
     The copy is Parquet in the shared directory: it outlives any executor, readers load only the columns they
@@ -70,5 +69,5 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     """
     folder = scratch_folder(frame.sparkSession, label)
     # Staged numbers rarely repeat, so dictionaries would cost more time than they save space.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+    frame.write.option("parquet.enable.dictionary", "false").parquet(folder.path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

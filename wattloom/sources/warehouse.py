@@ -64,8 +64,8 @@ class Warehouse:
 
         def open_table(table: str) -> DataFrame:
             tasks = jdbc.READ_TASKS if "guid" in SCHEMAS[table].names else 1
-            settings = {"dbtable": table, "tasks": tasks, **options, **(tables or {}).get(table, {})}
-            return jdbc.read_table(spark, url, **settings)
+            settings = {"dbtable": table, "tasks": tasks, "day_column": TELEMETRY_DAYS.get(table), **options}
+            return jdbc.read_table(spark, url, **{**settings, **(tables or {}).get(table, {})})
 
         return Warehouse(spark, open_table)
 
