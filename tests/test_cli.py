@@ -22,13 +22,13 @@ def test_the_command_line_goes_from_tables_to_fleet_predictions(spark, odd_dir,
     n_study_days = report["training"]["n_rows"] + report["test"]["n_rows"]
     assert predictions.where("predicted_power IS NOT NULL").count() > n_study_days
 
-    cli.main(["monitor", *tables, *study, "--period", "month"])
+    cli.main(["monitor", *tables, *study])
     errors = MergeTable(Location(spark, tmp_path / "study" / "out" / "monitor" / "daily_errors")).read()
     assert errors.selectExpr("sum(n_devices)").first()[0] == predictions.where("power_mean IS NOT NULL").count()
 
 
 def test_loads_cut_by_arrival_time_add_up_to_the_whole(warehouse, odd_dir, folder, capsys):
-    merge = ["merge", "daily-power", "--tables", str(odd_dir), "--folder", folder.path, "--period", "month"]
+    merge = ["merge", "daily-power", "--tables", str(odd_dir), "--folder", folder.path]
     for number, bound in (("1", "--until"), ("2", "--since"), ("2", "--since")):
         cli.main([*merge, "--load", number, bound, "2024-01-01"])
     assert [json.loads(line)["applied"] for line in capsys.readouterr().out.splitlines()] == [True, True, False]

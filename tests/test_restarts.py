@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from tests.helpers import assert_same_rows, file_times, without
-from wattloom import Cohort, generate_features, generate_study_features, run_investigation
+from tests.helpers import assert_same_rows, file_times, rows_of, small_warehouse, without
+from wattloom import FLEET, Cohort, generate_features, generate_study_features, run_investigation
 from wattloom.functions.names import column_name
 from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.extracts import DATASETS, RawFolder, extract
@@ -17,6 +17,7 @@ from wattloom.plans.incremental import AppTimeTable, GrowingMatrix
 from wattloom.plans.panel import Usage
 from wattloom.plans.validation import ValidatedTelemetry
 from wattloom.sources.datasets import StoredDataset
+from wattloom.sources.merge_tables import MergeTable
 from wattloom.sources.schemas import TELEMETRY_DAYS
 
 
@@ -96,7 +97,7 @@ def test_complete_studies_are_skipped_after_a_stop(warehouse, folder):
 
 
 def test_a_later_load_widens_the_app_table_and_is_applied_once(warehouse, folder):
-    table, usage, late_level = AppTimeTable(folder, "month"), Usage.of(warehouse), "sw_event_name_SNAP.LAYOUT"
+    table, usage, late_level = AppTimeTable(folder), Usage.of(warehouse), "sw_event_name_SNAP.LAYOUT"
     assert table.apply(usage.on_days("dt < '2024-02-01'"), 1)
     assert column_name(late_level) not in table.read().columns
     assert [table.apply(usage.on_days("dt >= '2024-02-01'"), 2) for _ in range(2)] == [True, False]
@@ -104,15 +105,36 @@ def test_a_later_load_widens_the_app_table_and_is_applied_once(warehouse, folder
     assert_same_rows(table.read(), usage.pivot("app"))
 
 
-def test_appending_twice_adds_no_day_twice_and_reports_new_levels(warehouse, folder):
-    usage = Usage.of(warehouse)
-    GrowingMatrix(folder, "month").store_history(usage, warehouse["sysinfo"], date(2024, 2, 1))
-    matrix = GrowingMatrix(folder, "month")
-    columns, n_history = matrix.read().columns, matrix.read().count()
-    for _ in range(2):
-        assert "sw_event_name_SNAP.LAYOUT" in matrix.append(usage, warehouse["sysinfo"])
-    assert matrix.read().columns == columns
-    assert matrix.read().count() == n_history + matrix.new_days().select("guid", "dt").distinct().count() > n_history
+def test_appending_load_by_load_gives_each_day_once_and_reports_new_levels(warehouse, folder):
+    matrix = GrowingMatrix(folder, Cohort.of_studies(warehouse))
+    matrix.store_history(warehouse, date(2024, 2, 1))
+    history = matrix.read()
+    unseen = matrix.append(warehouse.loaded_between(None, datetime(2024, 2, 15))) + matrix.append(warehouse)
+    assert "sw_event_name_SNAP.LAYOUT" in unseen and matrix.read().columns == history.columns
+    fit = matrix.fit()
+    assert_same_rows(matrix.read(), fit.matrix(fit.panel(Usage.of(warehouse), warehouse["sysinfo"])))
+
+
+def test_an_append_builds_only_the_days_with_new_rows_or_new_core_counts(spark, folder):
+    days = [(guid, date(2024, 1, n), datetime(2024, 1, n, 23)) for n, guid in enumerate("aabaab", start=1)]
+    cores = [("a", "0", datetime(2024, 1, 1)), ("b", "0", datetime(2024, 1, 1)), ("b", "3", datetime(2024, 1, 9))]
+    fleet = small_warehouse(
+        spark,
+        app_usage=[(guid, "WAKE", day, "x.exe", 1, arrival) for guid, day, arrival in days],
+        hw_metrics=[(guid, day, None, 1, "TEMPERATURE", None, 1, 40.0, arrival) for guid, day, arrival in days],
+        cpu_states=[(guid, day, "_TOTAL", 1, 5.0, arrival) for guid, day, arrival in days]
+        + [(guid, None, core, 1, 5.0, arrival) for guid, core, arrival in cores],
+        package_power=[(guid, day, 1, 7.0, arrival) for guid, day, arrival in days],
+        sysinfo=[("a",), ("b",)],
+    )
+    matrix = GrowingMatrix(folder, FLEET)
+    matrix.store_history(fleet, date(2024, 1, 2))
+    matrix.append(fleet.loaded_between(None, datetime(2024, 1, 8)))
+    with mock.patch.object(MergeTable, "merge", autospec=True, side_effect=MergeTable.merge) as merge:
+        matrix.append(fleet)
+    (written,) = list(merge.call_args_list[0].args[0].current().parts)[1:]
+    assert rows_of(spark.read.parquet(f"{folder}/new_days/*/{written}").selectExpr("day(dt)")) == [(3,), (6,)]
+    assert rows_of(matrix.new_days().selectExpr("day(dt)", "cpu_norm_usage")) == [(2, 0), (3, 15), (4, 0), (5, 0), (6, 15)]
 
 
 def test_validation_loses_and_changes_no_row(warehouse, folder):

@@ -6,21 +6,22 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pandas as pd
 import pytest
 
-from tests.helpers import file_times, frame, rows_of
-from wattloom import ParquetWarehouse, Warehouse
+from tests.helpers import file_times, frame, physical_plan, rows_of
+from wattloom import FLEET, ParquetWarehouse, Warehouse
 from wattloom.concurrency import run_together
-from wattloom.plans.incremental import summing
-from wattloom.sources import jdbc
+from wattloom.plans.incremental import DailyPowerTable
+from wattloom.sources import datasets, jdbc
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
-from wattloom.sources.merge_tables import MergeTable, by_period
+from wattloom.sources.merge_tables import MergeTable, summing
 from wattloom.sources.schemas import SCHEMAS
 from wattloom.sources.scratch import scratch_scope, shared_directory, stage
 
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
-ADD = summing(["dt"], ["n"])
+ADD = ["dt"], summing("n")
 
 
 def counts(spark, *rows):
@@ -75,23 +76,42 @@ def test_a_query_names_tables_without_leaving_views_behind(spark):
     assert not spark.catalog.tableExists("cohort")
 
 
-def test_a_dataset_is_built_once_and_replaced_on_refresh(spark, folder):
-    dataset = StoredDataset(folder, "numbers")
-    assert dataset.ensure(lambda: spark.range(3))
-    assert not dataset.ensure(pytest.fail)
-    assert dataset.ensure(lambda: spark.range(0).selectExpr("'a' AS name"), refresh=True)
-    assert (dataset.read().columns, dataset.read().count()) == (["name"], 0)
+def new_run():
+    """Forget what this process wrote, as a later run would."""
+    datasets._drafts.clear()
+    datasets._published.clear()
+
+
+def plain_counts(spark, dataset) -> set[int]:
+    path = dataset.location.path
+    return {dataset.read().count(), spark.read.parquet(path).count(), len(pd.read_parquet(path))}
+
+
+def data_files(folder) -> set[Path]:
+    return {path for path in Path(str(folder)).rglob("*.parquet") if path.is_file()}
+
+
+def test_a_replaced_dataset_leaves_nothing_behind_and_keeps_its_columns_when_empty(spark, folder):
+    dataset = StoredDataset(folder, "numbers").write(spark.range(3))
+    assert plain_counts(spark, dataset.write(dataset.read().where("id > 0"))) == {2}
+    assert plain_counts(spark, dataset.write(spark.range(0).selectExpr("'a' AS name"))) == {0}
+    assert list(pd.read_parquet(f"{folder}/numbers.parquet")) == dataset.read().columns == ["name"]
+    assert data_files(folder) == data_files(dataset.location) and dataset.unused_folders() == []
 
 
-def test_half_written_files_are_never_read(spark, folder):
+@pytest.mark.parametrize("restarted", [False, True], ids=["same run", "later run"])
+def test_plain_readers_see_only_the_current_rows_after_a_stop_a_resume_and_a_refresh(spark, folder, restarted):
     dataset = StoredDataset(folder, "numbers")
-    with mock.patch.object(Location, "publish_json", side_effect=OSError), pytest.raises(OSError):
-        dataset.write(spark.range(100))
-    with pytest.raises(FileNotFoundError):
-        dataset.read()
-    assert dataset.ensure(lambda: spark.range(3))
-    assert spark.read.parquet(dataset.files().path).count() == dataset.read().count() == 3
-    assert len(dataset.unused_folders()) == 1
+    with pytest.raises(KeyboardInterrupt):
+        dataset.write(spark.range(100), attach=mock.Mock(side_effect=KeyboardInterrupt))
+    assert data_files(folder) and not dataset.is_complete() and not dataset.location.exists()
+    for n_rows in (3, 5):
+        if restarted:
+            new_run()
+        assert plain_counts(spark, dataset.write(spark.range(n_rows))) == {n_rows}
+    left_over = {file for unused in dataset.unused_folders() for file in data_files(unused)}
+    assert left_over == data_files(folder) - data_files(dataset.location)
+    assert len(dataset.unused_folders()) == (2 if restarted else 0)
 
 
 def test_a_failed_write_keeps_the_old_content_and_leaves_no_files(spark, folder):
@@ -101,12 +121,32 @@ def test_a_failed_write_keeps_the_old_content_and_leaves_no_files(spark, folder)
     assert (dataset.read().count(), dataset.unused_folders()) == (3, [])
 
 
-def test_replacing_a_dataset_removes_nothing_that_was_there(spark, folder):
-    dataset = StoredDataset(folder, "numbers").write(spark.range(3))
-    Path(dataset.location.path, "notes.txt").write_text("mine")
-    before = file_times(folder)
-    assert dataset.write(dataset.read().where("id > 0")).read().count() == 2
-    assert before.items() <= file_times(folder).items()
+def test_a_stop_between_the_two_moves_leaves_the_new_content(spark, folder):
+    dataset, move = StoredDataset(folder, "numbers").write(spark.range(3)), Location.move_to
+
+    def stop_before_the_second(source, target):
+        if target.path == dataset.location.path:
+            raise OSError("stopped")
+        move(source, target)
+
+    with mock.patch.object(Location, "move_to", stop_before_the_second), pytest.raises(OSError):
+        dataset.write(spark.range(5))
+    assert plain_counts(spark, dataset) == {5}
+
+
+def test_replacing_a_dataset_removes_nothing_that_others_wrote(spark, folder):
+    dataset = StoredDataset(folder, "numbers")
+    spark.range(0, 100, 1, 1).write.parquet(dataset.location.path)
+    notes = [Path(folder.path, "notes.txt"), Path(dataset.location.path, "_notes.txt")]
+    for note in notes:
+        note.write_text("mine")
+    assert plain_counts(spark, dataset.write(spark.range(3)).write(spark.range(4))) == {4}
+    assert [note.read_text() for note in notes] == ["mine"] * 2
+    assert [len(pd.read_parquet(*data_files(unused))) for unused in dataset.unused_folders()] == [100]
+
+    Path(folder.path, "source.parquet").write_text("mine")
+    with pytest.raises(FileExistsError):
+        StoredDataset(folder, "source").write(spark.range(3))
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../elsewhere"])
@@ -115,55 +155,67 @@ def test_a_dataset_cannot_stand_for_a_folder_outside_its_own(folder, name):
         StoredDataset(folder, name)
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, folder):
-    table = MergeTable(folder, by_period("dt"))
-    table.merge(counts(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 4)), ADD, load=1)
-    january = table.read([str(JANUARY)]).inputFiles()
-    table.merge(counts(spark, (FEBRUARY, 10), (None, 10)), ADD, load=2)
+def test_a_merge_rewrites_nothing_and_filters_reach_the_files(spark, folder):
+    table = MergeTable(folder)
+    table.merge(counts(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 4)), *ADD, load=1)
+    before = file_times(folder)
+    table.merge(counts(spark, (FEBRUARY, 10), (None, 10)), *ADD, load=2)
     assert rows_of(table.read()) == [(None, 14), (JANUARY, 1), (FEBRUARY, 12)]
-    assert table.read([str(JANUARY)]).inputFiles() == january != []
+    assert before.items() <= file_times(folder).items()
+    assert f"EqualTo(dt,{JANUARY})" in physical_plan(table.read().where(f"dt = '{JANUARY}'"), "formatted")
+    assert sorted(pd.read_parquet(table.compact().path).n) == [1, 12, 14]
+
+
+def test_many_one_day_loads_with_late_rows_cost_about_as_much_as_they_hold(spark, folder):
+    def readings(n_rows, day):
+        return spark.range(n_rows).selectExpr("md5(string(id)) AS guid", f"{day} AS dt", "1L AS nrs", "2D AS mean")
+
+    power, write, read, written, paths = DailyPowerTable(folder), MergeTable._write, MergeTable._read, [], set()
+    power.apply(readings(30_000, "DATE'2023-11-01' + int(id % 60)"), FLEET, 0)
+    (history,) = power.table.current().parts
+
+    def counting_write(table, rows):
+        parts = write(table, rows)
+        written.extend(len(pd.read_parquet(f"{folder}/{name}")) for name in parts)
+        return parts
+
+    def noting_read(table, commit):
+        paths.update(commit.parts)
+        return read(table, commit)
+
+    with mock.patch.object(MergeTable, "_write", counting_write), mock.patch.object(MergeTable, "_read", noting_read):
+        for load in range(1, 21):
+            power.apply(readings(500, f"DATE'2023-11-01' + int(IF(id < 60, id, 60 + {load}))"), FLEET, load)
+    assert history not in paths and max(written) <= 8 * 500 and sum(written) <= 2 * 20 * 500
+    assert len(power.table.current().parts) <= 8
+    assert power.read().selectExpr("count(*)", "max(nrs_sum)").first() == (30_000 + 20 * 440, 21)
 
 
 def test_each_load_counts_once_in_any_order(spark, folder):
-    applied = [MergeTable(folder).merge(counts(spark, (JANUARY, load)), ADD, load) for load in (4, 1, 2, 4, 1, 2)]
+    applied = [MergeTable(folder).merge(counts(spark, (JANUARY, load)), *ADD, load) for load in (4, 1, 2, 4, 1, 2)]
     assert applied == [True, True, True, False, False, False]
     assert rows_of(MergeTable(folder).read()) == [(JANUARY, 7)]
 
 
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, folder):
-    MergeTable(folder).merge(counts(spark, (JANUARY, 1)), ADD, load=1)
+    MergeTable(folder).merge(counts(spark, (JANUARY, 1)), *ADD, load=1)
     with mock.patch.object(Location, "publish_json", side_effect=OSError), pytest.raises(OSError):
-        MergeTable(folder).merge(counts(spark, (JANUARY, 2)), ADD, load=2)
+        MergeTable(folder).merge(counts(spark, (JANUARY, 2)), *ADD, load=2)
     assert rows_of(MergeTable(folder).read()) == [(JANUARY, 1)]
-    assert MergeTable(folder).merge(counts(spark, (JANUARY, 2)), ADD, load=2)
+    assert MergeTable(folder).merge(counts(spark, (JANUARY, 2)), *ADD, load=2)
     assert rows_of(MergeTable(folder).read()) == [(JANUARY, 3)]
 
 
 def test_a_table_clears_away_only_what_it_wrote_itself(spark, folder):
-    MergeTable(folder, by_period("dt")).replace(counts(spark, (JANUARY, 0), (None, 0)))
-    earlier_run, table = file_times(folder), MergeTable(folder, by_period("dt"))
-    table.merge(counts(spark, (JANUARY, 1), (FEBRUARY, 1)), ADD)
+    MergeTable(folder).merge(counts(spark, (JANUARY, 0), (None, 0)), *ADD)
+    earlier_run, table = file_times(folder), MergeTable(folder)
     for _ in range(3):
+        table.merge(counts(spark, (JANUARY, 1)), *ADD)
         previous = table.read()
-        table.merge(counts(spark, (JANUARY, 1)), ADD)
-    assert rows_of(previous) == [(None, 0), (JANUARY, 3), (FEBRUARY, 1)]
+        table.compact()
+    assert rows_of(previous) == [(None, 0), (JANUARY, 3)]
     assert earlier_run.items() <= file_times(folder).items()
-    assert len(table.unused_folders()) == 2
-
-
-def test_a_derived_table_follows_changes_and_can_lose_a_partition(spark, folder):
-    source, positive = MergeTable(folder / "source", by_period("dt")), MergeTable(folder / "positive", by_period("dt"))
-    for rows in ([(JANUARY, 1), (FEBRUARY, 1)], [(JANUARY, -5)], []):
-        source.merge(counts(spark, *rows), ADD)
-        positive.follow(source, lambda stored: stored.where("n > 0"))
-    assert rows_of(positive.read()) == [(FEBRUARY, 1)]
-    assert positive.current().number == 2
-
-
-def test_a_table_refuses_another_partitioning(spark, folder):
-    MergeTable(folder, by_period("dt", "week")).merge(counts(spark, (JANUARY, 1)), ADD)
-    with pytest.raises(ValueError, match="partitioned by"):
-        MergeTable(folder, by_period("dt", "day")).merge(counts(spark, (JANUARY, 1)), ADD)
+    assert len(table.unused_folders()) == 3
 
 
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
@@ -188,10 +240,9 @@ def test_only_a_local_session_may_fall_back_on_a_local_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_directory(session)
-    session.sparkContext.setCheckpointDir.assert_not_called()
     session.sparkContext.master = "local[8]"
-    shared_directory(session)
-    session.sparkContext.setCheckpointDir.assert_called_once()
+    assert shared_directory(session).startswith("file:")
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_concurrent_steps_keep_their_order_and_all_finish_despite_a_failure(spark):

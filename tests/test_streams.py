@@ -66,23 +66,23 @@ def assert_defined_by(result, name, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "stream, name, period",
+    "stream, name",
     [
-        (DailyPowerStream, "stream_daily_power", "day"),
-        (AppTimeStream, "stream_app_time", "week"),
-        (CpuUsageStream, "stream_cpu_normalized", "month"),
-        (HeatAndPowerStream, "stream_heat_and_power", "month"),
+        (DailyPowerStream, "stream_daily_power"),
+        (AppTimeStream, "stream_app_time"),
+        (CpuUsageStream, "stream_cpu_normalized"),
+        (HeatAndPowerStream, "stream_heat_and_power"),
     ],
 )
-def test_a_restarted_stream_equals_the_batch_result(spark, warehouse, feed, folder, odd_dir, stream, name, period):
+def test_a_restarted_stream_equals_the_batch_result(spark, warehouse, feed, folder, odd_dir, stream, name):
     arriving, cohort = ParquetWarehouse(spark, feed.target), Cohort.of_studies(warehouse)
-    job = feed.run_with_a_stop(lambda: stream(arriving, cohort, folder, period))
+    job = feed.run_with_a_stop(lambda: stream(arriving, cohort, folder))
     assert_defined_by(job.result(), name, odd_dir)
 
 
 def test_late_web_rows_are_counted_and_set_aside_once(spark, warehouse, feed, folder, odd_dir):
     arriving, cohort = ParquetWarehouse(spark, feed.target), Cohort.of_studies(warehouse)
-    job = feed.run_with_a_stop(lambda: WebTotalsStream(arriving, cohort, folder, period="month"))
+    job = feed.run_with_a_stop(lambda: WebTotalsStream(arriving, cohort, folder))
     assert_defined_by(job.result(), "stream_web_late_rows", odd_dir)
     assert job.late_rows().count() == job.result().selectExpr("sum(n_late)").first()[0] > 0
 
@@ -98,7 +98,7 @@ def test_late_readings_revise_the_daily_error(spark, warehouse, feed, folder, od
     days = extract(warehouse, "power", Cohort.of_studies(warehouse))
     predictions = StoredDataset(folder, "predictions").write(days.selectExpr("guid", "dt", "10D AS predicted_power"))
     arriving = ParquetWarehouse(spark, feed.target)
-    job = feed.run_with_a_stop(lambda: ModelErrorStream(arriving, predictions, folder, period="month"))
+    job = feed.run_with_a_stop(lambda: ModelErrorStream(arriving, predictions, folder))
     expected = f"""
         SELECT dt, count(*) AS n_devices, avg(power_mean) AS mean_power, 10::DOUBLE AS mean_predicted,
                avg((power_mean - 10) ** 2) AS mse

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from wattloom.models.deployment import PowerPredictor
 from wattloom.models.training import MODEL_TYPES, TrainedModel, train
 from wattloom.plans import investigation
+from wattloom.plans.at_source import SqlSource
 from wattloom.plans.cohort import FLEET, Cohort
 from wattloom.plans.device_store import DeviceStore
 from wattloom.plans.incremental import AppTimeTable, DailyPowerTable, GrowingMatrix
@@ -22,7 +23,7 @@ from wattloom.queries.catalog import all_jobs
 from wattloom.session import build_session
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
-from wattloom.sources.merge_tables import PERIOD, PERIODS
+from wattloom.sources.schemas import SCHEMAS
 from wattloom.sources.warehouse import ParquetWarehouse, Warehouse
 from wattloom.streaming.devices import DeviceStateStream
 from wattloom.streaming.monitoring import ModelErrorStream
@@ -39,10 +40,11 @@ STREAMS = {
 }
 
 _OPTIONS = {
-    "--tables": {"required": True, "help": "folder with one <table>.parquet per source table"},
+    "--tables": {"required": True, "help": "a folder of <table>.parquet, or catalog:<database>, or a jdbc: address"},
     "--shared": {"required": True, "help": "folder for the device data that all studies share"},
     "--folder": {"required": True, "help": "folder for this command's output"},
     "--study": {"action": "append", "default": [], "help": "a study of the cohort table; by default, all of them"},
+    "--cohort-table": {"help": "a catalog table whose guid column lists the cohort"},
     "--fleet": {"action": "store_true", "help": "take every reporting device instead of a cohort"},
     "--refresh": {"action": "store_true", "help": "read the source again although its output is stored"},
     "--refresh-devices": {"action": "store_true", "help": "encode the device snapshot again"},
@@ -56,7 +58,7 @@ _OPTIONS = {
     "--since": {"type": datetime.datetime.fromisoformat, "help": "the load's first arrival time, in UTC"},
     "--until": {"type": datetime.datetime.fromisoformat, "help": "the arrival time at which the next load begins"},
     "--cutoff": {"type": datetime.date.fromisoformat, "help": "start anew, fitting on the days before this one"},
-    "--period": {"choices": PERIODS, "default": PERIOD, "help": "the span of days that is stored together"},
+    "cohort_table": {"help": "the warehouse's table whose guid column lists the cohort"},
     "name": {"help": "the name to store the result under"},
     "statement": {"help": "a Spark SQL query over the source tables"},
     "table": {"choices": ["daily-power", "app-time"]},
@@ -83,6 +85,26 @@ def extract(args: argparse.Namespace) -> None:
     print(json.dumps({name: change.outcome for name, change in changes.items()}))
 
 
+def extract_at_source(args: argparse.Namespace) -> None:
+    """Store the five datasets of a cohort table, restricting to its devices inside the catalog or database."""
+    spark = build_session()
+    if args.tables.startswith("jdbc:"):
+        source = SqlSource.database(spark, args.tables)
+    elif args.tables.startswith("catalog:"):
+        source = SqlSource.catalog(spark, _catalog_names(args.tables))
+    else:
+        raise SystemExit("--tables must be catalog:<database> or a jdbc: address")
+    Investigation(spark, args.folder).raw.update_at_source(source, args.cohort_table, args.refresh)
+
+
+def build_matrix(args: argparse.Namespace) -> None:
+    """Turn stored extracts into a stored feature matrix, reading no telemetry."""
+    warehouse = _warehouse(args)
+    DeviceStore(Location(warehouse.spark, args.shared)).take_snapshot(warehouse)
+    flags = {"keep_keys": args.keep_keys, "refresh_devices": args.refresh_devices}
+    investigation.build_matrix(warehouse["app_categories"], args.shared, args.folder, **flags)
+
+
 def query(args: argparse.Namespace) -> None:
     """Store the result of your own SQL query as a further extract."""
     warehouse = _warehouse(args)
@@ -137,40 +159,39 @@ def merge(args: argparse.Namespace) -> None:
     load = _warehouse(args).loaded_between(args.since, args.until)
     folder = Location(load.spark, args.folder)
     if args.table == "daily-power":
-        applied = DailyPowerTable(folder, args.period).apply(load["package_power"], _cohort(load, args), args.load)
+        applied = DailyPowerTable(folder).apply(load["package_power"], _cohort(load, args), args.load)
     else:
-        applied = AppTimeTable(folder, args.period).apply(Usage.of(load, _cohort(load, args)), args.load)
+        applied = AppTimeTable(folder).apply(Usage.of(load, _cohort(load, args)), args.load)
     print(json.dumps({"applied": applied}))
 
 
 def append(args: argparse.Namespace) -> None:
     """Add the days after its history to a matrix, under the history's levels and scaling."""
     warehouse = _warehouse(args)
-    usage = Usage.of(warehouse, _cohort(warehouse, args))
-    matrix = GrowingMatrix(Location(warehouse.spark, args.folder), args.period)
+    matrix = GrowingMatrix(Location(warehouse.spark, args.folder), _cohort(warehouse, args))
     if args.cutoff:
-        matrix.store_history(usage, warehouse["sysinfo"], args.cutoff)
-    print(json.dumps({"levels_without_a_column": matrix.append(usage, warehouse["sysinfo"])}))
+        matrix.store_history(warehouse, args.cutoff)
+    print(json.dumps({"levels_without_a_column": matrix.append(warehouse)}))
 
 
 def stream(args: argparse.Namespace) -> None:
     """Keep a table current as telemetry files arrive."""
-    warehouse = _warehouse(args)
+    warehouse = ParquetWarehouse(build_session(), args.tables)
     STREAMS[args.stream](warehouse, _cohort(warehouse, args), args.folder).run(args.every)
 
 
 def stream_devices(args: argparse.Namespace) -> None:
     """Keep changed devices encoded, under the shared encoding, as their records arrive."""
-    warehouse = _warehouse(args)
+    warehouse = ParquetWarehouse(build_session(), args.tables)
     encoding = DeviceStore(Location(warehouse.spark, args.shared)).encoding()
     DeviceStateStream(warehouse, encoding, args.folder).run(args.every)
 
 
 def monitor(args: argparse.Namespace) -> None:
     """Keep the daily error of a study's stored predictions current as power readings arrive."""
-    warehouse = _warehouse(args)
+    warehouse = ParquetWarehouse(build_session(), args.tables)
     out = Investigation(warehouse.spark, args.folder).out
-    ModelErrorStream(warehouse, StoredDataset(out, "predictions"), out / "monitor", args.period).run(args.every)
+    ModelErrorStream(warehouse, StoredDataset(out, "predictions"), out / "monitor").run(args.every)
 
 
 def run(args: argparse.Namespace) -> None:
@@ -189,19 +210,21 @@ def jobs(_: argparse.Namespace) -> None:
 
 _COMMANDS = {
     devices: "--tables --shared --refresh --merge-updates",
-    extract: "--tables --folder --study --fleet --refresh",
+    extract: "--tables --folder --study --cohort-table --fleet --refresh",
+    extract_at_source: "cohort_table --tables --folder --refresh",
+    build_matrix: "--tables --shared --folder --keep-keys --refresh-devices",
     query: "name statement --tables --folder",
     validate: "--tables --folder",
-    features: "--tables --shared --folder --study --fleet --keep-keys --refresh --refresh-devices",
+    features: "--tables --shared --folder --study --cohort-table --fleet --keep-keys --refresh --refresh-devices",
     studies: "--tables --shared --folder --keep-keys --refresh",
     fit: "--folder --model --alpha",
     investigate: "study_name --tables --shared --folder --model",
-    predict: "--tables --folder --study --fleet",
-    merge: "table --tables --folder --study --fleet --load --since --until --period",
-    append: "--tables --folder --study --fleet --cutoff --period",
-    stream: "stream --tables --folder --study --fleet --every",
+    predict: "--tables --folder --study --cohort-table --fleet",
+    merge: "table --tables --folder --study --cohort-table --fleet --load --since --until",
+    append: "--tables --folder --study --cohort-table --fleet --cutoff",
+    stream: "stream --tables --folder --study --cohort-table --fleet --every",
     stream_devices: "--tables --shared --folder --every",
-    monitor: "--tables --folder --period --every",
+    monitor: "--tables --folder --every",
     run: "job --tables --output",
     jobs: "",
 }
@@ -222,11 +245,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(args)
 
 
-def _warehouse(args: argparse.Namespace) -> ParquetWarehouse:
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    if args.tables.startswith("jdbc:"):
+        return Warehouse.from_jdbc(build_session(), args.tables)
+    if args.tables.startswith("catalog:"):
+        return Warehouse.from_catalog(build_session(), _catalog_names(args.tables))
     return ParquetWarehouse(build_session(), args.tables)
 
 
+def _catalog_names(tables: str) -> dict[str, str]:
+    database = tables.removeprefix("catalog:")
+    return {table: f"{database}.{table}" for table in SCHEMAS if database}
+
+
 def _cohort(warehouse: Warehouse, args: argparse.Namespace) -> Cohort:
+    if args.cohort_table:
+        return Cohort(warehouse.spark.table(args.cohort_table))
     return FLEET if args.fleet else Cohort.of_studies(warehouse, *args.study)
 
 

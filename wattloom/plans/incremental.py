@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-import dataclasses
 import datetime
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from wattloom.concurrency import run_together
 from wattloom.functions import sql
 from wattloom.functions.names import column_name
-from wattloom.operators.fitted import from_json
 from wattloom.operators.frames import aggregate, stack
-from wattloom.operators.levels import collect_levels, merge_levels
+from wattloom.operators.levels import merge_levels
 from wattloom.operators.weighted import weighted_mean, weighted_sum
+from wattloom.plans import telemetry
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.devices import EncodedDevices
 from wattloom.plans.matrix import FeatureFit, Features
 from wattloom.plans.panel import PIVOTS, Usage, panel_features
+from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import Location
-from wattloom.sources.merge_tables import PERIOD, MergeTable, by_period
-from wattloom.sources.schemas import DEVICE_DAY
+from wattloom.sources.merge_tables import MergeTable, latest_by, summing
+from wattloom.sources.schemas import DEVICE_DAY, TELEMETRY_DAYS
+from wattloom.sources.scratch import scratch_scope, stage
 from wattloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+_CORE_MEASURES = {"top_core": "max(top_core)", "days": "array_distinct(flatten(collect_list(days)))"}
 
 
 def loads(warehouse: Warehouse, boundaries: Sequence[datetime.datetime]) -> Iterator[tuple[int, Warehouse]]:
@@ -36,26 +38,23 @@ def loads(warehouse: Warehouse, boundaries: Sequence[datetime.datetime]) -> Iter
         yield number, warehouse.loaded_between(start, end)
 
 
-def merging(keys: Sequence[str], /, **measures: str) -> Combine:
-    """Combine stored and new rows by aggregating those with equal keys; null keys are equal too."""
-    return lambda stored, rows: aggregate(stack([stored, rows]), keys, **measures)
-
-
-def summing(keys: Sequence[str], columns: Sequence[str]) -> Combine:
-    """Combine stored and new rows by adding up the columns of those with equal keys."""
-    return merging(keys, **{column: f"sum({column})" for column in columns})
-
-
-def replacing(keys: Sequence[str]) -> Combine:
-    """Combine stored and new rows by letting a new row replace the stored one with the same non-null keys."""
-    return lambda stored, rows: stored.join(rows, list(keys), "left_anti").unionByName(rows)
+def on_days_of(rows: DataFrame) -> Column:
+    """Whether ``dt`` is one of the rows' days, as a filter that reaches the files. The calendar bounds its size."""
+    return F.col("dt").isin([day for (day,) in rows.select("dt").dropna().distinct().collect()])
 
 
 class DailyPowerTable:
     """Daily mean power per device. The sums behind each mean are stored too, so a late row can correct it."""
 
-    def __init__(self, location: Location, period: str = PERIOD):
-        self.table = MergeTable(location, by_period("dt", period))
+    _MEASURES = {
+        "mean": "try_divide(sum(watt_sum), sum(nrs_sum))",
+        **summing("nrs_sum", "watt_sum", "n_rows"),
+        "first_load": "min(first_load)",
+        "last_load": "max(last_load)",
+    }
+
+    def __init__(self, location: Location):
+        self.table = MergeTable(location)
 
     def apply(self, package_power: DataFrame, cohort: Cohort, load: int) -> bool:
         """Merge one load's readings, unless that load is already in, and tell whether they were merged."""
@@ -72,16 +71,7 @@ class DailyPowerTable:
                 last_load=f"{load:d}",
             )
 
-        combine = merging(
-            DEVICE_DAY,
-            mean="try_divide(sum(watt_sum), sum(nrs_sum))",
-            nrs_sum="sum(nrs_sum)",
-            watt_sum="sum(watt_sum)",
-            n_rows="sum(n_rows)",
-            first_load="min(first_load)",
-            last_load="max(last_load)",
-        )
-        return self.table.merge(cohort.per_device(daily_sums), combine, load)
+        return self.table.merge(cohort.per_device(daily_sums), DEVICE_DAY, self._MEASURES, load)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("watt_sum")
@@ -90,8 +80,8 @@ class DailyPowerTable:
 class AppTimeTable:
     """Daily app time, wide. A level that a load brings for the first time adds a column."""
 
-    def __init__(self, location: Location, period: str = PERIOD):
-        self.table = MergeTable(location, by_period("dt", period))
+    def __init__(self, location: Location):
+        self.table = MergeTable(location)
 
     def apply(self, usage: Usage, load: int) -> bool:
         """Merge one load's app usage, unless that load is already in, and tell whether it was merged."""
@@ -102,8 +92,8 @@ class AppTimeTable:
         features = PIVOTS["app"].with_levels(levels).features()
         since_load = dict.fromkeys(features, load) | stored.notes.get("since_load", {})
         notes = {"levels": levels, "since_load": since_load}
-        combine = summing(DEVICE_DAY, [column_name(feature) for feature in features])
-        return self.table.merge(usage.pivot("app", levels), combine, load, notes)
+        measures = summing(*map(column_name, features))
+        return self.table.merge(usage.pivot("app", levels), DEVICE_DAY, measures, load, notes)
 
     def read(self) -> DataFrame:
         """The table, with 0 where a column is younger than the files of a day."""
@@ -115,44 +105,90 @@ class AppTimeTable:
 
 
 class GrowingMatrix:
-    """A feature matrix that is fitted once on history, and gains later days under the same columns and scaling."""
-
-    def __init__(self, location: Location, period: str = PERIOD):
-        self.table = MergeTable(location, by_period("dt", period))
-
-    def store_history(self, usage: Usage, device_records: DataFrame, cutoff: datetime.date) -> None:
-        """Store the matrix of the days before the cut-off, together with its fit."""
-        features = Features.of(usage.on_days(f"dt < {sql.day(cutoff)}"), lambda: EncodedDevices.fit(device_records))
-        self.table.replace(features.matrix(), {"cutoff": str(cutoff), "fit": dataclasses.asdict(features.fit)})
-
-    def append(self, usage: Usage, device_records: DataFrame) -> list[str]:
-        """Add the days from the cut-off on, replacing those that are already in. Return the levels without a column."""
-        fit, recent = self.fit(), usage.on_days(self._is_new())
-        recent.check()
-        levels, _ = run_together(
-            usage.spark,
-            lambda: collect_levels(recent.level_rows()),
-            lambda: self.table.merge(fit.matrix(fit.panel(recent, device_records)), replacing(DEVICE_DAY)),
+    """A cohort's feature matrix that is fitted once on history, and gains later days under the same fit."""
+
+    def __init__(self, location: Location, cohort: Cohort):
+        self.location = location
+        self.cohort = cohort
+        self.history = StoredDataset(location, "history")
+
+    def store_history(self, warehouse: Warehouse, cutoff: datetime.date) -> None:
+        """Start anew: store the matrix of the days before the cut-off, together with its fit."""
+        usage = Usage.of(warehouse, self.cohort).on_days(f"dt < {sql.day(cutoff)}")
+        features = Features.of(usage, lambda: EncodedDevices.fit(warehouse["sysinfo"]))
+        self.history.write(features.matrix(), {"cutoff": str(cutoff)}, attach=features.fit.store)
+
+    @scratch_scope()
+    def append(self, warehouse: Warehouse) -> list[str]:
+        """Add or replace the days from the cut-off on that have changed, and return their levels without a column.
+
+        A day has changed if telemetry for it has arrived since the last call, or if a device that reported CPU usage
+        on it has a new core count. No other day is read.
+        """
+        appended, cores, fit = self._table("new_days"), self._table("cores", "guid"), self.fit()
+        seen = cores.current().notes.get("arrived_until", {})
+        arrived = {
+            table: warehouse[table].where(f"load_ts >= timestamp_micros({seen[table]})" if table in seen else "true")
+            for table in TELEMETRY_DAYS
+        }
+        arrivals, (top_cores, revised) = run_together(
+            warehouse.spark, lambda: _arrivals(arrived), lambda: _core_changes(cores, arrived["cpu_states"])
         )
-        unseen = sorted(set(panel_features(levels)) - set(panel_features(fit.levels)))
+        cutoff = datetime.date.fromisoformat(self.history.receipt().inputs["cutoff"])
+        days = sorted(day for day in {*revised, *(row.dt for row in arrivals)} if day and day >= cutoff)
+
+        changed = {table: warehouse[table].where(F.col(day).isin(days)) for table, day in TELEMETRY_DAYS.items()}
+        # One row per device stands for the core rows of all the days that are not read.
+        known = stack([top_cores, cores.read()]) if cores.exists() else top_cores
+        core_rows = known.selectExpr("guid", f"{telemetry.core_id_from_rank('top_core')} AS cpu_id")
+        changed["cpu_states"] = stack([changed["cpu_states"], core_rows])
+        usage = Usage.of(warehouse.with_tables(**changed), self.cohort)
+        unseen = sorted(set(panel_features(usage.levels())) - set(panel_features(fit.levels)))
+
+        rows = fit.matrix(fit.panel(usage, warehouse["sysinfo"]))
+        measures = latest_by("build", *rows.columns[len(DEVICE_DAY) :])
+        notes = {"arrived_until": seen | {row.source: row.until for row in sorted(arrivals, key=lambda row: row.until)}}
+        # The arrival times go in last: after a stop, the same rows count as new and the same days are built again.
+        appended.merge(rows.withColumn("build", F.lit(appended.current().number)), DEVICE_DAY, measures)
+        cores.merge(top_cores, ["guid"], _CORE_MEASURES, notes=notes)
         if unseen:
             log.warning("these levels appeared after the fit and have no column: %s", unseen)
         return unseen
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.history.read().unionByName(self.new_days())
 
     def new_days(self) -> DataFrame:
-        return self.table.read().where(self._is_new())
+        appended = self._table("new_days")
+        return appended.read().drop("build") if appended.exists() else self.history.read().where("false")
 
     def fit(self) -> FeatureFit:
-        return from_json(FeatureFit, self._note("fit"))
-
-    def _is_new(self) -> str:
-        return f"dt >= {sql.day(datetime.date.fromisoformat(self._note('cutoff')))}"
-
-    def _note(self, name: str):
-        notes = self.table.current().notes
-        if name not in notes:
-            raise FileNotFoundError(f"no history is stored at {self.table.location}")
-        return notes[name]
+        return FeatureFit.restore(self.history.attachment())
+
+    def _table(self, name: str, clustered_by: str = "dt") -> MergeTable:
+        """A table that belongs to the stored history."""
+        history = self.history.receipt()
+        if history is None:
+            raise FileNotFoundError(f"no history is stored at {self.location}")
+        return MergeTable(self.location / name / history.id, clustered_by)
+
+
+def _arrivals(arrived: dict[str, DataFrame]) -> list[Row]:
+    """For each source and day with new rows, their last arrival time in microseconds."""
+    rows = stack(
+        own.selectExpr(f"'{table}' AS source", f"{TELEMETRY_DAYS[table]} AS dt", "load_ts")
+        for table, own in arrived.items()
+    )
+    return aggregate(rows, ["source", "dt"], until="unix_micros(max(load_ts))").collect()
+
+
+def _core_changes(cores: MergeTable, cpu_states: DataFrame) -> tuple[DataFrame, list[datetime.date]]:
+    """Each device's top core and days of usage in new rows, and the stored days of the devices whose top core moves."""
+    days = telemetry.cpu_sums(cpu_states.where("guid IS NOT NULL"))
+    new = aggregate(days, ["guid"], top_core="max(top_core)", days="collect_set(IF(total_rows > 0, dt, NULL))")
+    new = stage(new, "cores")
+    if not cores.exists():
+        return new, []
+    moved = cores.read().join(new.selectExpr("guid", "top_core AS new_top"), "guid")
+    revised = moved.where("new_top > coalesce(top_core, 0)").selectExpr("explode(days)").distinct()
+    return new, [day for (day,) in revised.collect()]

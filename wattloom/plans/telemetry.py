@@ -24,9 +24,14 @@ CORE_TEXT_RANK = f"IF({IS_CORE}, bigint(rpad(cpu_id, 9, '0')) * 10 + length(cpu_
 CORE_NUMBER = f"IF({IS_CORE}, int(cpu_id), NULL)"
 
 
+def core_id_from_rank(rank: str) -> str:
+    """The core id, as text, behind a ``CORE_TEXT_RANK``."""
+    return f"substr(lpad(string({rank} DIV 10), 9, '0'), 1, int({rank} % 10))"
+
+
 def cores_from_rank(rank: str) -> str:
     """The core count for a greatest ``CORE_TEXT_RANK``: that id plus 1."""
-    return f"int(substr(lpad(string({rank} DIV 10), 9, '0'), 1, int({rank} % 10))) + 1"
+    return f"int({core_id_from_rank(rank)}) + 1"
 
 
 def app_events(app_usage: DataFrame) -> DataFrame:

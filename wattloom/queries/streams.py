@@ -15,7 +15,6 @@ from wattloom.plans.cohort import Cohort
 from wattloom.plans.matrix import Features
 from wattloom.queries.upkeep import CUTOFF
 from wattloom.sources.datasets import StoredDataset
-from wattloom.sources.merge_tables import buckets_for, period_for
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.warehouse import ParquetWarehouse
@@ -26,10 +25,9 @@ from wattloom.streaming.readings import CpuUsageStream, DailyPowerStream, HeatAn
 from wattloom.streaming.usage import AppTimeStream, ExtractStreams, WebTotalsStream
 
 
-def _streamed(job: type[MergingJob], table: str, warehouse: ParquetWarehouse, **options) -> DataFrame:
-    folder = scratch_folder(warehouse.spark, "stream")
-    period = period_for(warehouse[table])
-    return job(warehouse, Cohort.of_studies(warehouse), folder, period=period, **options).run().result()
+def _streamed(job: type[MergingJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = ParquetWarehouse(spark, data_dir)
+    return job(warehouse, Cohort.of_studies(warehouse), scratch_folder(spark, "stream")).run().result()
 
 
 def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,35 +46,34 @@ def stream_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort device's daily mean power, kept from a stream."""
-    return _streamed(DailyPowerStream, "package_power", ParquetWarehouse(spark, data_dir))
+    return _streamed(DailyPowerStream, spark, data_dir)
 
 
 def stream_app_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily foreground time and active devices per app category, kept from a stream."""
-    return _streamed(AppTimeStream, "app_usage", ParquetWarehouse(spark, data_dir))
+    return _streamed(AppTimeStream, spark, data_dir)
 
 
 def stream_cpu_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core-scaled daily CPU usage, kept from a stream and revised when a device's core count changes."""
-    warehouse = ParquetWarehouse(spark, data_dir)
-    return _streamed(CpuUsageStream, "cpu_states", warehouse, buckets=buckets_for(warehouse["cohort"]))
+    return _streamed(CpuUsageStream, spark, data_dir)
 
 
 def stream_heat_and_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and power per device and day, kept from two streams."""
-    return _streamed(HeatAndPowerStream, "hw_metrics", ParquetWarehouse(spark, data_dir))
+    return _streamed(HeatAndPowerStream, spark, data_dir)
 
 
 def stream_web_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily browsing totals from a stream, with re-sent rows counted once and late rows set aside."""
-    return _streamed(WebTotalsStream, "web_visits", ParquetWarehouse(spark, data_dir))
+    return _streamed(WebTotalsStream, spark, data_dir)
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed device's latest encoded attributes, kept from a stream, with its number of unknown levels."""
     warehouse = ParquetWarehouse(spark, data_dir)
     encoding = devices.DeviceEncoder().fit(warehouse["sysinfo"])
-    job = DeviceStateStream(warehouse, encoding, scratch_folder(spark, "stream"), buckets_for(warehouse["sysinfo"]))
+    job = DeviceStateStream(warehouse, encoding, scratch_folder(spark, "stream"))
     numbers = [devices.AGE.column, *devices.NUMBER_ATTRIBUTES]
     return job.run().result().selectExpr("guid", "update_id", "n_updates", "portable", *numbers, "n_unseen")
 
@@ -93,4 +90,4 @@ def stream_model_error(spark: SparkSession, data_dir: str, cutoff: datetime.date
         return local_frame(spark, [], "dt date, n_devices bigint, mean_power double, mean_predicted double, mse double")
     predicted = model.transform(matrix.where(f"NOT {is_history}")).selectExpr(*DEVICE_DAY, PREDICTION)
     predictions = StoredDataset(folder, "predictions").write(predicted)
-    return ModelErrorStream(warehouse, predictions, folder, period_for(warehouse["package_power"])).run().result()
+    return ModelErrorStream(warehouse, predictions, folder).run().result()

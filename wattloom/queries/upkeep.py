@@ -11,7 +11,6 @@ from wattloom.operators.frames import to_long
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.incremental import AppTimeTable, DailyPowerTable, GrowingMatrix, loads
 from wattloom.plans.panel import Usage
-from wattloom.sources.merge_tables import period_for
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.warehouse import ParquetWarehouse
@@ -24,7 +23,7 @@ CUTOFF = datetime.date(2024, 2, 1)
 def daily_power_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD_BOUNDARIES) -> DataFrame:
     """Merge power readings into a stored daily table load by load, correcting the days that late rows touch."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    table = DailyPowerTable(scratch_folder(spark, "daily_power"), period_for(warehouse["package_power"]))
+    table = DailyPowerTable(scratch_folder(spark, "daily_power"))
     cohort = Cohort.of_studies(warehouse)
     for number, load in loads(warehouse, boundaries):
         table.apply(load["package_power"], cohort, number)
@@ -34,7 +33,7 @@ def daily_power_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LO
 def app_pivot_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD_BOUNDARIES) -> DataFrame:
     """Merge app usage into a stored wide table load by load, and tell which load added each feature."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    table = AppTimeTable(scratch_folder(spark, "app_time"), period_for(warehouse["app_usage"]))
+    table = AppTimeTable(scratch_folder(spark, "app_time"))
     cohort = Cohort.of_studies(warehouse)
     for number, load in loads(warehouse, boundaries):
         table.apply(Usage.of(load, cohort), number)
@@ -45,8 +44,7 @@ def app_pivot_merge(spark: SparkSession, data_dir: str, boundaries: tuple = LOAD
 def append_new_days(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
     """Store the matrix of the days before a cut-off, append the later days under its fit, and return their cells."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    matrix = GrowingMatrix(scratch_folder(spark, "matrix"), period_for(warehouse["app_usage"]))
-    usage = Usage.of(warehouse)
-    matrix.store_history(usage, warehouse["sysinfo"], cutoff)
-    matrix.append(usage, warehouse["sysinfo"])
+    matrix = GrowingMatrix(scratch_folder(spark, "matrix"), Cohort.of_studies(warehouse))
+    matrix.store_history(warehouse, cutoff)
+    matrix.append(warehouse)
     return matrix.fit().cells(matrix.new_days())

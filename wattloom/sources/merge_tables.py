@@ -1,59 +1,33 @@
-"""Parquet tables that are updated in place: upserts that are atomic and are applied once."""
+"""Parquet tables that take upserts load by load: each is atomic, counts once, and writes only its own rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.operators.frames import estimated_bytes, local_frame
+from wattloom.operators.frames import aggregate
 from wattloom.sources.locations import Location
 from wattloom.sources.versions import Versions
 
-UNPARTITIONED = "'all'"
-PERIODS = ("day", "week", "month")
-PERIOD = "day"
-BUCKETS = 256
-
-_PARTITION = "table_partition"
-_SOURCE_BYTES_PER_PARTITION = 32 << 20
-_MAX_BUCKETS = 4_096
-
-
-def by_period(date_column: str, period: str = PERIOD) -> str:
-    """Partition by the ``day``, ``week`` or ``month`` of a date. The shorter it is, the less a late row rewrites."""
-    if period not in PERIODS:
-        raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
-    start = date_column if period == "day" else f"trunc({date_column}, '{period}')"
-    return f"coalesce(string({start}), 'undated')"
-
-
-def by_hash(column: str, buckets: int = BUCKETS) -> str:
-    """Partition by a hash of a key."""
-    return f"string(pmod(xxhash64({column}), {buckets:d}))" if buckets > 1 else UNPARTITIONED
-
-
-def period_for(source: DataFrame) -> str:
-    """The period for a table that is fed from a source of this size: days, unless their files would be tiny."""
-    return PERIOD if estimated_bytes(source) > 30 * _SOURCE_BYTES_PER_PARTITION else "month"
-
-
-def buckets_for(source: DataFrame) -> int:
-    """The number of buckets for a table that is fed from a source of this size."""
-    return min(1 + estimated_bytes(source) // _SOURCE_BYTES_PER_PARTITION, _MAX_BUCKETS)
+# Parts are compacted once this many have gathered, and an older one joins in only if they outweigh it this many times.
+_PARTS_PER_COMPACTION = 8
+_OUTWEIGHED = 3
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: the folder that holds each partition, and the loads it contains, as ranges."""
+    """One state of a table: the rows of each part, oldest first; how parts combine; and its loads, as ranges."""
 
     number: int = 0
-    partitioning: str | None = None
     schema: dict[str, Any] | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    measures: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, int] = field(default_factory=dict)
     loads: list[list[int]] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -69,18 +43,17 @@ class Commit:
 
 
 class MergeTable:
-    """A partitioned Parquet table for one writer at a time.
+    """A table for one writer at a time, whose files are clustered by an expression so that filters on it skip most.
 
-    A change rewrites only the partitions it touches, and appears at once. Its commit also records the load's number,
-    so a load that is offered again, such as a replayed micro-batch, is skipped. ``partitioning`` is an expression
-    for a row's partition, and must depend on key columns only.
+    A load is stored as a part of its own, without reading or rewriting the days that it corrects. Reading combines
+    the parts' rows by key. Now and then recent parts are compacted, so their number, and the times that a row is
+    rewritten, grow only with the logarithm of the loads. The layout is the same at every size.
     """
 
-    def __init__(self, location: Location, partitioning: str = UNPARTITIONED):
+    def __init__(self, location: Location, clustered_by: str = "dt"):
         self.location = location
-        self.partitioning = partitioning
+        self.clustered_by = clustered_by
         self._versions = Versions(location)
-        self._replaced: set[tuple[str, str]] = set()
 
     def current(self) -> Commit:
         return Commit(**self._versions.latest() or {})
@@ -88,131 +61,88 @@ class MergeTable:
     def exists(self) -> bool:
         return self.current().number > 0
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, or only some of its partitions."""
-        return self._read(self.current(), partitions)
-
-    def replace(self, frame: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Make the frame the whole table and forget all loads."""
-        before = self.current()
-        folders = self._write(frame)
-        schema = frame.schema.jsonValue()
-        self._publish(before, Commit(before.number + 1, self.partitioning, schema, folders, [], dict(notes or {})))
+    def read(self) -> DataFrame:
+        """The table as it is now, with one row per key. A filter on key columns reaches the files."""
+        return self._read(self.current())
 
     def merge(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
+        measures: Mapping[str, str],
         load: int | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> bool:
-        """Upsert rows with unique keys, and tell whether they were applied.
+        """Upsert rows with unique keys, and tell whether they were applied: a load that is already in is skipped.
 
-        Rows of new partitions are written once, as they are. Where a partition exists, ``combine(stored, rows)``
-        gives its new content, and no other partition is read. The rows may bring new columns, which are null in
-        what was stored before.
+        ``measures`` has an aggregate for each other column that combines rows with equal keys, nulls included. Without
+        any, the keys must be new. The rows may bring new columns, which are null in what was stored before.
         """
         before = self.current()
         if before.contains(load):
             return False
-        incoming = Commit(schema=rows.schema.jsonValue(), folders=self._write(rows))
-        written = incoming.folders
-        overlap = incoming.folders.keys() & before.folders.keys()
-        if overlap:
-            merged = self._write(combine(self._read(before, overlap), self._read(incoming, overlap)))
-            written = _without(written, overlap) | merged
-            self._replaced |= {(name, incoming.folders[name]) for name in overlap}
-        self._update(before, rows.schema, _without(before.folders, overlap) | written, load, notes)
+        after = Commit(
+            number=before.number + 1,
+            schema=rows.schema.jsonValue(),
+            keys=list(keys),
+            measures=dict(measures),
+            parts=before.parts | self._write(rows),
+            loads=before.loads_with(load),
+            notes={**before.notes, **(notes or {})},
+        )
+        sizes = list(after.parts.values())
+        starts = range(len(sizes) - _PARTS_PER_COMPACTION + 1)
+        due = [start for start in starts if _OUTWEIGHED * sizes[start] <= sum(sizes[start + 1 :])]
+        self._publish(before, self._compacted(after, due[0]) if due else after)
         return True
 
-    def follow(self, source: MergeTable, derive: Callable[[DataFrame], DataFrame], also: Iterable[str] = ()) -> None:
-        """Keep this table equal to ``derive(source)``, for a source that is partitioned alike.
-
-        Only the partitions that changed in the source since the last call, and those in ``also``, are derived again.
-        """
-        before, upstream = self.current(), source.current()
-        seen = before.notes.get("source_folders", {})
-        stale = {name for name in {*seen, *upstream.folders} if seen.get(name) != upstream.folders.get(name)}
-        stale.update(also)
-        if stale or not before.number:
-            derived = derive(source._read(upstream, stale))
-            folders = _without(before.folders, stale) | self._write(derived)
-            self._update(before, derived.schema, folders, None, {"source_folders": upstream.folders})
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows fall in."""
-        return [row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()]
+    def compact(self) -> Location:
+        """Combine all parts into one, and return that plain Parquet folder for other tools to read."""
+        before = self.current()
+        if len(before.parts) != 1:
+            self._publish(before, self._compacted(replace(before, number=before.number + 1), 0))
+        (name,) = self.current().parts
+        return self.location / name
 
     def unused_folders(self) -> list[Location]:
         """Folders that the current table does not need. Those of earlier runs are left for a retention job."""
-        current, unused = self.current().folders, []
-        for folder in self._versions.folder_names():
-            if folder in current.values():
-                replaced = [name for name in _partitions_in(self.location / folder) if current.get(name) != folder]
-                unused += [self.location / folder / _subfolder(name) for name in replaced]
-            else:
-                unused.append(self.location / folder)
-        return unused
-
-    def _read(self, commit: Commit, partitions: Iterable[str] | None) -> DataFrame:
-        if commit.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        names = commit.folders.keys() if partitions is None else commit.folders.keys() & set(partitions)
-        paths = [(self.location / commit.folders[name] / _subfolder(name)).path for name in sorted(names)]
-        spark = self.location.spark
-        schema = StructType.fromJson(commit.schema)
-        return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
+        parts = self.current().parts
+        return [self.location / name for name in self._versions.folder_names() if name not in parts]
 
-    def _update(
-        self,
-        before: Commit,
-        schema: StructType,
-        folders: dict[str, str],
-        load: int | None,
-        notes: Mapping[str, Any] | None,
-    ) -> None:
-        if before.partitioning not in (None, self.partitioning):
-            raise ValueError(f"{self.location} is partitioned by {before.partitioning}, not {self.partitioning}")
-        after = Commit(
-            number=before.number + 1,
-            partitioning=self.partitioning,
-            schema=schema.jsonValue(),
-            folders=folders,
-            loads=before.loads_with(load),
-            notes={**before.notes, **(notes or {})},
-        )
-        self._publish(before, after)
+    def _compacted(self, commit: Commit, start: int) -> Commit:
+        parts = list(commit.parts.items())
+        recent = self._read(replace(commit, parts=dict(parts[start:])))
+        return replace(commit, parts=dict(parts[:start]) | self._write(recent))
 
-    def _write(self, frame: DataFrame) -> dict[str, str]:
-        labelled = frame.selectExpr("*", f"{self.partitioning} AS {_PARTITION}")
-        if self.partitioning != UNPARTITIONED:
-            # Files of even size, instead of one per task and partition. Spark splits a heavy partition as needed.
-            labelled = labelled.hint("rebalance", _PARTITION)
+    def _read(self, commit: Commit) -> DataFrame:
+        if not commit.parts:
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        reader = self.location.spark.read.schema(StructType.fromJson(commit.schema))
+        rows = reader.parquet(*[(self.location / name).path for name in commit.parts])
+        if len(commit.parts) == 1 or not commit.measures:
+            return rows
+        return aggregate(rows, commit.keys, **commit.measures).selectExpr(*rows.columns)
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        # Files of even size. Spark splits a heavy day as needed.
+        clustered = rows.withColumn("_cluster", F.expr(self.clustered_by)).hint("rebalance", "_cluster")
         with self._versions.new_folder() as folder:
-            labelled.write.parquet(folder.path, partitionBy=_PARTITION)
-        return dict.fromkeys(_partitions_in(folder), folder.name)
+            clustered.sortWithinPartitions("_cluster").drop("_cluster").write.parquet(folder.path)
+        return {folder.name: rows.sparkSession.read.schema(rows.schema).parquet(folder.path).count()}
 
     def _publish(self, before: Commit, after: Commit) -> None:
-        """Commit, and clear what this object replaced last time. The previous state stays for running queries."""
+        """Commit, and clear what this object wrote and replaced before. The previous state stays for running queries."""
         self._versions.publish(asdict(after))
         own = self._versions.own_folders
-        readable = {*before.folders.values(), *after.folders.values()}
-        for folder in own.keys() - readable:
-            own.pop(folder).remove()
-        for partition, folder in self._replaced:
-            if folder in own:
-                own[folder].remove(_subfolder(partition))
-        self._replaced = before.folders.items() - after.folders.items()
-
-
-def _without(folders: Mapping[str, str], partitions: set[str]) -> dict[str, str]:
-    return {name: folder for name, folder in folders.items() if name not in partitions}
+        for name in own.keys() - {*before.parts, *after.parts}:
+            own.pop(name).remove()
 
 
-def _subfolder(partition: str) -> str:
-    return f"{_PARTITION}={partition}"
+def summing(*columns: str) -> dict[str, str]:
+    """Measures that add up the columns."""
+    return {column: f"sum({column})" for column in columns}
 
 
-def _partitions_in(folder: Location) -> list[str]:
-    prefix = _subfolder("")
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+def latest_by(order: str, *columns: str) -> dict[str, str]:
+    """Measures that let the row with the greatest ``order`` column replace the others."""
+    return {column: f"max_by({column}, {order})" for column in columns} | {order: f"max({order})"}

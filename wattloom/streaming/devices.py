@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.concurrency import run_together
 from wattloom.functions import sql
@@ -11,42 +12,50 @@ from wattloom.operators.frames import aggregate
 from wattloom.plans import devices
 from wattloom.plans.device_store import LATEST_RECORD
 from wattloom.plans.devices import DeviceEncoding
-from wattloom.plans.incremental import replacing
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import BUCKETS, MergeTable, by_hash
+from wattloom.sources.merge_tables import MergeTable, summing
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob
+from wattloom.streaming.ledger import Ledger
+
+# Update ids rise with arrival, so a batch meets only the last few files of such ranges.
+_ID_RANGE = "update_id DIV 1000000"
 
 
 class DeviceStateStream(MergingJob):
     """Keeps each changed device's latest record under a fixed encoding, and quarantines those with an unlisted age.
 
     Next to its features, a device's row has ``n_updates``, ``portable``, and ``n_unseen``: the number of attributes
-    whose level the encoding does not know. When that rises, it is time to refit.
+    whose level the encoding does not know. When that rises, it is time to refit. A batch encodes only the devices
+    that it changes; of earlier records, just the ids are kept.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse, encoding: DeviceEncoding, folder: PathLike, buckets: int = BUCKETS):
+    def __init__(self, warehouse: ParquetWarehouse, encoding: DeviceEncoding, folder: PathLike):
         super().__init__(warehouse, folder)
         self.encoding = encoding
-        self.records = MergeTable(self.folder / "records", by_hash("guid", buckets))
-        self.current = MergeTable(self.folder / "devices", by_hash("guid", buckets))
-        self.quarantine = MergeTable(self.folder / "rejected", by_hash("guid", buckets))
+        self.seen = Ledger(MergeTable(self.folder / "update_ids", _ID_RANGE), ["update_id"], _within_ids_of)
+        self.current = MergeTable(self.folder / "devices", clustered_by="guid")
+        self.quarantine = MergeTable(self.folder / "rejected", _ID_RANGE)
 
     def rows(self) -> DataFrame:
         return self.warehouse.stream("sysinfo_updates")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records, once = batch.distinct(), replacing(["update_id"])
-
-        def keep_accepted() -> None:
-            self.records.merge(records.where(devices.CAN_BE_ENCODED), once, batch_id)
-            self.current.follow(self.records, self._encode_latest)
+        def store(records: DataFrame) -> None:
+            new = records.where("is_new").drop("is_new")
+            encoded = self._encode_latest(new.where(devices.CAN_BE_ENCODED))
+            rows = encoded.selectExpr("guid", "n_updates", "struct(* EXCEPT (guid, n_updates)) AS record")
+            measures = summing("n_updates") | {"record": "max_by(record, (record.changed_ts, record.update_id))"}
+            run_together(
+                self.spark,
+                lambda: self.current.merge(rows, ["guid"], measures, batch_id),
+                lambda: self.quarantine.merge(devices.rejected(new), ["update_id"], {}, batch_id),
+            )
 
-        rejected = devices.rejected(records)
-        run_together(self.spark, keep_accepted, lambda: self.quarantine.merge(rejected, once, batch_id))
+        self.seen.record(batch.distinct(), batch_id, store)
 
     def result(self) -> DataFrame:
-        return self.current.read()
+        return self.current.read().selectExpr("guid", "n_updates", "record.*")
 
     def _encode_latest(self, records: DataFrame) -> DataFrame:
         latest = aggregate(records, ["guid"], n_updates="count(*)", record=LATEST_RECORD)
@@ -54,3 +63,7 @@ class DeviceStateStream(MergingJob):
         known = sql.total([column_name(feature) for feature in self.encoding.indicators.features()])
         unseen = f"{len(devices.CATEGORY_ATTRIBUTES)} - int({known}) AS n_unseen"
         return self.encoding.transform(flagged).selectExpr("*", unseen)
+
+
+def _within_ids_of(records: DataFrame) -> Column:
+    return F.col("update_id").between(*records.selectExpr("min(update_id)", "max(update_id)").first())

@@ -56,9 +56,9 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A job that reduces each micro-batch and merges it into stored tables.
 
-    No row is ever too late, so no watermark could drop state. The running sums therefore live in partitioned tables
-    instead of the state store, where old days cost nothing until a late row touches them. Each table commits the
-    batch's number with its data, so a batch that is replayed after a stop counts once.
+    No row is ever too late, so no watermark could drop state. The running sums therefore live in stored tables
+    instead of the state store, and a batch only adds its own sums to them, however old its days. Each table commits
+    the batch's number with its data, so a batch that is replayed after a stop counts once.
     """
 
     @abstractmethod

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from wattloom.models.linear import PREDICTION
 from wattloom.operators.frames import aggregate
 from wattloom.operators.weighted import weighted_sum
-from wattloom.plans.incremental import merging
+from wattloom.plans.incremental import on_days_of
 from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import PERIOD, MergeTable, by_period
+from wattloom.sources.merge_tables import MergeTable, latest_by, summing
 from wattloom.sources.schemas import DEVICE_DAY
+from wattloom.sources.scratch import scratch_scope, stage
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob
 
@@ -19,25 +20,26 @@ from wattloom.streaming.job import MergingJob
 class ModelErrorStream(MergingJob):
     """Keeps the daily error of stored predictions against the power read so far. Late readings revise their day."""
 
-    def __init__(
-        self, warehouse: ParquetWarehouse, predictions: StoredDataset, folder: PathLike, period: str = PERIOD
-    ):
+    def __init__(self, warehouse: ParquetWarehouse, predictions: StoredDataset, folder: PathLike):
         super().__init__(warehouse, folder)
-        self.predictions = predictions.read().selectExpr(*DEVICE_DAY, PREDICTION)
-        self.readings = MergeTable(self.folder / "readings", by_period("dt", period))
-        self.errors = MergeTable(self.folder / "daily_errors", by_period("dt", period))
+        self.predictions = predictions
+        self.readings = MergeTable(self.folder / "readings")
+        self.errors = MergeTable(self.folder / "daily_errors")
 
     def rows(self) -> DataFrame:
         return self.warehouse.stream("package_power")
 
+    @scratch_scope()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sums = aggregate(batch, DEVICE_DAY, watt_sum=weighted_sum("mean", "nrs"), nrs="sum(nrs)")
-        combine = merging([*DEVICE_DAY, PREDICTION], watt_sum="sum(watt_sum)", nrs="sum(nrs)")
-        self.readings.merge(self.predictions.join(sums, DEVICE_DAY), combine, batch_id)
-        self.errors.follow(self.readings, _daily_errors)
+        sums = stage(aggregate(batch, DEVICE_DAY, watt_sum=weighted_sum("mean", "nrs"), nrs="sum(nrs)"), "readings")
+        self.readings.merge(sums, DEVICE_DAY, summing("watt_sum", "nrs"), batch_id)
+        predicted = self.predictions.read().selectExpr(*DEVICE_DAY, PREDICTION)
+        errors = _daily_errors(self.readings.read().join(predicted, DEVICE_DAY).where(on_days_of(sums)))
+        measures = latest_by("batch", *errors.columns[1:])
+        self.errors.merge(errors.selectExpr("*", f"{batch_id:d}L AS batch"), ["dt"], measures, batch_id)
 
     def result(self) -> DataFrame:
-        return self.errors.read()
+        return self.errors.read().drop("batch")
 
 
 def _daily_errors(readings: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from wattloom.concurrency import run_together
 from wattloom.operators.frames import aggregate, stack
+from wattloom.operators.joins import merge_join
 from wattloom.operators.weighted import weighted_sum
 from wattloom.plans import telemetry
 from wattloom.plans.cohort import Cohort
-from wattloom.plans.incremental import DailyPowerTable, merging, summing
+from wattloom.plans.incremental import DailyPowerTable
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import BUCKETS, PERIOD, MergeTable, by_hash, by_period
+from wattloom.sources.merge_tables import MergeTable, summing
 from wattloom.sources.schemas import DEVICE_DAY
 from wattloom.sources.scratch import scratch_scope, stage
 from wattloom.sources.warehouse import ParquetWarehouse
@@ -21,10 +22,10 @@ from wattloom.streaming.job import MergingJob
 class DailyPowerStream(MergingJob):
     """Keeps each cohort device's daily mean power."""
 
-    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = PERIOD):
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike):
         super().__init__(warehouse, folder)
         self.cohort = cohort
-        self.power = DailyPowerTable(self.folder / "daily_power", period)
+        self.power = DailyPowerTable(self.folder / "daily_power")
 
     def rows(self) -> DataFrame:
         return self.warehouse.stream("package_power").where("dt IS NOT NULL")
@@ -52,11 +53,10 @@ class HeatAndPowerStream(MergingJob):
         "power_rows": "count_if(is_power)",
     }
 
-    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = PERIOD):
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike):
         super().__init__(warehouse, folder)
         self.cohort = cohort
-        self.sums = MergeTable(self.folder / "sums", by_period("dt", period))
-        self.paired = MergeTable(self.folder / "heat_and_power", by_period("dt", period))
+        self.sums = MergeTable(self.folder / "heat_and_power")
 
     def rows(self) -> DataFrame:
         heat = self.warehouse.stream("hw_metrics").where(telemetry.IS_TEMPERATURE)
@@ -68,66 +68,49 @@ class HeatAndPowerStream(MergingJob):
         return stack(sides).where("dt IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def pair(sums: DataFrame) -> DataFrame:
-            return sums.where("temp_rows > 0 AND power_rows > 0").selectExpr(
-                *DEVICE_DAY,
-                "coalesce(try_divide(temp_sum, temp_nrs), 0D) AS temp_avg",
-                "try_divide(power_sum, power_nrs) AS power_mean",
-                "temp_rows",
-                "power_rows",
-            )
-
         sums = self.cohort.per_device(lambda scope: aggregate(scope.rows_of(batch), DEVICE_DAY, **self._SUMS))
-        self.sums.merge(sums, summing(DEVICE_DAY, list(self._SUMS)), batch_id)
-        self.paired.follow(self.sums, pair)
+        self.sums.merge(sums, DEVICE_DAY, summing(*self._SUMS), batch_id)
 
     def result(self) -> DataFrame:
-        return self.paired.read()
+        paired = self.sums.read().where("temp_rows > 0 AND power_rows > 0")
+        return paired.selectExpr(
+            *DEVICE_DAY,
+            "coalesce(try_divide(temp_sum, temp_nrs), 0D) AS temp_avg",
+            "try_divide(power_sum, power_nrs) AS power_mean",
+            "temp_rows",
+            "power_rows",
+        )
 
 
 class CpuUsageStream(MergingJob):
-    """Keeps core-scaled daily CPU usage. A core row that changes a device's core count revises all of its days."""
-
-    def __init__(
-        self,
-        warehouse: ParquetWarehouse,
-        cohort: Cohort,
-        folder: PathLike,
-        period: str = PERIOD,
-        buckets: int = BUCKETS,
-    ):
+    """Keeps core-scaled daily CPU usage.
+
+    A device's core count is stored once, beside its days. So one changed row revises all of them, and no batch reads
+    the history.
+    """
+
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike):
         super().__init__(warehouse, folder)
         self.cohort = cohort
-        self.usage = MergeTable(self.folder / "usage", by_period("dt", period))
-        self.cores = MergeTable(self.folder / "cores", by_hash("guid", buckets))
-        self.scaled = MergeTable(self.folder / "cpu_normalized", by_period("dt", period))
+        self.usage = MergeTable(self.folder / "usage")
+        self.cores = MergeTable(self.folder / "cores", clustered_by="guid")
 
     def rows(self) -> DataFrame:
         return self.warehouse.stream("cpu_states")
 
+    @scratch_scope()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sums = self.cohort.per_device(lambda scope: telemetry.cpu_sums(scope.rows_of(batch)))
-        with scratch_scope():
-            self._merge_sums(stage(sums, "cpu_sums"), batch_id)
-        cores = self.cores.read().selectExpr("guid", f"{telemetry.cores_from_rank('top_core')} AS cores", "since_batch")
-        revised = []
-        if self.scaled.exists():
-            changed = cores.where(f"since_batch = {batch_id:d}")
-            revised = self.usage.partitions_of(self.usage.read().join(changed, "guid", "left_semi"))
-        columns = [*DEVICE_DAY, "cores", "cores * try_divide(usage_sum, nrs) AS norm_usage", "nrs"]
-        self.scaled.follow(self.usage, lambda usage: usage.join(cores, "guid").selectExpr(*columns), also=revised)
-
-    def result(self) -> DataFrame:
-        return self.scaled.read()
-
-    def _merge_sums(self, sums: DataFrame, batch_id: int) -> None:
+        sums = stage(self.cohort.per_device(lambda scope: telemetry.cpu_sums(scope.rows_of(batch))), "cpu_sums")
         usage = sums.where("total_rows > 0 AND dt IS NOT NULL").selectExpr(*DEVICE_DAY, "usage_sum", "nrs")
-        core_days = sums.where("top_core IS NOT NULL")
-        cores = aggregate(core_days, ["guid"], top_core="max(top_core)", since_batch=f"{batch_id:d}L")
-        first_batch_with_top = "max_by(since_batch, (top_core, -since_batch))"
-        keep_top = merging(["guid"], top_core="max(top_core)", since_batch=first_batch_with_top)
+        top = {"top_core": "max(top_core)"}
+        cores = aggregate(sums.where("top_core IS NOT NULL"), ["guid"], **top)
         run_together(
             self.spark,
-            lambda: self.usage.merge(usage, summing(DEVICE_DAY, ["usage_sum", "nrs"]), batch_id),
-            lambda: self.cores.merge(cores, keep_top, batch_id),
+            lambda: self.usage.merge(usage, DEVICE_DAY, summing("usage_sum", "nrs"), batch_id),
+            lambda: self.cores.merge(cores, ["guid"], top, batch_id),
         )
+
+    def result(self) -> DataFrame:
+        cores = self.cores.read().selectExpr("guid", f"{telemetry.cores_from_rank('top_core')} AS cores")
+        days = merge_join(self.usage.read(), cores, ["guid"])
+        return days.selectExpr(*DEVICE_DAY, "cores", "cores * try_divide(usage_sum, nrs) AS norm_usage", "nrs")

@@ -10,12 +10,13 @@ from wattloom.operators.frames import aggregate
 from wattloom.plans import telemetry
 from wattloom.plans.cohort import Cohort
 from wattloom.plans.extracts import EVENT_DATASETS
-from wattloom.plans.incremental import summing
+from wattloom.plans.incremental import on_days_of
 from wattloom.sources.locations import PathLike
-from wattloom.sources.merge_tables import PERIOD, MergeTable, by_period
+from wattloom.sources.merge_tables import MergeTable, summing
 from wattloom.sources.schemas import DEVICE_DAY, SCHEMAS
 from wattloom.sources.warehouse import ParquetWarehouse
 from wattloom.streaming.job import MergingJob, StreamJob
+from wattloom.streaming.ledger import Ledger
 
 GRACE_DAYS = 3
 
@@ -44,12 +45,12 @@ class AppTimeStream(MergingJob):
 
     _KEYS = [*DEVICE_DAY, "sw_category"]
 
-    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, period: str = PERIOD):
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike):
         super().__init__(warehouse, folder)
         telemetry.check_lookup(warehouse["app_categories"])
         self.cohort = cohort
-        self.per_device = MergeTable(self.folder / "per_device", by_period("dt", period))
-        self.totals = MergeTable(self.folder / "totals", by_period("dt", period))
+        self.active = Ledger(MergeTable(self.folder / "active"), self._KEYS, on_days_of)
+        self.totals = MergeTable(self.folder / "totals")
 
     def rows(self) -> DataFrame:
         return telemetry.app_events(self.warehouse.stream("app_usage")).where("dt IS NOT NULL")
@@ -60,13 +61,12 @@ class AppTimeStream(MergingJob):
             spent = "coalesce(sum(frgnd_proc_duration_ms), 0)"
             return aggregate(events, self._KEYS, n_rows="count(*)", duration_ms=spent)
 
-        def totals(sums: DataFrame) -> DataFrame:
-            measures = {"n_rows": "sum(n_rows)", "n_devices": "count(*)", "duration_ms": "sum(duration_ms)"}
-            return aggregate(sums, ["dt", "sw_category"], **measures)
+        def add_to_totals(sums: DataFrame) -> None:
+            keys, added = ["dt", "sw_category"], summing("n_rows", "n_devices", "duration_ms")
+            totals = aggregate(sums.selectExpr("*", "int(is_new) AS n_devices"), keys, **added)
+            self.totals.merge(totals, keys, added, batch_id)
 
-        add_up = summing(self._KEYS, ["n_rows", "duration_ms"])
-        self.per_device.merge(self.cohort.per_device(device_sums), add_up, batch_id)
-        self.totals.follow(self.per_device, totals)
+        self.active.record(self.cohort.per_device(device_sums), batch_id, add_to_totals)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -82,18 +82,11 @@ class WebTotalsStream(MergingJob):
     _VISIT = ["browser", "parent_category", "sub_category", "duration_ms"]
     _KEYS = [*DEVICE_DAY, "late", *_VISIT]
 
-    def __init__(
-        self,
-        warehouse: ParquetWarehouse,
-        cohort: Cohort,
-        folder: PathLike,
-        grace_days: int = GRACE_DAYS,
-        period: str = PERIOD,
-    ):
+    def __init__(self, warehouse: ParquetWarehouse, cohort: Cohort, folder: PathLike, grace_days: int = GRACE_DAYS):
         super().__init__(warehouse, folder)
         self.cohort = cohort
-        self.visits = MergeTable(self.folder / "visits", by_period("dt", period))
-        self.totals = MergeTable(self.folder / "totals", by_period("dt", period))
+        self.visits = Ledger(MergeTable(self.folder / "visits"), self._KEYS, on_days_of)
+        self.totals = MergeTable(self.folder / "totals")
         self._is_late = f"datediff({sql.utc_date('load_ts')}, dt) > {grace_days:d}"
 
     def rows(self) -> DataFrame:
@@ -104,21 +97,22 @@ class WebTotalsStream(MergingJob):
         return {**super().writers(), "late": self._appending(late, "late")}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def totals(visits: DataFrame) -> DataFrame:
-            return aggregate(
-                visits,
-                DEVICE_DAY,
-                duration_ms="coalesce(sum(duration_ms), 0)",
-                n_kept="count_if(NOT late)",
-                n_repeats="sum(IF(late, 0, n_rows - 1))",
-                n_late="sum(IF(late, n_rows, 0))",
-            )
-
-        # Late rows are only counted, so one entry per device-day stands for all of them.
-        details = [f"IF({self._is_late}, NULL, {column}) AS {column}" for column in self._VISIT]
-        rows = self.cohort.rows_of(batch).selectExpr(*DEVICE_DAY, f"{self._is_late} AS late", *details)
-        self.visits.merge(aggregate(rows, self._KEYS, n_rows="count(*)"), summing(self._KEYS, ["n_rows"]), batch_id)
-        self.totals.follow(self.visits, totals)
+        def distinct_visits(scope: Cohort) -> DataFrame:
+            # Late rows are only counted, so one entry per device-day stands for all of them.
+            details = [f"IF({self._is_late}, NULL, {column}) AS {column}" for column in self._VISIT]
+            rows = scope.rows_of(batch).selectExpr(*DEVICE_DAY, f"{self._is_late} AS late", *details)
+            return aggregate(rows, self._KEYS, n_rows="count(*)")
+
+        def add_to_totals(visits: DataFrame) -> None:
+            gains = {
+                "duration_ms": "coalesce(sum(IF(is_new, duration_ms, 0)), 0)",
+                "n_kept": "count_if(is_new AND NOT late)",
+                "n_repeats": "sum(IF(late, 0, n_rows - int(is_new)))",
+                "n_late": "sum(IF(late, n_rows, 0))",
+            }
+            self.totals.merge(aggregate(visits, DEVICE_DAY, **gains), DEVICE_DAY, summing(*gains), batch_id)
+
+        self.visits.record(self.cohort.per_device(distinct_visits), batch_id, add_to_totals)
 
     def result(self) -> DataFrame:
         return self.totals.read()
