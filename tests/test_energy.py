@@ -6,8 +6,10 @@ from datetime import date
 
 from pytest import approx
 
-from tests.helpers import by_key, small_warehouse
-from wattloom.reports.energy import fleet_emissions
+from tests.helpers import by_key, frame, rows_of, small_warehouse
+from wattloom.models.processes import fit_process_watts
+from wattloom.reports import footprint
+from wattloom.reports.energy import extrapolated_emissions
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 SAMPLES_PER_HOUR = 720
@@ -29,7 +31,7 @@ def small_fleet(spark, power_rows):
 
 def test_unmetered_days_and_silent_devices_are_filled_in_from_their_like(spark):
     ten_hours_at_100_watts = ("metered", MONDAY, 10 * SAMPLES_PER_HOUR, 100.0)
-    countries = by_key(fleet_emissions(small_fleet(spark, [ten_hours_at_100_watts]), {"North": 0.1}, 0.5))
+    countries = by_key(extrapolated_emissions(small_fleet(spark, [ten_hours_at_100_watts]), {"North": 0.1}, 0.5))
     assert countries["North"] == approx(
         {
             "n_devices": 3,
@@ -48,5 +50,40 @@ def test_unmetered_days_and_silent_devices_are_filled_in_from_their_like(spark):
 
 
 def test_without_any_power_reading_nothing_is_estimated(spark):
-    countries = by_key(fleet_emissions(small_fleet(spark, [])))
+    countries = by_key(extrapolated_emissions(small_fleet(spark, [])))
     assert {name: row["total_kwh"] for name, row in countries.items()} == {"North": 0, "South": 0}
+
+
+def test_the_energy_account_by_hand(spark):
+    fleet = small_warehouse(
+        spark,
+        package_power=[("a", MONDAY, 3600, 100.0), ("a", MONDAY, -5, 9.0), ("a", MONDAY, 5, -1.0)],
+        power_sampling=[("a", 2.0)],
+        device_uptime=[("a", MONDAY, 3.0), ("a", MONDAY, 5.0), ("a", MONDAY, 25.0), ("a", TUESDAY, 4.0)]
+        + [("peer", MONDAY, 1.0), ("stranger", MONDAY, 2.0), ("off", MONDAY, -1.0)],
+        sysinfo=[(guid, "North", *[None] * 10, "Notebook") for guid in ("a", "peer")],
+        grid_intensity=[(1, "North", date(2023, 6, 1), 9.0), (2, "North", date(2023, 6, 1), 0.1)]
+        + [(3, "North", MONDAY, -1.0), (4, "North", date(2024, 2, 1), 7.0), (5, "NORTH", MONDAY, 8.0)],
+        app_usage=[("a", None, MONDAY, name, spent) for name, spent in (("x", 1), ("y", 4), ("z", -3), (None, 50))],
+    )
+    predictions = frame(spark, "guid string, dt date, predicted_power double", ("a", MONDAY, 1.0), ("a", TUESDAY, -8.0))
+    days = footprint.daily_energy(fleet, predictions)
+    assert rows_of(days.drop("dt")) == [
+        ("a", 0, 0, 4, "model", 0, 0),
+        ("a", 2, approx(0.2), 3, "same_day", 100, approx(0.3)),
+        ("peer", 0, 0, 1, "peers", approx(100), approx(0.1)),
+        ("stranger", 0, 0, 2, "fleet", approx(100), approx(0.2)),
+    ]
+    emissions = footprint.emissions_by_country(days, fleet).select("country", "factor_id", "emissions_kg")
+    assert rows_of(emissions) == [("North", 2, approx(0.06)), ("Unknown", None, approx(0.095))]
+    assert rows_of(footprint.footprint_by_process(days, fleet)) == [
+        (None, None, 3, 0, approx(0.3), approx(0.105)),
+        ("x", "Other", 1, 1, approx(0.1), approx(0.01)),
+        ("y", "Other", 1, 4, approx(0.4), approx(0.04)),
+    ]
+
+
+def test_empty_tables_give_an_empty_account_and_no_program_watts(spark):
+    empty = small_warehouse(spark)
+    assert footprint.footprint_by_process(footprint.daily_energy(empty, footprint.modelled_watts(empty)), empty).isEmpty()
+    assert fit_process_watts(empty["app_usage"], empty["package_power"]).isEmpty()

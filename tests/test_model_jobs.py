@@ -131,13 +131,17 @@ def test_metrics_cover_both_sets(rows, dense, line):
         assert row[1:] == approx(expected, abs=1e-6)
 
 
-@job(run=modelling.predict_unmetered_days)
-def test_unmetered_days_get_the_features_of_the_matrix(rows, duck, line):
+def unmetered_days(duck):
     devices = widen(table(duck, "device_features"), ["guid"])
     days = widen(table(duck, "scaled_cells")).reset_index().merge(devices, on="guid")
     days = days.merge(table(duck, "daily_power").dropna(subset="dt"), on=KEYS, how="left", indicator=True)
     days = days.assign(day_of_week=[day.weekday() for day in days.dt], month_of_year=[day.month for day in days.dt])
-    days = days[days["mean"].isna()].set_index(KEYS)
+    return days[days["mean"].isna()].set_index(KEYS)
+
+
+@job(run=modelling.predict_unmetered_days)
+def test_unmetered_days_get_the_features_of_the_matrix(rows, duck, line):
+    days = unmetered_days(duck)
     reasons = np.where(days["_merge"] == "both", "no_mean", "no_rows")
     assert_close(rows.set_index(KEYS), pd.DataFrame({"reason": reasons, "predicted_power": line.predict(days)}))
 
@@ -318,7 +322,7 @@ def test_refreshed_matrix_equals_one_built_from_the_merged_devices(rows, duck, d
     assert (set(rows.old_rows), set(rows.new_rows)) == ({len(old)}, {len(new)})
 
 
-@job(run=reporting.fleet_emissions)
+@job(run=reporting.extrapolated_emissions)
 def test_emissions_account_for_every_device_and_sample(rows, duck):
     samples = "FROM package_power WHERE guid || dt IS NOT NULL AND nrs > 0 AND isfinite(mean) AND mean >= 0"
     ((kwh, days),) = duck.sql(f"SELECT sum(nrs * mean) * 5 / 3600000, count(DISTINCT (guid, dt)) {samples}").fetchall()
@@ -329,3 +333,67 @@ def test_emissions_account_for_every_device_and_sample(rows, duck):
     assert_close(rows.total_kwh, rows.measured_kwh + rows.modelled_kwh + rows.extrapolated_kwh)
     assert_close(rows.emissions_kg_co2e, rows.total_kwh * rows.kg_co2e_per_kwh)
     assert rows.modelled_kwh.sum() / rows.modelled_days.sum() == approx(kwh / days, rel=0.5)
+
+
+@pytest.fixture(scope="module")
+def account(duck, line):
+    """Each device-day's energy and the carbon intensity that applies to it."""
+    modelled = line.predict(unmetered_days(duck)).clip(lower=0)
+    days = table(duck, "energy_days").set_index(KEYS)
+    peers = days.groupby(["cpu_family", "portable"])[["measured_kwh", "measured_hours"]].transform("sum")
+    choices = pd.DataFrame({"same_day": days.own_watts, "model": modelled.reindex(days.index)}).assign(
+        peers=1000 * peers.measured_kwh / peers.measured_hours,
+        fleet=1000 * days.measured_kwh.sum() / days.measured_hours.sum(),
+    )
+    days = days.assign(basis=choices.notna().idxmax(axis=1), watts=choices.bfill(axis=1).same_day).reset_index()
+    usable = "kg_co2e_per_kwh BETWEEN 0 AND 1e9 AND valid_from IS NOT NULL"
+    factors = duck.sql(f"FROM grid_intensity WHERE {usable} ORDER BY valid_from DESC, factor_id DESC").fetchall()
+    days["intensity"] = [
+        next((rate for _, grid, start, rate in factors if grid == country and start <= day), 0.475)
+        for country, day in zip(days.country, days["dt"])
+    ]
+    days["estimated_kwh"] = days.watts * days.unmetered_hours / 1000
+    days["energy_kwh"] = days.measured_kwh + days.estimated_kwh
+    return days.assign(emissions_kg=days.energy_kwh * days.intensity)
+
+
+@pytest.fixture(scope="module")
+def program_times(duck):
+    spent = "coalesce(sum(frgnd_proc_duration_ms), 0)::BIGINT AS spent"
+    times = duck.sql(f"SELECT guid, frgnd_proc_dt AS dt, frgnd_proc_name, {spent} FROM app_usage GROUP BY ALL")
+    return times.to_arrow_table().to_pandas().dropna()
+
+
+@job(run=reporting.daily_energy)
+def test_each_day_takes_the_first_watts_that_there_are(rows, account):
+    assert_close(rows.set_index(KEYS), account[rows.columns].set_index(KEYS))
+
+
+@job(run=reporting.fleet_emissions)
+def test_emissions_use_the_latest_factor_of_each_country_and_month(rows, account):
+    keys, sums = ["country", "month_start"], ["measured_kwh", "estimated_kwh", "energy_kwh", "emissions_kg"]
+    monthly = account.assign(month_start=[day.replace(day=1) for day in account["dt"]]).groupby(keys)
+    assert_close(rows.set_index(keys)[sums], monthly[sums].sum())
+    assert_close(rows.set_index(keys).n_devices, monthly.guid.nunique())
+
+
+@job(run=reporting.app_footprint)
+def test_programs_share_out_the_whole_footprint(rows, account, program_times):
+    sums, parts = ["energy_kwh", "emissions_kg"], account.merge(program_times.query("spent > 0"))
+    shared = parts[sums].mul(parts.spent / parts.groupby(KEYS).spent.transform("sum"), axis=0)
+    named = rows.dropna(subset="frgnd_proc_name").set_index("frgnd_proc_name")
+    assert_close(named[sums], shared.groupby(parts.frgnd_proc_name).sum())
+    assert_close(named.n_devices, parts.groupby("frgnd_proc_name").guid.nunique())
+    assert_close(rows[sums].sum(), account[sums].sum())
+    assert rows.sw_category.isna().tolist() == rows.frgnd_proc_name.isna().tolist() == (rows.duration_ms == 0).tolist()
+
+
+@job(run=modelling.process_power_model)
+def test_program_watts_are_the_ridge_fit_with_an_intercept_per_device(rows, data_dir, program_times):
+    cells = program_times.merge(table(connect(data_dir, cohort=EVERY_DEVICE), "measured_days"))
+    hours = cells.pivot(index=KEYS, columns="frgnd_proc_name", values="spent").fillna(0).clip(lower=0) / 3_600_000
+    x, y = (own - own.groupby("guid").transform("mean") for own in (hours, cells.groupby(KEYS).power_mean.first()))
+    weights = pd.Series(np.linalg.solve(x.T @ x + 10 * np.eye(x.shape[1]), x.T @ y), x.columns)
+    assert_close(rows.set_index("frgnd_proc_name").coefficient, weights)
+    assert_close(rows.set_index("frgnd_proc_name").n_days, (hours > 0).sum())
+    assert (rows.n_train[0], rows.objective[0]) == approx((len(y), ((y - x @ weights) ** 2).sum() + 10 * weights @ weights))

@@ -14,6 +14,7 @@ from wattloom.models.deployment import PowerPredictor
 from wattloom.models.linear import PREDICTION, LinearModel
 from wattloom.models.linear import regression_metrics as metrics
 from wattloom.models.nonlinear import fit_nonlinear
+from wattloom.models.processes import fit_process_watts
 from wattloom.models.robust import fit_huber
 from wattloom.models.training import TARGET, Experiment, NotEnoughData, TrainedModel, train
 from wattloom.operators.frames import aggregate, local_frame
@@ -248,6 +249,12 @@ def nonlinear_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_nonlinear(experiment).transform(experiment.test_rows).selectExpr(*DEVICE_DAY, TARGET, PREDICTION)
 
 
+def process_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many watts an hour of each single program adds to a device's daily mean power, across the whole fleet."""
+    warehouse = ParquetWarehouse(spark, data_dir)
+    return fit_process_watts(warehouse["app_usage"], warehouse["package_power"])
+
+
 def usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group cohort devices by how they divide their app time, each with its mean power for comparing the groups."""
     usage = Usage.of(ParquetWarehouse(spark, data_dir))

@@ -8,7 +8,8 @@ from wattloom.plans.cohort import Cohort
 from wattloom.plans.extracts import Extracts
 from wattloom.plans.panel import Usage
 from wattloom.plans.validation import ValidatedTelemetry
-from wattloom.reports import energy, power, quality, sketches, usage
+from wattloom.reports import energy, footprint, power, quality, sketches, usage
+from wattloom.sources.datasets import StoredDataset
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -117,9 +118,26 @@ def energy_by_app_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.energy_by_app_category(*_with_cohort(spark, data_dir))
 
 
+def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every device's daily energy: what was sampled, and an estimate for its other hours switched on."""
+    warehouse = ParquetWarehouse(spark, data_dir)
+    days = footprint.daily_energy(warehouse, footprint.modelled_watts(warehouse))
+    return StoredDataset(scratch_folder(spark, "energy"), "daily_energy").write(days).read()
+
+
 def fleet_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole fleet's measured, modelled and extrapolated energy by country, and the emissions from it."""
-    return energy.fleet_emissions(ParquetWarehouse(spark, data_dir))
+    """The whole fleet's measured and estimated energy by country and month, and its emissions at the grid's rate."""
+    return footprint.emissions_by_country(daily_energy(spark, data_dir), ParquetWarehouse(spark, data_dir))
+
+
+def app_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's share of the whole fleet's energy and emissions."""
+    return footprint.footprint_by_process(daily_energy(spark, data_dir), ParquetWarehouse(spark, data_dir))
+
+
+def extrapolated_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's energy and emissions by country where uptime is not known, with silent devices extrapolated."""
+    return energy.extrapolated_emissions(ParquetWarehouse(spark, data_dir))
 
 
 def approx_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,13 +78,13 @@ def energy_by_app_category(warehouse: Warehouse, cohort: Cohort, sample_seconds:
     )
 
 
-def fleet_emissions(
+def extrapolated_emissions(
     warehouse: Warehouse,
     kg_co2e_per_kwh: Mapping[str, float] | None = None,
     default_kg_co2e_per_kwh: float = DEFAULT_KG_CO2E_PER_KWH,
     sample_seconds: float = SAMPLE_SECONDS,
 ) -> DataFrame:
-    """The whole fleet's energy and emissions by country over the telemetry's time span, in three separate parts.
+    """The whole fleet's energy and emissions by country from telemetry alone, without uptime, in three parts.
 
     * ``measured_kwh`` comes from power samples.
     * ``modelled_kwh`` is for days with usage but no samples: predicted watts times the device's usual measured

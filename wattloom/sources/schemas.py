@@ -90,4 +90,7 @@ SCHEMAS = {
     "sysinfo_updates": _schema(update_id=_LONG, guid=_TEXT, **_ATTRIBUTES, changed_ts=_TIME),
     "cohort": _schema(guid=_TEXT, study=_TEXT),
     "app_categories": _schema(frgnd_proc_name=_TEXT, sw_category=_TEXT),
+    "device_uptime": _schema(guid=_TEXT, dt=_DATE, on_hours=_DOUBLE, load_ts=_TIME),
+    "power_sampling": _schema(guid=_TEXT, sample_seconds=_DOUBLE),
+    "grid_intensity": _schema(factor_id=_LONG, country=_TEXT, valid_from=_DATE, kg_co2e_per_kwh=_DOUBLE),
 }
