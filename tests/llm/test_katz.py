@@ -34,7 +34,8 @@ class Textbook:
         self.order, counts = len(min_counts), Counter()
         for text in texts:
             tokens = (END, *split(text, lower=True), END)
-            counts.update(tokens[at - n : at] for at in range(2, len(tokens) + 1) for n in range(min(self.order, at) + 1))
+            for at in range(2, len(tokens) + 1):
+                counts.update(tokens[at - n : at] for n in range(min(self.order, at) + 1))
         self.counts, self.followers, self.given_up = counts, defaultdict(set), {}
         for n, least in enumerate(min_counts, 1):
             own = {gram: count for gram, count in counts.items() if len(gram) == n}
@@ -46,7 +47,8 @@ class Textbook:
         if word in self.followers[context]:
             count = self.counts[*context, word]
             return (count - self.given_up[len(context) + 1][min(count, 6)]) / self.counts[context]
-        return self.weight(context) * (self.probability(context[1:], word) if context else 1)
+        lower = self.probability(context[1:], word) if context else 1 / len(self.followers[()])
+        return self.weight(context) * lower
 
     @cache
     def weight(self, context):
@@ -57,7 +59,8 @@ class Textbook:
         tokens = (END, *split(text, lower=True), END)
         unigrams = [self.counts[token,] for token in tokens[1:]]
         base = [(count + 0.5) / (self.counts[()] + 0.5 * (len(self.followers[()]) + 1)) for count in unigrams]
-        chances = [self.probability(tokens[max(at - self.order + 1, 0) : at], tokens[at]) for at in range(1, len(tokens))]
+        contexts = [tokens[max(at - self.order + 1, 0) : at] for at in range(1, len(tokens))]
+        chances = map(self.probability, contexts, tokens[1:])
         return len(unigrams), sum(map(bool, unigrams)), sum(map(math.log10, base)), sum(map(math.log10, chances))
 
 
@@ -78,7 +81,8 @@ def model(spark):
 def test_a_saved_model_scores_like_the_textbook(spark, model, tmp_path):
     model.save(tmp_path / "model")
     rows = [*TRAINING, *enumerate([*_sentences(2, 50), "W1 never seen w2", "unknown"], 1000)]
-    _assert_scores(spark, KatzModel.load(spark, tmp_path / "model"), Textbook([t for _, t in TRAINING], (1, 1, 2)), rows)
+    textbook = Textbook([text for _, text in TRAINING], (1, 1, 2))
+    _assert_scores(spark, KatzModel.load(spark, tmp_path / "model"), textbook, rows)
 
 
 def test_higher_orders_and_further_levels_of_combining_give_the_same(spark):
@@ -90,7 +94,8 @@ def test_higher_orders_and_further_levels_of_combining_give_the_same(spark):
 def test_every_context_sums_to_one_over_the_words_the_end_and_the_unknown():
     textbook = Textbook(_sentences(1, 400), (1, 1, 2))
     for context in [(), (END,), (b"w1",), (END, b"w1"), (b"w1", b"w2"), (b"new", b"w2"), (b"w2", b"new")]:
-        assert sum(textbook.probability(context, word) for word in [*textbook.followers[()], b"new"]) == approx(1, 1e-12)
+        words = [*textbook.followers[()], *range(len(textbook.followers[()]))]
+        assert sum(textbook.probability(context, word) for word in words) == approx(1, 1e-12)
 
 
 def test_context_makes_held_out_texts_likelier(spark, model):
@@ -99,6 +104,11 @@ def test_context_makes_held_out_texts_likelier(spark, model):
     assert gain > 1 and error < 1e-12
 
 
+def test_gibberish_is_more_perplexing_than_any_ordinary_text(spark, model):
+    scored = model.score(frame(spark, [(-1, "qq zz xx kk vv jj"), *enumerate(_sentences(5, 50))]))
+    assert scored.orderBy("perplexity").tail(1)[0].doc_id == -1
+
+
 def test_discounts_by_hand():
     # 6 * 10 / 1000 of the singletons' mass lies beyond the cut-off, so a single count keeps (0.6 - 0.06) / 0.94.
     assert good_turing_discounts([0, 1000, 300, 120, 60, 30, 10])[:3] == approx([0, 0.4 / 0.94, 0.8 / 0.94])

@@ -66,9 +66,11 @@ class KatzModel:
 
         An n-gram rarer than its order's minimum goes into the discounts, and is then left to backoff, as is usual for
         single trigrams. Backoff weights make every context's probabilities sum to exactly 1 over the known tokens and
-        one class for all unknown words. Tokens are words between ASCII whitespace, with A-Z lower-cased, and one end
-        of text; that is also the only history of a first word. A null text is empty, and repeated rows count again.
-        The ``layout`` changes no probability, and by default suits the size of the texts.
+        as many unknown words again. Those share what the words' discounts free, so that gibberish is improbable.
+
+        Tokens are words between ASCII whitespace, with A-Z lower-cased, and one end of text; that is also the only
+        history of a first word. A null text is empty, and repeated rows count again. The ``layout`` changes no
+        probability, and by default suits the size of the texts.
         """
         if not min_counts or min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
             raise ValueError("the minimum counts must start at 1 and never fall")
@@ -186,7 +188,8 @@ def _estimate(counts: dict[int, DataFrame]) -> Estimates:
     tokens, *unigrams = sums[0].tolist()
     discounts = [good_turing_discounts(own[1:]) for own in sums.tolist()]
     freed = float(np.take(discounts[0], range(len(unigrams)), mode="clip") @ unigrams)
-    return Estimates(tokens, sum(unigrams), freed / tokens if tokens else 1.0, discounts)
+    words = sum(unigrams)
+    return Estimates(tokens, words, freed / tokens / words if tokens else 1.0, discounts)
 
 
 def _with_backoff(layout: Layout, estimates: Estimates, counts: dict[int, DataFrame], n: int) -> DataFrame:
