@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections import Counter
@@ -13,8 +14,12 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import bag, frame, odd_rows, split
 from wattloom.llm import definitions, queries
+from wattloom.llm.__main__ import main
 from wattloom.llm.corpus import read_table
 from wattloom.llm.staging import store
+from wattloom.operators.frames import aggregate
+
+TEXT_BYTES = "SELECT doc_id, encode(coalesce(text, '')) FROM documents"
 
 
 def tables(scale: str) -> str:
@@ -47,8 +52,8 @@ def test_job_matches_its_definition(spark, job, statement):
 
 def test_toxicity_is_accurate_on_held_out_labels(spark):
     folder = tables("sf0.1")
-    held_out = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    counts = bag(held_out, "toxic", "predicted")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    counts = bag(held_out.join(read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
     assert counts[1, 1] > 3 * counts[1, 0] and counts[1, 1] > 9 * counts[0, 1]
 
 
@@ -63,11 +68,34 @@ def test_the_licence_scan_finds_exactly_the_documents_with_a_notice(spark):
 
 
 def test_shards_report_each_document_once_with_its_size_and_checksum(spark):
-    texts = select(tables("sf0.001"), "SELECT doc_id, encode(coalesce(text, '')) FROM documents").fetchall()
-    found = bag(queries.document_shards(spark, tables("sf0.001")), "doc_id", "size", "text_crc32", "grown_shard IN (shard, 16)")
+    texts = select(tables("sf0.001"), TEXT_BYTES).fetchall()
+    shards = queries.document_shards(spark, tables("sf0.001"))
+    found = bag(shards, "doc_id", "size", "text_crc32", "grown_shard IN (shard, 16)")
     assert found == Counter((doc_id, len(text) + 1, zlib.crc32(text), True) for doc_id, text in texts)
 
 
+def test_every_source_comes_within_a_document_of_its_target(spark):
+    mixed = queries.source_mix(spark, tables("sf0.1"))
+    measures = {"gap": "abs(sum(taken) - max(target))", "longest": "max(size)", "within": "every(taken <= 2 * size)"}
+    sources = aggregate(mixed, ["source", "source_size", "target"], **measures).collect()
+    assert sum(row.target for row in sources) == pytest.approx(1.5 * sum(row.source_size for row in sources))
+    assert all(row.gap <= row.longest and row.within and row.target <= 2 * row.source_size for row in sources)
+
+
+def test_the_command_line_stores_the_bytes_that_a_set_of_all_strings_keeps(spark, tmp_path):
+    main(["repeated_bytes", "--tables", tables("sf0.001"), "--output", str(tmp_path / "kept")])
+    seen, expected = set(), Counter()
+    for doc_id, text in select(tables("sf0.001"), f"{TEXT_BYTES} ORDER BY doc_id").fetchall():
+        removed = bytearray(len(text))
+        for at in range(len(text) - 99):
+            if text[at : at + 100] in seen:
+                removed[at : at + 100] = b"\1" * 100
+            seen.add(text[at : at + 100])
+        kept = hashlib.sha256(bytes(byte for byte, gone in zip(text, removed) if not gone)).hexdigest()
+        expected[doc_id, len(text), sum(removed), (b"\0" + removed).count(b"\0\1"), kept] += 1
+    assert bag(spark.read.parquet(str(tmp_path / "kept")), "*") == expected
+
+
 def test_the_language_model_learns_only_from_the_training_documents(spark):
     texts = dict(select(tables("sf0.01"), "SELECT doc_id, text FROM documents").fetchall())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
@@ -90,7 +118,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     raw, clean, unique, unseen, mixed, sharded = (bag(output, "doc_id") for output in outputs)
 
     def ids(statement, condition, documents):
-        return Counter(select(folder, f"SELECT doc_id FROM ({statement}) WHERE {condition}", documents=documents).fetchall())
+        chosen = select(folder, f"SELECT doc_id FROM ({statement}) WHERE {condition}", documents=documents)
+        return Counter(chosen.fetchall())
 
     assert raw > clean == bag(queries.toxicity_scores(spark, folder).where("predicted = 0"), "doc_id")
     assert clean > unique == ids(definitions.NEAR_COPIES_SQL, "kept", outputs[1])

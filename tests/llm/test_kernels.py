@@ -92,7 +92,8 @@ def _segments_by_recursion(scores, low, high):
     best, _, start, stop = max(spans, default=(0, 0, 0, 0))
     if best <= 0:
         return []
-    return [*_segments_by_recursion(scores, low, start), (start, stop, best), *_segments_by_recursion(scores, stop, high)]
+    before, after = _segments_by_recursion(scores, low, start), _segments_by_recursion(scores, stop, high)
+    return [*before, (start, stop, best), *after]
 
 
 @given(st.lists(st.integers(-6, 5), max_size=25))

@@ -25,7 +25,8 @@ def _brute_force(rows, units_of, width, within_documents):
     docs = [(doc_id, units_of(text)) for doc_id, text in rows]
 
     def windows(doc_id, units):
-        return [(at, units[at : at + width], (rank(doc_id), at * within_documents)) for at in range(len(units) - width + 1)]
+        for at in range(len(units) - width + 1):
+            yield at, units[at : at + width], (rank(doc_id), at * within_documents)
 
     earliest = {}
     for doc in docs:

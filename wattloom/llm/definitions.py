@@ -19,7 +19,8 @@ WITH docs AS (
     FROM docs JOIN (SELECT DISTINCT width FROM items) ON width <= len(words)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS found
-    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS word FROM doc_windows JOIN item_windows USING (phrase))
+    FROM (SELECT doc_id, item, unnest(range(start, start + width)) AS word
+          FROM doc_windows JOIN item_windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,

@@ -135,7 +135,7 @@ class Owners:
         return answers
 
     def _reply(self, sender: int, receivers: np.ndarray, entries: Columns, found: Columns) -> dict:
-        """A total is sent as its difference from the receiver's own amount. That is mostly 0, which packs to nothing."""
+        """A total is sent as its difference from the receiver's own amount: mostly 0, which packs to nothing."""
         own = entries[self.width :]
         return send(sender, receivers, [*map(np.bitwise_xor, found, own), *found[len(own) :]])
 

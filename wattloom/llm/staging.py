@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.session import tuned
 from wattloom.sources.locations import Location
 from wattloom.sources.scratch import scratch_folder, scratch_scope
 
@@ -61,12 +62,6 @@ def share_count(spark: SparkSession, amount: float, per_share: float) -> int:
 def write_table(folder: Location, frame: DataFrame) -> DataFrame:
     """Write a frame whose rows may be large to a new folder, free its shuffle files, and read it back."""
     spark = frame.sparkSession
-    changed = {name: was for name, value in _WRITE_SETTINGS.items() if (was := spark.conf.get(name)) != value}
-    try:
-        for name in changed:
-            spark.conf.set(name, _WRITE_SETTINGS[name])
+    with tuned(spark, _WRITE_SETTINGS):
         frame.write.options(**_PARQUET_OPTIONS).parquet(folder.path)
-    finally:
-        for name, was in changed.items():
-            spark.conf.set(name, was)
     return spark.read.schema(frame.schema).parquet(folder.path)

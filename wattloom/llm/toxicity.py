@@ -98,7 +98,7 @@ class ToxicityModel:
         return map_texts(keyed(docs).drop("doc"), scored, f"doc_id long, score double, evidence double, {_PASSAGES}")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, unchanged, that score below the threshold. They are filtered as they are read, without a shuffle."""
+        """The rows, unchanged, that score below the threshold. They are filtered in the scan, without a shuffle."""
         lexicon, calibration = self.lexicon, self.calibration
 
         def is_clean(texts: pa.Array) -> pa.Array:
@@ -218,7 +218,8 @@ def _gumbel(evidence: np.ndarray, location: float | np.ndarray, scale: float | n
 
 def _calibrate(evidence: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> Calibration:
     """The posterior mean over a grid of curves. Unlike the best curve, it is unique when the labels are separable."""
-    locations, scales = (axis.reshape(-1, 1) for axis in np.meshgrid(np.geomspace(0.1, 100, 60), 2.0 ** np.arange(-2, 5)))
+    grid = np.meshgrid(np.geomspace(0.1, 100, 60), 2.0 ** np.arange(-2, 5))
+    locations, scales = (axis.reshape(-1, 1) for axis in grid)
     rise = _gumbel(evidence, locations, scales)
     floors, ceilings = np.full_like(locations, 0.1), np.full_like(locations, 0.9)
     for _ in range(12):
