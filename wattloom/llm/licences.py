@@ -97,33 +97,31 @@ class LicenceClassifier:
         added = f"zip_with(sums, {row_of}, (so_far, weight) -> so_far + weight)"
         logits = f"aggregate(grams, {_numbers(self.intercepts)}, (sums, gram) -> {added})"
         templates = f"array({', '.join(map(_gram_lists, self.templates))})[p.best]"
-        steps = [
-            f"transform({{}}, paragraph -> {_words('paragraph')})",
-            f"transform({{}}, words -> array_distinct(filter({_GRAMS}, g -> {sql.is_one_of('g', self.vocabulary)})))",
-            f"transform({{}}, (grams, place) -> named_struct('place', place, 'grams', grams, 'logits', {logits}))",
-            "filter({}, p -> array_max(p.logits) > p.logits[0])",
-            "transform({}, p -> named_struct('place', p.place, 'grams', p.grams,"
-            " 'best', int(array_position(p.logits, array_max(p.logits))) - 1,"
-            " 'odds', aggregate(p.logits, 0D, (total, logit) -> total + exp(logit - array_max(p.logits)))))",
-            f"transform({{}}, p -> named_struct('paragraph', p.place, 'family', {sql.text_array(self.families)}[p.best],"
-            f" 'probability', 1 / p.odds, 'similarity', {_similarity('p.grams', templates)}))",
-        ]
-        findings = "paragraphs"
-        for step in steps:
-            findings = step.replace("{}", findings, 1)
-        likeliest = "array_min(transform(confirmed, f -> struct(-f.probability, f.paragraph, f.family AS family))).family"
-        return (
-            keyed(docs)
-            .selectExpr("doc_id", f"{_paragraphs(separator)} AS paragraphs")
-            .selectExpr("doc_id", "size(paragraphs) AS n_paragraphs", f"{findings} AS findings")
-            .selectExpr("*", f"filter(findings, f -> f.similarity >= {sql.number(min_similarity)}) AS confirmed")
-            .selectExpr(
-                "doc_id",
-                "n_paragraphs",
-                f"coalesce({likeliest}, '{UNKNOWN}') AS licence",
-                "sort_array(array_distinct(confirmed.family)) AS licences",
-                "findings",
-            )
+        is_known = sql.is_one_of("gram", self.vocabulary)
+        # Each step is one array per document, made from the one before.
+        steps = {
+            "paragraphs": _paragraphs(separator),
+            "worded": f"transform(paragraphs, paragraph -> {_words('paragraph')})",
+            "known": f"transform(worded, words -> array_distinct(filter({_GRAMS}, gram -> {is_known})))",
+            "scored": f"transform(known, (grams, place) -> struct(place, grams, {logits} AS logits))",
+            "notices": "transform(filter(scored, p -> array_max(p.logits) > p.logits[0]), p -> struct(p.place, p.grams,"
+            " int(array_position(p.logits, array_max(p.logits))) - 1 AS best,"
+            " aggregate(p.logits, 0D, (total, logit) -> total + exp(logit - array_max(p.logits))) AS odds))",
+            "findings": "transform(notices, p -> struct(p.place AS paragraph,"
+            f" {sql.text_array(self.families)}[p.best] AS family, 1 / p.odds AS probability,"
+            f" {_similarity('p.grams', templates)} AS similarity))",
+            "confirmed": f"filter(findings, f -> f.similarity >= {sql.number(min_similarity)})",
+            "ranked": "transform(confirmed, f -> struct(-f.probability, f.paragraph, f.family AS family))",
+        }
+        rows = keyed(docs)
+        for name, step in steps.items():
+            rows = rows.withColumn(name, F.expr(step))
+        return rows.selectExpr(
+            "doc_id",
+            "size(paragraphs) AS n_paragraphs",
+            f"coalesce(array_min(ranked).family, '{UNKNOWN}') AS licence",
+            "sort_array(array_distinct(confirmed.family)) AS licences",
+            "findings",
         )
 
 
