@@ -85,5 +85,6 @@ def test_the_energy_account_by_hand(spark):
 
 def test_empty_tables_give_an_empty_account_and_no_program_watts(spark):
     empty = small_warehouse(spark)
-    assert footprint.footprint_by_process(footprint.daily_energy(empty, footprint.modelled_watts(empty)), empty).isEmpty()
+    days = footprint.daily_energy(empty, footprint.modelled_watts(empty))
+    assert footprint.footprint_by_process(days, empty).isEmpty()
     assert fit_process_watts(empty["app_usage"], empty["package_power"]).isEmpty()

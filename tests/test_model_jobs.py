@@ -396,4 +396,5 @@ def test_program_watts_are_the_ridge_fit_with_an_intercept_per_device(rows, data
     weights = pd.Series(np.linalg.solve(x.T @ x + 10 * np.eye(x.shape[1]), x.T @ y), x.columns)
     assert_close(rows.set_index("frgnd_proc_name").coefficient, weights)
     assert_close(rows.set_index("frgnd_proc_name").n_days, (hours > 0).sum())
-    assert (rows.n_train[0], rows.objective[0]) == approx((len(y), ((y - x @ weights) ** 2).sum() + 10 * weights @ weights))
+    objective = ((y - x @ weights) ** 2).sum() + 10 * weights @ weights
+    assert (rows.n_train[0], rows.objective[0]) == approx((len(y), objective))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pytest import approx
 
-from tests.helpers import by_key, frame, rows_of, small_warehouse
+from tests.helpers import frame, rows_of, small_warehouse
 from wattloom import FLEET
 from wattloom.plans.extracts import Extracts
 from wattloom.plans.panel import Usage
@@ -131,7 +131,7 @@ def test_time_and_energy_by_program_and_category(spark):
         package_power=[("a", day(1), 1440, 100.0), ("a", day(2), 720, 50.0)],
         sysinfo=[device("a")],
     )
-    by_category = {name: row["energy_kwh"] for name, row in by_key(energy.energy_by_app_category(tables, FLEET)).items()}
+    by_category = dict(energy.energy_by_app_category(tables, FLEET).select("sw_category", "energy_kwh").collect())
     assert by_category == approx({"Office": 0.15, "Other": 0.05, None: 0.05})
     assert rows_of(energy.monthly_energy(tables, FLEET)) == [("North", 1, day(1), 1, approx(3), approx(0.25))]
     assert rows_of(usage.mix_by_persona(Usage.of(tables, FLEET), tables["sysinfo"])) == [

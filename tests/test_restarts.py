@@ -17,7 +17,6 @@ from wattloom.plans.incremental import AppTimeTable, GrowingMatrix
 from wattloom.plans.panel import Usage
 from wattloom.plans.validation import ValidatedTelemetry
 from wattloom.sources.datasets import StoredDataset
-from wattloom.sources.merge_tables import MergeTable
 from wattloom.sources.schemas import TELEMETRY_DAYS
 
 
@@ -130,11 +129,12 @@ def test_an_append_builds_only_the_days_with_new_rows_or_new_core_counts(spark,
     matrix = GrowingMatrix(folder, FLEET)
     matrix.store_history(fleet, date(2024, 1, 2))
     matrix.append(fleet.loaded_between(None, datetime(2024, 1, 8)))
-    with mock.patch.object(MergeTable, "merge", autospec=True, side_effect=MergeTable.merge) as merge:
-        matrix.append(fleet)
-    (written,) = list(merge.call_args_list[0].args[0].current().parts)[1:]
-    assert rows_of(spark.read.parquet(f"{folder}/new_days/*/{written}").selectExpr("day(dt)")) == [(3,), (6,)]
-    assert rows_of(matrix.new_days().selectExpr("day(dt)", "cpu_norm_usage")) == [(2, 0), (3, 15), (4, 0), (5, 0), (6, 15)]
+    before = set(matrix.new_days().inputFiles())
+    matrix.append(fleet)
+    written = spark.read.parquet(*set(matrix.new_days().inputFiles()) - before)
+    assert rows_of(written.selectExpr("day(dt)")) == [(3,), (6,)]
+    usage = dict(matrix.new_days().selectExpr("day(dt)", "cpu_norm_usage").collect())
+    assert usage == {2: 0, 3: 15, 4: 0, 5: 0, 6: 15}
 
 
 def test_validation_loses_and_changes_no_row(warehouse, folder):

@@ -114,7 +114,8 @@ def test_a_matrix_without_keys_trains_a_model_that_matches_features_by_name(spar
 @pytest.mark.parametrize("levels", [3, 400])
 def test_collinear_indicator_blocks_get_the_smallest_norm_at_any_width(spark, levels):
     random = np.random.default_rng(levels)
-    x = np.column_stack([np.eye(size)[random.integers(0, size, 1_500)] for size in (levels, 5)] + [random.random(1_500)])
+    blocks = [np.eye(size)[random.integers(0, size, 1_500)] for size in (levels, 5)]
+    x = np.column_stack([*blocks, random.random(1_500)])
     columns = {f"x{at}": column for at, column in enumerate(x.T)}
     columns["power_mean"] = x @ random.normal(size=x.shape[1]) + random.normal(size=len(x))
     experiment = Experiment(spark.createDataFrame(pa.table(columns)))

@@ -54,7 +54,7 @@ def lasso(covariance: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarra
 def conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Solve a positive definite system known by its products and its diagonal. Returns the solution and its residual."""
+    """The solution and the residual of a positive definite system that is known by its products and diagonal."""
     solution, residual = np.zeros(len(target)), target
     direction = residual / diagonal
     for _ in range(_GRADIENT_STEPS):

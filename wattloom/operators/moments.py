@@ -148,7 +148,7 @@ def grouped_moments(
 
 
 def moments_in_turn(frame: DataFrame, values: Sequence[str], turn: str, turns: int) -> Iterator[tuple[int, Moments]]:
-    """The moments of many groups, numbered from 0 by the expression ``turn``: merged on executors, fetched one by one."""
+    """The moments of many groups, numbered from 0 by ``turn``: merged on executors, fetched one by one."""
     parts = _merged_parts(frame, values, [turn], None).withColumn("merger", F.lit(0))
     whole = parts.repartitionById(max(turns, 1), F.expr("int(group[0])")).mapInArrow(_merge, _PACKED)
     for part in whole.toLocalIterator():

@@ -92,7 +92,7 @@ class SqlSource:
         return ".".join(mark + part.replace(mark, 2 * mark) + mark for part in name.split("."))
 
     def extract_queries(self, cohort_table: str) -> dict[str, str]:
-        """One self-contained query per dataset, for the devices in a table's ``guid``. Fails if there is no such table."""
+        """One self-contained query per dataset, for the devices in the ``guid`` of a table, which must exist."""
         cohort = self.quoted(cohort_table)
         self.require_table(cohort)
         tables = {table: self.quoted(self.names.get(table, table)) for table in TELEMETRY_DAYS}

@@ -92,7 +92,7 @@ class Cohort:
 
     @cached_property
     def is_large(self) -> bool:
-        """Whether there is a list of devices, and it is too large to broadcast. Unless its files are small, it is measured."""
+        """Whether the list of devices is too large to broadcast. Unless its files are small, it is measured."""
         if self.is_fleet or joins.fits_broadcast(self._listed):
             return False
         threshold = joins.broadcast_threshold(self._listed.sparkSession)

@@ -131,7 +131,7 @@ class MergeTable:
         return {folder.name: rows.sparkSession.read.schema(rows.schema).parquet(folder.path).count()}
 
     def _publish(self, before: Commit, after: Commit) -> None:
-        """Commit, and clear what this object wrote and replaced before. The previous state stays for running queries."""
+        """Commit, and clear what this object has replaced before. The previous state stays for running queries."""
         self._versions.publish(asdict(after))
         own = self._versions.own_folders
         for name in own.keys() - {*before.parts, *after.parts}:
