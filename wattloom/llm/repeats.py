@@ -147,15 +147,14 @@ def _round(search: RepeatSearch, pending: Blocks, gram: int, most_shards: int) -
     with phase(spark, "repeats") as result:
         passages = count_hashes(pending, stretches, partial(search.scan, gram), f"home long, {_PASSAGE}")
         passages = store(passages.withColumn("size", F.length("text") + _PASSAGE_BYTES), "passages")
-        homes = passages.groupBy("home").agg(F.ceil(F.sum("size") / search.shard_bytes).alias("parts"))
+        size = passages.agg(F.sum("size")).first()[0] or 0
+        shards = share_count(spark, size, search.shard_bytes)
+        homes = passages.groupBy("home").agg(F.ceil(F.sum("size") / (size // shards + 1)).alias("parts"))
         crowded = store(homes.withColumn("parts", F.least("parts", F.lit(most_shards))).where("parts > 1"), "homes")
-        size, parts = stack([passages, crowded]).agg(F.sum("size"), F.max("parts")).first()
+        (parts,) = crowded.agg(F.max("parts")).first()
         part = F.pmod(F.xxhash64("origin", "row", "first"), F.coalesce("parts", F.lit(1)))
         dealt = passages.join(crowded, "home", "left").withColumns(
-            {
-                "key": F.pmod(F.hash("home") + part, share_count(spark, size or 0, search.shard_bytes)),
-                "split": F.col("parts").isNotNull(),
-            }
+            {"key": F.pmod(F.hash("home") + part, shards), "split": F.col("parts").isNotNull()}
         )
         return result(gather_evenly(dealt.drop("home", "parts", "size"), search.judge, _PASSAGE)), parts or 1
 
