@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from wattloom.llm import arrays
 from wattloom.llm.blocks import PAYLOADS, deliver, in_blocks, pack, unpack
-from wattloom.llm.exchange import Owners, add, least
+from wattloom.llm.exchange import Owners, add, least, totals_by_key
 from wattloom.operators.frames import local_frame
 
 
@@ -35,7 +35,7 @@ def test_every_block_learns_the_totals_of_its_keys(spark, fan_out):
         entries = unpack(payload)
         return dict(zip(["own", "total", "first"], [entries[0], *owners.read(answers, entries, 2, folds)]))
 
-    answers = owners.totals(blocks, lambda _, payload: unpack(payload), folds)
+    answers = totals_by_key(owners, blocks, lambda _, payload: unpack(payload), folds)
     found = deliver(blocks, answers, report, "own long, total long, first long").collect()
     totals = Counter(np.concatenate(list(keys.values())).tolist())
     firsts = {key: block for block in reversed(keys) for key in keys[block].tolist()}

@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import bag, frame, odd_rows, split
+from tests.llm.test_katz import Textbook
 from wattloom.llm import definitions, queries
 from wattloom.llm.__main__ import main
 from wattloom.llm.corpus import read_table
@@ -107,6 +108,9 @@ def test_the_language_model_learns_only_from_the_training_documents(spark):
         for doc_id, own in tokens.items()
     )
     assert scores.where("held_out").selectExpr("sum(score - base_score)").first()[0] > 0
+    textbook = Textbook([texts[doc_id] for doc_id in texts.keys() - held_out], (1, 1, 2))
+    expected = {doc_id: textbook.scores(texts[doc_id])[3] for doc_id in held_out}
+    assert dict(scores.where("held_out").select("doc_id", "score").collect()) == pytest.approx(expected)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark):

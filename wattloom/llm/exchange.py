@@ -57,92 +57,23 @@ class Owners:
     locate: Callable[[Columns, int], np.ndarray] = by_hash
     fan_out: int = FAN_OUT
 
-    def aggregate(
-        self, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold], step: Callable, schema: str
-    ) -> DataFrame:
-        """Apply a step to each owner and its entries from all blocks: one for each key, folded and in key order."""
-
-        def merge(owner: int, messages: pa.Table) -> dict:
-            entries = receive(messages, self.width + len(folds))[1]
-            return step(owner, self._exactly(entries).folded(folds))
-
-        return gather(self._route(blocks, entries_of, folds)[0], merge, schema)
-
-    def totals(self, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold]) -> DataFrame:
-        """Answers that tell every block what the amounts of its keys come to over all blocks."""
-
-        def answer(owner: int, requests: pa.Table) -> dict:
-            senders, entries = receive(requests, self.width + len(folds))
-            groups = self._exactly(entries)
-            return self._reply(owner, senders, entries, groups.spread(groups.folded(folds)[self.width :]))
-
-        requests, levels = self._route(blocks, entries_of, folds)
-        return self._route_back(gather(requests, answer, MESSAGES), levels, len(folds), folds)
-
-    def look_up(self, table: DataFrame, values: int, blocks: DataFrame, keys_of: EntriesOf) -> DataFrame:
-        """Answers that tell every block the first ``values`` values of its keys in a table; zeros where it has none.
-
-        The table has a row for each owner, whose payload is the packed keys, in order, and their values.
-        """
-
-        def answer(owner: int, payload: bytes | None, requests: pa.Table) -> dict:
-            senders, wanted = receive(requests, self.width)
-            found = np.zeros((values, len(senders)), np.int64)
-            if payload is not None and len(senders):
-                listed = unpack(payload)
-                rows = arrays.find_rows(listed[: self.width], wanted)
-                found = [np.append(column, 0).take(rows) for column in listed[self.width :][:values]]
-            return send(owner, senders, found)
-
-        requests, levels = self._route(blocks, keys_of, ())
-        return self._route_back(deliver(table, requests, answer, MESSAGES), levels, values, ())
-
     def read(self, answers: pa.Table, entries: Columns, values: int, folds: Sequence[Fold] = ()) -> Columns:
         """A block's answers, in the order of the entries that it asked with."""
-        groups, found = self._roughly(entries)[0], receive(answers, values)[1]
+        groups, found = self.roughly(entries)[0], receive(answers, values)[1]
         for column, own in zip(found, groups.folded(folds)[self.width :] if folds else ()):
             column ^= own
         return groups.spread(found)
 
-    def _route(self, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold]) -> tuple[DataFrame, list]:
-        """The messages that reach the owners, and the stored levels that they came over."""
-
-        def forward(entries_of: EntriesOf, span: int, sender: int, payload: bytes) -> dict:
-            groups, owners = self._roughly(entries_of(sender, payload))
-            # The next level has a task for each band of `span` owners and each of `span` groups of senders.
-            group = int(arrays.mix(np.array([sender]))[0]) % span
-            return send(sender, owners // span * span + group, groups.folded(folds))
-
-        def bundle(relay: int, messages: pa.Table) -> dict:
-            senders, entries = receive(messages, self.width + len(folds))
-            return {"key": [relay], "payload": [pack([senders, *entries])]}
-
-        depth = max(1, math.ceil(math.log(self.count, self.fan_out)))
-        branches, levels = math.ceil(self.count ** (1 / depth)), []
-        for below in range(depth - 1, 0, -1):
-            messages = map_payloads(blocks, partial(forward, entries_of, branches**below), MESSAGES)
-            blocks, entries_of = store(gather(messages, bundle, PAYLOADS), "relays"), _relayed
-            levels.append(blocks)
-        return map_payloads(blocks, partial(forward, entries_of, 1), MESSAGES), levels
-
-    def _route_back(self, answers: DataFrame, levels: list, values: int, folds: Sequence[Fold]) -> DataFrame:
-        def pass_on(relay: int, payload: bytes, received: pa.Table) -> dict:
-            senders, *entries = unpack(payload)
-            return self._reply(relay, senders, entries, self.read(received, entries, values, folds))
-
-        for relays in reversed(levels):
-            answers = deliver(relays, answers, pass_on, MESSAGES)
-        return answers
-
-    def _reply(self, sender: int, receivers: np.ndarray, entries: Columns, found: Columns) -> dict:
+    def reply(self, sender: int, receivers: np.ndarray, entries: Columns, found: Columns) -> dict:
         """A total is sent as its difference from the receiver's own amount: mostly 0, which packs to nothing."""
         own = entries[self.width :]
         return send(sender, receivers, [*map(np.bitwise_xor, found, own), *found[len(own) :]])
 
-    def _exactly(self, entries: Columns) -> _Groups:
+    def exactly(self, entries: Columns) -> _Groups:
+        """One group for each key, in key order."""
         return _Groups(entries, self.width, np.argsort(arrays.row_keys(entries[: self.width])))
 
-    def _roughly(self, entries: Columns) -> tuple[_Groups, np.ndarray]:
+    def roughly(self, entries: Columns) -> tuple[_Groups, np.ndarray]:
         """Groups in the order of their owners, and those. One fast sort does it, but may rarely leave a key in two."""
         keys = entries[: self.width]
         owners = self.locate(keys, self.count)
@@ -178,6 +109,49 @@ class _Groups:
         return [column.take(groups) for column in values]
 
 
+def fold_by_key(
+    owners: Owners, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold], step: Callable, schema: str
+) -> DataFrame:
+    """Apply a step to each owner and its entries from all blocks: one for each key, folded and in key order."""
+
+    def merge(owner: int, messages: pa.Table) -> dict:
+        entries = receive(messages, owners.width + len(folds))[1]
+        return step(owner, owners.exactly(entries).folded(folds))
+
+    return gather(_route(owners, blocks, entries_of, folds)[0], merge, schema)
+
+
+def totals_by_key(owners: Owners, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold]) -> DataFrame:
+    """Answers that tell every block what the amounts of its keys come to over all blocks."""
+
+    def answer(owner: int, requests: pa.Table) -> dict:
+        senders, entries = receive(requests, owners.width + len(folds))
+        groups = owners.exactly(entries)
+        return owners.reply(owner, senders, entries, groups.spread(groups.folded(folds)[owners.width :]))
+
+    requests, levels = _route(owners, blocks, entries_of, folds)
+    return _route_back(owners, gather(requests, answer, MESSAGES), levels, len(folds), folds)
+
+
+def look_up(owners: Owners, table: DataFrame, values: int, blocks: DataFrame, keys_of: EntriesOf) -> DataFrame:
+    """Answers that tell every block the first ``values`` values of its keys in a table; zeros where it has none.
+
+    The table has a row for each owner, whose payload is the packed keys, in order, and their values.
+    """
+
+    def answer(owner: int, payload: bytes | None, requests: pa.Table) -> dict:
+        senders, wanted = receive(requests, owners.width)
+        found = np.zeros((values, len(senders)), np.int64)
+        if payload is not None and len(senders):
+            listed = unpack(payload)
+            rows = arrays.find_rows(listed[: owners.width], wanted)
+            found = [np.append(column, 0).take(rows) for column in listed[owners.width :][:values]]
+        return send(owner, senders, found)
+
+    requests, levels = _route(owners, blocks, keys_of, ())
+    return _route_back(owners, deliver(table, requests, answer, MESSAGES), levels, values, ())
+
+
 def count_hashes(corpus: Blocks, expected: float, scan: Callable[[int, pa.Table], tuple], schema: str) -> DataFrame:
     """Tell every block how often each of its hashes occurs in all blocks, and the least site that it occurs at.
 
@@ -194,7 +168,7 @@ def count_hashes(corpus: Blocks, expected: float, scan: Callable[[int, pa.Table]
         hashes, sites, finish = scan(block, unpack_table(payload))
         return finish(*owners.read(answers, [hashes, np.ones_like(hashes), sites], 2, folds))
 
-    return deliver(corpus.frame, owners.totals(corpus.frame, entries_of, folds), conclude, schema)
+    return deliver(corpus.frame, totals_by_key(owners, corpus.frame, entries_of, folds), conclude, schema)
 
 
 def send(sender: int, receivers: np.ndarray, columns: Columns) -> dict:
@@ -212,5 +186,37 @@ def receive(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return senders, np.concatenate([np.empty((width, 0), np.int64), *parts], axis=1)
 
 
+def _route(owners: Owners, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold]) -> tuple[DataFrame, list]:
+    """The messages that reach the owners, and the stored levels that they came over."""
+
+    def forward(entries_of: EntriesOf, span: int, sender: int, payload: bytes) -> dict:
+        groups, targets = owners.roughly(entries_of(sender, payload))
+        # The next level has a task for each band of `span` owners and each of `span` groups of senders.
+        group = int(arrays.mix(np.array([sender]))[0]) % span
+        return send(sender, targets // span * span + group, groups.folded(folds))
+
+    def bundle(relay: int, messages: pa.Table) -> dict:
+        senders, entries = receive(messages, owners.width + len(folds))
+        return {"key": [relay], "payload": [pack([senders, *entries])]}
+
+    depth = max(1, math.ceil(math.log(owners.count, owners.fan_out)))
+    branches, levels = math.ceil(owners.count ** (1 / depth)), []
+    for below in range(depth - 1, 0, -1):
+        messages = map_payloads(blocks, partial(forward, entries_of, branches**below), MESSAGES)
+        blocks, entries_of = store(gather(messages, bundle, PAYLOADS), "relays"), _relayed
+        levels.append(blocks)
+    return map_payloads(blocks, partial(forward, entries_of, 1), MESSAGES), levels
+
+
+def _route_back(owners: Owners, answers: DataFrame, levels: list, values: int, folds: Sequence[Fold]) -> DataFrame:
+    def pass_on(relay: int, payload: bytes, received: pa.Table) -> dict:
+        senders, *entries = unpack(payload)
+        return owners.reply(relay, senders, entries, owners.read(received, entries, values, folds))
+
+    for relays in reversed(levels):
+        answers = deliver(relays, answers, pass_on, MESSAGES)
+    return answers
+
+
 def _relayed(_: int, payload: bytes) -> Columns:
     return unpack(payload)[1:]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
 from wattloom.llm.blocks import MESSAGES, PAYLOADS, deliver, pack, unpack
-from wattloom.llm.exchange import Columns, add, add_reals, receive
-from wattloom.llm.ngram_tables import Layout, TokenBlock, in_waves, tokenize
+from wattloom.llm.exchange import Columns, add, add_reals, fold_by_key, look_up, receive
+from wattloom.llm.ngram_tables import Layout, TokenBlock, build_vocabulary, encode, in_waves, tokenize
 from wattloom.llm.staging import phase, reserve, share_count, store, write_table
 from wattloom.operators.frames import stack
 from wattloom.sources.locations import Location, PathLike
@@ -80,8 +80,8 @@ class KatzModel:
             with phase(spark, "tokens") as keep_tokens:
                 corpus = tokenize(docs)
                 layout = layout or Layout(share_count(spark, corpus.size, TEXT_BYTES_PER_PARTITION))
-                vocabulary = keepers[0](layout.vocabulary(corpus))
-                tokens = keep_tokens(layout.encode(vocabulary, corpus.frame))
+                vocabulary = keepers[0](build_vocabulary(layout, corpus.frame))
+                tokens = keep_tokens(encode(layout, vocabulary, corpus.frame))
             counts = {
                 n: store(_count(layout, vocabulary, tokens, n, least), "counts")
                 for n, least in reversed(list(enumerate(min_counts, 1)))
@@ -101,9 +101,9 @@ class KatzModel:
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
         def scores(blocks: DataFrame) -> DataFrame:
-            tokens = store(layout.encode(self.tables[0], blocks), "tokens")
+            tokens = store(encode(layout, self.tables[0], blocks), "tokens")
             answers = {
-                n: layout.grams(n).look_up(self.tables[n], estimates.values(n), tokens, partial(_grams, n))
+                n: look_up(layout.grams(n), self.tables[n], estimates.values(n), tokens, partial(_grams, n))
                 for n in range(1, estimates.order + 1)
             }
             # The top order has the largest requests and the smallest answers, so those requests are freed first.
@@ -177,7 +177,7 @@ def _count(layout: Layout, vocabulary: DataFrame, tokens: DataFrame, n: int, min
         return {"key": [partition], "payload": [payload], "total": [counts.sum()], "spectrum": [spectrum]}
 
     schema = f"{PAYLOADS}, total long, spectrum array<long>"
-    return layout.grams(n).aggregate(tokens if n > 1 else vocabulary, occurrences, [add], tabulate, schema)
+    return fold_by_key(layout.grams(n), tokens if n > 1 else vocabulary, occurrences, [add], tabulate, schema)
 
 
 def _estimate(counts: dict[int, DataFrame]) -> Estimates:
@@ -218,11 +218,9 @@ def _with_backoff(layout: Layout, estimates: Estimates, counts: dict[int, DataFr
         return unpack(payload)[1 : 1 + length]
 
     followers = counts[n + 1]
-    answers = {m: layout.grams(m).look_up(counts[m], 1, followers, partial(shortened, m)) for m in (n, n - 1) if m}
-    partial_masses = deliver(followers, _by_order(answers), masses, PAYLOADS)
-    summed = layout.grams(n).aggregate(
-        store(partial_masses, "masses"), lambda _, payload: unpack(payload), [add_reals] * 2, as_message, MESSAGES
-    )
+    answers = {m: look_up(layout.grams(m), counts[m], 1, followers, partial(shortened, m)) for m in (n, n - 1) if m}
+    parts = store(deliver(followers, _by_order(answers), masses, PAYLOADS), "masses")
+    summed = fold_by_key(layout.grams(n), parts, lambda _, part: unpack(part), [add_reals] * 2, as_message, MESSAGES)
     return deliver(counts[n], summed, weigh, PAYLOADS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from wattloom.llm import arrays
 from wattloom.llm.blocks import PAYLOADS, Blocks, deliver, pack, pack_table, unpack, unpack_table
 from wattloom.llm.corpus import keyed
-from wattloom.llm.exchange import FAN_OUT, Columns, Owners, add
+from wattloom.llm.exchange import FAN_OUT, Columns, Owners, add, fold_by_key, look_up
 from wattloom.llm.staging import phase
 from wattloom.llm.tokens import Words
 from wattloom.operators.frames import stack
@@ -116,26 +116,28 @@ class Layout:
         ids[np.argsort(-counts, kind="stable")] = np.arange(1, len(counts) + 1) * self.partitions + partition
         return ids
 
-    def vocabulary(self, corpus: Blocks) -> DataFrame:
-        """The table of all word hashes in tokenised blocks, with each word's id and count."""
 
-        def uses(_: int, payload: bytes) -> Columns:
-            block = TokenBlock.unpack(payload)
-            return [block.words, np.bincount(block.tokens)]
+def build_vocabulary(layout: Layout, blocks: DataFrame) -> DataFrame:
+    """The table of all word hashes in tokenised blocks, with each word's id and count."""
 
-        def number(partition: int, entries: Columns) -> dict:
-            hashes, counts = entries
-            return {"key": [partition], "payload": [pack([hashes, self.word_ids(partition, counts), counts])]}
+    def uses(_: int, payload: bytes) -> Columns:
+        block = TokenBlock.unpack(payload)
+        return [block.words, np.bincount(block.tokens)]
 
-        return self.words.aggregate(corpus.frame, uses, [add], number, PAYLOADS)
+    def number(partition: int, entries: Columns) -> dict:
+        hashes, counts = entries
+        return {"key": [partition], "payload": [pack([hashes, layout.word_ids(partition, counts), counts])]}
 
-    def encode(self, vocabulary: DataFrame, blocks: DataFrame) -> DataFrame:
-        """The blocks with word ids in place of hashes."""
+    return fold_by_key(layout.words, blocks, uses, [add], number, PAYLOADS)
 
-        def with_ids(key: int, payload: bytes, answers: pa.Table) -> dict:
-            block = TokenBlock.unpack(payload)
-            (ids,) = self.words.read(answers, [block.words], 1)
-            return {"key": [key], "payload": [block._replace(words=ids).pack()]}
 
-        answers = self.words.look_up(vocabulary, 1, blocks, lambda _, payload: [TokenBlock.unpack(payload).words])
-        return deliver(blocks, answers, with_ids, PAYLOADS)
+def encode(layout: Layout, vocabulary: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks with word ids in place of hashes."""
+
+    def with_ids(key: int, payload: bytes, answers: pa.Table) -> dict:
+        block = TokenBlock.unpack(payload)
+        (ids,) = layout.words.read(answers, [block.words], 1)
+        return {"key": [key], "payload": [block._replace(words=ids).pack()]}
+
+    answers = look_up(layout.words, vocabulary, 1, blocks, lambda _, payload: [TokenBlock.unpack(payload).words])
+    return deliver(blocks, answers, with_ids, PAYLOADS)
