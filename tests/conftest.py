@@ -40,6 +40,8 @@ def spark(request, tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # As on a cluster, Python workers cannot import the library from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         **dict(setting.split("=", 1) for setting in request.config.getoption("--spark-conf", [])),
