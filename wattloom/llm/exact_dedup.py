@@ -32,8 +32,8 @@ _HEADER = "<IBQ"
 def find_exact_copies(docs: DataFrame, precision: int = 10, broadcast_slots: int = SLOTS_PER_BROADCAST) -> DataFrame:
     """Group the texts that are identical once ASCII whitespace is deleted, and name the row of each group that stays.
 
-    Each partition sends its sorted fingerprints, Golomb-coded, to the owners of their ranges, and gets back one bit
-    for each: whether it occurs again. Only the texts of those suspects are shuffled, to be compared byte for byte.
+    Each partition sends its distinct fingerprints, sorted and Golomb-coded, to the owners of their ranges, and gets
+    back a bit for each: whether another has it too. Only the texts of suspects are shuffled, to compare their bytes.
     About one in ``2 ** precision`` unique texts is suspected in vain. Groups are reduced before they are shuffled.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text without whitespace) for
@@ -117,6 +117,7 @@ def _sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _announce(per_owner: int, sender: int, payload: bytes) -> dict:
     fingerprints = unpack(payload)[0]
+    fingerprints = fingerprints[arrays.changes(fingerprints)]
     firsts = arrays.runs(fingerprints // per_owner)[0]
     codes = [golomb_encode(part) for part in np.split(fingerprints, firsts[1:])]
     return {"key": fingerprints[firsts] // per_owner, "sender": np.full(len(codes), sender), "payload": codes}
@@ -132,9 +133,10 @@ def _answer(owner: int, messages: pa.Table) -> dict:
 
 def _suspects(per_owner: int, _: int, payload: bytes, bitmaps: pa.Table) -> dict:
     fingerprints, rows = unpack(payload)
-    sent = zip(arrays.runs(fingerprints // per_owner)[1], bitmaps.sort_by("sender")["payload"].to_pylist())
+    firsts, copies = arrays.runs(fingerprints)
+    sent = zip(arrays.runs(fingerprints[firsts] // per_owner)[1], bitmaps.sort_by("sender")["payload"].to_pylist())
     flags = [np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count) for count, bitmap in sent]
-    return {"row": rows[np.concatenate(flags).view(bool)]}
+    return {"row": rows[np.repeat(np.concatenate(flags).view(bool) | (copies > 1), copies)]}
 
 
 def _pick(texts: DataFrame, slots: DataFrame, broadcast_slots: int) -> DataFrame:
