@@ -104,6 +104,9 @@ def _components(sketched: DataFrame, similarity: Similarity, tile_bytes: int) ->
     nodes = sketched.where("text IS NOT NULL").select("node", "homes", "text", "weight").dropDuplicates(["node"])
     nodes = store(nodes, "members")
     members = nodes.selectExpr("* EXCEPT (homes)", "explode(homes) AS home")
+    total = members.agg(F.sum("weight")).first()[0] or 0
+    shares = share_count(members.sparkSession, total, tile_bytes)
+    tile_bytes = total // shares + 1
     tiles = F.ceil(F.sum("weight") / tile_bytes).alias("tiles")
     crowded = store(members.groupBy("home").agg(tiles, F.count("*").alias("crowd")).where("tiles > 1"), "crowded")
 
@@ -111,7 +114,6 @@ def _components(sketched: DataFrame, similarity: Similarity, tile_bytes: int) ->
     own_tiles = f"IF({is_pivot}, sequence(0, tiles - 1), array(pmod(xxhash64(node), coalesce(tiles, 1))))"
     dealt = members.join(crowded, "home", "left").selectExpr("*", f"explode({own_tiles}) AS tile")
     dealt = dealt.selectExpr("*", "tile AS low", "tile AS high", "node AS component")
-    shares = share_count(members.sparkSession, members.agg(F.sum("weight")).first()[0] or 0, tile_bytes)
     components = connected_components(_links(dealt, shares, similarity))
     if crowded.isEmpty():
         return components
