@@ -11,7 +11,7 @@ from wattloom.llm.staging import store
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of links between ``a`` and ``b`` with its ``component``: the least node that it can reach.
 
-    The least node itself has no row. Few rounds are needed even for long chains, none adds links, and every round is
+    The least node itself has no row. Few passes are needed even for long chains, none adds links, and every pass is
     stored. A node's neighbours are only ever aggregated or joined, so a hub of any degree spreads over many tasks.
     """
     edges = store(_downhill(links), "links")

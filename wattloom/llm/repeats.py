@@ -5,7 +5,7 @@
 2. Every other fingerprint has one *home*: the least of the sites where it occurs. Consecutive windows with one home
    travel there as one passage, so all occurrences of a window meet, and a long repeat is shuffled about once.
 3. An index over a shard's passages says which windows are exactly equal; all but the earliest are repeats.
-4. A home too large for one shard is dealt over several. What is not a repeat within its shard goes round again, among
+4. A home too large for one shard is dealt over several. What is not a repeat within its shard is dealt again, among
    far fewer passages and shards, until no home is split.
 """
 
@@ -35,7 +35,7 @@ SHARD_BYTES = 1 << 19
 _SITE_BYTES = 1 << 14
 # What a passage weighs in a shard beside its text, which bounds the rows in a shard too.
 _PASSAGE_BYTES = 256
-# Each round deals a home over at most this fraction of the shards of the round before.
+# Each pass deals a home over at most this fraction of the shards of the pass before.
 _SHRINKAGE = 1 / 16
 
 # A passage is the windows from unit `first` on of the document at `row` of block `origin`.
@@ -130,7 +130,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     corpus = Blocks.of(keyed(docs).select("doc_id", F.col("text").cast("binary")))
     repeats, pending, gram, most_shards = [], corpus, search.gram, 1 << 62
     while True:
-        verdicts, shards = _round(search, pending, gram, most_shards)
+        verdicts, shards = _judge_once(search, pending, gram, most_shards)
         repeats.append(verdicts.where("text IS NULL").selectExpr("origin AS key", "row", "first", "windows"))
         if shards == 1:
             break
@@ -140,7 +140,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     return deliver(corpus.frame, stack(repeats), search.cut_out, schema)
 
 
-def _round(search: RepeatSearch, pending: Blocks, gram: int, most_shards: int) -> tuple[DataFrame, int]:
+def _judge_once(search: RepeatSearch, pending: Blocks, gram: int, most_shards: int) -> tuple[DataFrame, int]:
     """The repeats, without text, and the passages still in doubt; and the most shards that one home took."""
     spark = pending.frame.sparkSession
     stretches = 2 * pending.size / search.units.typical_size / (search.width - gram + 2)
