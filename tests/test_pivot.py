@@ -95,3 +95,13 @@ def test_too_many_levels_are_an_error_and_not_cut_off(spark):
     session.conf.set("spark.sql.pivotMaxValues", "20")
     with pytest.raises(ValueError, match="more than 20 levels"):
         pivot(session.range(21).selectExpr("1 AS key", "id AS level", "id AS value"), ["key"], "value")
+
+
+@pytest.mark.parametrize("function", ["sum", "count", "mean", "min", "median"])
+def test_the_plan_for_many_levels_gives_the_same_table(spark, monkeypatch, function):
+    values = ["id % 7 AS k", "string(nullif(id % 5, 0)) AS a", "string(nullif(id % 11, 3)) AS b"]
+    rows = spark.range(60).selectExpr(*values, "double(nullif(id % 13, 2)) AS v")
+    narrow = pivot(rows, ["k"], "v", ["a", "b"], function)
+    monkeypatch.setattr("wattloom.operators.pivot._MAX_CONDITIONAL_CELLS", 1)
+    wide = pivot(rows, ["k"], "v", ["a", "b"], function)
+    assert wide.dtypes == narrow.dtypes and sorted(wide.collect()) == sorted(narrow.collect())

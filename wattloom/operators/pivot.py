@@ -50,6 +50,9 @@ AGGREGATE_NAMES = (*_RUNNING, *_PER_CELL, "median")
 # Running aggregates whose cells exist exactly where those of a costlier one do.
 _SAME_CELLS = {"median": "max", "nunique": "size"}
 
+# A conditional aggregate tests every row against every level, which pays only while its code is generated as a whole.
+_MAX_CONDITIONAL_CELLS = 100
+
 
 class Pivot(Estimator):
     """Finds the levels of a pivot.
@@ -183,8 +186,21 @@ class PivotModel(Fitted):
                 for slot, feature in enumerate(self.features(column), start=1)
             ]
         slotted = inputs.where(" OR ".join(in_a_cell)).selectExpr(*keys, *slots)
+        if len(cells) > _MAX_CONDITIONAL_CELLS and len(set(self.aggregates)) == 1:
+            return self._by_cell_first(slotted, combine)
         return slotted.groupBy(*keys).agg(F.expr(f"struct({', '.join(cells)}) AS _cells")).selectExpr(*keys, "_cells.*")
 
+    def _by_cell_first(self, slotted: DataFrame, combine: str) -> DataFrame:
+        """The same table for many levels: rows are combined by key and cell, and only those are spread out."""
+        keys, entries, offset = [sql.quote(key) for key in self.keys], [], 0
+        for index, levels in enumerate(self.levels.values()):
+            entries.append(f"(IF(_slot{index} > 0, _slot{index} + {offset}, 0) AS _cell, _value{index} AS _value)")
+            offset += len(levels)
+        listed = slotted.selectExpr(*keys, f"inline(array({', '.join(entries)}))")
+        wide = listed.groupBy(*keys).pivot("_cell", list(range(1, offset + 1))).agg(F.expr(f"{combine}(_value)"))
+        named = [f"coalesce(`{cell}`, 0) AS {column_name(name)}" for cell, name in enumerate(self.features(), start=1)]
+        return wide.selectExpr(*keys, *named)
+
 
 def pivot(
     frame: DataFrame,
