@@ -51,11 +51,18 @@ def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, allowance: int = -1) -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    allowance: int = -1,
+    counted_in: str | None = None,
+) -> DataFrame:
     """Join facts to a lookup: by broadcast if it :func:`fits_broadcast`, and otherwise by :func:`salted_join`."""
     if fits_broadcast(lookup, allowance):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, counted_in)
 
 
 def salted_join(
