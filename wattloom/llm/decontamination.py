@@ -16,6 +16,7 @@ from wattloom.llm.blocks import map_texts
 from wattloom.llm.corpus import KEY_TYPE, keyed, text_of, without
 from wattloom.llm.staging import phase, store
 from wattloom.llm.tokens import LETTERS_AND_DIGITS, Words, list_array
+from wattloom.operators.joins import lookup_join
 
 # A stretch is the run of windows of `width` words, from word `first` on, that chose the same gram.
 _STRETCHES = "n_words long, stretches array<struct<fingerprint: long, width: int, first: int, passage: binary>>"
@@ -31,7 +32,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Both sides keep the least hash of ``gram`` words in each window, so a shared window always gives a shared
     fingerprint. Fingerprints are joined, and each hit is extended to the windows that chose it, which are compared
     word for word. A Bloom filter of at most 32 MB keeps hopeless fingerprints out of the join; the join itself takes
-    a benchmark of any size. Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.
+    a benchmark of any size, and is salted if that cannot be broadcast. Words are runs of digits, letters and non-ASCII
+    characters, with A-Z lower-cased.
 
     Returns the key ``doc``, ``doc_id``, ``n_words``, ``n_hit``, the half-open word ranges ``spans`` and the sorted
     ``item_ids`` as text, for every row; repeated rows get the same result. A null or empty text, on either side, has
@@ -47,8 +49,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     scan = partial(_fingerprint, gram, window, widths, _bloom_filter(tests, count))
     scanned = store(map_texts(keyed(docs), scan, f"doc {KEY_TYPE}, doc_id long, {_STRETCHES}"), "fingerprints")
-    hits = scanned.select("doc", F.inline("stretches")).join(tests.select("fingerprint"), "fingerprint", "left_semi")
-    matches = _windows(hits, "doc").join(_windows(tests, "item_id").select("item_id", "words").distinct(), "words")
+    stretches = scanned.select("doc", F.inline("stretches"))
+    hits = lookup_join(stretches, tests.select("fingerprint"), ["fingerprint"], "left_semi")
+    item_windows = store(_windows(tests, "item_id").select("item_id", "words").distinct(), "windows")
+    matches = lookup_join(_windows(hits, "doc"), item_windows, ["words"], "inner")
     found = matches.groupBy("doc").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

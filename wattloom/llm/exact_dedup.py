@@ -18,6 +18,7 @@ from wattloom.llm.corpus import LAST_ID, keyed
 from wattloom.llm.exchange import KEYS_PER_OWNER
 from wattloom.llm.staging import phase, share_count, store
 from wattloom.operators.frames import stack
+from wattloom.operators.joins import lookup_join
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -34,7 +35,8 @@ def find_exact_copies(docs: DataFrame, precision: int = 10, broadcast_slots: int
 
     Each partition sends its distinct fingerprints, sorted and Golomb-coded, to the owners of their ranges, and gets
     back a bit for each: whether another has it too. Only the texts of suspects are shuffled, to compare their bytes.
-    About one in ``2 ** precision`` unique texts is suspected in vain. Groups are reduced before they are shuffled.
+    About one in ``2 ** precision`` unique texts is suspected in vain. Groups are reduced before they are shuffled,
+    and a very large one is salted when its rows are told the outcome.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text without whitespace) for
     every row. The longest original text stays, then the smallest id, null last. Repeated rows all count, and exactly
@@ -48,9 +50,9 @@ def find_exact_copies(docs: DataFrame, precision: int = 10, broadcast_slots: int
         suspects = _pick(texts, store(_suspect_slots(texts, precision), "bitmaps"), broadcast_slots)
         merit = F.struct(-F.col("length"), F.coalesce("doc_id", F.lit(LAST_ID)), "row", "doc_id")
         groups = suspects.groupBy("text_sha256", "text").agg(F.min(merit).alias("best"), F.count("*").alias("size"))
-        # Stored, so that adaptive execution can split the join of a very large group.
-        groups = store(groups.where("size > 1"), "groups")
-        copies = suspects.join(groups, ["text_sha256", "text"]).select("row", "best", "size")
+        groups = store(groups.where("size > 1").withColumnRenamed("text", "group_text"), "groups")
+        copies = lookup_join(suspects, groups, ["text_sha256"], "inner", counted_in="size")
+        copies = copies.where("text = group_text").select("row", "best", "size")
         return result(
             texts.join(copies, "row", "left").selectExpr(
                 "doc_id",

@@ -30,6 +30,8 @@ from wattloom.llm.corpus import KEY_TYPE, LAST_ID, key_of, keyed, unwrapped
 from wattloom.llm.exchange import count_hashes
 from wattloom.llm.staging import phase, share_count, store
 from wattloom.llm.tokens import Words
+from wattloom.operators.frames import aggregate
+from wattloom.operators.joins import lookup_join
 
 TILE_BYTES = 2 << 20
 
@@ -54,13 +56,11 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), til
             schema = f"doc {KEY_TYPE}, doc_id long, n_shingles long, {_MEMBER}"
             scan = partial(_scan, similarity, whole_sets=False)
             sketched = stored(count_hashes(corpus, corpus.rows * similarity.k, scan, schema))
-        components = _components(sketched, similarity, tile_bytes)
-        classed = _with_component(sketched.drop("homes", "text").where("n_shingles > 0"), components)
-        classed = store(classed.drop("node"), "classes")
-        keepers = store(classed.groupBy("component").agg(F.min("doc").alias("keeper")), "keepers")
-        columns = ["doc", "doc_id", "n_shingles", f"nullif(keeper.id, {LAST_ID}) AS component_id", "keeper"]
-        alone = sketched.where("n_shingles = 0").withColumn("keeper", F.col("doc"))
-        return result(classed.join(keepers, "component").selectExpr(*columns).union(alone.selectExpr(*columns)))
+        keepers = _keepers(sketched, _components(sketched, similarity, tile_bytes))
+        columns = ["doc", "doc_id", "n_shingles"]
+        classed = lookup_join(sketched.select(*columns, "node"), keepers, ["node"], "left", counted_in="copies")
+        classed = classed.withColumn("keeper", F.coalesce("keeper", "doc"))
+        return result(classed.selectExpr(*columns, f"nullif(keeper.id, {LAST_ID}) AS component_id", "keeper"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -112,16 +112,16 @@ def _components(sketched: DataFrame, similarity: Similarity, tile_bytes: int) ->
 
     is_pivot = f"pmod(hash(node), crowd) < {_PIVOTS} AND weight < {tile_bytes}"
     own_tiles = f"IF({is_pivot}, sequence(0, tiles - 1), array(pmod(xxhash64(node), coalesce(tiles, 1))))"
-    dealt = members.join(crowded, "home", "left").selectExpr("*", f"explode({own_tiles}) AS tile")
+    dealt = _at_homes(members, crowded, "left").selectExpr("*", f"explode({own_tiles}) AS tile")
     dealt = dealt.selectExpr("*", "tile AS low", "tile AS high", "node AS component")
     components = connected_components(_links(dealt, shares, similarity))
     if crowded.isEmpty():
         return components
 
-    visits = _with_component(members.select("node", "home").join(crowded, "home", "left_semi"), components)
+    visits = _with_component(_at_homes(members.select("node", "home"), crowded, "left_semi"), components)
     visits = store(visits, "crowds")
-    divided = visits.groupBy("home").agg(F.expr("min(component) < max(component) AS divided")).where("divided")
-    unsettled = visits.join(store(divided, "divided"), "home", "left_semi").select("node", "component").distinct()
+    divided = aggregate(visits, ["home"], divided="min(component) < max(component)", crowd="count(*)").where("divided")
+    unsettled = _at_homes(visits, store(divided, "divided"), "left_semi").select("node", "component").distinct()
     crowd = Blocks.of(nodes.join(unsettled, "node").select("component", "text"))
     if not crowd.rows:
         return components
@@ -135,15 +135,16 @@ def _components(sketched: DataFrame, similarity: Similarity, tile_bytes: int) ->
 
 def _across_tiles(crowds: DataFrame, tile_bytes: int) -> tuple[DataFrame, int]:
     """Deal each crowd into pairs of tiles, leaving out the pairs within its largest component; and count the shares."""
-    weights = crowds.groupBy("home", "component").agg(F.sum("weight").alias("weight"))
+    weights = aggregate(crowds, ["home", "component"], weight="sum(weight)", crowd="count(*)")
     plans = weights.groupBy("home").agg(
         F.expr("max((weight, component)).component AS largest"),
         F.expr(f"ceil(max(weight) / {tile_bytes}) AS inside"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {tile_bytes}) AS outside"),
         F.sum("weight").alias("total"),
+        F.sum("crowd").alias("crowd"),
     )
     plans = store(plans.where("outside > 0"), "tiles")
-    dealt = crowds.join(plans, "home").selectExpr(
+    dealt = _at_homes(crowds, plans, "inner").selectExpr(
         "*",
         "IF(component = largest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside)) AS tile",
         "explode(sequence(0, outside + IF(component = largest, 0, inside) - 1)) AS partner",
@@ -176,5 +177,20 @@ def _search(similarity: Similarity, _: int, rows: pa.Table) -> dict:
     return {"a": rows["component"].take(a), "b": rows["component"].take(b)}
 
 
+def _keepers(sketched: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``copies`` and the ``keeper`` of each node whose component has several rows. The empty set has no keeper."""
+    nodes = aggregate(sketched, ["node"], keeper="min(IF(n_shingles > 0, doc, NULL))", copies="count(*)")
+    nodes = store(_with_component(nodes, components), "classes")
+    groups = aggregate(nodes, ["component"], keeper="min(keeper)", nodes="count(*)", copies="sum(copies)")
+    groups = store(groups.where("copies > 1").drop("copies"), "groups")
+    kept = lookup_join(nodes.drop("keeper"), groups, ["component"], "inner", counted_in="nodes")
+    return store(kept.select("node", "copies", "keeper"), "keepers")
+
+
+def _at_homes(members: DataFrame, homes: DataFrame, how: str) -> DataFrame:
+    """Join members to homes that know the size of their ``crowd``, without sending a large crowd to one task."""
+    return lookup_join(members, homes, ["home"], how, counted_in="crowd")
+
+
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

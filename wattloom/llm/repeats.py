@@ -27,7 +27,8 @@ from wattloom.llm.corpus import LAST_ID, keyed
 from wattloom.llm.exchange import count_hashes
 from wattloom.llm.staging import phase, share_count, store
 from wattloom.llm.tokens import Bytes, Words, list_array
-from wattloom.operators.frames import stack
+from wattloom.operators.frames import aggregate, stack
+from wattloom.operators.joins import lookup_join
 
 SHARD_BYTES = 1 << 19
 
@@ -149,11 +150,11 @@ def _judge_once(search: RepeatSearch, pending: Blocks, gram: int, most_shards: i
         passages = store(passages.withColumn("size", F.length("text") + _PASSAGE_BYTES), "passages")
         size = passages.agg(F.sum("size")).first()[0] or 0
         shards = share_count(spark, size, search.shard_bytes)
-        homes = passages.groupBy("home").agg(F.ceil(F.sum("size") / (size // shards + 1)).alias("parts"))
+        homes = aggregate(passages, ["home"], parts=f"ceil(sum(size) / {size // shards + 1})", crowd="count(*)")
         crowded = store(homes.withColumn("parts", F.least("parts", F.lit(most_shards))).where("parts > 1"), "homes")
         (parts,) = crowded.agg(F.max("parts")).first()
         part = F.pmod(F.xxhash64("origin", "row", "first"), F.coalesce("parts", F.lit(1)))
-        dealt = passages.join(crowded, "home", "left").withColumns(
+        dealt = lookup_join(passages, crowded, ["home"], "left", counted_in="crowd").drop("crowd").withColumns(
             {"key": F.pmod(F.hash("home") + part, shards), "split": F.col("parts").isNotNull()}
         )
         return result(gather_evenly(dealt.drop("home", "parts", "size"), search.judge, _PASSAGE)), parts or 1

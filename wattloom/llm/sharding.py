@@ -12,6 +12,7 @@ from wattloom.functions import sql
 from wattloom.llm.corpus import unwrapped
 from wattloom.llm.running import hash_range, with_total_before
 from wattloom.llm.staging import store
+from wattloom.operators.joins import lookup_join
 
 COPIES_PER_RANGE = 10_000
 
@@ -51,7 +52,7 @@ def assign_shards(
     rows = store(rows, "records")
     crowds = store(rows.groupBy("draw").count().where(F.col("count") > spread_over), "crowds")
     draw = F.when(F.col("count").isNull(), F.col("draw")).otherwise(F.xxhash64("place"))
-    drawn = rows.join(crowds, "draw", "left").select("row", "shard", draw.alias("draw"))
+    drawn = lookup_join(rows, crowds, ["draw"], "left", counted_in="count").select("row", "shard", draw.alias("draw"))
     placed = with_total_before(drawn, ["shard"], hash_range(records.sparkSession, "draw"), ["draw"], F.lit(1), "slot")
     return unwrapped(placed, "shard", "slot")
 
