@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pytest import approx
@@ -58,6 +59,24 @@ def test_a_full_budget_returns_every_odd_row_unchanged(spark):
     assert bag(mixed.taken(), "doc_id", "size", "taken") == Counter((n, *[len(split(text))] * 2) for n, text, _ in rows)
 
 
+def test_many_sources_are_weighted_in_order_and_filled_to_one_level(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(n, "w " * (1 + n * n % 97), f"host{n}") for n in range(500)]
+    found = mix_sources(frame(session, rows, SCHEMA), (3, 1, 2), budget=1.9, max_epochs=2).taken().collect()
+    weighted = list(zip(sorted(found, key=lambda row: row.source), cycle((3, 1, 2))))
+    level = max(row.target / weight for row, weight in weighted)
+    assert all(row.target == approx(min(2 * row.size, weight * level)) for row, weight in weighted)
+    assert sum(row.target for row in found) == approx(1.9 * sum(row.size for row in found))
+
+
+def test_empty_texts_are_taken_as_often_as_the_rest_of_their_source(spark):
+    rows = [(n, "two words" if n < 2 else None, "a" if n < 1000 else "b") for n in range(1100)]
+    mixed = mix_sources(frame(spark, rows, SCHEMA), {"a": 1, "b": 1}, budget=1.5, max_epochs=2).documents()
+    expected = {("a", "two words"): 3, ("a", None): approx(1500, abs=60), ("b", None): 100}
+    assert dict(bag(mixed, "source", "text")) == expected
+
+
 def test_no_rows_give_an_empty_mix(spark):
     mixed = mix_sources(frame(spark, [], SCHEMA), (3, 1, 2))
     assert mixed.documents().collect() == mixed.taken().collect() == []

@@ -8,19 +8,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import sql
 from wattloom.llm.blocks import map_texts
 from wattloom.llm.corpus import KEY_TYPE, key_of, text_of, unwrapped
-from wattloom.llm.running import hash_range, range_count, with_total_before
+from wattloom.llm.running import hash_range, range_count, with_rank, with_total_before
 from wattloom.llm.staging import store
 from wattloom.llm.tokens import Words
-from wattloom.operators.frames import local_frame
+from wattloom.operators.frames import aggregate, local_frame
+from wattloom.operators.joins import lookup_join
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# Empty texts take no time, so any number of them could tie. Their draws spread them evenly over the epoch instead.
+_EPOCHS_BY_DRAW = "(epoch + 0.5D + draw / pow(2, 64))"
+_FINISH_TIME = f"""CASE
+    WHEN size > 0 THEN try_divide(epoch * source_size + before + size, target)
+    WHEN source_size > 0 THEN try_divide({_EPOCHS_BY_DRAW} * source_size, target)
+    ELSE {_EPOCHS_BY_DRAW}
+END"""
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -54,35 +63,38 @@ def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epoc
     Each source is shuffled anew for each epoch. A document's virtual finish time is its source's words so far divided
     by the target. The stream is all documents by finish time, as far as they begin within the budget. Documents are
     taken whole, so a source is off its share by about a document, in the whole stream and in every prefix of it.
-    Both orders are sorted in ranges, so a source of any size spreads over the cluster.
+    Both orders are sorted in ranges, so sources of any size and number spread over the cluster.
 
-    Null is a source like any other. A null or empty text has size 0 and is taken when its turn comes. Repeated rows
-    queue separately, ties are broken by a seeded hash, and reruns agree. Other columns are kept as they are, whatever
-    their names. No rows give an empty mix.
+    Null is a source like any other. A null or empty text has size 0 and the same chance as the rest of its source; a
+    source of only such texts is taken once. Repeated rows queue separately, ties are broken by a seeded hash, and
+    reruns agree. Long texts are counted whole. Other columns are kept as they are, whatever their names. No rows give
+    an empty mix.
     """
     if not 0 <= budget < math.inf or max_epochs < 1:
         raise ValueError("the budget must be finite and not negative, and there must be at least one epoch")
+    values = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not all(0 <= weight < math.inf for weight in values) or not any(values):
+        raise ValueError("weights must be finite, not negative, and not all zero")
     spark = docs.sparkSession
     texts = docs.select(*_identity(docs), docs["doc_id"].cast("long"), text_of(docs).alias("text"))
     schema = f"doc {KEY_TYPE}, queue struct<source: string>, content long, doc_id long, size long"
     sizes = store(map_texts(texts, _with_size, schema).withColumn("place", F.monotonically_increasing_id()), "sizes")
-    sources = store(_targets(sizes, weights, budget, max_epochs), "sources")
-    sizes = sizes.join(sources, "queue")
+    sources = store(_weighted_sources(sizes, weights), "sources")
+    words = budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    sizes = lookup_join(sizes, _with_targets(sources, words, max_epochs), ["queue"], "inner", counted_in="documents")
 
     queued = sizes.where("weight > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     queued = queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc"))
     queued = with_total_before(
         queued, ["queue", "epoch"], hash_range(spark, "draw"), ["draw", "doc", "content"], F.col("size"), "before"
     )
-    # A source of empty texts has no target, and is taken once.
-    finish = "coalesce(try_divide(epoch * source_size + before + size, target), IF(epoch + source_size = 0, 0, NULL))"
-    timed = queued.selectExpr("place", "epoch", "size", "draw", "content", "budget", f"{finish} AS finish")
+    timed = queued.selectExpr("place", "epoch", "size", "draw", "content", f"{_FINISH_TIME} AS finish")
     timed = store(timed.where("finish IS NOT NULL"), "queue")
 
     # Every source spreads its words evenly over the finish times, so equal ranges of time hold about equal work.
     time_range = F.floor(F.log1p("finish") * range_count(spark))
     stream = with_total_before(timed, [], time_range, ["finish", "draw", "content"], F.col("size"), "position")
-    in_budget = stream.where("position < budget OR size = 0 AND finish <= 1")
+    in_budget = stream.where(f"IF(size > 0, position < {sql.number(words)}, finish <= 1)")
     return Mix(docs, sizes, in_budget.select("place", "epoch", "size", "position"))
 
 
@@ -100,31 +112,27 @@ def _with_size(rows: pa.Table) -> pa.Table:
     return rows.append_column("size", pa.array(np.diff(Words(rows["text"]).bounds)))
 
 
-def _targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
-    """Each source's size, weight and target, and the budget in words."""
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not all(0 <= weight < math.inf for weight in values) or not any(values):
-        raise ValueError("weights must be finite, not negative, and not all zero")
-    sources = sizes.groupBy("queue").agg(F.sum("size").alias("source_size"))
+def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Each source's size, number of documents and weight."""
+    sources = aggregate(sizes, ["queue"], source_size="sum(size)", documents="count(*)")
     if isinstance(weights, Mapping):
         listed = local_frame(sizes.sparkSession, weights.items(), "source string, weight double")
         listed = listed.select(F.struct("source").alias("queue"), "weight")
-        sources = sources.join(listed, "queue", "left").fillna(0, "weight")
-    else:
-        turn = F.row_number().over(Window.orderBy(F.col("queue.source").asc_nulls_last())) - 1
-        sources = sources.withColumn("weight", F.lit([float(weight) for weight in values])[turn % len(values)])
-
-    # Sources reach their caps in this order. Had just those before a source reached them, the rest would get `level`
-    # words per unit of weight; the true level is the greatest of these.
-    by_cap = "ORDER BY try_divide(cap, weight), queue ROWS BETWEEN"
-    sources = sources.selectExpr(
-        "*",
-        f"IF(weight > 0, {max_epochs:d} * source_size, 0) AS cap",
-        f"{sql.number(budget)} * sum(source_size) OVER () AS budget",
-    ).selectExpr(
-        "*",
-        f"try_divide(budget + cap - sum(cap) OVER ({by_cap} UNBOUNDED PRECEDING AND CURRENT ROW),"
-        f" sum(weight) OVER ({by_cap} CURRENT ROW AND UNBOUNDED FOLLOWING)) AS level",
-    )
-    target = "least(double(cap), weight * max(level) OVER ()) AS target"
-    return sources.selectExpr("queue", "source_size", "weight", "budget", target)
+        return sources.join(listed, "queue", "left").fillna(0, "weight")
+    in_turn = F.lit([float(weight) for weight in weights])[(F.col("turn") % len(weights)).cast("int")]
+    return with_rank(sources, F.col("queue.source").asc_nulls_last(), "turn").withColumn("weight", in_turn).drop("turn")
+
+
+def _with_targets(sources: DataFrame, words: float, max_epochs: int) -> DataFrame:
+    """Share the words out by weight. Each pass reshares the excess of the sources that are full, until none is left."""
+    cap, per_weight = F.col("source_size") * max_epochs, 0.0
+    while True:
+        share = F.col("weight") * per_weight
+        held = F.sum(F.when(cap <= share, cap).otherwise(0)).alias("held")
+        # One row of whole numbers for each of the given weights, so that no order of summation changes a target.
+        totals = sources.groupBy("weight").agg(held, F.count_if(cap > share).alias("open")).collect()
+        open_weight = math.fsum(row.weight * row.open for row in totals)
+        raised = (words - sum(row.held for row in totals)) / open_weight if open_weight else per_weight
+        if raised <= per_weight:
+            return sources.withColumn("target", F.least(cap.cast("double"), share))
+        per_weight = raised

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wattloom.llm.staging import shuffle_partitions, store
 
 _RANGES_PER_PARTITION = 8
+# A monotonically increasing id has the row's number in this many low bits, and its partition above them.
+_ROW_NUMBER_BITS = 33
 
 
 def range_count(spark: SparkSession) -> int:
@@ -22,6 +24,13 @@ def hash_range(spark: SparkSession, hashes: Column | str) -> Column:
     return F.shiftright(hashes, 64 - range_count(spark).bit_length())
 
 
+def with_rank(frame: DataFrame, order: Column, name: str) -> DataFrame:
+    """Number the rows from 0 in an order without ties. Each task sorts one range of it."""
+    ordered = store(frame.orderBy(order).withColumn("_place", F.monotonically_increasing_id()), "ordered")
+    partition = F.shiftright("_place", _ROW_NUMBER_BITS)
+    return with_total_before(ordered, [], partition, ["_place"], F.lit(1), name).drop("_place")
+
+
 def with_total_before(
     frame: DataFrame, groups: Sequence[str], range_of: Column, order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
