@@ -52,17 +52,12 @@ def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    allowance: int = -1,
-    counted_in: str | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, allowance: int = -1, **salting
 ) -> DataFrame:
     """Join facts to a lookup: by broadcast if it :func:`fits_broadcast`, and otherwise by :func:`salted_join`."""
     if fits_broadcast(lookup, allowance):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how, counted_in)
+    return salted_join(facts, lookup, keys, how, **salting)
 
 
 def salted_join(
@@ -72,12 +67,14 @@ def salted_join(
     how: str,
     counted_in: str | None = None,
     rows_per_split: int = ROWS_PER_SPLIT,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """A shuffle join in which no key, null included, sends all of its facts to one task. The facts are read once.
 
     The facts of a key are dealt out over several splits, and its lookup row is repeated in each. A fact's split
     follows from its input partition, so exact copies spread too and a retried task deals the same way again. If the
-    lookup has each key's number of facts in the column ``counted_in``, only the heavy keys are split.
+    lookup has each key's number of facts in the column ``counted_in``, only the heavy keys are split. Facts that an
+    earlier shuffle has gathered into few partitions can also be dealt by the hash of the column ``spread_by``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
@@ -86,7 +83,8 @@ def salted_join(
     else:
         heavy = _heavy_keys(lookup.withColumnRenamed(counted_in, "_rows"), keys, rows_per_split)
         facts, lookup = (_with_splits(side, heavy, keys) for side in (facts, lookup))
-    dealt = facts.selectExpr("* EXCEPT (_splits)", "spark_partition_id() % _splits AS _salt")
+    turn = "spark_partition_id()" if spread_by is None else f"xxhash64(spark_partition_id(), {sql.quote(spread_by)})"
+    dealt = facts.selectExpr("* EXCEPT (_splits)", f"int(pmod({turn}, _splits)) AS _salt")
     repeated = lookup.selectExpr("* EXCEPT (_splits)", "explode(sequence(0, _splits - 1)) AS _salt")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
