@@ -52,7 +52,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     stretches = scanned.select("doc", F.inline("stretches"))
     hits = lookup_join(stretches, tests.select("fingerprint"), ["fingerprint"], "left_semi")
     item_windows = store(_windows(tests, "item_id").select("item_id", "words").distinct(), "windows")
-    matches = lookup_join(_windows(hits, "doc"), item_windows, ["words"], "inner")
+    matches = lookup_join(_windows(hits, "doc"), item_windows, ["words"], "inner", spread_by="doc")
     found = matches.groupBy("doc").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
