@@ -55,6 +55,13 @@ def test_odd_rows_are_unknown_and_the_scan_is_one_native_pass(spark, classifier)
     assert not any(node in plan_of(scanned) for node in ("Python", "Arrow", "Exchange"))
 
 
+def test_a_saved_classifier_scans_as_before(spark, classifier, tmp_path):
+    docs = frame(spark, list(enumerate(HELD_OUT)))
+    classifier.save(spark, tmp_path)
+    loaded, columns = LicenceClassifier.load(spark, tmp_path), ["doc_id", "licence", "string(findings)"]
+    assert bag(loaded.scan(docs), *columns) == bag(classifier.scan(docs), *columns)
+
+
 def test_an_empty_corpus_trains_on_the_notices_alone(spark):
     classifier = LicenceClassifier.fit(frame(spark, []))
     assert classifier.scan(frame(spark, [])).collect() == []

@@ -51,6 +51,15 @@ def test_odd_rows_are_clean_and_stay_unchanged_without_a_shuffle(spark, model):
     assert bag(model.score(kept), "score") == {(model.calibration.floor,): len(odd_rows())}
 
 
+def test_a_saved_model_scores_as_before_and_is_never_overwritten(spark, model, tmp_path):
+    docs = frame(spark, [(n, _text(n, n % 2 == 0)) for n in range(1000, 1020)])
+    model.save(spark, tmp_path)
+    loaded, columns = ToxicityModel.load(spark, tmp_path), ["doc_id", "score", "evidence"]
+    assert bag(loaded.score(docs), *columns) == bag(model.score(docs), *columns)
+    with pytest.raises(FileExistsError):
+        model.save(spark, tmp_path)
+
+
 def test_without_telling_words_the_score_is_the_toxic_rate(spark):
     docs = frame(spark, [(n, _text(n, False)) for n in range(200)])
     model = ToxicityModel.fit(docs, frame(spark, [(n, int(n % 10 == 0)) for n in range(200)], LABELS))

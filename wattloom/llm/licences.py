@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
@@ -17,6 +17,7 @@ from wattloom.llm import licence_notices
 from wattloom.llm.corpus import keyed, sample_by
 from wattloom.llm.licence_notices import UNKNOWN
 from wattloom.llm.staging import store
+from wattloom.sources.locations import Location, PathLike
 from wattloom.sources.scratch import scratch_scope
 
 LINE_BREAK = "\n"
@@ -124,6 +125,17 @@ class LicenceClassifier:
             "findings",
         )
 
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        """Write the classifier to a new folder, whole or not at all."""
+        saved = asdict(self) | {"weights": self.weights.tolist(), "intercepts": self.intercepts.tolist()}
+        (Location(spark, path) / "model.json").publish_json(saved)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> LicenceClassifier:
+        """The classifier that was saved in a folder."""
+        saved = (Location(spark, path) / "model.json").read_json()
+        return cls(**saved | {name: np.array(saved[name]) for name in ("weights", "intercepts")})
+
 
 # The words of the array `words`, and each with the next.
 _GRAMS = "concat(words, zip_with(words, slice(words, 2, size(words)), (one, next) -> concat_ws(' ', one, next)))"

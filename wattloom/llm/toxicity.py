@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
@@ -19,6 +19,7 @@ from wattloom.llm.blocks import in_blocks, map_texts
 from wattloom.llm.corpus import keyed, sample_by, text_of
 from wattloom.llm.staging import store
 from wattloom.llm.tokens import LETTERS_AND_DIGITS, Words, list_array
+from wattloom.sources.locations import Location, PathLike
 from wattloom.sources.scratch import scratch_scope
 
 THRESHOLD = 0.3
@@ -107,6 +108,21 @@ class ToxicityModel:
 
         return docs.where(F.arrow_udf(is_clean, "boolean")(text_of(docs)))
 
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        """Write the model to a new folder, whole or not at all, as JSON in which its words can be inspected."""
+        words = [word.decode(errors="surrogateescape") for word in self.lexicon.words.to_pylist()]
+        *scores, background = self.lexicon.scores.tolist()
+        saved = {"words": dict(zip(words, scores)), "background": background, "calibration": self.calibration._asdict()}
+        (Location(spark, path) / "model.json").publish_json(saved)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> ToxicityModel:
+        """The model that was saved in a folder."""
+        saved = (Location(spark, path) / "model.json").read_json()
+        words = pa.array([word.encode(errors="surrogateescape") for word in saved["words"]], pa.large_binary())
+        scores = np.array([*saved["words"].values(), saved["background"]])
+        return cls(Lexicon(words, scores), Calibration(**saved["calibration"]))
+
 
 def maximal_segments(steps: Iterable[tuple[int, float, float]]) -> list[tuple[int, int, float]]:
     """The start, stop and score of all maximal scoring segments, in linear time.
