@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpora import bag, frame, odd_rows, prose, rank, split
-from wattloom.llm.exact_dedup import find_exact_copies
+from tests.llm.corpora import bag, frame, odd_rows, plan_of, prose, rank, split
+from wattloom.llm.exact_dedup import drop_exact_copies, find_exact_copies
 
 
 def _corpus():
@@ -34,5 +34,20 @@ def test_groups_match_brute_force(spark, options):
     assert bag(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == Counter(_brute_force(_corpus()))
 
 
+def test_exactly_the_kept_rows_stay_and_they_are_unchanged(spark):
+    best = {}
+    for row in sorted(_corpus(), key=lambda row: (-len(row[1] or ""), rank(row[0]))):
+        best.setdefault(b"".join(split(row[1])), row)
+    docs = frame(spark, _corpus())
+    kept = drop_exact_copies(docs)
+    assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(best.values())
+
+
+def test_a_few_copies_are_dropped_without_shuffling_the_other_texts(spark):
+    kept = drop_exact_copies(frame(spark, [(n, prose(n % 90, 5)) for n in range(100)]).checkpoint())
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert bag(kept, "doc_id") == Counter((n,) for n in range(90))
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_exact_copies(frame(spark, [])).collect() == []

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 
 from wattloom.llm.bottom_k import Similarity
 from wattloom.llm.decontamination import drop_contaminated, find_contamination
-from wattloom.llm.exact_dedup import find_exact_copies
+from wattloom.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from wattloom.llm.katz import KatzModel
 from wattloom.llm.licences import LicenceClassifier
 from wattloom.llm.mixing import mix_sources
@@ -23,6 +23,7 @@ __all__ = [
     "ToxicityModel",
     "assign_shards",
     "drop_contaminated",
+    "drop_exact_copies",
     "drop_near_copies",
     "find_contamination",
     "find_exact_copies",

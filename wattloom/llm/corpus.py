@@ -6,9 +6,14 @@ are the same document. Operators read only the columns they name, so further col
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.llm.staging import phase
+from wattloom.operators.frames import aggregate
+
 LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: bigint, digest: bigint>"
 
@@ -40,6 +45,21 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(keys, key_of(docs) == keys["doc"], "left_anti")
 
 
+def kept_once(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row, unchanged, of each key that is kept. ``judge`` gives every row's key ``doc`` and whether it is ``kept``.
+
+    Only the keys that go or repeat are joined to the rows, so the texts are not shuffled while those are few.
+    """
+    with phase(docs.sparkSession, "surplus") as result:
+        keys = aggregate(judge(docs), ["doc"], kept="bool_or(kept)", repeats="count(*) > 1")
+        surplus = result(keys.where("repeats OR NOT kept"))
+    single, repeated = without(docs, surplus), surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    rows = docs.select(key_of(docs).alias("doc"), F.struct("*").alias("row")).join(repeated, "doc", "left_semi")
+    return single.union(unwrapped(aggregate(rows, ["doc"], row="min_by(row, xxhash64(string(row)))")))
+
+
 def unwrapped(frame: DataFrame, *added: str) -> DataFrame:
     """The fields of the struct column ``row``, then the added columns, which replace fields of the same name."""
     replaced = {name.lower() for name in added}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
 from wattloom.llm.blocks import MESSAGES, deliver, gather, map_payloads, pack, unpack
-from wattloom.llm.corpus import LAST_ID, keyed
+from wattloom.llm.corpus import LAST_ID, kept_once, keyed
 from wattloom.llm.exchange import KEYS_PER_OWNER
 from wattloom.llm.staging import phase, share_count, store
 from wattloom.operators.frames import stack
@@ -38,13 +38,13 @@ def find_exact_copies(docs: DataFrame, precision: int = 10, broadcast_slots: int
     About one in ``2 ** precision`` unique texts is suspected in vain. Groups are reduced before they are shuffled,
     and a very large one is salted when its rows are told the outcome.
 
-    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text without whitespace) for
-    every row. The longest original text stays, then the smallest id, null last. Repeated rows all count, and exactly
-    one row of each group is kept. Null, empty and blank texts are equal. Long texts are compared whole, other columns
-    are ignored, and no rows give no rows.
+    Returns the key ``doc``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text without
+    whitespace) for every row. The longest original text stays, then the smallest id, null last. Repeated rows all
+    count, and exactly one row of each group is kept. Null, empty and blank texts are equal. Long texts are compared
+    whole, other columns are ignored, and no rows give no rows.
     """
     with phase(docs.sparkSession, "copies") as result:
-        texts = keyed(docs).select("doc_id", F.char_length("text").alias("length"), _squeezed("text").alias("text"))
+        texts = keyed(docs).withColumns({"length": F.char_length("text"), "text": _squeezed("text")})
         texts = texts.withColumns({"text_sha256": F.sha2("text", 256), "row": F.monotonically_increasing_id()})
         texts = store(texts, "texts")
         suspects = _pick(texts, store(_suspect_slots(texts, precision), "bitmaps"), broadcast_slots)
@@ -55,6 +55,7 @@ def find_exact_copies(docs: DataFrame, precision: int = 10, broadcast_slots: int
         copies = copies.where("text = group_text").select("row", "best", "size")
         return result(
             texts.join(copies, "row", "left").selectExpr(
+                "doc",
                 "doc_id",
                 "IF(best IS NULL, doc_id, best.doc_id) AS keep_id",
                 "coalesce(size, 1) AS group_size",
@@ -64,6 +65,11 @@ def find_exact_copies(docs: DataFrame, precision: int = 10, broadcast_slots: int
         )
 
 
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """Exactly one row, unchanged, of each group of :func:`find_exact_copies`: that which it keeps."""
+    return kept_once(docs, find_exact_copies)
+
+
 def golomb_encode(values: np.ndarray) -> bytes:
     """Code the gaps between sorted integers with a power of two as the divisor: remainders, then unary quotients."""
     gaps = np.diff(values)

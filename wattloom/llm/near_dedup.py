@@ -26,7 +26,7 @@ from wattloom.llm import arrays
 from wattloom.llm.blocks import Blocks, gather_evenly
 from wattloom.llm.bottom_k import Similarity
 from wattloom.llm.components import connected_components
-from wattloom.llm.corpus import KEY_TYPE, LAST_ID, key_of, keyed, unwrapped
+from wattloom.llm.corpus import KEY_TYPE, LAST_ID, kept_once, keyed
 from wattloom.llm.exchange import count_hashes
 from wattloom.llm.staging import phase, share_count, store
 from wattloom.llm.tokens import Words
@@ -65,10 +65,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), til
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, unchanged, of each component of :func:`find_near_copies`: that with the least id."""
-    keepers = find_near_copies(docs, similarity).where("doc = keeper").select("doc")
-    rows = docs.select(key_of(docs).alias("doc"), F.struct("*").alias("row"))
-    once = rows.groupBy("doc").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return unwrapped(once.join(keepers, "doc", "left_semi"))
+    return kept_once(docs, lambda rows: find_near_copies(rows, similarity).selectExpr("doc", "doc = keeper AS kept"))
 
 
 def _scan(similarity: Similarity, _: int, rows: pa.Table, whole_sets: bool) -> tuple:

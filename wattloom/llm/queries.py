@@ -95,7 +95,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in whitespace, and the document of it that stays."""
-    return find_exact_copies(read_table(spark, data_dir, "documents"))
+    return find_exact_copies(read_table(spark, data_dir, "documents")).drop("doc")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
