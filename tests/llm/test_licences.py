@@ -15,9 +15,18 @@ HELD_OUT = {
     "the code in this folder is under the mit license": "MIT",
     "Photo by A. Sample, CC BY-NC 4.0": "CC-BY-NC",
     "Content is shared as CC BY-SA 4.0 unless noted": "CC-BY-SA",
+    "Course notes shared under CC BY-NC-SA 4.0 by their teacher": "CC-BY-NC-SA",
+    "This is an open access article under the CC BY-NC-ND license": "CC-BY-NC-ND",
+    "Image: A. Sample, CC BY 2.0": "CC-BY",
+    "https://creativecommons.org/licenses/by-sa/4.0/": "CC-BY-SA",
+    "See http://www.apache.org/licenses/LICENSE-2.0": "Apache",
+    "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL",
+    "// SPDX-License-Identifier: LGPL-3.0-only": "LGPL",
     "(c) 2021 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
     "Distributed under the Boost Software License, Version 1.0": UNKNOWN,
     "The public may apply for a general fishing license.": UNKNOWN,
+    "MIT researchers license their patents to industry.": UNKNOWN,
+    "Send it to me and cc by Friday the whole team.": UNKNOWN,
     "Wir fahren mit dem Zug.": UNKNOWN,
 }
 
@@ -43,6 +52,16 @@ def test_all_notices_of_a_very_long_text_are_listed(spark, classifier):
     assert [finding.paragraph for finding in row.findings] == [0, 2001]
 
 
+def test_a_clause_is_confirmed_across_a_line_break(spark, classifier):
+    wrapped = {
+        "MIT": "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and",
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted if",
+        "ISC": "Permission to use, copy, modify, and/or distribute this\nsoftware for any purpose with or without fee",
+    }
+    found = classifier.scan(frame(spark, list(enumerate(wrapped.values())))).orderBy("doc_id").collect()
+    assert [row.licences for row in found] == [[family] for family in wrapped]
+
+
 def test_a_prediction_counts_only_once_a_template_confirms_it(spark, classifier):
     docs = frame(spark, [(1, "Permission is hereby granted, free of charge")])
     strict, lenient = classifier.scan(docs).first(), classifier.scan(docs, min_similarity=0.3).first()

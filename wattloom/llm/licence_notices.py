@@ -4,19 +4,47 @@ from __future__ import annotations
 
 UNKNOWN = "unknown"
 
+# The conditions that Creative Commons licences combine, and the versions of those licences.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _creative_commons_names(code: str) -> list[str]:
+    title = "Creative Commons " + "-".join(_CC_TERMS[term] for term in code.split("-"))
+    # "cc by" alone is ordinary prose.
+    short = f"CC {code}" if "-" in code else f"CC {code} License"
+    versions = [f"CC {code} {version}" for version in _CC_VERSIONS]
+    return [short, *versions, title, f"{title} 4.0 International License", f"creativecommons.org/licenses/{code}"]
+
+
+def _gnu_names(code: str, title: str, *versions: str) -> list[str]:
+    short = [name for version in versions for name in (f"{code}-{version}", f"{code}v{version.removesuffix('.0')}")]
+    return [title, f"{title}, version {versions[0].removesuffix('.0')}", f"GNU {code}", *short]
+
+
 # What each family is called in notices. The last entry lists licences that belong to none of them.
 NAMES = {
-    "Apache": ["Apache License", "Apache License, Version 2.0", "Apache-2.0", "Apache Software License"],
-    "MIT": ["MIT License", "MIT Licence", "Expat License", "MIT/X11 License"],
+    "Apache": [
+        "Apache License",
+        "Apache License, Version 2.0",
+        "Apache-2.0",
+        "Apache Software License",
+        "apache.org/licenses/LICENSE-2.0",
+    ],
+    "MIT": ["MIT License", "MIT Licence", "Expat License", "MIT/X11 License", "opensource.org/licenses/MIT"],
+    "ISC": ["ISC License", "ISC Licence"],
     "BSD": ["BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "Simplified BSD Licence"],
-    "GPL": ["GNU General Public License", "GNU General Public License, version 2", "GNU GPL", "GPL-3.0", "GPLv3"],
-    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL-2.1", "GNU LGPL"],
-    "AGPL": ["GNU Affero General Public License", "Affero GPL", "AGPL-3.0", "GNU AGPL"],
+    "GPL": _gnu_names("GPL", "GNU General Public License", "2.0", "3.0"),
+    "LGPL": [
+        *_gnu_names("LGPL", "GNU Lesser General Public License", "2.1", "3.0"),
+        "GNU Library General Public License",
+    ],
+    "AGPL": [*_gnu_names("AGPL", "GNU Affero General Public License", "3.0"), "Affero GPL"],
     "MPL": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"],
-    "CC-BY": ["CC BY 4.0", "CC-BY-3.0", "CC BY License", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "CC-BY-SA-3.0", "CC BY-SA", "Creative Commons Attribution-ShareAlike License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC-BY-NC-3.0", "CC BY-NC", "Creative Commons Attribution-NonCommercial License"],
-    "CC-BY-ND": ["CC BY-ND 4.0", "CC-BY-ND-3.0", "CC BY-ND", "Creative Commons Attribution-NoDerivatives License"],
+    **{
+        f"CC-{code}": _creative_commons_names(code)
+        for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+    },
     "public-domain": ["CC0 1.0 Universal", "CC0-1.0", "Unlicense", "Creative Commons Zero"],
     UNKNOWN: [
         "Eclipse Public License, version 2.0",
@@ -48,6 +76,11 @@ CLAUSES = {
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        "SPDX-License-Identifier: ISC",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted",

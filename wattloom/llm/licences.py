@@ -88,10 +88,11 @@ class LicenceClassifier:
         """Classify every paragraph, between matches of the ``separator`` pattern, in one pass without a shuffle.
 
         Returns ``doc_id``, ``n_paragraphs``, ``findings``, ``licences`` and ``licence`` for every row. A finding is a
-        paragraph whose likeliest family is a known one. It is confirmed if the paragraph holds ``min_similarity`` of
-        the grams of one of that family's templates. ``licences`` lists the confirmed families, and ``licence`` is the
-        likeliest of them, the first on a tie, or ``unknown``, as it is for a null or empty text. Only the text decides,
-        so repeated rows agree, and ids and other columns may be anything. Long texts are read whole; no rows give none.
+        paragraph whose likeliest family is a known one. It is confirmed if the paragraph and the next, into which a
+        clause may be wrapped, hold ``min_similarity`` of the grams of one of that family's templates. ``licences``
+        lists the confirmed families, and ``licence`` is the likeliest of them, the first on a tie, or ``unknown``, as
+        it is for a null or empty text. Only the text decides, so repeated rows agree, and ids and other columns may be
+        anything. Long texts are read whole; no rows give none.
         """
         weights = f"array({', '.join(map(_numbers, self.weights))})"
         row_of = f"element_at({weights}, int(array_position({sql.text_array(self.vocabulary)}, gram)))"
@@ -104,13 +105,13 @@ class LicenceClassifier:
             "paragraphs": _paragraphs(separator),
             "worded": f"transform(paragraphs, paragraph -> {_words('paragraph')})",
             "known": f"transform(worded, words -> array_distinct(filter({_GRAMS}, gram -> {is_known})))",
-            "scored": f"transform(known, (grams, place) -> struct(place, grams, {logits} AS logits))",
-            "notices": "transform(filter(scored, p -> array_max(p.logits) > p.logits[0]), p -> struct(p.place, p.grams,"
+            "scored": f"transform(known, (grams, place) -> struct(place, {logits} AS logits))",
+            "notices": "transform(filter(scored, p -> array_max(p.logits) > p.logits[0]), p -> struct(p.place,"
             " int(array_position(p.logits, array_max(p.logits))) - 1 AS best,"
             " aggregate(p.logits, 0D, (total, logit) -> total + exp(logit - array_max(p.logits))) AS odds))",
             "findings": "transform(notices, p -> struct(p.place AS paragraph,"
             f" {sql.text_array(self.families)}[p.best] AS family, 1 / p.odds AS probability,"
-            f" {_similarity('p.grams', templates)} AS similarity))",
+            f" {_similarity('flatten(slice(known, p.place + 1, 2))', templates)} AS similarity))",
             "confirmed": f"filter(findings, f -> f.similarity >= {sql.number(min_similarity)})",
             "ranked": "transform(confirmed, f -> struct(-f.probability, f.paragraph, f.family AS family))",
         }
