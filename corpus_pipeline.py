@@ -7,14 +7,18 @@ any other. Long texts are judged whole, and no documents give no documents.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.llm.corpus import read_table
 from wattloom.llm.decontamination import drop_contaminated
 from wattloom.llm.near_dedup import drop_near_copies
 from wattloom.llm.queries import SHARDS, standard_mix, standard_toxicity_model
-from wattloom.llm.sharding import assign_shards
+from wattloom.llm.sharding import assign_shards, write_shards
 from wattloom.llm.staging import phase
+from wattloom.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with phase(spark, name) as result:
             docs = result(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and write one folder for each shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents, benchmark and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the shards to")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
