@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from wattloom.llm import queries
+from wattloom.llm import outputs, queries
 from wattloom.session import build_session
 
 JOBS = [
@@ -19,6 +19,13 @@ JOBS = [
     queries.source_mix,
     queries.near_copies,
     queries.toxicity_scores,
+    outputs.without_toxic,
+    outputs.without_exact_copies,
+    outputs.without_near_copies,
+    outputs.without_contaminated,
+    outputs.without_repeated_phrases,
+    outputs.without_repeated_bytes,
+    outputs.mixed_documents,
 ]
 
 
