@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pytest import approx
 
-from tests.llm.corpora import bag, frame, odd_rows, plan_of, words
+from tests.llm.corpora import bag, frame, odd_rows, plan_of, split, words
 from wattloom.llm.toxicity import THRESHOLD, ToxicityModel
 
 LABELS = "doc_id long, toxic int"
@@ -36,6 +36,22 @@ def test_unseen_toxic_texts_are_caught_and_clean_ones_left_alone(spark, model):
     assert bag(scored, "doc_id % 2 = 0", f"score >= {THRESHOLD}") == {(True, True): 100, (False, False): 100}
 
 
+def test_a_minority_vocabulary_is_caught_and_no_word_is_left_out(spark):
+    rare = [f"pfui{n}" for n in range(12)]
+    texts = [(_text(n, n % 5 == 0), int(n % 5 == 0)) for n in range(600)]
+    # Each rare word is in three toxic texts.
+    texts += [(" ".join([_text(600 + n, False), *rare[n % 3 :: 3]]), 1) for n in range(9)] + [("once", 0)]
+    rows = frame(spark, [(n, *row) for n, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = ToxicityModel.fit(rows, rows)
+    unseen = [(n, " ".join([_text(n, False), *random.Random(n).sample(rare, 6 * (n % 2))])) for n in range(1000, 1040)]
+    found = bag(model.score(frame(spark, unseen)), "doc_id % 2 = 1", f"score >= {THRESHOLD}")
+    assert found == {(True, True): 20, (False, False): 20}
+    assert bag(model.drop_toxic(frame(spark, unseen)), "doc_id % 2") == {(0,): 20}
+    scores = dict(zip(model.lexicon.words.to_pylist(), model.lexicon.scores))
+    assert scores.keys() == {word for text, _ in texts for word in split(text)}
+    assert scores[b"once"] < 0 < scores[b"pfui0"] < scores[b"grr0"]
+
+
 def test_every_passage_of_a_very_long_text_is_located(spark, model):
     filler = words(1, 40_000, vocabulary=500)
     (row,) = model.score(frame(spark, [(1, " ".join([*INSULTS[:4], *filler, "GRR5,", "grr6", "grr7!"]))])).collect()

@@ -25,15 +25,17 @@ from wattloom.sources.scratch import scratch_scope
 THRESHOLD = 0.3
 
 _FOLDS = 4
+_SALTS = 256
 _CELLS = [f"{label}{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
 _PASSAGES = "passages array<struct<start: long, stop: long, score: double, e_value: double>>"
 
 
 class Lexicon(NamedTuple):
-    """The log-odds of the telling words, and as the last of the scores that of every other word."""
+    """The log-odds of all known words, as the last of the scores that of a new word, and Karlin and Altschul's K."""
 
     words: pa.Array
     scores: np.ndarray
+    k: float
 
 
 class Calibration(NamedTuple):
@@ -56,13 +58,11 @@ class ToxicityModel:
     calibration: Calibration
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_words: int = 100_000, prior: float = 0.5
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, *, prior: float = 0.5) -> ToxicityModel:
         """Learn from the texts of at most ``max_labels`` rows of ``doc_id`` and ``toxic``, chosen by a hash of the id.
 
-        A word is telling if a likelihood-ratio test on the documents that hold it passes the universal threshold; the
-        ``max_words`` best are kept. Its score is its log-odds under a Dirichlet prior of ``prior`` counts per word.
+        Every word of those texts is scored, by its log-odds under a Dirichlet mixture prior: a word is either neutral
+        or has odds of its own, with ``prior`` pseudo-counts. The fewer texts hold it, the closer to neutral it stays.
         The calibration is fitted on evidence from lexicons that never saw the text, by cross-fitting.
 
         Null labels and ids are skipped. Copies of a text count once, with their majority label, toxic on a tie.
@@ -74,8 +74,7 @@ class ToxicityModel:
             texts = keyed(docs).join(F.broadcast(chosen), "doc_id").groupBy("text")
             texts = texts.agg(F.expr("int(avg(toxic) >= 0.5) AS toxic"))
             texts = store(texts.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)), "labelled")
-            words, holders, uses = _telling_words(texts, max_words)
-            of_folds = partial(_lexicon, words, holders, uses, prior)
+            of_folds = partial(_lexicon, *_vocabulary(texts), prior)
             unseen = [of_folds(np.arange(_FOLDS) != fold) for fold in range(_FOLDS)]
             evidence = map_texts(texts, partial(_held_out_evidence, unseen), "evidence double, toxic int")
             levels = evidence.groupBy(F.round("evidence", 1)).agg(F.count("*"), F.sum("toxic")).collect()
@@ -113,7 +112,7 @@ class ToxicityModel:
         words = [word.decode(errors="surrogateescape") for word in self.lexicon.words.to_pylist()]
         *scores, background = self.lexicon.scores.tolist()
         saved = {"words": dict(zip(words, scores)), "background": background, "calibration": self.calibration._asdict()}
-        (Location(spark, path) / "model.json").publish_json(saved)
+        (Location(spark, path) / "model.json").publish_json(saved | {"k": self.lexicon.k})
 
     @classmethod
     def load(cls, spark: SparkSession, path: PathLike) -> ToxicityModel:
@@ -121,7 +120,9 @@ class ToxicityModel:
         saved = (Location(spark, path) / "model.json").read_json()
         words = pa.array([word.encode(errors="surrogateescape") for word in saved["words"]], pa.large_binary())
         scores = np.array([*saved["words"].values(), saved["background"]])
-        return cls(Lexicon(words, scores), Calibration(**saved["calibration"]))
+        # A model saved without K lists only rare high scores, for which K is the drift between them.
+        k = saved.get("k", max(-math.expm1(saved["background"]), 1e-3))
+        return cls(Lexicon(words, scores, k), Calibration(**saved["calibration"]))
 
 
 def maximal_segments(steps: Iterable[tuple[int, float, float]]) -> list[tuple[int, int, float]]:
@@ -145,10 +146,19 @@ def maximal_segments(steps: Iterable[tuple[int, float, float]]) -> list[tuple[in
     return [(start, stop, high - low) for start, stop, low, high, _ in candidates]
 
 
+def _entries(lexicon: Lexicon, words: pa.Array) -> np.ndarray:
+    """Each word's place in the lexicon, or -1. The hash table is built of a block's words, which are far fewer."""
+    encoded = words.dictionary_encode()
+    ids = pc.index_in(lexicon.words, encoded.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(encoded.dictionary), -1)
+    places[ids[ids >= 0]] = np.flatnonzero(ids >= 0)
+    return places[encoded.indices.to_numpy()]
+
+
 def _scan(lexicon: Lexicon, texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Each text's evidence and significant passages."""
     words = Words(texts, LETTERS_AND_DIGITS, lower=True)
-    entries = pc.index_in(words.strings(), lexicon.words).fill_null(-1).to_numpy()
+    entries = _entries(lexicon, words.strings())
     listed, background = np.flatnonzero(entries >= 0), lexicon.scores[-1]
     owners = np.searchsorted(words.bounds, listed, "right") - 1
     found = []
@@ -161,8 +171,8 @@ def _scan(lexicon: Lexicon, texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Arra
     found = np.array(found).reshape(-1, 4).T
     (owners, starts, stops), scores = found[:3].astype(np.int64), found[3]
 
-    # E = K n exp(-lambda S). Log-odds have lambda = 1, and for rare high scores K is the drift between them.
-    surprise = scores - np.log(max(-math.expm1(background), 1e-3) * np.diff(words.bounds)[owners])
+    # E = K n exp(-lambda S), and log-odds have lambda = 1.
+    surprise = scores - np.log(lexicon.k * np.diff(words.bounds)[owners])
     owners, starts, stops, scores, surprise = (c[surprise > 0] for c in (owners, starts, stops, scores, surprise))
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     passages = list_array(bounds, start=starts, stop=stops, score=scores, e_value=np.exp(-surprise))
@@ -182,43 +192,56 @@ def _count_words(rows: pa.Table) -> dict:
     return counts
 
 
-def _telling_words(texts: DataFrame, max_words: int) -> tuple[tuple[pa.Array, float], np.ndarray, np.ndarray]:
-    """The candidate words with the test's threshold, and both counts by label, fold and word; the totals come last."""
+def _vocabulary(texts: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All words, in groups of equal counts; the groups' sizes; and both counts by label, fold and group."""
     names = [f"{kind}_{cell}" for kind in ("holders", "uses") for cell in _CELLS]
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
     counts = map_texts(texts, _count_words, ", ".join(["word binary", *[f"{name} long" for name in names]]))
-    counts = store(counts.groupBy("word").agg(*sums), "words")
-    *totals, vocabulary = counts.agg(*sums, F.count("*")).first()
-    threshold = 2 * math.log(max(vocabulary, 2))
-
-    clean, toxic = (f"({' + '.join(names[at : at + _FOLDS])})" for at in (0, _FOLDS))
-    share = sum(totals[_FOLDS : 2 * _FOLDS]) / max(sum(totals[: 2 * _FOLDS]), 1)
-    ratio = " + ".join(
-        f"IF({count} > 0, 2 * {count} * ln({count} / ({clean} + {toxic}) / {expected!r}D), 0)"
-        for count, expected in ((clean, 1 - share), (toxic, share))
-    )
-    # Half the threshold, since a word may pass it only once a fold is left out.
-    candidates = counts.withColumn("ratio", F.expr(ratio)).where(F.col("ratio") > threshold / 2)
-    table = candidates.orderBy(F.desc("ratio"), "word").limit(max_words).toArrow()
-    columns = np.array([np.append(table[name].to_numpy(), total) for name, total in zip(names, totals)])
-    return (table["word"].cast(pa.large_binary()).combine_chunks(), threshold), *columns.reshape(2, 2, _FOLDS, -1)
+    counts = store(counts.groupBy("word").agg(*[F.sum(name).alias(name) for name in names]), "words")
+    groups = counts.groupBy(*names, F.pmod(F.xxhash64("word"), _SALTS).alias("salt"))
+    table = groups.agg(F.sort_array(F.collect_list("word")).alias("words")).toArrow()
+    order = pc.sort_indices(table, [(name, "ascending") for name in (*names, "salt")])
+    columns = np.empty((len(names), len(table)), np.int64)
+    for column, name in zip(columns, names):
+        column[:] = table[name].take(order).to_numpy()
+    words = table["words"].cast(pa.large_list(pa.large_binary())).combine_chunks().take(order)
+    return words.flatten(), words.value_lengths().to_numpy(), *columns.reshape(2, 2, _FOLDS, len(table))
+
+
+def _telling_chance(holders: np.ndarray, sizes: np.ndarray, prior: float) -> np.ndarray:
+    """The posterior chance that a group's words have odds of their own, from the texts of each label that hold them."""
+
+    def log_rising(start: float, counts: np.ndarray) -> np.ndarray:
+        return np.append(0, np.cumsum(np.log(start + np.arange(counts.max()))))[counts]
+
+    shares = holders @ sizes / (holders @ sizes).sum()
+    gain = sum(log_rising(prior * share, own) - own * math.log(share) for share, own in zip(shares, holders))
+    gain -= log_rising(prior, holders.sum(axis=0))
+    # The mixture's weight is the one under which the whole vocabulary is likeliest.
+    gains, levels = np.unique(gain, return_inverse=True)
+    odds = np.linspace(-15, 5, 201).reshape(-1, 1)
+    likelihood = (np.logaddexp(0, odds + gains) - np.logaddexp(0, odds)) @ np.bincount(levels, sizes)
+    return np.exp(-np.logaddexp(0, -odds[likelihood.argmax()] - gain))
 
 
 def _lexicon(
-    candidates: tuple[pa.Array, float], holders: np.ndarray, uses: np.ndarray, prior: float, folds: np.ndarray
+    words: pa.Array, sizes: np.ndarray, holders: np.ndarray, uses: np.ndarray, prior: float, folds: np.ndarray
 ) -> Lexicon:
-    words, threshold = candidates
-    holders, uses = holders[:, folds].sum(axis=1), uses[:, folds].sum(axis=1)
-    seen = holders[:, :-1]
-    expected = seen.sum(axis=0) * holders[:, -1:] / max(holders[:, -1].sum(), 1)
-    telling = 2 * (seen * np.log(np.maximum(seen, 1) / np.where(seen, expected, 1))).sum(axis=0) > threshold
-    if not telling.any():
-        return Lexicon(words[:0], np.zeros(1))
-    listed, totals = uses[:, :-1][:, telling], uses[:, -1:]
+    # A last group without counts stands for a new word.
+    holders, uses = (np.pad(counts[:, folds].sum(axis=1), ((0, 0), (0, 1))) for counts in (holders, uses))
+    sizes = np.append(sizes, 1)
+    totals = holders @ sizes
+    if not totals.all():
+        return Lexicon(words, np.zeros(len(words) + 1), 1.0)
     # Pseudo-counts in proportion to each label's size pull every word towards even odds.
-    counts = np.hstack([listed, totals - listed.sum(axis=1, keepdims=True)]) + prior * totals / totals.sum()
-    clean, toxic = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return Lexicon(words.filter(telling), toxic - clean)
+    telling, pseudo = _telling_chance(holders, sizes, prior), prior * totals / totals.sum()
+    # A word's uses are shared out as its holders are, so that one text cannot tilt a word by repeating it.
+    own, neutral = holders + pseudo[:, None], holders @ (sizes * (1 - telling)) + pseudo
+    shares = telling * own / own.sum(axis=0) + np.outer(neutral / neutral.sum(), 1 - telling)
+    counts = shares * uses.sum(axis=0) * sizes
+    clean, toxic = np.log(shares / counts.sum(axis=1, keepdims=True))
+    # A segment starts at a positive score, so K is at most the share of such words in toxic text.
+    k = counts[1, toxic > clean].sum() / counts[1].sum()
+    return Lexicon(words, np.repeat(toxic - clean, sizes), float(k) or 1.0)
 
 
 def _held_out_evidence(unseen: list[Lexicon], rows: pa.Table) -> dict:
