@@ -108,7 +108,7 @@ def test_the_language_model_learns_only_from_the_training_documents(spark):
         for doc_id, own in tokens.items()
     )
     assert scores.where("held_out").selectExpr("sum(score - base_score)").first()[0] > 0
-    textbook = Textbook([texts[doc_id] for doc_id in texts.keys() - held_out], (1, 1, 2))
+    textbook = Textbook([texts[doc_id] for doc_id in texts.keys() - held_out], (1, 1, 1))
     expected = {doc_id: textbook.scores(texts[doc_id])[3] for doc_id in held_out}
     assert dict(scores.where("held_out").select("doc_id", "score").collect()) == pytest.approx(expected)
 

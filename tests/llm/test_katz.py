@@ -81,10 +81,17 @@ def model(spark):
 def test_a_saved_model_scores_like_the_textbook(spark, model, tmp_path):
     model.save(tmp_path / "model")
     rows = [*TRAINING, *enumerate([*_sentences(2, 50), "W1 never seen w2", "unknown"], 1000)]
-    textbook = Textbook([text for _, text in TRAINING], (1, 1, 2))
+    textbook = Textbook([text for _, text in TRAINING], (1, 1, 1))
     _assert_scores(spark, KatzModel.load(spark, tmp_path / "model"), textbook, rows)
 
 
+def test_a_trigram_seen_once_counts(spark):
+    model = KatzModel.fit(frame(spark, [(1, "a b c"), (2, "d b e")]))
+    # The words and bigrams of both texts are equally frequent. Only the trigram tells them apart.
+    seen, unseen = model.score(frame(spark, [(1, "a b c"), (2, "a b e")])).orderBy("doc_id").collect()
+    assert seen.score - unseen.score == approx(math.log10(3))
+
+
 def test_higher_orders_and_further_levels_of_combining_give_the_same(spark):
     rows, min_counts = list(enumerate(_sentences(3, 200))), (1, 1, 1, 2)
     model = KatzModel.fit(frame(spark, rows[:150]), min_counts, Layout(partitions=4, fan_out=2))

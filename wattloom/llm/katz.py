@@ -61,11 +61,11 @@ class KatzModel:
     estimates: Estimates
 
     @classmethod
-    def fit(cls, docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2), layout: Layout | None = None) -> KatzModel:
+    def fit(cls, docs: DataFrame, min_counts: Sequence[int] = (1, 1, 1), layout: Layout | None = None) -> KatzModel:
         """Count all n-grams of all texts, up to as many words as there are ``min_counts``.
 
-        An n-gram rarer than its order's minimum goes into the discounts, and is then left to backoff, as is usual for
-        single trigrams. Backoff weights make every context's probabilities sum to exactly 1 over the known tokens and
+        By default every n-gram is kept. One rarer than its order's minimum goes into the discounts, and is then
+        left to backoff. Backoff weights make every context's probabilities sum to exactly 1 over the known tokens and
         as many unknown words again. Those share what the words' discounts free, so that gibberish is improbable.
 
         Tokens are words between ASCII whitespace, with A-Z lower-cased, and one end of text; that is also the only
@@ -77,18 +77,23 @@ class KatzModel:
         spark, order = docs.sparkSession, len(min_counts)
         keepers = [reserve(spark, "ngrams") for _ in range(order + 1)]
         with scratch_scope():
-            with phase(spark, "tokens") as keep_tokens:
-                corpus = tokenize(docs)
-                layout = layout or Layout(share_count(spark, corpus.size, TEXT_BYTES_PER_PARTITION))
-                vocabulary = keepers[0](build_vocabulary(layout, corpus.frame))
-                tokens = keep_tokens(encode(layout, vocabulary, corpus.frame))
-            counts = {
-                n: store(_count(layout, vocabulary, tokens, n, least), "counts")
-                for n, least in reversed(list(enumerate(min_counts, 1)))
-            }
-            estimates = _estimate(counts)
-            tables = [keepers[n](_with_backoff(layout, estimates, counts, n)) for n in range(1, order + 1)]
-        return cls([vocabulary, *tables], layout, estimates)
+            # The top order has no backoff weights, so its counts are written once, as its table.
+            keep_counts = {n: reserve(spark, "counts") for n in range(1, order)} | {order: keepers[order]}
+            with scratch_scope():
+                with phase(spark, "tokens") as keep_tokens:
+                    corpus = tokenize(docs)
+                    layout = layout or Layout(share_count(spark, corpus.size, TEXT_BYTES_PER_PARTITION))
+                    vocabulary = keepers[0](build_vocabulary(layout, corpus.frame))
+                    tokens = keep_tokens(encode(layout, vocabulary, corpus.frame))
+                counts = {
+                    n: keep_counts[n](_count(layout, vocabulary, tokens, n, least))
+                    for n, least in reversed(list(enumerate(min_counts, 1)))
+                }
+            estimates, tables = _estimate(counts), [vocabulary]
+            for n in range(1, order):
+                with scratch_scope():
+                    tables.append(keepers[n](_with_backoff(layout, estimates, counts, n)))
+        return cls([*tables, counts[order].select("key", "payload")], layout, estimates)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known``, the log10 probability ``score`` and ``perplexity``.
@@ -194,8 +199,6 @@ def _estimate(counts: dict[int, DataFrame]) -> Estimates:
 
 def _with_backoff(layout: Layout, estimates: Estimates, counts: dict[int, DataFrame], n: int) -> DataFrame:
     """Add each n-gram's log10 backoff weight: the mass that its followers leave, here over one order down."""
-    if n == estimates.order:
-        return counts[n].select("key", "payload")
 
     def masses(partition: int, payload: bytes, answers: pa.Table) -> dict:
         *grams, own = unpack(payload)
@@ -219,8 +222,10 @@ def _with_backoff(layout: Layout, estimates: Estimates, counts: dict[int, DataFr
 
     followers = counts[n + 1]
     answers = {m: look_up(layout.grams(m), counts[m], 1, followers, partial(shortened, m)) for m in (n, n - 1) if m}
-    parts = store(deliver(followers, _by_order(answers), masses, PAYLOADS), "masses")
-    summed = fold_by_key(layout.grams(n), parts, lambda _, part: unpack(part), [add_reals] * 2, as_message, MESSAGES)
+    with phase(followers.sparkSession, "contexts") as keep:
+        parts = store(deliver(followers, _by_order(answers), masses, PAYLOADS), "masses")
+        sums = fold_by_key(layout.grams(n), parts, lambda _, part: unpack(part), [add_reals] * 2, as_message, MESSAGES)
+        summed = keep(sums)
     return deliver(counts[n], summed, weigh, PAYLOADS)
 
 
