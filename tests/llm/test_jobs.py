@@ -75,6 +75,12 @@ def test_shards_report_each_document_once_with_its_size_and_checksum(spark):
     assert found == Counter((doc_id, len(text) + 1, zlib.crc32(text), True) for doc_id, text in texts)
 
 
+def test_shards_report_the_slots_that_the_whole_documents_get(spark):
+    folder, columns = tables("sf0.001"), ["doc_id", "shard", "slot"]
+    sharded = corpus_pipeline.shard(spark, read_table(spark, folder, "documents"), folder)
+    assert bag(queries.document_shards(spark, folder), *columns) == bag(sharded, *columns)
+
+
 def test_every_source_comes_within_a_document_of_its_target(spark):
     mixed = queries.source_mix(spark, tables("sf0.1"))
     measures = {"gap": "abs(sum(taken) - max(target))", "longest": "max(size)", "within": "every(taken <= 2 * size)"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import in_fold, keyed, read_table
+from wattloom.llm.corpus import in_fold, read_table, text_of
 from wattloom.llm.decontamination import find_contamination
 from wattloom.llm.exact_dedup import find_exact_copies
 from wattloom.llm.katz import KatzModel
@@ -77,10 +77,17 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of 16 and its slot there, and its shard if there were one more."""
-    sized = keyed(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "octet_length(text) + 1L AS size", "crc32(text) AS text_crc32", "'key' AS law"
+    sharded = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    sharded = sharded.withColumns({"text": text_of(sharded), "grown_shard": shard_of("doc_id", SHARDS + 1)})
+    return sharded.selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "octet_length(text) + 1L AS size",
+        "crc32(text) AS text_crc32",
+        "'key' AS law",
+        "shard",
+        "slot",
+        "grown_shard",
     )
-    return assign_shards(sized, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
