@@ -7,10 +7,14 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pytest import approx
 
 from tests.llm.corpora import frame, odd_rows, rank, split
+from wattloom import Location
+from wattloom.llm import katz, ngram_tables
+from wattloom.llm.blocks import unpack
 from wattloom.llm.katz import KatzModel, good_turing_discounts
 from wattloom.llm.ngram_tables import Layout
 
@@ -85,6 +89,49 @@ def test_a_saved_model_scores_like_the_textbook(spark, model, tmp_path):
     _assert_scores(spark, KatzModel.load(spark, tmp_path / "model"), textbook, rows)
 
 
+def test_scoring_in_waves_frees_the_hashed_texts_before_it_looks_up_grams(spark, model, monkeypatch):
+    tokenize, look_up, files, on_disk = katz.tokenize, katz.look_up, [], []
+
+    def tokenized(docs):
+        corpus = tokenize(docs)
+        files.extend(Location(spark, file) for file in corpus.frame.inputFiles())
+        assert files and all(file.exists() for file in files)
+        return corpus
+
+    def watched(*arguments):
+        on_disk.append(any(file.exists() for file in files))
+        return look_up(*arguments)
+
+    monkeypatch.setattr(katz, "tokenize", tokenized)
+    monkeypatch.setattr(katz, "look_up", watched)
+    monkeypatch.setattr(ngram_tables, "TOKEN_BLOCK_BYTES", 2000)
+    textbook = Textbook([text for _, text in TRAINING], (1, 1, 1))
+    _assert_scores(spark, model, textbook, list(enumerate(_sentences(6, 300))))
+    assert len(on_disk) > model.estimates.order and not any(on_disk)
+
+
+def test_no_backoff_weight_is_sent_for_texts_that_never_back_off(spark, model, monkeypatch):
+    look_up, weights = katz.look_up, []
+
+    def watched(*arguments):
+        answers = look_up(*arguments)
+        weights.extend(column for row in answers.collect() for column in unpack(row.payload)[1:])
+        return answers
+
+    monkeypatch.setattr(katz, "look_up", watched)
+    textbook = Textbook([text for _, text in TRAINING], (1, 1, 1))
+    _assert_scores(spark, model, textbook, TRAINING[:100])
+    # A first word has no trigram, so the one weight that is always asked for is that of the end before it.
+    sent = set(np.concatenate(weights).view(np.float64)) - {0}
+    assert list(sent) == [approx(math.log10(textbook.weight((END,))))]
+
+
+def test_a_model_of_single_words_scores_like_the_textbook(spark):
+    rows = list(enumerate([*_sentences(7, 60), "never seen"]))
+    model = KatzModel.fit(frame(spark, rows[:40]), (1,))
+    _assert_scores(spark, model, Textbook([text for _, text in rows[:40]], (1,)), rows)
+
+
 def test_a_trigram_seen_once_counts(spark):
     model = KatzModel.fit(frame(spark, [(1, "a b c"), (2, "d b e")]))
     # The words and bigrams of both texts are equally frequent. Only the trigram tells them apart.

@@ -48,6 +48,12 @@ def by_hash(keys: Columns, count: int) -> np.ndarray:
     return (keys[0] & 0xFFFFFFFF) * count >> 32
 
 
+def values_of(listed: Columns, wanted: Columns) -> Columns:
+    """The values that sorted entries list for the wanted keys, and zeros for a key that is not listed."""
+    rows = arrays.find_rows(listed[: len(wanted)], wanted)
+    return [np.append(column, 0).take(rows) for column in listed[len(wanted) :]]
+
+
 @dataclass(frozen=True)
 class Owners:
     """``count`` partitions that share keys of ``width`` columns, as ``locate`` deals them out."""
@@ -69,6 +75,10 @@ class Owners:
         own = entries[self.width :]
         return send(sender, receivers, [*map(np.bitwise_xor, found, own), *found[len(own) :]])
 
+    def merge(self, messages: pa.Table, folds: Sequence[Fold]) -> Columns:
+        """The entries that reached an owner: one for each key, folded and in key order."""
+        return self.exactly(receive(messages, self.width + len(folds))[1]).folded(folds)
+
     def exactly(self, entries: Columns) -> _Groups:
         """One group for each key, in key order."""
         return _Groups(entries, self.width, np.argsort(arrays.row_keys(entries[: self.width])))
@@ -113,12 +123,13 @@ def fold_by_key(
     owners: Owners, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold], step: Callable, schema: str
 ) -> DataFrame:
     """Apply a step to each owner and its entries from all blocks: one for each key, folded and in key order."""
+    messages = to_owners(owners, blocks, entries_of, folds)
+    return gather(messages, lambda owner, received: step(owner, owners.merge(received, folds)), schema)
 
-    def merge(owner: int, messages: pa.Table) -> dict:
-        entries = receive(messages, owners.width + len(folds))[1]
-        return step(owner, owners.exactly(entries).folded(folds))
 
-    return gather(_route(owners, blocks, entries_of, folds)[0], merge, schema)
+def to_owners(owners: Owners, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold]) -> DataFrame:
+    """Messages that bring the entries of all blocks to their owners, for :meth:`Owners.merge`."""
+    return _route(owners, blocks, entries_of, folds)[0]
 
 
 def totals_by_key(owners: Owners, blocks: DataFrame, entries_of: EntriesOf, folds: Sequence[Fold]) -> DataFrame:
@@ -133,19 +144,20 @@ def totals_by_key(owners: Owners, blocks: DataFrame, entries_of: EntriesOf, fold
     return _route_back(owners, gather(requests, answer, MESSAGES), levels, len(folds), folds)
 
 
-def look_up(owners: Owners, table: DataFrame, values: int, blocks: DataFrame, keys_of: EntriesOf) -> DataFrame:
+def look_up(
+    owners: Owners, table: DataFrame, values: int, blocks: DataFrame, keys_of: EntriesOf, find: Callable = values_of
+) -> DataFrame:
     """Answers that tell every block the first ``values`` values of its keys in a table; zeros where it has none.
 
-    The table has a row for each owner, whose payload is the packed keys, in order, and their values.
+    The table has a row for each owner, whose payload is the packed keys, in order, and their values. ``find`` may
+    answer from those in another way than :func:`values_of`.
     """
 
     def answer(owner: int, payload: bytes | None, requests: pa.Table) -> dict:
         senders, wanted = receive(requests, owners.width)
         found = np.zeros((values, len(senders)), np.int64)
         if payload is not None and len(senders):
-            listed = unpack(payload)
-            rows = arrays.find_rows(listed[: owners.width], wanted)
-            found = [np.append(column, 0).take(rows) for column in listed[owners.width :][:values]]
+            found = find(unpack(payload), wanted)[:values]
         return send(owner, senders, found)
 
     requests, levels = _route(owners, blocks, keys_of, ())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import arrays
-from wattloom.llm.blocks import MESSAGES, PAYLOADS, deliver, pack, unpack
-from wattloom.llm.exchange import Columns, add, add_reals, fold_by_key, look_up, receive
-from wattloom.llm.ngram_tables import Layout, TokenBlock, build_vocabulary, encode, in_waves, tokenize
+from wattloom.llm.blocks import PAYLOADS, deliver, map_payloads, pack, unpack
+from wattloom.llm.exchange import Columns, Owners, add, add_reals, fold_by_key, look_up, to_owners, values_of
+from wattloom.llm.ngram_tables import Layout, TokenBlock, build_vocabulary, encode, reserve_waves, tokenize, waves_of
 from wattloom.llm.staging import phase, reserve, share_count, store, write_table
 from wattloom.operators.frames import stack
 from wattloom.sources.locations import Location, PathLike
@@ -41,10 +41,6 @@ class Estimates:
     def order(self) -> int:
         return len(self.discounts)
 
-    def values(self, order: int) -> int:
-        """How many values the table of an order has for a gram."""
-        return 1 if order == self.order else 2
-
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         return counts - np.take(self.discounts[order - 1], counts, mode="clip")
 
@@ -102,21 +98,32 @@ class KatzModel:
         empty text is one end token. Only the text decides, so repeated rows agree, and ids and other columns may be
         anything. Long texts are scored whole, and no rows give none. A model of no rows gives every text a score of 0.
         """
-        layout, estimates = self.layout, self.estimates
+        spark, layout, estimates, order = docs.sparkSession, self.layout, self.estimates, self.estimates.order
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-        def scores(blocks: DataFrame) -> DataFrame:
-            tokens = store(encode(layout, self.tables[0], blocks), "tokens")
-            answers = {
-                n: look_up(layout.grams(n), self.tables[n], estimates.values(n), tokens, partial(_grams, n))
-                for n in range(1, estimates.order + 1)
-            }
-            # The top order has the largest requests and the smallest answers, so those requests are freed first.
-            answers[estimates.order] = store(answers[estimates.order], "answers")
-            return deliver(tokens, _by_order(answers), partial(_score_block, layout, estimates), schema)
-
-        with phase(docs.sparkSession, "scores") as result:
-            scored = in_waves(tokenize(docs), scores, "scores")
+        # Answers are stored, which frees the requests and the shuffled table before the blocks are shuffled.
+        def match(tokens: DataFrame) -> DataFrame:
+            answers = look_up(layout.grams(order), self.tables[order], 1, tokens, partial(_grams, order))
+            return deliver(tokens, store(answers, "answers"), partial(_match_block, layout, order), PAYLOADS)
+
+        def scores(matched: DataFrame) -> DataFrame:
+            if order == 1:
+                return map_payloads(matched, partial(_score_block, layout, estimates, answers=None), schema)
+            answers = {}
+            for n in range(1, order):
+                found = look_up(_contexts(layout, n), self.tables[n], 2, matched, partial(_ask, n), _answer)
+                answers[n] = store(found, "answers") if n > 1 else found
+            return deliver(matched, _by_order(answers), partial(_score_block, layout, estimates), schema)
+
+        # Each form of the texts is removed as soon as the next is complete.
+        with phase(spark, "scores") as result:
+            keep_matches = reserve_waves(spark, "matches")
+            with scratch_scope():
+                keep_tokens = reserve_waves(spark, "tokens")
+                with scratch_scope():
+                    waves = keep_tokens(partial(encode, layout, self.tables[0]), waves_of(tokenize(docs)))
+                waves = keep_matches(match, waves)
+            scored = stack(reserve_waves(spark, "scores")(scores, waves))
             return result(scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
     def save(self, path: PathLike) -> None:
@@ -161,8 +168,8 @@ def _by_order(frames: dict[int, DataFrame]) -> DataFrame:
     return stack(frame.withColumn("n", F.lit(n)) for n, frame in frames.items())
 
 
-def _read(layout: Layout, answers: pa.Table, grams: Columns, values: int = 1) -> Columns:
-    return layout.grams(len(grams)).read(answers.filter(answers["n"].to_numpy() == len(grams)), grams, values)
+def _of_order(messages: pa.Table, n: int) -> pa.Table:
+    return messages.filter(messages["n"].to_numpy() == n)
 
 
 def _count(layout: Layout, vocabulary: DataFrame, tokens: DataFrame, n: int, min_count: int) -> DataFrame:
@@ -201,53 +208,91 @@ def _with_backoff(layout: Layout, estimates: Estimates, counts: dict[int, DataFr
     """Add each n-gram's log10 backoff weight: the mass that its followers leave, here over one order down."""
 
     def masses(partition: int, payload: bytes, answers: pa.Table) -> dict:
+        """Sums of discounted counts. They repeat, and so compress far better than probabilities."""
         *grams, own = unpack(payload)
-        totals = _read(layout, answers, grams[1:-1])[0] if n > 1 else estimates.tokens
-        below = estimates.discounted(n, _read(layout, answers, grams[1:])[0]) / totals
+        below = estimates.discounted(n, owners.read(answers, grams[1:], 1)[0])
         firsts = arrays.runs(*grams[:-1])[0]
         sums = [np.add.reduceat(mass, firsts) for mass in (estimates.discounted(n + 1, own), below)]
         return {"key": [partition], "payload": [pack([*(words.take(firsts) for words in grams[:-1]), *sums])]}
 
-    def as_message(partition: int, entries: Columns) -> dict:
-        return {"key": [partition], "sender": [partition], "payload": [pack(entries)]}
-
     def weigh(partition: int, payload: bytes, messages: pa.Table) -> dict:
-        (*grams, own), (*contexts, taken, below) = unpack(payload), receive(messages, n + 2)[1]
-        rows, weights = arrays.find_rows(grams, contexts), np.zeros(len(own))
-        weights[rows] = np.log10((own[rows] - taken.view(np.float64)) / own[rows] / (1 - below.view(np.float64)))
+        (*grams, own), (*contexts, taken, below) = unpack(payload), owners.merge(_of_order(messages, n), folds)
+        rows, weights, totals = arrays.find_rows(grams, contexts), np.zeros(len(own)), estimates.tokens
+        if n > 1:
+            totals = layout.grams(n - 1).read(_of_order(messages, n - 1), grams[1:], 1)[0].take(rows)
+        left = (own[rows] - taken.view(np.float64)) / own[rows]
+        weights[rows] = np.log10(left / (1 - below.view(np.float64) / totals))
         return {"key": [partition], "payload": [pack([*grams, own, weights])]}
 
-    def shortened(length: int, _: int, payload: bytes) -> Columns:
-        return unpack(payload)[1 : 1 + length]
+    def suffix_counts(m: int) -> DataFrame:
+        """Answers with the count of each m-gram without its first word."""
+        return look_up(layout.grams(m - 1), counts[m - 1], 1, counts[m], lambda _, payload: unpack(payload)[1:m])
 
-    followers = counts[n + 1]
-    answers = {m: look_up(layout.grams(m), counts[m], 1, followers, partial(shortened, m)) for m in (n, n - 1) if m}
-    with phase(followers.sparkSession, "contexts") as keep:
-        parts = store(deliver(followers, _by_order(answers), masses, PAYLOADS), "masses")
-        sums = fold_by_key(layout.grams(n), parts, lambda _, part: unpack(part), [add_reals] * 2, as_message, MESSAGES)
-        summed = keep(sums)
-    return deliver(counts[n], summed, weigh, PAYLOADS)
+    owners, folds = layout.grams(n), [add_reals] * 2
+    parts = store(deliver(counts[n + 1], suffix_counts(n + 1), masses, PAYLOADS), "masses")
+    messages = {n: to_owners(owners, parts, lambda _, part: unpack(part), folds)}
+    if n > 1:
+        messages[n - 1] = suffix_counts(n)
+    return deliver(counts[n], _by_order(messages), weigh, PAYLOADS)
 
 
-def _score_block(layout: Layout, estimates: Estimates, _: int, payload: bytes, answers: pa.Table) -> dict:
+def _match_block(layout: Layout, order: int, key: int, payload: bytes, answers: pa.Table) -> dict:
     block = TokenBlock.unpack(payload)
-    # For each order, the count and then the backoff weight of the gram that ends at each token.
-    found = {1: [own.take(block.tokens) for own in _read(layout, answers, [block.words], estimates.values(1))]}
-    for n in range(2, estimates.order + 1):
-        found[n] = _read(layout, answers, block.ngrams(n), estimates.values(n))
+    (counts,) = layout.grams(order).read(answers, _grams(order, key, payload), 1)
+    return {"key": [key], "payload": [block._replace(matches=_per_token(block, order, counts)).pack()]}
+
+
+def _per_token(block: TokenBlock, n: int, values: np.ndarray) -> np.ndarray:
+    return values if n > 1 else values.take(block.tokens)
+
 
-    def log_probability(n: int) -> np.ndarray:
-        """Of every token after ``n - 1`` others. Its context is the gram of that length at the token before."""
-        seen = np.flatnonzero(found[n][0])
+def _contexts(layout: Layout, n: int) -> Owners:
+    """The owners of n-grams that are followed by a flag, as in :func:`_flagged`."""
+    owners = layout.grams(n)
+    return replace(owners, width=n + 1, locate=lambda keys, count: owners.locate(keys[:-1], count))
+
+
+def _flagged(block: TokenBlock, n: int) -> Columns:
+    """A block's n-grams, and a flag for those whose backoff weight it may need: the token after them has no match."""
+    flags = np.roll(block.matches == 0, -1).astype(np.int64)
+    if n > 1:
+        return [*block.ngrams(n), flags]
+    return [block.words, (np.bincount(block.tokens, flags, len(block.words)) > 0).astype(np.int64)]
+
+
+def _ask(n: int, _: int, payload: bytes) -> Columns:
+    return _flagged(TokenBlock.unpack(payload), n)
+
+
+def _answer(listed: Columns, wanted: Columns) -> Columns:
+    """Every gram's count, but only a flagged one's weight, which takes several times the room."""
+    counts, weights = values_of(listed, wanted[:-1])
+    return [counts, weights * wanted[-1]]
+
+
+def _score_block(layout: Layout, estimates: Estimates, _: int, payload: bytes, answers: pa.Table | None) -> dict:
+    block = TokenBlock.unpack(payload)
+    # For each order, the count and then the backoff weight of the gram that ends at each token.
+    found = {estimates.order: [block.matches]}
+    for n in range(1, estimates.order):
+        values = _contexts(layout, n).read(_of_order(answers, n), _flagged(block, n), 2)
+        found[n] = [_per_token(block, n, own) for own in values]
+
+    def log_probability(n: int, at: np.ndarray) -> np.ndarray:
+        """Of these tokens after ``n - 1`` others. Their context is the gram of that length at the token before."""
+        counts, logs = found[n][0].take(at), np.empty(len(at))
+        seen, unseen = np.flatnonzero(counts), np.flatnonzero(counts == 0)
         if n == 1:
-            logs, totals = np.full(len(block.tokens), np.log10(estimates.unknown)), estimates.tokens
+            logs[unseen], totals = np.log10(estimates.unknown), estimates.tokens
         else:
-            contexts, weights = found[n - 1]
-            logs, totals = log_probability(n - 1) + np.roll(weights.view(np.float64), 1), contexts.take(seen - 1)
-        logs[seen] = np.log10(estimates.discounted(n, found[n][0].take(seen)) / totals)
+            (contexts, weights), rest = found[n - 1], at.take(unseen)
+            logs[unseen] = log_probability(n - 1, rest) + weights.view(np.float64).take(rest - 1)
+            totals = contexts.take(at.take(seen) - 1)
+        logs[seen] = np.log10(estimates.discounted(n, counts.take(seen)) / totals)
         return logs
 
     base = np.log10((found[1][0] + 0.5) / (estimates.tokens + 0.5 * (estimates.words + 1)))
-    per_token = {"n_known": found[1][0] > 0, "base_score": base, "score": log_probability(estimates.order)}
+    score = log_probability(estimates.order, np.arange(len(block.tokens)))
+    per_token = {"n_known": found[1][0] > 0, "base_score": base, "score": score}
     sums = {name: np.add.reduceat(values, block.starts()) for name, values in per_token.items()}
     return {"doc_id": block.doc_ids, "n_tokens": block.sizes} | sums

@@ -5,38 +5,41 @@ A table has one row per partition: its number as ``key``, and its sorted grams a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.llm import arrays
 from wattloom.llm.blocks import PAYLOADS, Blocks, deliver, pack, pack_table, unpack, unpack_table
 from wattloom.llm.corpus import keyed
 from wattloom.llm.exchange import FAN_OUT, Columns, Owners, add, fold_by_key, look_up
-from wattloom.llm.staging import phase
+from wattloom.llm.staging import reserve
 from wattloom.llm.tokens import Words
-from wattloom.operators.frames import stack
+from wattloom.sources.scratch import scratch_scope
 
 TOKEN_BLOCK_BYTES = 6 << 20
 
 _END_HASH = 0
-_WAVES = 3
+# Each wave shuffles the tables again, so more of them save disk at the cost of time.
+_WAVES = 2
 
 
 class TokenBlock(NamedTuple):
     """Some texts as ``sizes`` tokens each, the last being the end of text. A token is a position in ``words``.
 
     The words are hashes at first, and ids once they were looked up in a vocabulary; an unknown word's id is 0.
+    A block that is being scored also has ``matches``: the model's count of the longest gram that ends at each token.
     """
 
     doc_ids: pa.Array
     sizes: np.ndarray
     tokens: np.ndarray
     words: np.ndarray
+    matches: np.ndarray = np.empty(0, np.int64)
 
     @classmethod
     def of(cls, rows: pa.Table) -> TokenBlock:
@@ -72,13 +75,24 @@ def tokenize(docs: DataFrame) -> Blocks:
     return Blocks.of(keyed(docs).drop("doc"), TOKEN_BLOCK_BYTES, lambda rows: TokenBlock.of(rows).pack())
 
 
-def in_waves(corpus: Blocks, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
-    """Store a step's result for one share of the blocks after another, so that only one's lookups are on disk."""
-    waves, results = min(_WAVES, 1 + corpus.size // TOKEN_BLOCK_BYTES), []
-    for wave in range(waves):
-        with phase(corpus.frame.sparkSession, label) as result:
-            results.append(result(step(corpus.frame.where(f"pmod(xxhash64(key), {waves}) = {wave}"))))
-    return stack(results)
+def waves_of(corpus: Blocks) -> list[DataFrame]:
+    """The blocks in shares. If those are taken one after another, only one's lookups are on disk at a time."""
+    waves = min(_WAVES, 1 + corpus.size // TOKEN_BLOCK_BYTES)
+    return [corpus.frame.where(f"pmod(xxhash64(key), {waves}) = {wave}") for wave in range(waves)]
+
+
+def reserve_waves(spark: SparkSession, label: str) -> Callable[..., list[DataFrame]]:
+    """A function that will store a step's result for each wave in turn, for as long as the present phase lasts."""
+    keepers = [reserve(spark, label) for _ in range(_WAVES)]
+
+    def keep_waves(step: Callable[[DataFrame], DataFrame], waves: Sequence[DataFrame]) -> list[DataFrame]:
+        results = []
+        for keep, wave in zip(keepers, waves):
+            with scratch_scope():
+                results.append(keep(step(wave)))
+        return results
+
+    return keep_waves
 
 
 def locate_grams(grams: Columns, partitions: int) -> np.ndarray:
