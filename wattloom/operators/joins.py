@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import sql
 from wattloom.operators.frames import aggregate, estimated_bytes
+from wattloom.sources.scratch import stage
 
 # The broadcast allowance for a short list that does not grow with the fleet. Shuffling raw rows to meet one is never
 # worth it, even in a session that turns automatic broadcasts off.
@@ -46,6 +47,17 @@ def bloom_filtered(facts: DataFrame, lookup: DataFrame, key: str, n_keys: int) -
     return probed.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")
 
 
+def sifted(facts: DataFrame, lookup: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Exactly the facts whose key is among the lookup's ``n_keys``. Both must give the same rows on every read.
+
+    A first pass, over the keys alone, finds the strays that a Bloom filter lets through: about one in a hundred of the
+    keys that the lookup lacks. The facts are shuffled only if even those are too many to broadcast.
+    """
+    passed = bloom_filtered(facts.where(f"{sql.quote(key)} IS NOT NULL"), lookup, key, n_keys)
+    strays = stage(passed.selectExpr(sql.quote(key)).distinct().join(lookup, key, "left_anti"), "strays")
+    return lookup_join(passed, strays, [key], "left_anti", SHORT_LIST_BYTES)
+
+
 def merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two summaries that both grow with the data. Neither is broadcast, however small it is estimated to be."""
     return left.join(right.hint("merge"), list(keys), how)

@@ -61,6 +61,15 @@ class Cohort:
             facts = joins.bloom_filtered(facts, self._listed, "guid", self._size.listings)
         return joins.salted_join(facts, self._listed if once_per_listing else self.devices, ["guid"], how)
 
+    def sift(self, facts: DataFrame) -> DataFrame:
+        """The same rows as :meth:`rows_of`, if neither the facts nor the list of devices change between two reads.
+
+        A large cohort reads the facts' guids at once, which saves shuffling their rows; see :func:`joins.sifted`.
+        """
+        if self.is_large and self._size.listings <= joins.MAX_FILTER_KEYS:
+            return joins.sifted(facts, self._listed, "guid", self._size.listings)
+        return self.rows_of(facts)
+
     def per_device(self, summarize: Callable[[Cohort], DataFrame]) -> DataFrame:
         """``summarize(self)``, for a summary that treats each device on its own and has few rows for it.
 

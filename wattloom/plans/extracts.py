@@ -44,11 +44,12 @@ _MEASURES = {
 }
 
 
-def extract(warehouse: Warehouse, dataset: str, cohort: Cohort) -> DataFrame:
-    """One dataset of a cohort, from the source tables."""
+def extract(warehouse: Warehouse, dataset: str, cohort: Cohort, sift: bool = False) -> DataFrame:
+    """One dataset of a cohort, from the source tables. On request, events are picked by :meth:`Cohort.sift`."""
     if dataset in EVENT_DATASETS:
         table, select = EVENT_DATASETS[dataset]
-        return cohort.rows_of(select(warehouse[table]))
+        events = select(warehouse[table])
+        return cohort.sift(events) if sift else cohort.rows_of(events)
     table, summarize = DAILY_DATASETS[dataset]
     return cohort.per_device(lambda scope: summarize(scope.rows_of(warehouse[table])))
 
@@ -169,7 +170,7 @@ class RawFolder:
                 return Change("kept")
             if stored_for and _WHOLE_FLEET not in (stored_for, wanted):
                 return self._switch(warehouse, name, stored_for, wanted)
-            self.dataset(name).write(extract(warehouse, name, devices), {"cohort": wanted})
+            self.dataset(name).write(extract(warehouse, name, devices, sift=warehouse.repeatable), {"cohort": wanted})
             return Change("built")
 
         return map_together(warehouse.spark, update_one, datasets)
@@ -199,8 +200,8 @@ class RawFolder:
         dataset, devices = self.dataset(name), self._cohort(new)
         stored = dataset.read()
         joined = Cohort(devices.devices.join(self._cohort(old).devices, "guid", "left_anti"))
-        kept = devices.rows_of(stored)
-        rows = kept.unionByName(extract(warehouse, name, joined))
+        kept = devices.sift(stored)
+        rows = kept.unionByName(extract(warehouse, name, joined, sift=warehouse.repeatable))
         counts = run_together(warehouse.spark, stored.count, kept.count)
         return Change("switched", *counts, dataset.write(rows, {"cohort": new}).read().count())
 

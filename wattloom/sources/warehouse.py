@@ -33,10 +33,15 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
 
 
 class Warehouse:
-    """The source tables by name, each with its declared schema. A table is opened when it is first asked for."""
+    """The source tables by name, each with its declared schema. A table is opened when it is first asked for.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    ``repeatable`` promises that an opened telemetry table gives the same rows on every read. Files that are listed
+    once do; a database or catalog that is still being loaded does not.
+    """
+
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], repeatable: bool = False):
         self.spark = spark
+        self.repeatable = repeatable
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -71,13 +76,16 @@ class Warehouse:
 
     def with_tables(self, **frames: DataFrame) -> Warehouse:
         """The warehouse with some tables given by the caller, such as a category lookup read from CSV."""
-        return Warehouse(self.spark, lambda table: frames[table] if table in frames else self[table])
+        repeatable = self.repeatable and frames.keys().isdisjoint(TELEMETRY_DAYS)
+        return Warehouse(self.spark, lambda table: frames[table] if table in frames else self[table], repeatable)
 
     def loaded_between(self, start: datetime.datetime | None, end: datetime.datetime | None) -> Warehouse:
         """The warehouse with only the telemetry that arrived from ``start`` on and before ``end``."""
         bounds = [f"load_ts {test} {sql.instant(bound)}" for test, bound in ((">=", start), ("<", end)) if bound]
         window = " AND ".join(bounds) or "true"
-        return Warehouse(self.spark, lambda name: self[name].where(window) if name in TELEMETRY_DAYS else self[name])
+        return Warehouse(
+            self.spark, lambda name: self[name].where(window) if name in TELEMETRY_DAYS else self[name], self.repeatable
+        )
 
     def query(self, statement: str) -> DataFrame:
         """Run a Spark SQL query that names source tables. The names are bound for this query only."""
@@ -93,7 +101,7 @@ class ParquetWarehouse(Warehouse):
     """A folder with one Parquet file or dataset ``<table>.parquet`` per table. Tables can also be read as streams."""
 
     def __init__(self, spark: SparkSession, folder: PathLike, stream_options: Mapping[str, str] | None = None):
-        super().__init__(spark, self._read)
+        super().__init__(spark, self._read, repeatable=True)
         self.folder = Location(spark, folder)
         self.stream_options = dict(STREAM_OPTIONS if stream_options is None else stream_options)
 
